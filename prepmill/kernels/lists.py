@@ -39,6 +39,11 @@ def rank_in_run(starts: np.ndarray) -> np.ndarray:
     return counting(np.diff(np.flatnonzero(np.append(starts, True))))
 
 
+def skip_over(taken: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The numbers that have the given ranks among 0, 1, 2, ... without the ascending numbers `taken`."""
+    return ranks + np.searchsorted(taken - np.arange(len(taken)), ranks, side="right")
+
+
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 

@@ -14,6 +14,13 @@ def generator(stream: int) -> np.random.Generator:
     return np.random.default_rng(int(stream) % (1 << 64))
 
 
+def draw_ranks(stream: int, eligible: int, count: int, distinct: bool = False) -> np.ndarray:
+    """`count` uniform integers below `eligible`, or as many as can be had."""
+    if distinct or not eligible:
+        return generator(stream).choice(eligible, min(count, eligible), replace=False)
+    return generator(stream).integers(eligible, size=count)
+
+
 def bits_at(streams: np.ndarray, counters: np.ndarray | int) -> np.ndarray:
     """Word number `counters` of each stream. Words can name streams in turn."""
     state = streams.astype(np.uint64) + (np.atleast_1d(counters) + 1).astype(np.uint64) * _INCREMENT

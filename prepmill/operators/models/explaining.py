@@ -1,0 +1,245 @@
+"""Explanations for whole tables of predictions. Every method treats the model as a black box."""
+
+from collections.abc import Callable, Iterator, Sequence
+from itertools import combinations, product
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from prepmill.functions.columns import all_present, literal, named, quote
+from prepmill.functions.draws import random_bits
+from prepmill.kernels.lists import in_slices, matrix_to_binary, matrix_to_lists, to_matrix
+from prepmill.kernels.streams import generator
+from prepmill.operators.lookups import join_lookup
+from prepmill.operators.models.stored import LinearModel
+from prepmill.operators.quantiles import QUARTILES, column_quantiles
+from prepmill.operators.vision.images import ImageShape
+from prepmill.workspace import materialize
+
+# From a matrix of images, one per row, to a matrix of class probabilities.
+ImagePredictor = Callable[[np.ndarray], np.ndarray]
+# From a text's words and a matrix that says which of them each variant keeps, to each variant's class position.
+TextPredictor = Callable[[Sequence[str], np.ndarray], np.ndarray]
+
+
+def explain_by_rules(
+    df: DataFrame, features: Sequence[str], prediction: str, min_precision: float = 0.95, max_features: int = 4
+) -> DataFrame:
+    """Add, to each row with all features, the shortest rule on quartile bins under which its prediction holds.
+
+    A rule covers the rows that share the row's bins in `rule_features`. `precision` is the share of those with the
+    same prediction, and `coverage` their share of the table. If no rule of up to `max_features` features, nor that of
+    all features, is precise enough, the latter is reported as not `anchored`. Rules are measured on the counts of bin
+    combinations, so the search costs the same for any number of rows.
+    """
+    rows = materialize(df.where(all_present(features)))
+    edges = column_quantiles(rows, features, QUARTILES)
+    bins = (" + ".join(f"int({literal(q)} < {quote(name)})" for q in edges[name] or [0.0]) for name in features)
+    rows = rows.selectExpr("*", f"array({', '.join(bins)}) AS _bins", f"{quote(prediction)} AS _class")
+    sizes = sorted({*range(min(max_features, len(features)) + 1), len(features)})
+    subsets = [subset for size in sizes for subset in combinations(range(len(features)), size)]
+    cells = rows.groupBy("_bins", "_class").count()
+    rules = cells.selectExpr("*", f"posexplode({literal(subsets)}) AS (rule_no, subset)")
+    rules = rules.withColumn("rule_bins", F.expr("transform(subset, at -> _bins[at])"))
+    support = rules.groupBy("rule_no", "rule_bins", "_class").agg(F.sum("count").alias("agreeing"))
+    support = support.selectExpr("*", "sum(agreeing) OVER (PARTITION BY rule_no, rule_bins) AS covered")
+    measured = rules.join(support, ["rule_no", "rule_bins", "_class"]).selectExpr(
+        "*", f"agreeing / covered >= {literal(min_precision)} AS anchored"
+    )
+    rule = f"""struct(transform(subset, at -> {literal(features)}[at]) AS rule_features, rule_bins,
+        agreeing / covered AS precision, covered / {max(rows.count(), 1)} AS coverage, anchored)"""
+    best = measured.where(f"anchored OR rule_no = {len(subsets) - 1}").groupBy("_bins", "_class")
+    best = materialize(best.agg(F.expr(f"min_by({rule}, (size(subset), -covered, rule_no)) AS _rule")))
+    explained = join_lookup(rows, best, ["_bins", "_class"])
+    return explained.select(*map(named, df.columns), "_rule.*")
+
+
+def _coin_tosses(random: np.random.Generator, samples: int, parts: int) -> np.ndarray:
+    bits = np.unpackbits(np.frombuffer(random.bytes(-(-samples * parts // 8)), np.uint8), count=samples * parts)
+    return bits.reshape(samples, parts).view(bool)
+
+
+def find_anchor(
+    predict: Callable[[np.ndarray], np.ndarray], parts: int, stream: int, samples: int, min_precision: float
+) -> tuple[int, list[int], float]:
+    """The prediction, a small set of parts that holds it while each other part is dropped half the time, and how often.
+
+    The set grows by the part whose presence goes best with the prediction surviving. Fresh samples judge each set,
+    so the reported precision is not flattered by the search.
+    """
+    random, anchor = generator(stream), []
+    predicted = predict(np.ones((1, parts), bool))[0]
+    while len(anchor) < parts:
+        kept = _coin_tosses(random, samples, parts)
+        kept[:, anchor] = True
+        survived = predict(kept) == predicted
+        if survived.mean() >= min_precision:
+            return int(predicted), sorted(anchor), float(survived.mean())
+        support = (survived - survived.mean()) @ kept
+        support[anchor] = -np.inf
+        anchor.append(int(support.argmax()))
+    return int(predicted), sorted(anchor), 1.0
+
+
+def word_presence_predictor(model: LinearModel) -> TextPredictor:
+    """The predictor for a linear model whose features are words, 1 if present."""
+    positions = {word: number for number, word in enumerate(model.features)}
+
+    def predict(words: Sequence[str], kept: np.ndarray) -> np.ndarray:
+        known = [at for at, word in enumerate(words) if word in positions]
+        return (kept[:, known] @ model.weights[[positions[words[at]] for at in known]] + model.bias).argmax(axis=1)
+
+    return predict
+
+
+def whole_text_predictor(classify: Callable[[list[str]], Sequence[int]], unknown: str = "UNK") -> TextPredictor:
+    """The predictor for any function from texts to class positions; dropped words are replaced by `unknown`."""
+    return lambda words, kept: np.asarray(classify([" ".join(row) for row in np.where(kept, list(words), unknown)]))
+
+
+def anchor_words(
+    words: Column, key: Column, predict: TextPredictor, samples: int = 1000, min_precision: float = 0.95, seed: int = 0
+) -> Column:
+    """The struct (`class_no`, `anchor`, `precision`): a few of the words that hold the prediction on their own."""
+    result = pa.struct([("class_no", pa.int32()), ("anchor", pa.list_(pa.string())), ("precision", pa.float64())])
+
+    def explain(own: list[str], stream: int) -> tuple[int, list[str], float]:
+        class_no, anchor, precision = find_anchor(lambda kept: predict(own, kept), len(own), stream, samples, min_precision)
+        return class_no, [own[at] for at in anchor], precision
+
+    @F.arrow_udf("class_no int, anchor array<string>, precision double")
+    def search(texts: pa.Array, streams: pa.Array) -> pa.Array:
+        return pa.array(map(explain, texts.to_pylist(), streams.to_pylist()), result)
+
+    return search(words, random_bits(seed, "anchor words", key))
+
+
+def grid_segments(shape: ImageShape, side: int) -> np.ndarray:
+    """The segment of each pixel byte when squares of `side` pixels are numbered row by row, across all channels."""
+    _, row, column = np.indices(shape)
+    return (row // side * -(-shape.width // side) + column // side).ravel()
+
+
+def segment_weights(
+    pixels: Column, key: Column, predict: ImagePredictor, segments: np.ndarray, samples: int = 1000, seed: int = 0
+) -> Column:
+    """The struct (`class_no`, `weights`): how much showing each segment adds to the top class's probability.
+
+    The weights are those of a linear fit over images in which each segment is blacked out half the time.
+    """
+    parts = int(segments.max()) + 1
+
+    def weigh(image: np.ndarray, class_no: int, stream: int) -> np.ndarray:
+        shown = _coin_tosses(generator(stream), samples, parts)
+        outcome = predict((shown[:, segments] * image).astype(float))[:, class_no]
+        centred = shown - shown.mean(axis=0)
+        return np.linalg.solve(centred.T @ centred + 1e-9 * np.eye(parts), centred.T @ (outcome - outcome.mean()))
+
+    @F.arrow_udf("class_no int, weights array<double>")
+    def explain(data: pa.Array, streams: pa.Array) -> pa.Array:
+        images = to_matrix(data, len(segments))
+        classes = predict(images.astype(float)).argmax(axis=1).astype(np.int32)
+        weights = np.array(list(map(weigh, images, classes, streams.to_pylist()))).reshape(len(images), parts)
+        return pa.StructArray.from_arrays([pa.array(classes), matrix_to_lists(weights)], ["class_no", "weights"])
+
+    return explain(pixels, random_bits(seed, "segment weights", key))
+
+
+def anchor_segments(
+    pixels: Column,
+    key: Column,
+    predict: ImagePredictor,
+    segments: np.ndarray,
+    samples: int = 400,
+    min_precision: float = 0.95,
+    seed: int = 0,
+) -> Column:
+    """The struct (`class_no`, `anchor`, `precision`): a few segments that hold the prediction on their own."""
+    result = pa.struct([("class_no", pa.int32()), ("anchor", pa.list_(pa.int32())), ("precision", pa.float64())])
+
+    def explain(image: np.ndarray, stream: int) -> tuple[int, list[int], float]:
+        def classify(shown: np.ndarray) -> np.ndarray:
+            return predict((shown[:, segments] * image).astype(float)).argmax(axis=1)
+
+        return find_anchor(classify, int(segments.max()) + 1, stream, samples, min_precision)
+
+    @F.arrow_udf("class_no int, anchor array<int>, precision double")
+    def search(data: pa.Array, streams: pa.Array) -> pa.Array:
+        return pa.array(map(explain, to_matrix(data, len(segments)), streams.to_pylist()), result)
+
+    return search(pixels, random_bits(seed, "anchor segments", key))
+
+
+def _square_moves(shape: ImageShape, side: int, count: int, random: np.random.Generator) -> np.ndarray:
+    """Sign patterns of one square each, up or down per channel: all there are, or `count` random ones."""
+    places = product(range(shape.height - side + 1), range(shape.width - side + 1))
+    choices = list(product(places, product((1, -1), repeat=shape.channels)))
+    if len(choices) > count:
+        choices = [choices[at] for at in random.choice(len(choices), count, replace=False)]
+    moves = np.zeros((len(choices), *shape), np.int8)
+    for move, ((top, left), signs) in zip(moves, choices):
+        move[:, top : top + side, left : left + side] = np.reshape(signs, (-1, 1, 1))
+    return moves.reshape(len(choices), -1)
+
+
+def attack_with_squares(
+    images: DataFrame,
+    predict: ImagePredictor,
+    shape: ImageShape,
+    strength: int = 32,
+    budget: int = 1000,
+    tries_per_step: int = 250,
+    seed: int = 0,
+) -> DataFrame:
+    """Look for an image within `strength` of each `pixels` value that the model classifies differently.
+
+    Each step scores shifted squares of half the image's side and keeps the one that hurts the prediction most, until
+    it flips or `budget` images have been scored. Replaces `pixels` by `prediction`, `adversarial` (the original if
+    nothing flips), `adversarial_prediction`, `flipped` and `l2_error`.
+    """
+    side, random, steps, left = max(min(shape.height, shape.width) // 2, 1), generator(seed), [], budget - 1
+    while left > 0:
+        steps.append(_square_moves(shape, side, min(left, tries_per_step), random))
+        left -= len(steps[-1])
+
+    def attack(original: np.ndarray, predicted: int) -> tuple[np.ndarray, int]:
+        raised, lowered = (np.clip(original.astype(int) + shift, 0, 255).astype(np.uint8) for shift in (strength, -strength))
+        current = original
+        for moves in steps:
+            tried = np.where(moves > 0, raised, np.where(moves < 0, lowered, current))
+            scores = predict(tried.astype(float))
+            flips = np.flatnonzero(scores.argmax(axis=1) != predicted)
+            if len(flips):
+                nearest = flips[np.square(tried[flips] - original.astype(int)).sum(axis=1).argmin()]
+                return tried[nearest], scores[nearest].argmax()
+            current = tried[np.delete(scores, predicted, axis=1).max(axis=1).argmax()]
+        return original, predicted
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, 4096):
+            originals = to_matrix(batch["pixels"], shape.size)
+            before = predict(originals.astype(float)).argmax(axis=1).astype(np.int32)
+            found, after = map(np.array, zip(*map(attack, originals, before)))
+            results = {
+                "prediction": pa.array(before),
+                "adversarial": matrix_to_binary(found),
+                "adversarial_prediction": pa.array(after, pa.int32()),
+                "flipped": pa.array(before != after),
+                "l2_error": pa.array(np.linalg.norm(found - originals.astype(float), axis=1)),
+            }
+            kept = batch.drop_columns("pixels")
+            yield pa.record_batch([*kept.columns, *results.values()], [*kept.schema.names, *results])
+
+    added = "prediction int, adversarial binary, adversarial_prediction int, flipped boolean, l2_error double"
+    return images.mapInArrow(run, f"{images.drop('pixels').schema.toDDL()}, {added}")
+
+
+def flip_rates(attacks: DataFrame) -> DataFrame:
+    """Per predicted class: the images attacked, the share that flipped and their mean distance."""
+    return attacks.groupBy("prediction").agg(
+        F.expr("count(*) AS n"),
+        F.expr("avg(int(flipped)) AS flip_rate"),
+        F.expr("avg(if(flipped, l2_error, NULL)) AS mean_l2_error"),
+    )

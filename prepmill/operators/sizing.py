@@ -49,13 +49,18 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def is_narrow(df: DataFrame) -> bool:
+def _is_narrow(df: DataFrame) -> bool:
     """Whether the files behind `df` are too few and too small to give every core a split."""
     spark = df.sparkSession
     cores, paths = spark.sparkContext.defaultParallelism, df.inputFiles()
     return len(paths) < cores and sum(files.size(spark, unquote(path)) for path in paths) < cores * _SPLIT_BYTES
 
 
+def task_count(df: DataFrame) -> int:
+    """How many tasks or shards suit `df`: one per core while it is small, else the session's shuffle width."""
+    return df.sparkSession.sparkContext.defaultParallelism if _is_narrow(df) else shuffle_width(df.sparkSession)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly per-row work. A large input is left as it is."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_narrow(df) else df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if _is_narrow(df) else df

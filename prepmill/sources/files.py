@@ -43,6 +43,13 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def summary(spark: SparkSession, path: str) -> dict[str, int]:
+    """The number of files below a folder and their total size."""
+    system, location = _locate(spark, path)
+    content = system.getContentSummary(location)
+    return {"files": content.getFileCount(), "bytes": content.getLength()}
+
+
 def matching(spark: SparkSession, pattern: str) -> list[FileInfo]:
     """The files and folders that match a glob pattern, in name order."""
     system, location = _locate(spark, pattern)

@@ -13,6 +13,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_uploads(spark: SparkSession, folder: str, area: str) -> DataFrame:
+    """The lines (`line_id`, `path`, `line`) of the files in one area of the table `upload_lines`."""
+    lines = read_table(spark, folder, "upload_lines")
+    return lines.where(lines["folder"] == area).select("line_id", "path", "line")
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, schema: str, max_bytes_per_batch: int = 64 << 30
 ) -> DataFrame:
