@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepmill.functions.columns import named
+from prepmill.operators.sizing import task_count
 from prepmill.operators.tables.encoding import PercentileBuckets
 from prepmill.workspace import materialize
 
-_CELLS_PER_TASK = 50_000
+_CELLS_PER_TASK = 6000
 
 
 def fit_pca_logistic(
@@ -102,7 +103,8 @@ class BucketedRows:
         bucketed = F.array(*map(self.buckets.bucket, features)).alias("buckets")
         cells = materialize(train.groupBy(bucketed, named(label).cast("double").alias("label")).count())
         size, self.count = cells.selectExpr("count(*)", "nvl(sum(count), 0)").collect()[0]
-        self._cells = cells.repartition(1 + size // _CELLS_PER_TASK).withColumn("features", array_to_vector("buckets"))
+        cells = cells.repartition(min(1 + size // _CELLS_PER_TASK, task_count(cells)))
+        self._cells = cells.select("label", "count", array_to_vector("buckets").alias("features")).checkpoint()
 
     def fit(self, n_trees: int = 100, max_depth: int = 6, learning_rate: float = 0.1, seed: int = 0) -> BoostedTrees:
         booster = GBTClassifier(

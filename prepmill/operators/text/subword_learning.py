@@ -62,11 +62,14 @@ def settle(suffixes: Iterable[_Counted], min_count: int, depth: int) -> Iterator
                 yield min_count, previous[:length], held
             elif path[-1][0] >= depth:
                 path[-1][1] += held
-            else:
-                left[previous[: min(length, depth - 1)]] += held
-        if path[-1][0] < len(suffix):
-            path.append([len(suffix), 0])
-        path[-1][1] += count
+            elif held:
+                left[previous[: depth - 1]] += held
+        if 0 < len(suffix) < depth:
+            left[suffix] += count
+        elif len(suffix) > path[-1][0]:
+            path.append([len(suffix), count])
+        else:
+            path[-1][1] += count
         previous = suffix
     yield from ((min_count, prefix, held) for prefix, held in left.items())
 
