@@ -36,15 +36,6 @@ def hash_bucket(buckets: int, *values: Column | str) -> Column:
     return F.pmod(F.xxhash64(*values), F.lit(buckets)).cast("int")
 
 
-def crossed_buckets(buckets: int, *lists: Column) -> Column:
-    """The hash bucket of every combination that takes one value from each of a row's lists."""
-
-    def extend(hashes: Column, values: Column) -> Column:
-        return F.flatten(F.transform(hashes, lambda so_far: F.transform(values, lambda new: F.xxhash64(so_far, new))))
-
-    return F.transform(reduce(extend, lists, F.array(F.lit(0))), lambda crossed: hash_bucket(buckets, crossed))
-
-
 def md5_percent(number: Column) -> Column:
     """The MD5 of a number's decimal text, as an unsigned 128-bit integer, modulo 100."""
     digest = F.md5(number.cast("string"))

@@ -5,7 +5,7 @@ row per band (and group) is passed along to the later bands. Range boundaries co
 are written out once: every later step, and every retry, then sees the same bands.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -29,11 +29,16 @@ class Numbered(NamedTuple):
     count: int
 
 
-def number_rows(df: DataFrame, order_by: Order = (), name: str = "position") -> Numbered:
-    """Number all rows from 0 without gaps. Without `order_by` the order is arbitrary and nothing is shuffled."""
+def number_rows(
+    df: DataFrame, order_by: Order = (), name: str = "position", keep: Callable[[DataFrame], DataFrame] = materialize
+) -> Numbered:
+    """Number all rows from 0 without gaps. Without `order_by` the order is arbitrary and nothing is shuffled.
+
+    `keep` is how the rows are written out, `materialize` or `snapshot`.
+    """
     if order_by:
         df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    stored = materialize(df.withColumn(name, F.monotonically_increasing_id()))
+    stored = keep(df.withColumn(name, F.monotonically_increasing_id()))
     band = f"int(shiftright({quote(name)}, {_ROW_BITS}))"
     sizes = dict(stored.groupBy(F.expr(band)).count().collect())
     starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
@@ -51,6 +56,11 @@ def _banded(df: DataFrame, by: Sequence[str], order_by: Order) -> DataFrame:
     return materialize(ranged.withColumns({"_group": group_key(by), "_band": F.spark_partition_id()}))
 
 
+def _task_per_band(banded: DataFrame) -> DataFrame:
+    """Hashing would put several bands into one task and none into another."""
+    return banded.repartitionById(max(len(banded.inputFiles()), 1), "_band")
+
+
 def running_totals(
     df: DataFrame, order_by: Order, weights: Mapping[str, Column], by: Sequence[str] = (), band: Column | None = None
 ) -> DataFrame:
@@ -61,17 +71,26 @@ def running_totals(
     """
     rows = _banded(df, by, order_by) if band is None else df.withColumns({"_group": group_key(by), "_band": band})
     slices = rows.groupBy(_SLICE).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
-    carried = slices.selectExpr(
+    elsewhere = slices.selectExpr(
         *_SLICE,
-        *(f"sum({name}) OVER (PARTITION BY _group ORDER BY _band) - {name} AS {name}_before" for name in weights),
-        *(f"sum({name}) OVER (PARTITION BY _group) AS {name}_total" for name in weights),
-    )
-    so_far = Window.partitionBy(_SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = {
-        f"{name}_before": F.col(f"{name}_before") + F.sum(weight).over(so_far) - weight
-        for name, weight in weights.items()
-    }
-    return rows.join(carried, _SLICE).withColumns(before).drop(*_SLICE)
+        "count(*) OVER (PARTITION BY _group) AS _slices",
+        *(f"sum({name}) OVER (PARTITION BY _group ORDER BY _band) - {name} AS _{name}_before" for name in weights),
+        *(f"sum({name}) OVER (PARTITION BY _group) - {name} AS _{name}_total" for name in weights),
+    ).where("_slices > 1")
+    if band is None:
+        # Only the first and the last group of a band can reach into another, so there are at most two rows per band.
+        elsewhere = F.broadcast(elsewhere)
+        rows = _task_per_band(rows)
+
+    in_slice = Window.partitionBy(*map(named, by), "_band").orderBy(*order_by)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = {}
+    for name, weight in weights.items():
+        local |= {f"{name}_before": F.sum(weight).over(so_far) - weight, f"{name}_total": F.sum(weight).over(whole)}
+    joined = rows.withColumns(local).join(elsewhere, _SLICE, "left")
+    summed = joined.withColumns({name: F.expr(f"{name} + nvl(_{name}, 0)") for name in local})
+    return summed.drop(*elsewhere.columns)
 
 
 def rank_within(df: DataFrame, by: Sequence[str], order_by: Order, band: Column | None = None) -> DataFrame:
@@ -88,8 +107,14 @@ def with_predecessors(df: DataFrame, by: Sequence[str], order_by: Sequence[str])
     carried = slices.select(
         *_SLICE, F.lag("last").over(bands).alias("previous"), F.first("first").over(bands).alias("first")
     )
-    previous = F.coalesce(F.lag(key).over(Window.partitionBy(_SLICE).orderBy(*order_by)), "previous")
-    return rows.join(carried, _SLICE).withColumn("previous", previous).drop(*_SLICE)
+    # Only the first group of a band can have begun earlier, so there is at most one row per band.
+    carried = F.broadcast(carried.where("previous IS NOT NULL"))
+    in_slice = Window.partitionBy(*map(named, by), "_band").orderBy(*order_by)
+    neighbours = {
+        "previous": F.coalesce(F.lag(key).over(in_slice), "previous"),
+        "first": F.coalesce("first", F.first(key).over(in_slice)),
+    }
+    return _task_per_band(rows).join(carried, _SLICE, "left").withColumns(neighbours).drop(*_SLICE)
 
 
 def top_k(df: DataFrame, by: Sequence[str], order_by: Order, k: int, name: str = "rank") -> DataFrame:

@@ -15,7 +15,7 @@ from prepmill.functions.columns import is_finite, literal, named, quote
 from prepmill.operators.ordering import running_totals
 
 QUARTILES = (0.25, 0.5, 0.75)
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 2000
 
 
 def numeric_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prepmill.functions.arrays import dot
 from prepmill.functions.draws import random_bits
 from prepmill.kernels.lists import numbers, rank_in_run, run_starts, split_lists, to_matrix
 from prepmill.kernels.streams import draw_ranks
@@ -14,13 +15,17 @@ from prepmill.operators.lookups import join_lookup
 from prepmill.operators.ordering import top_k
 from prepmill.operators.ratings.catalog import Block, Catalog
 from prepmill.operators.ratings.implicit import active_users
-from prepmill.operators.sizing import fits_broadcast
+from prepmill.operators.sizing import fits_broadcast, spread
 from prepmill.workspace import materialize
 
 # Equal embeddings must tie even if their dot products were summed in different orders.
 _TIE = 1e-12
 
 
+def _own_score() -> Column:
+    return dot(F.col("query"), F.col("embedding"))
+
+
 def _scores(batch: pa.RecordBatch, block: Block) -> np.ndarray:
     return to_matrix(batch["query"], block.vectors.shape[1]) @ block.vectors.T
 
@@ -45,15 +50,10 @@ class MovieEmbeddings:
     def _attach(self, rows: DataFrame) -> DataFrame:
         return join_lookup(rows, self._items, ["movie_id"], "inner", self._small)
 
-    def _each(self, template: str, separator: str = ", ") -> str:
-        return separator.join(template.format(i=i) for i in range(self._width))
-
     def _sum(self, weight: str = "1D") -> Column:
         """An aggregate with one plain sum per dimension, so that it is combined before the shuffle."""
-        return F.expr(f"array({self._each(f'sum({weight} * embedding[{{i}}])')})")
-
-    def _own_score(self) -> Column:
-        return F.expr(self._each("query[{i}] * embedding[{i}]", " + "))
+        sums = (f"sum({weight} * get(embedding, {dimension}))" for dimension in range(self._width))
+        return F.expr(f"array({', '.join(sums)})")
 
     def pool(self, ratings: DataFrame) -> DataFrame:
         """Per user, the rating-weighted sum of embeddings, also over the weights' sum and over their L2 norm."""
@@ -89,12 +89,12 @@ class MovieEmbeddings:
 
     def leave_one_out(self, ratings: DataFrame, min_rows: int = 5, max_rows: int = 1000) -> DataFrame:
         """The rated rows of users with that many, each with the sum `query` over the `n_others` and its `own_score`."""
-        rows = self._attach(ratings.where("rating IS NOT NULL"))
-        users = rows.groupBy("user_id").agg((F.count("*") - 1).alias("n_others"), self._sum().alias("total"))
+        rated = ratings.where("rating IS NOT NULL")
+        users = self._attach(rated).groupBy("user_id").agg((F.count("*") - 1).alias("n_others"), self._sum().alias("total"))
         users = materialize(users.where(F.col("n_others").between(min_rows - 1, max_rows - 1)))
-        query = F.expr(f"array({self._each('total[{i}] - embedding[{i}]')})")
-        queries = join_lookup(rows, users, ["user_id"], "inner").withColumn("query", query)
-        return queries.withColumn("own_score", self._own_score()).drop("total", "embedding")
+        query = F.zip_with("total", "embedding", lambda total, own: total - own)
+        queries = join_lookup(self._attach(spread(rated)), users, ["user_id"], "inner").withColumn("query", query)
+        return queries.withColumn("own_score", _own_score()).drop("total", "embedding")
 
     def _count_ahead(self, queries: DataFrame, key: list[str], ahead) -> DataFrame:
         """Sum over the catalog's blocks what `ahead` counts for each query."""
@@ -131,6 +131,6 @@ class MovieEmbeddings:
         history = self._attach(users.selectExpr("user_id", "inline(arrays_zip(seen, times)) AS (movie_id, times)"))
         sums = history.groupBy("user_id").agg(self._sum("double(times)").alias("query"))
         queries = self._attach(users.withColumn("movie_id", F.col("held_out"))).join(sums, "user_id")
-        queries = queries.withColumns({"own_score": self._own_score(), "stream": random_bits(seed, "rivals", "user_id")})
+        queries = queries.withColumns({"own_score": _own_score(), "stream": random_bits(seed, "rivals", "user_id")})
         counted = self._count_ahead(queries.drop("times", "embedding"), ["user_id", "held_out"], ahead)
         return counted.selectExpr("user_id", "held_out", "int(ahead) AS rank")

@@ -11,6 +11,7 @@ from prepmill.sources import files
 BROADCAST_SETTING = "spark.prepmill.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 << 20
 _SPLIT_BYTES = 128 << 20
+_MAX_FILES_TO_SIZE = 64
 _WORD = "8L"
 
 
@@ -49,18 +50,26 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _is_narrow(df: DataFrame) -> bool:
-    """Whether the files behind `df` are too few and too small to give every core a split."""
-    spark = df.sparkSession
-    cores, paths = spark.sparkContext.defaultParallelism, df.inputFiles()
-    return len(paths) < cores and sum(files.size(spark, unquote(path)) for path in paths) < cores * _SPLIT_BYTES
+def _few_small_files(df: DataFrame, limit: int) -> bool:
+    """Whether `df` comes from fewer than `limit` files, which together are too small to give every core a split."""
+    spark, paths = df.sparkSession, df.inputFiles()
+    if not 0 < len(paths) < min(limit, _MAX_FILES_TO_SIZE):
+        return False
+    return sum(files.size(spark, unquote(path)) for path in paths) < spark.sparkContext.defaultParallelism * _SPLIT_BYTES
 
 
 def task_count(df: DataFrame) -> int:
     """How many tasks or shards suit `df`: one per core while it is small, else the session's shuffle width."""
-    return df.sparkSession.sparkContext.defaultParallelism if _is_narrow(df) else shuffle_width(df.sparkSession)
+    spark = df.sparkSession
+    return spark.sparkContext.defaultParallelism if _few_small_files(df, _MAX_FILES_TO_SIZE) else shuffle_width(spark)
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly per-row work. A large input is left as it is."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if _is_narrow(df) else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if _few_small_files(df, cores) else df
+
+
+def rebalanced(df: DataFrame) -> DataFrame:
+    """Deal out the result of a shuffle before costly per-row work; Spark sizes its partitions by bytes, not by work."""
+    return df.repartition(task_count(df))

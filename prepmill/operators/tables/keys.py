@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepmill.functions.columns import literal, named, quote
-from prepmill.operators.ordering import top_k
+from prepmill.operators.ordering import Order, number_rows, top_k
 from prepmill.operators.sizing import spread
 from prepmill.sources.tables import local_table
 
@@ -71,7 +71,7 @@ def suggest_join_keys(left: DataFrame, right: DataFrame, count: int = 10) -> Dat
     return top_k(scored, [], [F.desc("similarity"), "left_column", "right_column"], count).select("rank", *scored.columns)
 
 
-def concatenate(tables: Sequence[DataFrame], ordinal: str = "source_no") -> DataFrame:
-    """All rows of all tables, repeats kept, each marked with the position of its table."""
-    marked = (table.withColumn(ordinal, F.lit(number)) for number, table in enumerate(tables))
-    return reduce(lambda a, b: a.unionByName(b), marked)
+def concatenate(tables: Sequence[DataFrame], order_by: Order) -> DataFrame:
+    """The tables one after another, repeats kept. A row has its table's `source_no` and its overall `position`."""
+    marked = (table.withColumn("source_no", F.lit(number)) for number, table in enumerate(tables))
+    return number_rows(reduce(lambda a, b: a.unionByName(b), marked), ["source_no", *order_by]).rows

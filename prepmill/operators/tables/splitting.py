@@ -76,10 +76,10 @@ def shuffle_epochs(
 ) -> DataFrame:
     """Every row once per `epoch`, with its `position` in a fresh random order, its `batch_no` and its `shard`."""
     repeated = df.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-    draw = random_bits(seed, "epochs", "epoch", *key)
+    drawn = repeated.withColumn("_draw", random_bits(seed, "epochs", "epoch", *key))
     # Leading bits of a uniform draw make even bands, several per task, without sampling any boundaries.
-    band = F.shiftright(draw, 61 - shuffle_width(df.sparkSession).bit_length())
-    ranked = rank_within(repeated, ["epoch"], [draw, *key], band)
+    band = F.shiftright("_draw", 61 - shuffle_width(df.sparkSession).bit_length())
+    ranked = rank_within(drawn, ["epoch"], ["_draw", *key], band).drop("_draw")
     if drop_remainder:
         ranked = ranked.where(f"position < group_size - group_size % {batch_size}")
     return ranked.selectExpr(

@@ -24,7 +24,7 @@ from prepmill.functions.columns import literal
 from prepmill.functions.text import alternating_tokens
 from prepmill.kernels.words import longest_matches
 from prepmill.operators.ordering import number_rows
-from prepmill.operators.sizing import fits_broadcast, spread, task_count
+from prepmill.operators.sizing import fits_broadcast, task_count
 from prepmill.operators.text.subwords import ESCAPE_CHARACTERS, RESERVED, Subwords, cut_by_join, escape
 from prepmill.sources.tables import local_table
 from prepmill.workspace import materialize
@@ -125,7 +125,7 @@ class SubwordLearner:
     def _learn(self, min_counts: Sequence[int]) -> DataFrame:
         """The pieces, with their final counts, for each of the minimum counts."""
         each, tasks = f"explode(CAST({literal(min_counts)} AS array<bigint>)) AS min_count", task_count(self._tokens)
-        tokens = spread(self._tokens).selectExpr(each, "token", "n")
+        tokens = self._tokens.repartition(tasks).selectExpr(each, "token", "n")
         pieces = alphabet = self._alphabet.selectExpr(each, "piece", "0L AS n")
         for _ in range(self._iterations):
             deep = _settled(_suffixes(tokens, pieces), f"left(piece, {_SUBTREE_DEPTH})", _SUBTREE_DEPTH, tasks)

@@ -12,6 +12,7 @@ from prepmill.operators.tables.encoding import CategoryIndex, PercentileBuckets
 from prepmill.operators.tables.scaling import ColumnScaler, FeatureScreen, RobustScaler, UnitRange, unit_vector
 from prepmill.operators.tables.splitting import split_by_multiple
 from prepmill.sources.tables import read_table
+from prepmill.workspace import scratch_path
 
 _MAX_MISSING_PERCENT = 20
 
@@ -101,9 +102,11 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucketize_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time of each rating as its percentile bucket."""
+    """The time of each rating as its percentile bucket. The edges are saved."""
     rows, train = _all_and_train(read_table(spark, data_dir, "ratings"), "line_id")
-    return rows.select("line_id", "split", PercentileBuckets.fit(train, ["rated_at"]).bucket("rated_at").alias("bucket"))
+    buckets = PercentileBuckets.fit(train, ["rated_at"])
+    buckets.save(spark, f"{scratch_path(spark, 'buckets')}/edges.json")
+    return rows.select("line_id", "split", buckets.bucket("rated_at").alias("bucket"))
 
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +123,7 @@ def screen_fill_scale_table(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = read_table(spark, data_dir, "dwellings")
     rows, train = _all_and_train(cleaning.drop_sparse_rows(sales, _MAX_MISSING_PERCENT))
     screen = FeatureScreen.fit(train, [name for name in columns_of_type(sales, IntegerType) if name != "saleprice"])
+    screen.save(spark, f"{scratch_path(spark, 'screen')}/kept_columns.json")
     return rows.select("id", "split", "saleprice", screen.features().alias("features"))
 
 

@@ -1,4 +1,4 @@
-"""Samples and shuffles of the rating log."""
+"""Samples, splits and shuffles."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepmill.operators.tables import sampling
-from prepmill.operators.tables.splitting import shuffle_epochs
+from prepmill.operators.tables.keys import concatenate
+from prepmill.operators.tables.splitting import shuffle_epochs, split_by_ranges
 from prepmill.sources.tables import read_table
 
 _KEY = ["line_id"]
@@ -62,3 +63,23 @@ def rebalance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = read_table(spark, data_dir, "ratings")
     samples = {method: sampling.rebalance(ratings, _KEY, "rating", (1.0, 3.0), method) for method in ("up", "down")}
     return _side_by_side("method", samples, "line_id", "rating", "copies")
+
+
+def filter_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings of users who have 5 to 1,000: enough to learn from, and too few to be a shared account."""
+    return sampling.keep_groups_by_size(read_table(spark, data_dir, "ratings"), ["user_id"], 5, 1000)
+
+
+def split_row_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings split by their place in the log: the first nine tenths for training and the rest for evaluation."""
+    lines = read_table(spark, data_dir, "ratings").select(_KEY)
+    size = lines.count()
+    cut = 9 * size // 10
+    return split_by_ranges(lines, _KEY, {"train": (0, cut), "eval": (cut, size - cut)})
+
+
+def concat_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents and then the source lines of the parallel corpora as one corpus, each text with its position."""
+    documents = read_table(spark, data_dir, "documents").selectExpr("doc_id AS id", "text")
+    lines = read_table(spark, data_dir, "parallel_lines").where("side = 'source'")
+    return concatenate([documents, lines.selectExpr("line_id AS id", "line AS text")], ["id"])

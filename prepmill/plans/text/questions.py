@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from prepmill.operators.metrics.answers import answer_summary, best_thresholds, grade_answers
 from prepmill.operators.ordering import number_rows
-from prepmill.operators.sizing import spread
+from prepmill.operators.sizing import spread, task_count
+from prepmill.operators.text.answers import AnswerOptions, answers_from_words
 from prepmill.operators.text.questions import (
     WindowOptions,
     answer_windows,
-    best_answers,
     list_questions,
     locate_answers,
     read_articles,
@@ -20,7 +20,7 @@ from prepmill.operators.text.wordpieces import WordPieces
 from prepmill.plans.inputs import stored_pieces
 from prepmill.sources import files
 from prepmill.sources.records import write_shuffled
-from prepmill.workspace import materialize, scratch_path
+from prepmill.workspace import materialize, scratch_path, snapshot
 
 
 def write_answer_windows(
@@ -28,15 +28,15 @@ def write_answer_windows(
 ) -> DataFrame:
     """Write the model windows of all usable questions, each with a `unique_id`, and their metadata."""
     examples = locate_answers(list_questions(articles)).where("dropped IS NULL")
-    windows, count = number_rows(answer_windows(examples, pieces, options), name="unique_id")
-    write_shuffled(windows, f"{output}/windows", windows.columns, ["question_id", "window_no"], shards)
+    windows, count = number_rows(answer_windows(examples, pieces, options), name="unique_id", keep=snapshot)
+    write_shuffled(windows, f"{output}/windows", windows.columns, ["question_id", "window_no"], shards or task_count(articles))
     files.write_json(articles.sparkSession, f"{output}/metadata.json", {"windows": count, **asdict(options)})
     return windows
 
 
-def write_best_answers(articles: DataFrame, output: str, n_best: int = 20, max_words: int = 30, null_threshold: float = 0.0) -> DataFrame:
+def write_best_answers(articles: DataFrame, output: str, options: AnswerOptions = AnswerOptions()) -> DataFrame:
     """Write each question's answer, ranked list and null margin as one JSON line in `output`."""
-    answers = materialize(best_answers(list_questions(articles), n_best, max_words, null_threshold))
+    answers = materialize(answers_from_words(list_questions(articles), options))
     answers.write.json(output, ignoreNullFields=False)
     return answers
 
@@ -61,7 +61,7 @@ def qa_examples_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def qa_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question with its context in overlapping windows of 384 pieces, and where the answer lies in each."""
     windows = write_answer_windows(_articles(spark, data_dir), stored_pieces(spark, data_dir), scratch_path(spark, "windows"))
-    return windows.drop("input_mask", "unique_id")
+    return windows.drop("input_mask", "window_offset", "word_nos", "unique_id")
 
 
 def qa_best_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Training targets, final detections and evaluation for an object detector."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepmill.functions.boxes import Box
+from prepmill.functions.columns import once
 from prepmill.operators.sizing import spread
 from prepmill.operators.vision import anchors, annotations
 from prepmill.operators.vision.average_precision import detection_summary
@@ -84,6 +85,18 @@ def box_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotations.overlapping_pairs(_photos(spark, data_dir))
 
 
+def box_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confident detections that are larger than 8 pixels, inside their photo and at least half on a true box."""
+
+    def usable(candidate: Column) -> Column:
+        box = Box.of(candidate)
+        return (candidate["score"] > 0.5) & box.larger_than(8) & box.within((0, 0, F.col("height"), F.col("width")))
+
+    rows = read_table(spark, data_dir, "photos").withColumn("truths", once(annotations.true_boxes(crowds=False)))
+    kept = annotations.covered_boxes(F.filter(annotations.detected_boxes(), usable), F.col("truths"), 0.5)
+    return rows.select("image_id", F.inline(kept)).selectExpr("image_id", "no AS candidate_no", "label", "double(score)")
+
+
 def box_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest box around all true boxes of each photo."""
     return annotations.enclosing_boxes(read_table(spark, data_dir, "photos"))

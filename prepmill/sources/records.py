@@ -31,7 +31,7 @@ from prepmill.sources import files
 # The record format stores each CRC rotated and offset by this constant.
 _MASK_OFFSET = np.uint32(0xA282EAD8)
 _CHUNK_BYTES = 16 << 20
-_BATCH_ROWS = 4096
+_BATCH_ROWS = 10_000
 
 
 def _masked(checksums: np.ndarray) -> pa.Array:
@@ -82,7 +82,7 @@ def write_records(
     compress: bool = True,
     resume: bool = False,
 ) -> int:
-    """Write each row's `features` to file number `shard` of `shards`, in the given order; return how many rows.
+    """Write each row's `features` to file number `shard` of `shards`, in ascending order; return how many rows.
 
     Existing shards are an error. With `resume` they are kept and only the missing ones are written, which needs a
     `shard` expression that gives the same numbers in every run.
@@ -96,9 +96,11 @@ def write_records(
     missing = [number for number, name in enumerate(names) if name not in present]
     if not missing:
         return 0
-    rows = df.withColumn("_shard", shard.cast("int"))
+    tasks, keys = min(shards, shuffle_width(spark)), [f"_order{number}" for number in range(len(order_by))]
+    rows = df.select("*", shard.cast("int"), *order_by).toDF(*df.columns, "_shard", *keys)
     rows = rows.where(F.col("_shard").isin(missing)) if present else rows
-    rows = rows.repartitionById(min(shards, shuffle_width(spark)), "_shard").sortWithinPartitions("_shard", *order_by)
+    # A task with one shard sorts by the order alone, which lets Spark use its radix sort.
+    rows = rows.repartitionById(tasks, "_shard").sortWithinPartitions(keys if keys and tasks == shards else ["_shard", *keys])
     rows = rows.select("_shard", *(named(feature) if isinstance(feature, str) else feature for feature in features))
     files.create_folder(spark, folder)
     written = rows.mapInArrow(_shard_writer(folder, compress), "shard bigint, name string, records bigint").collect()

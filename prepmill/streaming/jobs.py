@@ -3,8 +3,11 @@
 A job keeps its table and its checkpoint in one output folder; started again on that folder, it resumes.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +28,15 @@ class RunningJob(NamedTuple):
         return self.table.read()
 
 
+def _first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's first row. Copies are thinned inside each task first, so a storm of retries cannot swamp one reducer."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(pc.index_in(batch[key].unique(), batch[key])) for batch in batches)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def answer_requests(
     requests: DataFrame, router: RequestRouter, output: str, interval: str | None = None, schema: str = RESPONSE_SCHEMA
 ) -> RunningJob:
@@ -33,7 +45,7 @@ def answer_requests(
     A retry may come arbitrarily late, so the state store keeps every request id; use RocksDB for it on a cluster.
     """
     table = AppendTable(requests.sparkSession, f"{output}/responses", schema)
-    fresh = requests.dropDuplicates(["request_id"])
+    fresh = _first_arrivals(requests, "request_id")
     return RunningJob(feed(fresh, router.answer, table, f"{output}/checkpoint", interval), table)
 
 

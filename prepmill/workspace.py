@@ -44,3 +44,9 @@ def store(df: DataFrame, path: str) -> DataFrame:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and cut its lineage. Later steps get column pruning and a true size from the table."""
     return store(df, scratch_path(df.sparkSession, "table"))
+
+
+def snapshot(df: DataFrame) -> DataFrame:
+    """Like `materialize`, for rows of long lists that are read whole: a checkpoint copies what Parquet would encode."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from prepmill.functions import arrays
 from prepmill.functions.boxes import MAX_LOG_GROWTH, Box
-from prepmill.functions.buckets import bucket_of, crossed_buckets, md5_percent
+from prepmill.functions.buckets import bucket_of, md5_percent
 from prepmill.functions.columns import literal
 from prepmill.functions.draws import poisson, uniform
 from prepmill.functions.patterns import compile_pattern, extract_parts
@@ -38,12 +38,6 @@ def test_buckets_are_left_closed(spark, edges):
     assert all(bucket == (None if x is None else sum(edge <= x for edge in edges)) for x, bucket in rows.collect())
 
 
-def test_crosses_have_one_bucket_per_combination(value):
-    buckets = value(crossed_buckets(10**6, F.lit(["a", "b", "a"]), F.lit([1, 2])))
-    assert len(set(buckets)) == 4
-    assert buckets[:2] == buckets[4:]
-
-
 def test_md5_percent_uses_all_128_bits(spark):
     for number, percent in spark.range(-3, 200).select("id", md5_percent(F.col("id"))).collect():
         assert percent == int(hashlib.md5(str(number).encode()).hexdigest(), 16) % 100

@@ -10,7 +10,10 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from prepmill.operators.text.answers import AnswerOptions, answers_from_windows
 from prepmill.operators.text.piece_models import PieceModel
+from prepmill.operators.text.questions import WindowOptions, answer_windows
+from prepmill.operators.text.wordpieces import WordPieces
 from prepmill.plans.text import questions
 from prepmill.sources.tables import local_table
 from tests.plain import Pieces, padded, softmax
@@ -81,6 +84,20 @@ def test_best_answers(spark, data, asked):
     assert_same_rows(questions.qa_best_answers(spark, data.path), expected)
 
 
+def test_answers_from_windows_start_where_the_context_is_widest(spark):
+    pieces = WordPieces(["[PAD]", "[UNK]", "[CLS]", "[SEP]", "##s", *"abcde"])
+    question = spark.range(1).selectExpr(
+        "'q' AS question_id", "'a' AS question", "'' AS answer", "-1 AS start_word", "-1 AS end_word", "5 AS n_words"
+    )
+    question = question.withColumn("words", F.lit(["a", "bs", "c", "d", "e"]))
+    # After three leading pieces the windows are "a b ##s c" and "##s c d e"; "c" belongs to the second.
+    logits = [(0, [1, 9, 0, 0, 2, 0, 8], [1, 9, 0, 0, 0, 3, 4]), (1, [0, 0, 0, 0, 5, 0, 0], [1, 0, 0, 0, 0, 2, 0])]
+    windows = answer_windows(question, pieces, WindowOptions(length=8, stride=2, max_question=1))
+    scored = windows.join(local_table(spark, logits, "window_no int, start_logits array<float>, end_logits array<float>"), "window_no")
+    result = answers_from_windows(question, scored, AnswerOptions(n_best=3))
+    assert_same_rows(result, [("q", "c d", ["c d", "bs c", "bs"], softmax([7, 6, 5, 1]), -6.0)])
+
+
 def _normalized(text: str) -> list[str]:
     bare = "".join(c for c in text.lower() if c not in string.punctuation)
     return regex.sub(r"(?<![\p{L}\p{N}])(a|an|the)(?![\p{L}\p{N}])", " ", bare).split()

@@ -63,9 +63,11 @@ def test_rating_factors_beat_the_mean(spark, data):
 
 def test_saved_factors_take_long_ids_and_give_newcomers_the_mean(spark, tmp_path):
     rows = [(2**62 + user, -(2**40) + movie, 1.0 + 4 * ((user + movie) % 2)) for user in range(6) for movie in range(6)]
-    RatingFactors.fit(local_table(spark, rows * 2, "user_id bigint, movie_id bigint, rating double"), str(tmp_path), 2, iterations=3)
+    RatingFactors.fit(local_table(spark, rows * 2, "user_id bigint, movie_id bigint, rating double"), str(tmp_path), 2, l2=0.5)
     pairs = local_table(spark, [row[:2] for row in rows] + [(1, rows[0][1])], "user_id bigint, movie_id bigint")
-    assert_same_rows(RatingFactors.load(spark, str(tmp_path)).predict(pairs), [*rows, (1, rows[0][1], 3.0)], 0.2)
+    # The optimum shrinks each deviation of 2 from the mean by the penalty.
+    expected = [(user, movie, 3 + (rating - 3) * 0.75) for user, movie, rating in rows] + [(1, rows[0][1], 3.0)]
+    assert_same_rows(RatingFactors.load(spark, str(tmp_path)).predict(pairs), expected, 0.01)
 
 
 def test_kitchens_are_classified_well(spark, large):
