@@ -12,10 +12,13 @@ from prepmill.session import build_session
 
 def _add_command(subparsers, command: Callable) -> None:
     summary = inspect.getdoc(command)
-    parser = subparsers.add_parser(command.__name__.replace("_", "-"), help=summary.splitlines()[0], description=summary)
+    parser = subparsers.add_parser(
+        command.__name__.replace("_", "-"), help=summary.splitlines()[0], description=summary
+    )
     parser.set_defaults(command=command)
     for parameter in list(inspect.signature(command).parameters.values())[1:]:
-        flag, kind = "--" + parameter.name.replace("_", "-"), (*get_args(parameter.annotation), parameter.annotation)[0]
+        flag = "--" + parameter.name.replace("_", "-")
+        kind = (*get_args(parameter.annotation), parameter.annotation)[0]
         if kind is bool:
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         elif parameter.default is parameter.empty:

@@ -102,12 +102,15 @@ class Box(NamedTuple):
     def _in_whole_pixels(self, pixels: int) -> "Box":
         return Box(self.ymin, self.xmin, self.ymax + pixels, self.xmax + pixels) if pixels else self
 
-    def offsets_from(self, anchor: "Box", inclusive: bool = False, weights: Sequence[float] = (1, 1, 1, 1)) -> list[Column]:
+    def offsets_from(
+        self, anchor: "Box", inclusive: bool = False, weights: Sequence[float] = (1, 1, 1, 1)
+    ) -> list[Column]:
         """The regression targets `ty`, `tx`, `th`, `tw`: the centre's move in anchor sizes and the log size ratios.
 
         With `inclusive`, the far corners are pixels of the box, which makes every side one longer.
         """
-        box, anchor = self._in_whole_pixels(int(inclusive)), anchor._in_whole_pixels(int(inclusive))
+        box = self._in_whole_pixels(int(inclusive))
+        anchor = anchor._in_whole_pixels(int(inclusive))
         (y, x), (anchor_y, anchor_x) = box.centre, anchor.centre
         moves = [(y - anchor_y) / anchor.height, (x - anchor_x) / anchor.width]
         ratios = [F.log(box.height / anchor.height), F.log(box.width / anchor.width)]
@@ -122,9 +125,12 @@ class Box(NamedTuple):
     ) -> "Box":
         """The inverse of `offsets_from`, with this box as the anchor."""
         ty, tx, th, tw = (offset / weight for offset, weight in zip(offsets, weights))
-        anchor, cap = self._in_whole_pixels(int(inclusive)), F.lit(max_log_growth)
+        anchor = self._in_whole_pixels(int(inclusive))
+        cap = F.lit(max_log_growth)
         (y, x), height, width = anchor.centre, anchor.height, anchor.width
-        box = Box.around(y + ty * height, x + tx * width, F.exp(F.least(th, cap)) * height, F.exp(F.least(tw, cap)) * width)
+        box = Box.around(
+            y + ty * height, x + tx * width, F.exp(F.least(th, cap)) * height, F.exp(F.least(tw, cap)) * width
+        )
         return box._in_whole_pixels(-int(inclusive))
 
     def jittered(self, noise: float, seed: int, *key: Column | str) -> "Box":

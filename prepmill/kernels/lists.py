@@ -50,7 +50,8 @@ def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
 
 def split_lists(lists: pa.Array) -> list[np.ndarray]:
     """One NumPy view per list."""
-    values, offsets = numbers(lists.flatten()), offsets_of(lengths_of(lists)).tolist()
+    values = numbers(lists.flatten())
+    offsets = offsets_of(lengths_of(lists)).tolist()
     return [values[start:end] for start, end in zip(offsets, offsets[1:])]
 
 

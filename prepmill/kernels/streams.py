@@ -38,7 +38,8 @@ def uniforms(streams: np.ndarray, count: int) -> np.ndarray:
 def count_heads(streams: np.ndarray, tosses: np.ndarray) -> np.ndarray:
     """The number of heads in each stream's own number of fair coin tosses."""
     words = -(-tosses // 64)
-    owner, word_no = np.repeat(np.arange(len(tosses)), words), counting(words)
+    owner = np.repeat(np.arange(len(tosses)), words)
+    word_no = counting(words)
     unused = np.maximum(64 * (word_no + 1) - tosses[owner], 0).astype(np.uint64)
     heads = np.bitwise_count(bits_at(streams[owner], word_no) >> unused)
     return np.bincount(owner, heads, len(tosses)).astype(np.int64)

@@ -39,4 +39,6 @@ def census_features(parsed: DataFrame) -> DataFrame:
         "pair_bucket": hash_bucket(HASH_BUCKETS, "education", "occupation"),
         "triple_bucket": hash_bucket(HASH_BUCKETS, "age_bucket", "education", "occupation"),
     }
-    return rows.withColumns(hashed).drop("line", "error", "fnlwgt", "race", "gender", "native_country", "income_bracket")
+    return rows.withColumns(hashed).drop(
+        "line", "error", "fnlwgt", "race", "gender", "native_country", "income_bracket"
+    )

@@ -27,7 +27,11 @@ def throughput(log: DataFrame, entry: str = "train_step", warm_up_steps: int = 5
 
     ordered = with_predecessors(steps, ["run_id"], ["logged_at", "global_step"]).where("previous IS NOT NULL")
     return ordered.select(
-        "run_id", "logged_at", "global_step", rate("previous").alias("current_rate"), rate("first").alias("average_rate")
+        "run_id",
+        "logged_at",
+        "global_step",
+        rate("previous").alias("current_rate"),
+        rate("first").alias("average_rate"),
     )
 
 

@@ -20,7 +20,9 @@ def corpus_bleu(pairs: DataFrame, output: str, target: str, by: Sequence[str] =
     both = pairs.withColumn("cased", F.explode(F.array(F.lit(True), F.lit(False))))
     for name, text in {"_output": named(output), "_target": named(target)}.items():
         both = both.withColumn(name, once(translation_tokens(F.when(F.col("cased"), text).otherwise(F.lower(text)))))
-    produced, wanted, orders = F.col("_output"), F.col("_target"), range(1, max_order + 1)
+    produced = F.col("_output")
+    wanted = F.col("_target")
+    orders = range(1, max_order + 1)
     grams = F.array(*(F.array(ngrams(produced, n), ngrams(wanted, n)) for n in orders))
     counted = both.withColumn("_matches", once(F.transform(grams, lambda sides: shared_count(sides[0], sides[1]))))
     totals = counted.groupBy(*by, "cased").agg(

@@ -106,7 +106,9 @@ def anchor_words(
     result = pa.struct([("class_no", pa.int32()), ("anchor", pa.list_(pa.string())), ("precision", pa.float64())])
 
     def explain(own: list[str], stream: int) -> tuple[int, list[str], float]:
-        class_no, anchor, precision = find_anchor(lambda kept: predict(own, kept), len(own), stream, samples, min_precision)
+        class_no, anchor, precision = find_anchor(
+            lambda kept: predict(own, kept), len(own), stream, samples, min_precision
+        )
         return class_no, [own[at] for at in anchor], precision
 
     @F.arrow_udf("class_no int, anchor array<string>, precision double")
@@ -199,13 +201,18 @@ def attack_with_squares(
     it flips or `budget` images have been scored. Replaces `pixels` by `prediction`, `adversarial` (the original if
     nothing flips), `adversarial_prediction`, `flipped` and `l2_error`.
     """
-    side, random, steps, left = max(min(shape.height, shape.width) // 2, 1), generator(seed), [], budget - 1
+    side = max(min(shape.height, shape.width) // 2, 1)
+    random = generator(seed)
+    steps = []
+    left = budget - 1
     while left > 0:
         steps.append(_square_moves(shape, side, min(left, tries_per_step), random))
         left -= len(steps[-1])
 
     def attack(original: np.ndarray, predicted: int) -> tuple[np.ndarray, int]:
-        raised, lowered = (np.clip(original.astype(int) + shift, 0, 255).astype(np.uint8) for shift in (strength, -strength))
+        raised, lowered = (
+            np.clip(original.astype(int) + shift, 0, 255).astype(np.uint8) for shift in (strength, -strength)
+        )
         current = original
         for moves in steps:
             tried = np.where(moves > 0, raised, np.where(moves < 0, lowered, current))

@@ -33,7 +33,9 @@ RESPONSE_SCHEMA = (
 # The body key that each kind of model reads its rows from.
 BODY_KEYS = {"linear": "instances", "onnx": "instances", "trees": "inputs"}
 # The type names that a request may declare. Existing clients send the misspelt last one.
-_INTEGER_TYPE, _FLOAT_TYPE, _TEXT_TYPES = "int64", "float64", ("text", "datetime64", "datatime64")
+_INTEGER_TYPE = "int64"
+_FLOAT_TYPE = "float64"
+_TEXT_TYPES = ("text", "datetime64", "datatime64")
 _REQUESTS_PER_TASK = 20_000
 
 
@@ -57,7 +59,7 @@ def _instance_rows(instances: Column, features: Column) -> Column:
 
 
 def _input_rows(inputs: Column, features: Column) -> Column:
-    """The rows of `inputs` in feature order; null unless each is an object of equally long lists of numbers or nulls."""
+    """The rows of `inputs` in feature order; null unless each maps names to equally long numeric lists."""
 
     def rows(columns: Column) -> Column:
         lists = F.map_values(columns)
@@ -87,9 +89,12 @@ def _answer(batch: pa.RecordBatch, model_named: Callable[[str], Model]) -> Itera
     failed = batch.filter(pc.invert(valid))
     yield failed.drop_columns("rows").append_column("predictions", pa.nulls(len(failed), pa.list_(pa.string())))
     for name in batch["model"].filter(valid).unique().to_pylist():
-        own, model = batch.filter(pc.and_(valid, pc.equal(batch["model"], name))), model_named(name)
+        own = batch.filter(pc.and_(valid, pc.equal(batch["model"], name)))
+        model = model_named(name)
         best = model.margins(to_matrix(own["rows"].flatten(), len(model.features))).argmax(axis=1)
-        predictions = to_lists(pa.array(model.classes, pa.string()).take(best.astype(np.int64)), lengths_of(own["rows"]))
+        predictions = to_lists(
+            pa.array(model.classes, pa.string()).take(best.astype(np.int64)), lengths_of(own["rows"])
+        )
         yield own.drop_columns("rows").append_column("predictions", predictions)
 
 
@@ -112,7 +117,9 @@ class RequestRouter:
         self._loader, self._before, self._after = loader, before, after
         self._models = repository.table.where(F.col("kind").isin(list(body_keys)))
         body_key = F.create_map(*(F.lit(text) for pair in body_keys.items() for text in pair))[F.col("kind")]
-        self._signatures = self._models.select(F.col("name").alias("model"), "version", "features", body_key.alias("key"))
+        self._signatures = self._models.select(
+            F.col("name").alias("model"), "version", "features", body_key.alias("key")
+        )
         self._shared = None
         if fits_broadcast(self._models):
             self._shared = self._models.sparkSession.sparkContext.broadcast(self._models.toArrow())
@@ -172,13 +179,20 @@ class RequestRouter:
         validated, loader = materialize(validated), self._loader
         valid = validated.where("status = 200")
         parts = materialize(valid.groupBy("model").agg(F.ceil(F.count("*") / _REQUESTS_PER_TASK).alias("_parts")))
-        requests = join_lookup(valid, parts, ["model"]).withColumn("_part", F.expr("pmod(xxhash64(request_id), _parts)"))
-        copies = parts.selectExpr("model AS name", "explode(sequence(0, _parts - 1)) AS _part").join(self._models, "name")
+        requests = join_lookup(valid, parts, ["model"]).withColumn(
+            "_part", F.expr("pmod(xxhash64(request_id), _parts)")
+        )
+        copies = parts.selectExpr(
+            "model AS name", "explode(sequence(0, _parts - 1)) AS _part"
+        ).join(self._models, "name")
 
         def score(part: pa.Table, entries: pa.Table) -> pa.Table:
-            model, own = loader(entries.to_pylist()[0]), part.drop_columns(["_parts", "_part"])
+            model = loader(entries.to_pylist()[0])
+            own = part.drop_columns(["_parts", "_part"])
             batches = own.to_batches() or [pa.RecordBatch.from_pylist([], own.schema)]
-            return pa.Table.from_batches([answered for batch in batches for answered in _answer(batch, lambda _: model)])
+            return pa.Table.from_batches(
+                [answered for batch in batches for answered in _answer(batch, lambda _: model)]
+            )
 
         grouped = requests.groupBy("model", "_part").cogroup(copies.groupBy("name", "_part"))
         failed = validated.where("status != 200").drop("rows")
@@ -191,7 +205,10 @@ def typed_cells(requests: DataFrame) -> DataFrame:
     A cell has its `name` and a `number_value` or `text_value`. A request in which anything does not fit gives a
     single row that is not `valid`, at row and column -1.
     """
-    body, labels, types, grid = F.col("body"), F.col("labels"), F.col("types"), F.col("grid")
+    body = F.col("body")
+    labels = F.col("labels")
+    types = F.col("types")
+    grid = F.col("grid")
 
     def cell(value: Column, kind: Column) -> Column:
         number = F.when(kind == _INTEGER_TYPE, as_integer(value)).when(kind == _FLOAT_TYPE, as_number(value))

@@ -28,7 +28,9 @@ def probabilities(margins: np.ndarray) -> np.ndarray:
 
 class _Described:
     def __init__(self, entry: Mapping[str, Any]):
-        self.version, self.features, self.classes = entry["version"], entry["features"], entry["classes"]
+        self.version = entry["version"]
+        self.features = entry["features"]
+        self.classes = entry["classes"]
 
 
 class LinearModel(_Described):
@@ -57,10 +59,13 @@ class TreeEnsemble(_Described):
         def column(name: str, dtype: type) -> np.ndarray:
             return np.array([node[name] or 0 for node in nodes], dtype)
 
-        self._bias, self._roots = np.array(entry["bias"], float), offsets_of(sizes)[:-1]
+        self._bias = np.array(entry["bias"], float)
+        self._roots = offsets_of(sizes)[:-1]
         self._votes = np.eye(len(self.classes))[[tree["class_no"] for tree in trees]]
-        self._feature, self._threshold = column("feature", int), column("threshold", float)
-        self._null_left, self._value = column("null_left", bool), column("leaf", float)
+        self._feature = column("feature", int)
+        self._threshold = column("threshold", float)
+        self._null_left = column("null_left", bool)
+        self._value = column("leaf", float)
         self._is_leaf = np.array([node["feature"] is None for node in nodes], bool)
         self._max_depth = int(sizes.max(initial=0))
         # Node i continues at entry 2i to the right and 2i + 1 to the left. A leaf continues at itself.

@@ -99,7 +99,8 @@ class BucketedRows:
     """
 
     def __init__(self, train: DataFrame, features: Sequence[str], label: str, buckets: int = 100):
-        self.buckets, self._max_bins = PercentileBuckets.fit(train, features, buckets, approximate=True), buckets
+        self.buckets = PercentileBuckets.fit(train, features, buckets, approximate=True)
+        self._max_bins = buckets
         bucketed = F.array(*map(self.buckets.bucket, features)).alias("buckets")
         cells = materialize(train.groupBy(bucketed, named(label).cast("double").alias("label")).count())
         size, self.count = cells.selectExpr("count(*)", "nvl(sum(count), 0)").collect()[0]

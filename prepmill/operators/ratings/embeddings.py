@@ -76,7 +76,8 @@ class MovieEmbeddings:
             cut = max(len(block.ids) - k, 0)
             lowest = np.maximum(np.partition(scores, cut)[:, cut], np.finfo(float).min)
             user, movie = np.nonzero(scores >= lowest[:, None])
-            movie, rank = movie[np.lexsort((-scores[user, movie], user))], rank_in_run(run_starts(user))
+            movie = movie[np.lexsort((-scores[user, movie], user))]
+            rank = rank_in_run(run_starts(user))
             user, movie, rank = user[rank < k], movie[rank < k], rank[rank < k]
             scaled = scores[user, movie] / np.sqrt(list(map(len, histories)))[user]
             columns = [batch["user_id"].take(user), (rank + 1).astype(np.int32), block.ids[movie], scaled]
@@ -90,7 +91,9 @@ class MovieEmbeddings:
     def leave_one_out(self, ratings: DataFrame, min_rows: int = 5, max_rows: int = 1000) -> DataFrame:
         """The rated rows of users with that many, each with the sum `query` over the `n_others` and its `own_score`."""
         rated = ratings.where("rating IS NOT NULL")
-        users = self._attach(rated).groupBy("user_id").agg((F.count("*") - 1).alias("n_others"), self._sum().alias("total"))
+        users = self._attach(rated).groupBy("user_id").agg(
+            (F.count("*") - 1).alias("n_others"), self._sum().alias("total")
+        )
         users = materialize(users.where(F.col("n_others").between(min_rows - 1, max_rows - 1)))
         query = F.zip_with("total", "embedding", lambda total, own: total - own)
         queries = join_lookup(self._attach(spread(rated)), users, ["user_id"], "inner").withColumn("query", query)
@@ -121,7 +124,9 @@ class MovieEmbeddings:
 
         def ahead(batch: pa.RecordBatch, block: Block) -> list[int]:
             counts = []
-            rows = zip(*map(split_lists, (batch["seen"], batch["query"])), numbers(batch["stream"]), _tie_bounds(batch)[0])
+            rows = zip(
+                *map(split_lists, (batch["seen"], batch["query"])), numbers(batch["stream"]), _tie_bounds(batch)[0]
+            )
             for seen, query, stream, own in rows:
                 drawn = block.unseen(seen, draw_ranks(stream, block.total - len(seen), rivals))
                 counts.append(np.count_nonzero(block.vectors[drawn[drawn >= 0]] @ query >= own))

@@ -55,7 +55,9 @@ def _few_small_files(df: DataFrame, limit: int) -> bool:
     spark, paths = df.sparkSession, df.inputFiles()
     if not 0 < len(paths) < min(limit, _MAX_FILES_TO_SIZE):
         return False
-    return sum(files.size(spark, unquote(path)) for path in paths) < spark.sparkContext.defaultParallelism * _SPLIT_BYTES
+    return (
+        sum(files.size(spark, unquote(path)) for path in paths) < spark.sparkContext.defaultParallelism * _SPLIT_BYTES
+    )
 
 
 def task_count(df: DataFrame) -> int:

@@ -60,7 +60,8 @@ def _containment(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, s
 def column_containment(left: DataFrame, right: DataFrame, left_column: str, right_column: str) -> DataFrame:
     """One row on how far `right_column` is contained in `left_column`; none if it has no values."""
     common = left.select(named(left_column)).union(right.select(named(right_column))).schema[0].dataType
-    left, right = left.select(named(left_column).cast(common)), right.select(named(right_column).cast(common))
+    left = left.select(named(left_column).cast(common))
+    right = right.select(named(right_column).cast(common))
     return _containment(left, right, [(left_column, right_column)])
 
 
@@ -68,7 +69,9 @@ def suggest_join_keys(left: DataFrame, right: DataFrame, count: int = 10) -> Dat
     """The `count` best contained pairs among all columns of the same type, over all rows."""
     pairs = [(a.name, b.name) for a in left.schema for b in right.schema if a.dataType == b.dataType]
     scored = _containment(left, right, pairs)
-    return top_k(scored, [], [F.desc("similarity"), "left_column", "right_column"], count).select("rank", *scored.columns)
+    return top_k(
+        scored, [], [F.desc("similarity"), "left_column", "right_column"], count
+    ).select("rank", *scored.columns)
 
 
 def concatenate(tables: Sequence[DataFrame], order_by: Order) -> DataFrame:

@@ -112,7 +112,8 @@ def select_by_forest(
         *(named(name).alias(f"text{number}") for number, name in enumerate(texts)),
         *(named(name).cast("double").alias(f"number{number}") for number, name in enumerate(others)),
     )
-    raw, numeric = rows.columns[: 1 + len(texts)], rows.columns[1 + len(texts) :]
+    raw = rows.columns[: 1 + len(texts)]
+    numeric = rows.columns[1 + len(texts) :]
     indexed = [f"{name}_index" for name in raw]
     indexer = StringIndexer(inputCols=raw, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc")
     indexer = indexer.fit(rows)

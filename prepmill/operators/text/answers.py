@@ -55,7 +55,9 @@ def answers_from_words(questions: DataFrame, options: AnswerOptions = AnswerOpti
     return _ranked_texts(_with_spans(usable, options), options)
 
 
-def answers_from_windows(questions: DataFrame, windows: DataFrame, options: AnswerOptions = AnswerOptions()) -> DataFrame:
+def answers_from_windows(
+    questions: DataFrame, windows: DataFrame, options: AnswerOptions = AnswerOptions()
+) -> DataFrame:
     """For rows of `answer_windows` to which a model has added `start_logits` and `end_logits`, one per input piece.
 
     A span must lie in its window and start where that window has the most context; its text is the words it touches.

@@ -16,7 +16,10 @@ def _runs(*runs: tuple[int, Column | int]) -> Column:
 
 def pair_masks(first: Column, second: Column, length: int) -> dict[str, Column]:
     """`input_mask` and `segment_ids` for two segments of those sizes, special pieces included."""
-    return {"input_mask": pad(_runs((1, first + second)), length), "segment_ids": pad(_runs((0, first), (1, second)), length)}
+    return {
+        "input_mask": pad(_runs((1, first + second)), length),
+        "segment_ids": pad(_runs((0, first), (1, second)), length),
+    }
 
 
 def lay_out(a: Column, b: Column, pieces: WordPieces, length: int, cls_last: bool = False) -> dict[str, Column]:
@@ -25,9 +28,13 @@ def lay_out(a: Column, b: Column, pieces: WordPieces, length: int, cls_last: boo
     With `cls_last` the layout is `a [SEP] b [SEP] [CLS]`, padded on the left, and the mask is 1 on the padding.
     """
     cls, sep = (F.array(F.lit(pieces.id(name))) for name in ("[CLS]", "[SEP]"))
-    first, second = F.concat(a, sep), F.coalesce(F.concat(b, sep), F.array())
+    first = F.concat(a, sep)
+    second = F.coalesce(F.concat(b, sep), F.array())
     if not cls_last:
-        return {"input_ids": pad(F.concat(cls, first, second), length), **pair_masks(F.size(first) + 1, F.size(second), length)}
+        return {
+            "input_ids": pad(F.concat(cls, first, second), length),
+            **pair_masks(F.size(first) + 1, F.size(second), length),
+        }
     segments = _runs((0, F.size(first)), (1, F.size(second)), (_CLS_SEGMENT, 1))
     return {
         "input_ids": pad(F.concat(first, second, cls), length, left=True),
@@ -37,10 +44,16 @@ def lay_out(a: Column, b: Column, pieces: WordPieces, length: int, cls_last: boo
 
 
 def classifier_inputs(examples: DataFrame, pieces: WordPieces, length: int = 128, cls_last: bool = False) -> DataFrame:
-    """Replace `text_a` and `text_b` by their layout. Pieces that do not fit go from the end of the longer text, B on ties."""
+    """Replace `text_a` and `text_b` by their layout. The longer text, B on ties, is cut until both fit."""
     rows = examples.withColumn("_ids", pieces.ids_of_each(F.array("text_a", "text_b")))
     room = length - 3
-    keep_a = f"if(size(_ids[1]) = 0, {room + 1}, least(size(_ids[0]), greatest({room} - size(_ids[1]), {-(-room // 2)})))"
-    cut = {"_a": f"slice(_ids[0], 1, {keep_a})", "_b": f"if(size(_ids[1]) = 0, NULL, slice(_ids[1], 1, {room} - {keep_a}))"}
+    beside_b = f"least(size(_ids[0]), greatest({room} - size(_ids[1]), {(room + 1) // 2}))"
+    keep_a = f"if(size(_ids[1]) = 0, {room + 1}, {beside_b})"
+    cut = {
+        "_a": f"slice(_ids[0], 1, {keep_a})",
+        "_b": f"if(size(_ids[1]) = 0, NULL, slice(_ids[1], 1, {room} - {keep_a}))",
+    }
     rows = rows.withColumns({name: F.expr(sql) for name, sql in cut.items()})
-    return rows.withColumns(lay_out(F.col("_a"), F.col("_b"), pieces, length, cls_last)).drop("text_a", "text_b", "_ids", *cut)
+    return rows.withColumns(
+        lay_out(F.col("_a"), F.col("_b"), pieces, length, cls_last)
+    ).drop("text_a", "text_b", "_ids", *cut)

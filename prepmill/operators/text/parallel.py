@@ -33,7 +33,7 @@ class Alignment:
         return self._corpora.where("n_left != n_right").selectExpr(*_CORPUS, *counts)
 
     def pairs(self, numbered: bool = False) -> DataFrame:
-        """One row per pair with the left `line_id` and a column per side; if `numbered`, also `pair_no` in its split."""
+        """The pairs with the left `line_id` and a column per side; if `numbered`, also `pair_no` in the split."""
         corpora = self._corpora.where("n_left = n_right")
         if numbered:
             corpora = materialize(running_totals(corpora, ["corpus"], {"pairs": F.col("n_left")}, ["split"]))
@@ -57,7 +57,7 @@ def length_boundaries(max_length: int, first: int = 8, growth_percent: int = 10)
 
 
 def batch_by_length(pairs: DataFrame, token_budget: int = 2048, max_length: int = 256) -> DataFrame:
-    """Group pairs (`line_id` and the lengths `source`, `target`) into batches of similar length, dropping overlong ones.
+    """Group pairs (`line_id` and the lengths `source`, `target`) into batches, dropping overlong ones.
 
     In line order, a `bucket` fills batches with as many pairs as its longest possible length allows within the
     budget. `padded_source` and `padded_target` are the longest lengths of the batch.
@@ -66,10 +66,15 @@ def batch_by_length(pairs: DataFrame, token_budget: int = 2048, max_length: int
         raise ValueError("the token budget must exceed the maximum length")
     boundaries = length_boundaries(max_length)
     batch_sizes = literal([token_budget // limit for limit in (*boundaries, max_length + 1)])
-    kept = pairs.selectExpr("line_id", "source", "target", "greatest(source, target) AS length").where(f"length <= {max_length}")
+    kept = pairs.selectExpr(
+        "line_id", "source", "target", "greatest(source, target) AS length"
+    ).where(f"length <= {max_length}")
     ranked = rank_within(kept.withColumn("bucket", bucket_of("length", boundaries)), ["bucket"], ["line_id"])
     batches = ranked.withColumn("batch_no", F.expr(f"position div {batch_sizes}[bucket]"))
-    padded = (F.max(side).over(Window.partitionBy("bucket", "batch_no")).alias(f"padded_{side}") for side in ("source", "target"))
+    padded = (
+        F.max(side).over(Window.partitionBy("bucket", "batch_no")).alias(f"padded_{side}")
+        for side in ("source", "target")
+    )
     return batches.select("line_id", "length", "bucket", "batch_no", *padded)
 
 

@@ -79,7 +79,9 @@ def _settled(suffixes: DataFrame, subtree: str, depth: int, tasks: int) -> DataF
         for min_count, own in groupby(chain.from_iterable(map(_rows, batches)), itemgetter(0)):
             yield from _batches(settle(own, min_count, depth))
 
-    return suffixes.repartition(tasks, "min_count", F.expr(subtree)).sortWithinPartitions("min_count", "piece").mapInArrow(run, _SCHEMA)
+    return suffixes.repartition(
+        tasks, "min_count", F.expr(subtree)
+    ).sortWithinPartitions("min_count", "piece").mapInArrow(run, _SCHEMA)
 
 
 def _suffixes(tokens: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -124,7 +126,8 @@ class SubwordLearner:
 
     def _learn(self, min_counts: Sequence[int]) -> DataFrame:
         """The pieces, with their final counts, for each of the minimum counts."""
-        each, tasks = f"explode(CAST({literal(min_counts)} AS array<bigint>)) AS min_count", task_count(self._tokens)
+        each = f"explode(CAST({literal(min_counts)} AS array<bigint>)) AS min_count"
+        tasks = task_count(self._tokens)
         tokens = self._tokens.repartition(tasks).selectExpr(each, "token", "n")
         pieces = alphabet = self._alphabet.selectExpr(each, "piece", "0L AS n")
         for _ in range(self._iterations):

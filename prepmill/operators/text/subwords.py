@@ -43,7 +43,9 @@ def _restore(spelt: str) -> str:
         return {"u": "_", "\\": "\\"}.get(found[1]) or chr(min(int(found[1][:-1]), 0x10FFFF))
 
     tokens = [_ESCAPE.sub(original, token) for token in spelt.split("_") if token]
-    return "".join(" " * (last[:1].isalnum() and token[0].isalnum()) + token for last, token in zip(["", *tokens], tokens))
+    return "".join(
+        " " * (last[:1].isalnum() and token[0].isalnum()) + token for last, token in zip(["", *tokens], tokens)
+    )
 
 
 def cut_by_join(tokens: DataFrame, pieces: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -54,7 +56,9 @@ def cut_by_join(tokens: DataFrame, pieces: DataFrame, by: Sequence[str] = ()) ->
     longest = pieces.agg(F.max(F.length("piece"))).collect()[0][0]
     spans = tokens.selectExpr("*", "explode(sequence(1, length(token))) AS start")
     spans = spans.selectExpr("*", f"explode(sequence(1, least({longest}, length(token) - start + 1))) AS size")
-    known = join_lookup(spans.withColumn("piece", F.expr("substring(token, start, size)")), pieces, [*by, "piece"], "left_semi", False)
+    known = join_lookup(
+        spans.withColumn("piece", F.expr("substring(token, start, size)")), pieces, [*by, "piece"], "left_semi", False
+    )
     steps = known.groupBy(*tokens.columns, "start").agg(F.max("size").alias("size")).groupBy(tokens.columns)
     steps = steps.agg(F.expr("sort_array(collect_list((start, size))) AS steps"))
     walk = """aggregate(steps, (1 AS next, CAST(array() AS array<string>) AS cut), (walked, step) -> if(
@@ -76,23 +80,31 @@ class Subwords:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Subwords":
-        return cls(read_lines(spark, path).selectExpr("int(line_id) AS piece_id", "substring(line, 2, length(line) - 2) AS piece"))
+        return cls(
+            read_lines(spark, path).selectExpr(
+                "int(line_id) AS piece_id", "substring(line, 2, length(line) - 2) AS piece"
+            )
+        )
 
     @cached_property
     def _shared(self):
         if not fits_broadcast(self.pieces):
             return None
         table = self.pieces.toArrow()
-        return self.pieces.sparkSession.sparkContext.broadcast(dict(zip(table["piece"].to_pylist(), table["piece_id"].to_pylist())))
+        return self.pieces.sparkSession.sparkContext.broadcast(
+            dict(zip(table["piece"].to_pylist(), table["piece_id"].to_pylist()))
+        )
 
     def encode(self, df: DataFrame, text: Column, output: str, add_end: bool = True) -> DataFrame:
         """Add the piece ids of the stripped text."""
-        tokens, shared = F.transform(alternating_tokens(text), lambda token: escape(token)), self._shared
+        tokens = F.transform(alternating_tokens(text), lambda token: escape(token))
+        shared = self._shared
 
         @F.arrow_udf("array<int>")
         def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             ids = shared.value
-            alphabet, longest = frozenset(piece for piece in ids if len(piece) == 1), max(map(len, ids))
+            alphabet = frozenset(piece for piece in ids if len(piece) == 1)
+            longest = max(map(len, ids))
 
             @lru_cache(1 << 18)
             def token_ids(token: str) -> list[int]:
@@ -113,7 +125,9 @@ class Subwords:
         distinct = df.select(F.explode(tokens).alias("written")).distinct().withColumn("token", spell_out("written"))
         cuts = cut_by_join(distinct, self.pieces)
         ids = ListLookup(self.pieces.select("piece", "piece_id")).apply(cuts, F.col("cut"), "ids")
-        return ListLookup(materialize(ids.select("written", "ids"))).apply(df, tokens, output).withColumn(output, F.flatten(output))
+        return ListLookup(
+            materialize(ids.select("written", "ids"))
+        ).apply(df, tokens, output).withColumn(output, F.flatten(output))
 
     def decode(self, df: DataFrame, ids: Column, output: str) -> DataFrame:
         """Add the text that the ids stand for. Reserved and unknown ids stand for nothing."""

@@ -20,7 +20,7 @@ class WordIndex:
         self._used = F.col("id").between(skip_below, limit - 1)
 
     def encode(self, df: DataFrame, text: Column, length: int, drop_unknown: bool = False) -> DataFrame:
-        """Add `ids`, the last `length` of the start id and the words' ids, padded at the end, and the uncut `length`."""
+        """Add `ids`, the start id and the words' ids, cut in front or padded behind, and their uncut `length`."""
         lookup = ListLookup(self._words.where(self._used).select("entry", "id"))
         ids = F.array_remove("ids", UNKNOWN_ID) if drop_unknown else F.col("ids")
         rows = lookup.apply(df, letter_words(text), "ids", UNKNOWN_ID).withColumn("ids", F.array_prepend(ids, START_ID))

@@ -65,7 +65,9 @@ class AnchorGrid:
 
     def fit_into_image(self, box: Box) -> Box:
         """A box in fractions of a photo, in the pixels of that photo resized so that its longer side fills the grid."""
-        height, width = (F.expr(f"rint({side} * {self.image_size}L / greatest(height, width))") for side in ("height", "width"))
+        height, width = (
+            F.expr(f"rint({side} * {self.image_size}L / greatest(height, width))") for side in ("height", "width")
+        )
         return box.scaled(height, width).clipped((0, 0, self.image_size - 1, self.image_size - 1))
 
     def _axis_overlaps(self, corners: np.ndarray) -> Iterator[tuple[int, float, np.ndarray, np.ndarray]]:
@@ -74,7 +76,8 @@ class AnchorGrid:
             centres = (np.arange(rows) + 0.5) * 2**level
             for number, shape in enumerate(self._shapes):
                 spans = (
-                    np.minimum(corners[:, axis + 2, None], centres + half) - np.maximum(corners[:, axis, None], centres - half)
+                    np.minimum(corners[:, axis + 2, None], centres + half)
+                    - np.maximum(corners[:, axis, None], centres - half)
                     for axis, half in enumerate(side * 2**level / 2 for side in shape)
                 )
                 yield start + number, shape[0] * shape[1] * 4**level, *(np.maximum(span, 0) for span in spans)
@@ -85,17 +88,21 @@ class AnchorGrid:
         An intersection is a row overlap times a column overlap, so the anchors that can qualify form a small rectangle
         per shape. Only these are visited, not the whole grid.
         """
-        size, overlaps, found = areas(corners), list(self._axis_overlaps(corners)), []
+        size = areas(corners)
+        overlaps = list(self._axis_overlaps(corners))
+        found = []
         peaks = [(area, down.max(axis=1), across.max(axis=1)) for _, area, down, across in overlaps]
         best = np.max([tall * wide / (size + area - tall * wide) for area, tall, wide in peaks], axis=0)
         wanted = np.minimum(best, min_iou) - 2 * 10.0**-_DIGITS
         for (first, area, down, across), (_, tall, wide) in zip(overlaps, peaks):
             needed = (wanted * (size + area) / (1 + wanted))[:, None]
-            rows, columns = down * wide[:, None] >= needed, across * tall[:, None] >= needed
+            rows = down * wide[:, None] >= needed
+            columns = across * tall[:, None] >= needed
             counts = rows.sum(axis=1) * columns.sum(axis=1)
             box = np.repeat(np.arange(len(corners)), counts)
             row, column = np.divmod(counting(counts), columns.sum(axis=1)[box])
-            row, column = row + rows.argmax(axis=1)[box], column + columns.argmax(axis=1)[box]
+            row = row + rows.argmax(axis=1)[box]
+            column = column + columns.argmax(axis=1)[box]
             shared = down[box, row] * across[box, column]
             anchor = first + (row * down.shape[1] + column) * len(self._shapes)
             found.append((box, anchor, np.round(shared / (size[box] + area - shared), _DIGITS)))
@@ -115,9 +122,11 @@ def match_anchors(
     def match(lists: pa.Array) -> pa.Array:
         flat = FlatBoxes.of(lists)
         box, anchor, iou = grid.close_pairs(flat.corners, background_iou)
-        by_box, claims = np.lexsort((anchor, -iou, box)), np.zeros(len(box), bool)
+        by_box = np.lexsort((anchor, -iou, box))
+        claims = np.zeros(len(box), bool)
         claims[by_box[run_starts(box[by_box])]] = True
-        strength, slot = np.where(claims, 2.0, iou), flat.photo[box] * grid.size + anchor
+        strength = np.where(claims, 2.0, iou)
+        slot = flat.photo[box] * grid.size + anchor
         by_anchor = np.lexsort((box, -strength, slot))
         won = by_anchor[run_starts(slot[by_anchor]) & (strength[by_anchor] >= background_iou)]
         photo = flat.photo[box[won]]
@@ -130,7 +139,9 @@ def match_anchors(
 
     @F.arrow_udf("array<struct<anchor_no int, at int, matched boolean>>")
     def match_all(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([match(lists[at : at + _PHOTOS_PER_STEP]) for at in range(0, len(lists), _PHOTOS_PER_STEP)])
+        return pa.concat_arrays(
+            [match(lists[at : at + _PHOTOS_PER_STEP]) for at in range(0, len(lists), _PHOTOS_PER_STEP)]
+        )
 
     resized = photos.select("image_id", once(true_boxes(grid.fit_into_image, crowds=False)).alias("boxes"))
     return resized.withColumn("anchors", match_all("boxes"))
@@ -138,7 +149,9 @@ def match_anchors(
 
 def anchor_targets(matches: DataFrame, grid: AnchorGrid = AnchorGrid()) -> DataFrame:
     """One row per matched anchor, with its object, the label and the offsets `ty`, `tx`, `th`, `tw` to learn."""
-    rows = matches.select("image_id", "boxes", F.inline("anchors")).where("matched").withColumn("box", F.expr("boxes[at]"))
+    rows = matches.select(
+        "image_id", "boxes", F.inline("anchors")
+    ).where("matched").withColumn("box", F.expr("boxes[at]"))
     rows = rows.withColumns(grid.box()._asdict())
     offsets = Box.of(F.col("box")).offsets_from(Box.of())
     return rows.select("image_id", "anchor_no", F.col("box.no").alias("object_no"), "box.label", *offsets)
@@ -156,7 +169,11 @@ def matched_counts(matches: DataFrame) -> DataFrame:
 
 
 def sample_anchors(
-    matches: DataFrame, grid: AnchorGrid = AnchorGrid(), per_photo: int = 256, positive_share: float = 0.5, seed: int = 0
+    matches: DataFrame,
+    grid: AnchorGrid = AnchorGrid(),
+    per_photo: int = 256,
+    positive_share: float = 0.5,
+    seed: int = 0,
 ) -> DataFrame:
     """For a proposal network: per photo, matched anchors up to a share of `per_photo`, filled up with background."""
 

@@ -19,7 +19,10 @@ _CANDIDATE_FIELDS = ("label", "score")
 
 def _complete(name: str, fields: Sequence[str]) -> Column:
     """The entries without a null field, each with its original position `no` and its corners as doubles."""
-    values = [*(f"b.{field} AS {field}" for field in fields), *(f"double(b.{corner}) AS {corner}" for corner in Box._fields)]
+    values = [
+        *(f"b.{field} AS {field}" for field in fields),
+        *(f"double(b.{corner}) AS {corner}" for corner in Box._fields),
+    ]
     present = " AND ".join(f"b.{field} IS NOT NULL" for field in (*fields, *Box._fields))
     return F.expr(f"filter(transform({name}, (b, no) -> (no AS no, {', '.join(values)})), b -> {present})")
 
@@ -33,7 +36,7 @@ def _in_pixels(box: Box) -> Box:
 
 
 def true_boxes(move: Callable[[Box], Box] = _in_pixels, crowds: bool = True, proper: bool = True) -> Column:
-    """A photo's complete objects, moved into pixels or another frame; if `proper`, only those of positive size there."""
+    """A photo's complete objects, in pixels or another frame; if `proper`, only those of positive size there."""
 
     def moved(box: Column) -> Column:
         return F.struct(*(box[name].alias(name) for name in ("no", *_OBJECT_FIELDS)), *move(Box.of(box)).columns())
@@ -64,7 +67,7 @@ def enclosing_boxes(photos: DataFrame, default: Sequence[float] = (0.0, 0.0, 1.0
 
 
 def crop_objects(photos: DataFrame, window: Sequence[float], mirror: bool = False, min_side: float = 0) -> DataFrame:
-    """One row per object that is no crowd, in the pixels of a crop given in fractions, if its sides exceed `min_side`."""
+    """The objects without crowds in the pixels of a crop given in fractions, if their sides exceed `min_side`."""
     top, left, _, right = window
 
     def into_crop(box: Box) -> Box:
@@ -152,8 +155,9 @@ def annotation_rows(photos: DataFrame) -> DataFrame:
     }
     counted = running_totals(lists, ["image_id"], {kind: F.size(kind) for kind in extras})
     annotations = (
-        f"""transform({kind}, (b, at) -> ('{kind}' AS kind, {kind}_before + at + 1 AS annotation_id, image_id AS image_id,
-            b.label AS category_id, b.xmin AS x, b.ymin AS y, b.xmax - b.xmin AS w, b.ymax - b.ymin AS h, {extra}))"""
+        f"""transform({kind}, (b, at) -> (
+            '{kind}' AS kind, {kind}_before + at + 1 AS annotation_id, image_id AS image_id, b.label AS category_id,
+            b.xmin AS x, b.ymin AS y, b.xmax - b.xmin AS w, b.ymax - b.ymin AS h, {extra}))"""
         for kind, extra in extras.items()
     )
     return counted.selectExpr(f"inline(concat({', '.join(annotations)}))")

@@ -23,7 +23,12 @@ from prepmill.workspace import materialize
 
 # The standard overlap thresholds, inclusive area ranges and detections per photo and label.
 THRESHOLDS = [percent / 100 for percent in range(50, 100, 5)]
-AREA_RANGES = {"all": (-math.inf, math.inf), "small": (0.0, 1024.0), "medium": (1024.0, 9216.0), "large": (9216.0, math.inf)}
+AREA_RANGES = {
+    "all": (-math.inf, math.inf),
+    "small": (0.0, 1024.0),
+    "medium": (1024.0, 9216.0),
+    "large": (9216.0, math.inf),
+}
 MAX_DETECTIONS = (1, 10, 100)
 
 _SETTINGS = len(AREA_RANGES) * len(THRESHOLDS)
@@ -38,30 +43,37 @@ def _in_range(sizes: np.ndarray) -> np.ndarray:
 
 def _match_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Let detections, best first, take their best free object; the n-th of all photos and labels go together."""
-    truths, found = FlatBoxes.of(batch["truths"]), FlatBoxes.of(batch["detections"])
+    truths = FlatBoxes.of(batch["truths"])
+    found = FlatBoxes.of(batch["detections"])
     truth_group, group = ((boxes.photo << 32) + boxes.field("label") for boxes in (truths, found))
     ranked = np.lexsort((-found.field("score"), group))
     rank = rank_in_run(run_starts(group[ranked]))
-    ranked, rank = ranked[rank < MAX_DETECTIONS[-1]], rank[rank < MAX_DETECTIONS[-1]]
+    ranked = ranked[rank < MAX_DETECTIONS[-1]]
+    rank = rank[rank < MAX_DETECTIONS[-1]]
 
     by_group = np.argsort(truth_group, kind="stable")
     first, end = (np.searchsorted(truth_group[by_group], group[ranked], side) for side in ("left", "right"))
     own = np.repeat(np.arange(len(ranked)), end - first)
-    other, crowd, size = by_group[first[own] + counting(end - first)], truths.field("is_crowd"), areas(found.corners[ranked])
+    other = by_group[first[own] + counting(end - first)]
+    crowd = truths.field("is_crowd")
+    size = areas(found.corners[ranked])
     shared = intersections(found.corners[ranked[own]], truths.corners[other])
     iou = shared / np.where(crowd[other], size[own], size[own] + areas(truths.corners)[other] - shared)
     pairs = np.lexsort((other, iou, own, rank[own]))
     pairs = pairs[iou[pairs] >= THRESHOLDS[0]]
 
     wanted = _in_range(truths.field("area")) & ~crowd[:, None]
-    free, counted, hits = np.ones_like(wanted), _in_range(size), np.zeros((len(ranked), _SETTINGS), bool)
+    free = np.ones_like(wanted)
+    counted = _in_range(size)
+    hits = np.zeros((len(ranked), _SETTINGS), bool)
     for step in np.split(pairs, np.flatnonzero(run_starts(rank[own[pairs]])))[1:]:
         objects, starts = other[step], np.flatnonzero(run_starts(own[step]))
         possible = free[objects] & (iou[step, None] >= np.tile(THRESHOLDS, len(AREA_RANGES)))
         merit = np.where(possible, wanted[objects] * len(step) + np.arange(len(step))[:, None], -1)
         best = np.maximum.reduceat(merit, starts)
         row, setting = np.nonzero(best >= 0)
-        detection, taken = own[step[starts[row]]], objects[best[row, setting] % len(step)]
+        detection = own[step[starts[row]]]
+        taken = objects[best[row, setting] % len(step)]
         hits[detection, setting] = counted[detection, setting] = wanted[taken, setting]
         free[taken, setting] = crowd[taken]
 
@@ -78,7 +90,9 @@ def _hit_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hits, counted = (split_lists(batch[name])[0] >> settings[:, None] & 1 for name in ("hits", "counted"))
         places = to_lists(np.cumsum(counted, axis=1)[hits == 1], hits.sum(axis=1))
         chunk = batch.select(["label", "chunk"]).take(np.zeros(_SETTINGS, int))
-        yield pa.record_batch([*chunk.columns, settings, counted.sum(axis=1), places], [*chunk.schema.names, "setting", "n", "places"])
+        yield pa.record_batch(
+            [*chunk.columns, settings, counted.sum(axis=1), places], [*chunk.schema.names, "setting", "n", "places"]
+        )
 
 
 def _precisions(outcomes: DataFrame, objects: DataFrame) -> DataFrame:
@@ -90,12 +104,16 @@ def _precisions(outcomes: DataFrame, objects: DataFrame) -> DataFrame:
     curves = chunks.mapInArrow(_hit_ranks, "label int, chunk bigint, setting bigint, n bigint, places array<bigint>")
     weights = {"n": F.col("n"), "hits": F.size("places")}
     curves = running_totals(curves, ["chunk"], weights, ["label", "setting"], band=F.expr("chunk div 1024"))
-    points = join_lookup(curves, objects, ["label", "setting"], "inner").selectExpr("*", "posexplode(places) AS (at, place)")
+    points = join_lookup(curves, objects, ["label", "setting"], "inner").selectExpr(
+        "*", "posexplode(places) AS (at, place)"
+    )
     levels = points.groupBy("label", "setting", F.expr("100 * (hits_before + at + 1) div n_objects AS level"))
     levels = levels.agg(F.expr("max((hits_before + at + 1) / (n_before + place)) AS precision"))
     steps = levels.groupBy("label", "setting").agg(F.expr("collect_list((level, precision)) AS steps"))
     beyond = "nvl(array_max(filter(steps, step -> step.level >= recall).precision), 0)"
-    return steps.selectExpr("label", "setting", f"aggregate(sequence(0, 100), 0D, (sum, recall) -> sum + {beyond}) / 101 AS ap")
+    return steps.selectExpr(
+        "label", "setting", f"aggregate(sequence(0, 100), 0D, (sum, recall) -> sum + {beyond}) / 101 AS ap"
+    )
 
 
 def detection_summary(photos: DataFrame) -> DataFrame:
@@ -107,13 +125,16 @@ def detection_summary(photos: DataFrame) -> DataFrame:
         lambda batches: map(_match_batch, in_slices(batches, 2048)),
         "image_id bigint, label int, score float, no int, rank bigint, hits bigint, counted bigint",
     )
-    outcomes, each_setting = materialize(outcomes), f"explode(sequence(0L, {_SETTINGS - 1})) AS setting"
+    outcomes = materialize(outcomes)
+    each_setting = f"explode(sequence(0L, {_SETTINGS - 1})) AS setting"
     bounds = f"{literal(list(AREA_RANGES.values()))}[int(setting div {len(THRESHOLDS)})]"
     objects = photos.select(F.inline(true_boxes(crowds=False))).selectExpr("label", "area", each_setting)
     objects = objects.where(f"area BETWEEN {bounds}[0] AND {bounds}[1]").groupBy("label", "setting")
     objects = materialize(objects.agg(F.count("*").alias("n_objects")))
     hits = outcomes.where("hits != 0").selectExpr("*", each_setting).where("bit_get(hits, int(setting)) = 1")
-    recalled = hits.groupBy("label", "setting").agg(*(F.expr(f"count_if(rank < {k}) AS top{k}") for k in MAX_DETECTIONS))
+    recalled = hits.groupBy("label", "setting").agg(
+        *(F.expr(f"count_if(rank < {k}) AS top{k}") for k in MAX_DETECTIONS)
+    )
     scores = objects.join(recalled, ["label", "setting"], "left")
     scores = scores.join(_precisions(outcomes, objects), ["label", "setting"], "left")
 

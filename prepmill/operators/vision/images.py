@@ -49,7 +49,8 @@ def _sample(images: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.nda
     The last row and column repeat up to the image's edge, and everything outside the image is 0.
     """
     for axis, places in ((1, rows), (2, columns)):
-        places, last = np.expand_dims(places, (3 - axis, 3)), images.shape[axis] - 1
+        places = np.expand_dims(places, (3 - axis, 3))
+        last = images.shape[axis] - 1
         below = np.floor(places).astype(int)
         low, high = (np.take_along_axis(images, np.clip(at, 0, last), axis).astype(float) for at in (below, below + 1))
         images = (low + (high - low) * (places - below)) * ((below >= 0) & (below <= last))
@@ -57,7 +58,12 @@ def _sample(images: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.nda
 
 
 def resized_and_cropped(
-    pixels: Column, shape: ImageShape, short_side: int, crop: int, means: Sequence[float], deviations: Sequence[float] = (1,)
+    pixels: Column,
+    shape: ImageShape,
+    short_side: int,
+    crop: int,
+    means: Sequence[float],
+    deviations: Sequence[float] = (1,),
 ) -> Column:
     """The evaluation view, by row, column and channel: resized in proportion, cut to the central square, normalized."""
 
@@ -67,7 +73,9 @@ def resized_and_cropped(
 
     @F.arrow_udf("array<double>")
     def prepare(data: pa.Array) -> pa.Array:
-        return matrix_to_lists((_sample(shape.unpack(data), places(shape.height), places(shape.width)) - means) / deviations)
+        return matrix_to_lists(
+            (_sample(shape.unpack(data), places(shape.height), places(shape.width)) - means) / deviations
+        )
 
     return prepare(pixels)
 
@@ -94,7 +102,9 @@ def augment(
             for side, offset in ((shape.height, offset_y), (shape.width, offset_x))
         )
         columns = np.where(numbers(flipped)[:, None], columns[:, ::-1], columns)
-        return matrix_to_binary(np.rint(_sample(shape.unpack(data), rows, columns)).astype(np.uint8).transpose(0, 3, 1, 2))
+        return matrix_to_binary(
+            np.rint(_sample(shape.unpack(data), rows, columns)).astype(np.uint8).transpose(0, 3, 1, 2)
+        )
 
     def offset(axis: str, side: int) -> Column:
         slack = F.greatest(F.floor(F.col("scale") * side) - side, F.lit(0)) + 2 * padding

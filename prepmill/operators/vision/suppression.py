@@ -72,9 +72,11 @@ def final_detections(photos: DataFrame, suppression: Suppression = Suppression()
 
 
 def voted_detections(photos: DataFrame, suppression: Suppression = Suppression(), min_iou: float = 0.5) -> DataFrame:
-    """Each final box as the score-weighted mean of the candidates of its label that overlap it by more than `min_iou`."""
+    """Each final box as the score-weighted mean of its label's candidates that overlap it above `min_iou`."""
     final = F.col("box")
-    voters = F.filter("boxes", lambda box: (box["label"] == final["label"]) & (Box.of(box).iou(Box.of(final)) > min_iou))
+    voters = F.filter(
+        "boxes", lambda box: (box["label"] == final["label"]) & (Box.of(box).iou(Box.of(final)) > min_iou)
+    )
 
     def summed(value: str) -> str:
         return f"aggregate(voters, 0D, (sum, v) -> sum + {value})"

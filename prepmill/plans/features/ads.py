@@ -33,7 +33,9 @@ def build_ad_features(
     save_schema(labelled.select("clicked", *INTEGERS, *CATEGORIES), f"{output}/raw_schema.json")
     save_schema(examples.select(features), f"{output}/encoded_schema.json")
     write_train_and_eval(examples, output, features, "line_id", shards=shards)
-    write_prediction_inputs(unlabelled.where("error IS NULL"), output, [*INTEGERS, *CATEGORIES], "line_id", shards=shards)
+    write_prediction_inputs(
+        unlabelled.where("error IS NULL"), output, [*INTEGERS, *CATEGORIES], "line_id", shards=shards
+    )
     return examples
 
 

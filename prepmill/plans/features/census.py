@@ -10,7 +10,9 @@ from prepmill.workspace import scratch_path
 
 def split_and_clean(lines: DataFrame) -> DataFrame:
     """The cleaned lines with their `split`: test for the files named `.test`, else train."""
-    return clean_census_lines(lines.selectExpr("line_id", "if(endswith(path, '.test'), 'test', 'train') AS split", "line"))
+    return clean_census_lines(
+        lines.selectExpr("line_id", "if(endswith(path, '.test'), 'test', 'train') AS split", "line")
+    )
 
 
 def build_census_features(lines: DataFrame, output: str) -> DataFrame:
@@ -23,13 +25,19 @@ def build_census_features(lines: DataFrame, output: str) -> DataFrame:
 
     def parsed(folder: str) -> DataFrame:
         stored = spark.read.schema("value string, split string").text(f"{folder}/cleaned")
-        columns = ("bigint(substring_index(value, ',', 1)) AS line_id", "split", "substring(value, instr(value, ',') + 1) AS line")
+        columns = (
+            "bigint(substring_index(value, ',', 1)) AS line_id",
+            "split",
+            "substring(value, instr(value, ',') + 1) AS line",
+        )
         return parse_census_lines(stored.selectExpr(*columns))
 
     def write_cleaned(folder: str) -> None:
         numbered = split_and_clean(lines).selectExpr("concat(line_id, ',', line)", "split")
         numbered.write.partitionBy("split").text(f"{folder}/cleaned")
-        parsed(folder).where("error IS NOT NULL").select("line_id", "split", "line", "error").write.json(f"{folder}/rejected")
+        parsed(folder).where("error IS NOT NULL").select(
+            "line_id", "split", "line", "error"
+        ).write.json(f"{folder}/rejected")
 
     return census_features(parsed(reuse_or_build(spark, output, write_cleaned)))
 

@@ -16,7 +16,9 @@ from prepmill.sources.tables import read_table
 from prepmill.workspace import materialize, scratch_path, store
 
 
-def build_comment_features(comments: DataFrame, output: str, min_count: int = 10, shards: int | None = None) -> DataFrame:
+def build_comment_features(
+    comments: DataFrame, output: str, min_count: int = 10, shards: int | None = None
+) -> DataFrame:
     """Join comments to their parents and encode the train and eval ones with vocabularies learnt on train.
 
     `output` gets the examples as a table and as shards, the vocabularies, both schemas and the joined predict comments.
@@ -27,10 +29,14 @@ def build_comment_features(comments: DataFrame, output: str, min_count: int = 10
     save_schema(joined.select("score", *RAW_FEATURES), f"{output}/raw_schema.json")
     save_schema(examples.select("score", *ENCODED_FEATURES), f"{output}/encoded_schema.json")
     write_train_and_eval(examples, output, ["comment_id", "score", *ENCODED_FEATURES], "comment_id", shards=shards)
-    write_prediction_inputs(joined.where("split = 'predict'"), output, ["comment_id", *RAW_FEATURES], "comment_id", shards=shards)
+    write_prediction_inputs(
+        joined.where("split = 'predict'"), output, ["comment_id", *RAW_FEATURES], "comment_id", shards=shards
+    )
     return examples
 
 
 def comment_features_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train and eval comments with their forum, author, body and parent body as ids."""
-    return build_comment_features(read_table(spark, data_dir, "forum_comments"), scratch_path(spark, "comment-features"))
+    return build_comment_features(
+        read_table(spark, data_dir, "forum_comments"), scratch_path(spark, "comment-features")
+    )

@@ -41,7 +41,9 @@ def request_typed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Town, price, rooms and position of every listing in the uploaded XML feeds."""
-    return extract_tags(spread(read_uploads(spark, data_dir, "feeds").drop("path")), "line", ["town", "price", "room", "geo"])
+    return extract_tags(
+        spread(read_uploads(spark, data_dir, "feeds").drop("path")), "line", ["town", "price", "room", "geo"]
+    )
 
 
 def log_pattern_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,14 +33,18 @@ def recommend_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of predicting each rating from the embeddings of the user's other movies."""
     embeddings, ratings = _inputs(spark, data_dir)
-    predicted = embeddings.leave_one_out(ratings).withColumn("prediction", _BASE_RATING + F.col("own_score") / F.sqrt("n_others"))
+    predicted = embeddings.leave_one_out(ratings).withColumn(
+        "prediction", _BASE_RATING + F.col("own_score") / F.sqrt("n_others")
+    )
     return regression_summary(predicted, "rating", "prediction")
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How high each liked movie ranks in the whole catalog, given the user's other movies."""
     embeddings, ratings = _inputs(spark, data_dir)
-    return ranking_summary(embeddings.catalog_ranks(embeddings.leave_one_out(ratings).where(F.col("rating") >= _LIKED_RATING)))
+    return ranking_summary(
+        embeddings.catalog_ranks(embeddings.leave_one_out(ratings).where(F.col("rating") >= _LIKED_RATING))
+    )
 
 
 def hit_rate_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,13 +27,17 @@ def upload_evaluations(lines: DataFrame, output: str, table: str) -> DataFrame:
 
 def metric_log_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new metric table after the uploaded evaluation results have been appended to it."""
-    table = upload_evaluations(read_uploads(spark, data_dir, "evals"), scratch_path(spark, "metric-log"), scratch_path(spark, "metrics"))
+    table = upload_evaluations(
+        read_uploads(spark, data_dir, "evals"), scratch_path(spark, "metric-log"), scratch_path(spark, "metrics")
+    )
     return table.select(_extra("line_id").cast("bigint").alias("line_id"), "name", "run_id", "value", "global_step")
 
 
 def run_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status table once the whole run log has streamed into it."""
-    return track_runs(stream_table(spark, data_dir, "run_log", RUN_LOG_SCHEMA), scratch_path(spark, "run-status")).finish()
+    return track_runs(
+        stream_table(spark, data_dir, "run_log", RUN_LOG_SCHEMA), scratch_path(spark, "run-status")
+    ).finish()
 
 
 def run_throughput(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,9 @@ def explain_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every house, the shortest rule under which the central-air trees nearly always predict the same."""
     model = model_repository(spark, data_dir).model("air_trees")
     houses = spread(read_table(spark, data_dir, "dwellings").select("id", *model.features).distinct())
-    explained = explaining.explain_by_rules(houses.withColumn("prediction", predicted_class(model)), model.features, "prediction")
+    explained = explaining.explain_by_rules(
+        houses.withColumn("prediction", predicted_class(model)), model.features, "prediction"
+    )
     return explained.drop(*model.features)
 
 
@@ -44,10 +46,16 @@ def explain_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every photo, how much each of 16 squares adds to its top class; the ten that add most are `selected`."""
     images, predict = _images_and_predictor(spark, data_dir)
-    found = images.withColumn("found", explaining.segment_weights(F.col("pixels"), F.col("image_id"), predict, _SEGMENTS))
+    found = images.withColumn(
+        "found", explaining.segment_weights(F.col("pixels"), F.col("image_id"), predict, _SEGMENTS)
+    )
     found = found.select("image_id", "found.*", best_positions(F.col("found.weights"), _MAX_SELECTED).alias("best"))
     return found.selectExpr("*", "posexplode(weights) AS (segment_no, weight)").selectExpr(
-        "image_id", "segment_no", "class_no", "weight", f"weight >= {_MIN_WEIGHT} AND array_contains(best, segment_no) AS selected"
+        "image_id",
+        "segment_no",
+        "class_no",
+        "weight",
+        f"weight >= {_MIN_WEIGHT} AND array_contains(best, segment_no) AS selected",
     )
 
 

@@ -34,13 +34,15 @@ def answer_request_log(
 
 def request_batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and predictions for every logged request."""
-    requests, output = read_table(spark, data_dir, "predict_requests"), scratch_path(spark, "responses")
+    requests = read_table(spark, data_dir, "predict_requests")
+    output = scratch_path(spark, "responses")
     return answer_request_log(model_repository(spark, data_dir), requests, output).drop("reason")
 
 
 def request_stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same responses, appended to a table as the requests arrive."""
-    arriving, router = stream_table(spark, data_dir, "predict_requests", REQUEST_SCHEMA), RequestRouter(model_repository(spark, data_dir))
+    arriving = stream_table(spark, data_dir, "predict_requests", REQUEST_SCHEMA)
+    router = RequestRouter(model_repository(spark, data_dir))
     return answer_requests(arriving, router, scratch_path(spark, "response-stream")).finish().drop("reason")
 
 
@@ -53,8 +55,12 @@ def tree_ensemble_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def photo_top_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most probable classes of every readable photo. The number of the others is reported."""
-    model, photos = model_repository(spark, data_dir).model("photo_classifier"), read_table(spark, data_dir, "photos")
-    report(photos.agg(F.count_if(~THUMBNAIL.fits()).alias("unscored")), f"{scratch_path(spark, 'top-classes')}/counters.json")
+    model = model_repository(spark, data_dir).model("photo_classifier")
+    photos = read_table(spark, data_dir, "photos")
+    report(
+        photos.agg(F.count_if(~THUMBNAIL.fits()).alias("unscored")),
+        f"{scratch_path(spark, 'top-classes')}/counters.json",
+    )
     scored = photos.where(THUMBNAIL.fits()).select("image_id", margins(model, F.col("pixels")).alias("margins"))
     return top_classes(scored, "margins", 5).select(
         "image_id",
@@ -69,13 +75,17 @@ def photo_top_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted accuracy, top-5 accuracy and log loss of the stored photo classifier."""
     model = model_repository(spark, data_dir).model("photo_classifier")
-    scored = whole_thumbnails(spark, data_dir).where("class_id IS NOT NULL").withColumn("margins", margins(model, F.col("pixels")))
+    scored = whole_thumbnails(spark, data_dir).where("class_id IS NOT NULL").withColumn(
+        "margins", margins(model, F.col("pixels"))
+    )
     return classification_summary(scored, "class_id", "margins", F.col("sample_weight"))
 
 
 def auc_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact curve areas of the stored linear model for central air."""
     model = model_repository(spark, data_dir).model("air_linear")
-    known = read_table(spark, data_dir, "dwellings").where(F.col("centralair").isin("Y", "N") & all_present(model.features))
+    known = read_table(spark, data_dir, "dwellings").where(
+        F.col("centralair").isin("Y", "N") & all_present(model.features)
+    )
     yes, no = (F.col("margins")[model.classes.index(name)] for name in ("Y", "N"))
     return curve_areas(known.withColumn("margins", margins(model)), F.col("centralair") == "Y", yes - no)

@@ -65,7 +65,9 @@ def scale_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, train = _all_and_train(read_table(spark, data_dir, "dwellings"))
     scaler = ColumnScaler.fit(train, columns)
     methods = {"minmax": scaler.min_max, "standard": scaler.standard, "maxabs": scaler.max_abs}
-    scaled = (F.round(scale(name), 3).alias(f"{name}_{method}") for name in columns for method, scale in methods.items())
+    scaled = (
+        F.round(scale(name), 3).alias(f"{name}_{method}") for name in columns for method, scale in methods.items()
+    )
     return rows.select("id", "split", *scaled)
 
 
@@ -111,7 +113,8 @@ def bucketize_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three areas, the year built and the neighborhood of each house on their first three principal components."""
-    measures, outputs = ["grlivarea", "totalbsmtsf", "garagearea", "yearbuilt"], ["pc1", "pc2", "pc3"]
+    measures = ["grlivarea", "totalbsmtsf", "garagearea", "yearbuilt"]
+    outputs = ["pc1", "pc2", "pc3"]
     sales = read_table(spark, data_dir, "dwellings").select("id", "neighborhood", *measures)
     rows, train = _all_and_train(sales.where(all_present(measures)))
     components = PrincipalComponents.fit(train, [*measures, "neighborhood"], len(outputs))

@@ -34,7 +34,8 @@ def grouped_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of every integer measure of the house sales and of the logged metric values."""
-    dwellings, log = read_table(spark, data_dir, "dwellings"), read_table(spark, data_dir, "run_log")
+    dwellings = read_table(spark, data_dir, "dwellings")
+    log = read_table(spark, data_dir, "run_log")
     return profiling.profile_numbers_across([(dwellings, columns_of_type(dwellings, IntegerType)), (log, ["value"])])
 
 
@@ -76,7 +77,8 @@ def join_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of the rated movies that the catalog knows."""
-    movies, ratings = read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "ratings")
+    movies = read_table(spark, data_dir, "movies")
+    ratings = read_table(spark, data_dir, "ratings")
     return keys.column_containment(movies, ratings, "movie_id", "movie_id")
 
 
@@ -98,7 +100,9 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def boxplot_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of sale prices in each neighborhood once the overall price outliers are removed."""
     sales = read_table(spark, data_dir, "dwellings")
-    return charts.box_plot_by_group(OutlierFences.fit(sales, ["saleprice"]).transform(sales), "neighborhood", "saleprice")
+    return charts.box_plot_by_group(
+        OutlierFences.fit(sales, ["saleprice"]).transform(sales), "neighborhood", "saleprice"
+    )
 
 
 def boxplot_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,18 @@ from prepmill.workspace import materialize, scratch_path, snapshot
 
 
 def write_answer_windows(
-    articles: DataFrame, pieces: WordPieces, output: str, options: WindowOptions = WindowOptions(), shards: int | None = None
+    articles: DataFrame,
+    pieces: WordPieces,
+    output: str,
+    options: WindowOptions = WindowOptions(),
+    shards: int | None = None,
 ) -> DataFrame:
     """Write the model windows of all usable questions, each with a `unique_id`, and their metadata."""
     examples = locate_answers(list_questions(articles)).where("dropped IS NULL")
     windows, count = number_rows(answer_windows(examples, pieces, options), name="unique_id", keep=snapshot)
-    write_shuffled(windows, f"{output}/windows", windows.columns, ["question_id", "window_no"], shards or task_count(articles))
+    write_shuffled(
+        windows, f"{output}/windows", windows.columns, ["question_id", "window_no"], shards or task_count(articles)
+    )
     files.write_json(articles.sparkSession, f"{output}/metadata.json", {"windows": count, **asdict(options)})
     return windows
 
@@ -54,13 +60,17 @@ def qa_examples_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     located = locate_answers(list_questions(_articles(spark, data_dir)))
     columns = ["question_id", "article_id", "question", "n_words", "answer", "start_word", "end_word"]
     checked = materialize(located.select(*columns, "dropped"))
-    checked.where("dropped IS NOT NULL").select("question_id", "dropped").write.json(scratch_path(spark, "dropped-questions"))
+    checked.where("dropped IS NOT NULL").select("question_id", "dropped").write.json(
+        scratch_path(spark, "dropped-questions")
+    )
     return checked.where("dropped IS NULL").select(columns)
 
 
 def qa_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question with its context in overlapping windows of 384 pieces, and where the answer lies in each."""
-    windows = write_answer_windows(_articles(spark, data_dir), stored_pieces(spark, data_dir), scratch_path(spark, "windows"))
+    windows = write_answer_windows(
+        _articles(spark, data_dir), stored_pieces(spark, data_dir), scratch_path(spark, "windows")
+    )
     return windows.drop("input_mask", "window_offset", "word_nos", "unique_id")
 
 

@@ -21,7 +21,9 @@ TARGET_SIZE, SIZE_TOLERANCE = 32_768, 327
 
 def training_token_counts(lines: DataFrame) -> DataFrame:
     """The token counts of both sides of all train lines, aligned or not."""
-    return count_tokens(spread(lines.where("split = 'train' AND side IN ('source', 'target')").select("line")), F.col("line"))
+    return count_tokens(
+        spread(lines.where("split = 'train' AND side IN ('source', 'target')").select("line")), F.col("line")
+    )
 
 
 def judged_translations(lines: DataFrame) -> Alignment:
@@ -30,7 +32,12 @@ def judged_translations(lines: DataFrame) -> Alignment:
 
 
 def build_translation_records(
-    lines: DataFrame, output: str, min_count: int = MIN_COUNT, train_shards: int = 100, dev_shards: int = 1, seed: int = 0
+    lines: DataFrame,
+    output: str,
+    min_count: int = MIN_COUNT,
+    train_shards: int = 100,
+    dev_shards: int = 1,
+    seed: int = 0,
 ) -> DataFrame:
     """Align, encode and shard parallel lines (`line_id`, `corpus`, `split`, `side`, `line`); return the encoded pairs.
 
@@ -43,7 +50,8 @@ def build_translation_records(
         learnt[0].save(path)
 
     saved = reuse_or_build(spark, f"{output}/vocabulary", learn)
-    vocabulary, alignment = learnt[0] if learnt else Subwords.load(spark, saved), Alignment(lines, "source", "target")
+    vocabulary = learnt[0] if learnt else Subwords.load(spark, saved)
+    alignment = Alignment(lines, "source", "target")
     reuse_or_build(spark, f"{output}/mismatched", alignment.mismatched().write.json)
     pairs = spread(alignment.pairs(numbered=True))
     for side in ("source", "target"):
@@ -51,13 +59,18 @@ def build_translation_records(
     shard = f"int(pair_no % if(split = 'train', {train_shards}, {dev_shards})) AS shard"
     pairs = pairs.selectExpr("split", "pair_no", shard, "source_ids", "target_ids")
     features = [F.col("source_ids").alias("inputs"), F.col("target_ids").alias("targets")]
-    for split, shards, order in (("train", train_shards, random_bits(seed, "pairs", "pair_no")), ("dev", dev_shards, "pair_no")):
+    for split, shards, order in (
+        ("train", train_shards, random_bits(seed, "pairs", "pair_no")),
+        ("dev", dev_shards, "pair_no"),
+    ):
         own = pairs.where(F.col("split") == split)
         write_records(own, f"{output}/{split}", features, shards, F.col("shard"), [order], resume=True)
     return pairs
 
 
-def search_vocabulary(lines: DataFrame, output: str, target: int = TARGET_SIZE, tolerance: int = SIZE_TOLERANCE) -> DataFrame:
+def search_vocabulary(
+    lines: DataFrame, output: str, target: int = TARGET_SIZE, tolerance: int = SIZE_TOLERANCE
+) -> DataFrame:
     """Save the vocabulary that comes closest to the target size at `output`, and return the search's trials."""
     vocabulary, trials = SubwordLearner(training_token_counts(lines)).search(target, tolerance)
     vocabulary.save(output)

@@ -37,7 +37,9 @@ def train_text_label_classifier(train: DataFrame, test: DataFrame, features: Seq
     """Fit components and logistic regression for the text `label`, save and reload them, and predict the test rows."""
     fit_pca_logistic(train, features, "label").save(f"{output}/model")
     scored = PipelineModel.load(f"{output}/model").transform(test)
-    scored = scored.select(*test.columns, "prediction", F.array_max(vector_to_array("probabilities")).alias("probability"))
+    scored = scored.select(
+        *test.columns, "prediction", F.array_max(vector_to_array("probabilities")).alias("probability")
+    )
     report(scored.selectExpr("count(*) AS n", "avg(int(prediction = label)) AS accuracy"), f"{output}/evaluation.json")
     return scored
 
@@ -60,7 +62,9 @@ def train_tree_classifier(
     return scored
 
 
-def tune_tree_classifier(train: DataFrame, validation: DataFrame, features: Sequence[str], trials: int = 4, seed: int = 0) -> DataFrame:
+def tune_tree_classifier(
+    train: DataFrame, validation: DataFrame, features: Sequence[str], trials: int = 4, seed: int = 0
+) -> DataFrame:
     """One row per trial of `BOOSTING_RANGES` with its validation accuracy; the first most accurate is `best`."""
     spark, rows = train.sparkSession, BucketedRows(train, features, "label")
 
@@ -69,19 +73,26 @@ def tune_tree_classifier(train: DataFrame, validation: DataFrame, features: Sequ
         return scored.selectExpr("avg(int(int(probability > 0.5) = label))").first()[0]
 
     results = search_settings(spark, BOOSTING_RANGES, accuracy, trials, seed=seed)
-    best, held_out = max(range(trials), key=lambda trial: results[trial][1] or 0), validation.count()
-    table = [(trial, *chosen.values(), rows.count, held_out, score, trial == best) for trial, (chosen, score) in enumerate(results)]
-    schema = "trial_no int, learning_rate double, n_trees int, n_train bigint, n_validation bigint, accuracy double, best boolean"
+    best = max(range(trials), key=lambda trial: results[trial][1] or 0)
+    held_out = validation.count()
+    table = [
+        (trial, *chosen.values(), rows.count, held_out, score, trial == best)
+        for trial, (chosen, score) in enumerate(results)
+    ]
+    schema = """trial_no int, learning_rate double, n_trees int, n_train bigint, n_validation bigint,
+        accuracy double, best boolean"""
     return local_table(spark, table, schema)
 
 
 def train_network_classifier(train: DataFrame, test: DataFrame, layers: Sequence[int], output: str) -> DataFrame:
-    """Fit a dense network from the list `image` to `class_id`, export it, and report on and return its test predictions."""
+    """Fit a dense network from the list `image` to `class_id`, export it and predict the test rows."""
     network = fit_dense_network(train, "image", "class_id", layers)
     network.save(f"{output}/model")
     scored = store(with_network_probabilities(test, network, "image"), f"{output}/predictions")
     logits = F.expr("transform(probabilities, p -> ln(greatest(p, 1e-300)))")
-    report(classification_summary(scored.withColumn("logits", logits), "class_id", "logits"), f"{output}/evaluation.json")
+    report(
+        classification_summary(scored.withColumn("logits", logits), "class_id", "logits"), f"{output}/evaluation.json"
+    )
     return scored.withColumn("prediction", best_position(F.col("probabilities")))
 
 
@@ -108,12 +119,16 @@ def _air_houses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 def train_pca_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted kitchen quality of every test house."""
     train, test = _houses(spark, data_dir, "kitchenqual", _KITCHEN_FEATURES)
-    return train_text_label_classifier(train, test, _KITCHEN_FEATURES, scratch_path(spark, "kitchens")).drop(*_KITCHEN_FEATURES)
+    return train_text_label_classifier(
+        train, test, _KITCHEN_FEATURES, scratch_path(spark, "kitchens")
+    ).drop(*_KITCHEN_FEATURES)
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each test house has central air, from a hundred boosted trees."""
-    return train_tree_classifier(*_air_houses(spark, data_dir), _AIR_FEATURES, scratch_path(spark, "air")).drop(*_AIR_FEATURES)
+    return train_tree_classifier(
+        *_air_houses(spark, data_dir), _AIR_FEATURES, scratch_path(spark, "air")
+    ).drop(*_AIR_FEATURES)
 
 
 def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,14 @@ from prepmill.workspace import materialize, scratch_path
 def export_annotations(photos: DataFrame, output: str) -> DataFrame:
     """Write a JSON data set of `annotations`, `images` and `categories` to `output`, and return the annotations."""
     rows = materialize(annotations.annotation_rows(photos))
-    listed = ("annotation_id AS id", "image_id", "category_id", "array(x, y, w, h) AS bbox", "area", "int(is_crowd) AS iscrowd")
+    listed = (
+        "annotation_id AS id",
+        "image_id",
+        "category_id",
+        "array(x, y, w, h) AS bbox",
+        "area",
+        "int(is_crowd) AS iscrowd",
+    )
     rows.selectExpr("kind", *listed, "score").write.partitionBy("kind").json(f"{output}/annotations")
     photos.selectExpr("image_id AS id", "height", "width").write.json(f"{output}/images")
     rows.selectExpr("category_id AS id").distinct().write.json(f"{output}/categories")
@@ -67,7 +74,9 @@ def detections_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_crop_flip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true boxes in the mirrored central three quarters of their photo, if they stay larger than 4 pixels."""
-    return annotations.crop_objects(read_table(spark, data_dir, "photos"), (0.125, 0.125, 0.875, 0.875), mirror=True, min_side=4)
+    return annotations.crop_objects(
+        read_table(spark, data_dir, "photos"), (0.125, 0.125, 0.875, 0.875), mirror=True, min_side=4
+    )
 
 
 def box_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +103,9 @@ def box_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows = read_table(spark, data_dir, "photos").withColumn("truths", once(annotations.true_boxes(crowds=False)))
     kept = annotations.covered_boxes(F.filter(annotations.detected_boxes(), usable), F.col("truths"), 0.5)
-    return rows.select("image_id", F.inline(kept)).selectExpr("image_id", "no AS candidate_no", "label", "double(score)")
+    return rows.select("image_id", F.inline(kept)).selectExpr(
+        "image_id", "no AS candidate_no", "label", "double(score)"
+    )
 
 
 def box_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

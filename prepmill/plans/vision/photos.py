@@ -20,13 +20,20 @@ CHANNEL_MEANS = (123.68, 116.78, 103.94)
 
 
 def write_embedding_records(
-    photos: DataFrame, dictionary: DataFrame, embedder: Model, output: str, uri_prefix: str = "gs://", shards: int | None = None
+    photos: DataFrame,
+    dictionary: DataFrame,
+    embedder: Model,
+    output: str,
+    uri_prefix: str = "gs://",
+    shards: int | None = None,
 ) -> DataFrame:
     """Write each readable photo's label ids and embedding as shards, and count what was left out.
 
-    `dictionary` has the label names as (`position`, `entry`). Unknown tags are skipped; a photo without a known one stays.
+    `dictionary` has the label names as (`position`, `entry`). Unknown tags are skipped, but their photo stays.
     """
-    labels = dictionary.groupBy(strip(F.col("entry")).alias("name")).agg(F.max("position").cast("int")).where("name != ''")
+    labels = dictionary.groupBy(
+        strip(F.col("entry")).alias("name")
+    ).agg(F.max("position").cast("int")).where("name != ''")
     rows = ListLookup(labels).apply(photos, F.transform("tags", lambda tag: strip(tag)), "label_ids").withColumns(
         {
             "label_ids": F.sort_array(F.array_compact("label_ids")),
@@ -51,8 +58,11 @@ def write_embedding_records(
 def photo_embedding_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable photos with their label ids and their embeddings under the stored model."""
     repository = model_repository(spark, data_dir)
-    dictionary, embedder = repository.vocabulary_table("photo_tags"), repository.model("photo_embedder")
-    return write_embedding_records(read_table(spark, data_dir, "photos"), dictionary, embedder, scratch_path(spark, "embeddings"))
+    dictionary = repository.vocabulary_table("photo_tags")
+    embedder = repository.model("photo_embedder")
+    return write_embedding_records(
+        read_table(spark, data_dir, "photos"), dictionary, embedder, scratch_path(spark, "embeddings")
+    )
 
 
 def photo_resize_crop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +73,6 @@ def photo_resize_crop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def photo_augment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A randomly shifted and mirrored copy of every thumbnail for each of two epochs."""
-    return augment(whole_thumbnails(spark, data_dir).select("image_id", "pixels"), "image_id", THUMBNAIL, epochs=2).drop("scale")
+    return augment(
+        whole_thumbnails(spark, data_dir).select("image_id", "pixels"), "image_id", THUMBNAIL, epochs=2
+    ).drop("scale")

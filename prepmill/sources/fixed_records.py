@@ -69,9 +69,12 @@ def read_labelled_images(
 
 def read_idx_images(spark: SparkSession, images: str, labels: str, height: int = 28, width: int = 28) -> DataFrame:
     """IDX image files and their label files, joined by position, as (`record_no`, `label`, `pixels`)."""
-    image_layout, label_layout = (images, height * width, _IDX_IMAGE_HEADER), (labels, 1, _IDX_LABEL_HEADER)
+    image_layout = (images, height * width, _IDX_IMAGE_HEADER)
+    label_layout = (labels, 1, _IDX_LABEL_HEADER)
     if sum(_record_counts(spark, *image_layout).values()) != sum(_record_counts(spark, *label_layout).values()):
         raise ValueError("the numbers of images and labels differ")
     pixels = read_fixed_records(spark, *image_layout, _IDX_IMAGES.to_bytes(4)).toDF("record_no", "pixels")
     classes = read_fixed_records(spark, *label_layout, _IDX_LABELS.to_bytes(4))
-    return classes.select("record_no", F.conv(F.hex("record"), 16, 10).cast("int").alias("label")).join(pixels, "record_no")
+    return classes.select(
+        "record_no", F.conv(F.hex("record"), 16, 10).cast("int").alias("label")
+    ).join(pixels, "record_no")

@@ -96,11 +96,14 @@ def write_records(
     missing = [number for number, name in enumerate(names) if name not in present]
     if not missing:
         return 0
-    tasks, keys = min(shards, shuffle_width(spark)), [f"_order{number}" for number in range(len(order_by))]
+    tasks = min(shards, shuffle_width(spark))
+    keys = [f"_order{number}" for number in range(len(order_by))]
     rows = df.select("*", shard.cast("int"), *order_by).toDF(*df.columns, "_shard", *keys)
     rows = rows.where(F.col("_shard").isin(missing)) if present else rows
     # A task with one shard sorts by the order alone, which lets Spark use its radix sort.
-    rows = rows.repartitionById(tasks, "_shard").sortWithinPartitions(keys if keys and tasks == shards else ["_shard", *keys])
+    rows = rows.repartitionById(tasks, "_shard").sortWithinPartitions(
+        keys if keys and tasks == shards else ["_shard", *keys]
+    )
     rows = rows.select("_shard", *(named(feature) if isinstance(feature, str) else feature for feature in features))
     files.create_folder(spark, folder)
     written = rows.mapInArrow(_shard_writer(folder, compress), "shard bigint, name string, records bigint").collect()
@@ -122,7 +125,8 @@ def write_shuffled(
 ) -> int:
     """`write_records` in a random order that depends only on the seed and each row's `key`."""
     shards = shards or task_count(df)
-    shard, order = random_below(shards, seed, "shard", *key), random_bits(seed, "record order", *key)
+    shard = random_below(shards, seed, "shard", *key)
+    order = random_bits(seed, "record order", *key)
     return write_records(df, prefix, features, shards, shard, [order], **options)
 
 

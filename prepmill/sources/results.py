@@ -19,7 +19,9 @@ from prepmill.sources.tables import local_table
 CATALOG_SCHEMA = "dataset string, position int, column_name string, data_type string"
 
 
-def preview(spark: SparkSession, path: str, file_format: str, order_by: Sequence[str] = (), rows: int = 100) -> DataFrame:
+def preview(
+    spark: SparkSession, path: str, file_format: str, order_by: Sequence[str] = (), rows: int = 100
+) -> DataFrame:
     """The first rows of a result of unknown schema, fit for display, each also as one `json` object.
 
     Periods in names become underscores, null strings the text 'null' and null floating-point numbers NaN.

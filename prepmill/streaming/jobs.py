@@ -29,7 +29,7 @@ class RunningJob(NamedTuple):
 
 
 def _first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Each key's first row. Copies are thinned inside each task first, so a storm of retries cannot swamp one reducer."""
+    """Each key's first row. Each task thins its copies first, so a storm of retries cannot swamp one reducer."""
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.take(pc.index_in(batch[key].unique(), batch[key])) for batch in batches)
@@ -54,7 +54,8 @@ def encode_ad_lines(
 ) -> RunningJob:
     """Append unlabelled ad lines, encoded with the vocabularies that training saved at that path."""
     spark = lines.sparkSession
-    saved, table = Vocabularies.load(spark, vocabularies), AppendTable(spark, f"{output}/encoded", ENCODED_LINE_SCHEMA)
+    saved = Vocabularies.load(spark, vocabularies)
+    table = AppendTable(spark, f"{output}/encoded", ENCODED_LINE_SCHEMA)
 
     def encode(batch: DataFrame) -> DataFrame:
         return encode_unlabelled_lines(batch, saved, delimiter)

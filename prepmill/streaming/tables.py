@@ -28,7 +28,8 @@ class AppendTable:
         return self._batches().drop("batch")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        final, staged = f"{self.path}/batch={batch_id}", f"{self.path}/_staged-{uuid.uuid4().hex}"
+        final = f"{self.path}/batch={batch_id}"
+        staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
         if files.exists(self.spark, final):
             # A stateful stream commits its state only when the batch is consumed.
             rows.write.format("noop").mode("append").save()

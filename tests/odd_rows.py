@@ -104,10 +104,15 @@ ODD_ROWS = {
         _photo(
             objects=[_object(4, 0, 0, 1, 1)],
             candidates=[_candidate(4, 0.25, 0, 0, 128, 250)] * 150
-            + [_candidate(4 + at % 2, 0.75, at // 32 * 4, at % 32 * 4, at // 32 * 4 + 3, at % 32 * 4 + 3) for at in range(600)],
+            + [
+                _candidate(4 + at % 2, 0.75, at // 32 * 4, at % 32 * 4, at // 32 * 4 + 3, at % 32 * 4 + 3)
+                for at in range(600)
+            ],
         ),
     ],
-    "pages": [{"page_id": next(_ids), "url": url} for url in ["://", "a://b?c/d#e?f#g", "x#y://h#", "plain", None] * 40],
+    "pages": [
+        {"page_id": next(_ids), "url": url} for url in ["://", "a://b?c/d#e?f#g", "x#y://h#", "plain", None] * 40
+    ],
     "predict_requests": [
         *(
             _request("air_linear", body)
@@ -208,7 +213,8 @@ ODD_ROWS = {
         *_uploads(
             "records",
             "records.json",
-            '{"id": 9223372036854775808, "lotarea": 2147483648, "yearbuilt": 1990.0, "saleprice": 1e3, "neighborhood": 7}',
+            '{"id": 9223372036854775808, "lotarea": 2147483648, "yearbuilt": 1990.0}',
+            '{"saleprice": 1e3, "neighborhood": 7}',
             '{"id": 1, "id": -0, "ID": 5, "lotarea": true, "saleprice": "5", "neighborhood": ""}',
             '[{"id": 1}, 2]',
             '[{"id": 1}, null]',
@@ -223,7 +229,9 @@ ODD_ROWS = {
             "<r><room>a<room><![CDATA[<b>]]></room>tail</room><h><price>-1.5e3</price><town>NaN</town></h></r>",
             "<r><h></r>",
         ),
-        *_uploads("logs", "server.log", "x 12024-01-01T00:00:00Z INFO 1.2.3.4 GET / 200 5ms 7ms", "2024-01-01T00:00:00Z info"),
+        *_uploads(
+            "logs", "server.log", "x 12024-01-01T00:00:00Z INFO 1.2.3.4 GET / 200 5ms 7ms", "2024-01-01T00:00:00Z info"
+        ),
         *_uploads(
             "evals",
             "run.log",
@@ -232,7 +240,19 @@ ODD_ROWS = {
             '{"global_step": true, "a": 1}',
             '{"global_step": 2}',
         ),
-        *_uploads("entailment", "pairs.tsv", "a\tb\tneutral", "kri " * 200 + "\t\a\tcontradictory", '"\t' + "kri " * 200 + "\tneutral"),
-        *_uploads("census", "people.test", "|title", "\t, a,  , b, -1, c, d, e, f, g, 0, 0, 0, h, >50K.. ", "18" + ", " * 14 + ">50K."),
+        *_uploads(
+            "entailment",
+            "pairs.tsv",
+            "a\tb\tneutral",
+            "kri " * 200 + "\t\a\tcontradictory",
+            '"\t' + "kri " * 200 + "\tneutral",
+        ),
+        *_uploads(
+            "census",
+            "people.test",
+            "|title",
+            "\t, a,  , b, -1, c, d, e, f, g, 0, 0, 0, h, >50K.. ",
+            "18" + ", " * 14 + ">50K.",
+        ),
     ],
 }

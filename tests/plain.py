@@ -55,7 +55,11 @@ def walk_trees(model: Record, values: list) -> tuple[list[float], list[int]]:
         at = 0
         while (node := tree["nodes"][at])["feature"] is not None:
             value = values[node["feature"]]
-            at = node["left_no"] if (node["null_left"] if value is None else value <= node["threshold"]) else node["right_no"]
+            at = (
+                node["left_no"]
+                if (node["null_left"] if value is None else value <= node["threshold"])
+                else node["right_no"]
+            )
         margins[tree["class_no"]] += node["leaf"]
         leaves.append(at)
     return margins, leaves
@@ -64,20 +68,27 @@ def walk_trees(model: Record, values: list) -> tuple[list[float], list[int]]:
 def _request_margins(model: Record, body: dict) -> list[list[float]]:
     if model.kind == "linear":
         rows = body.get("instances", [])
-        fits = all(isinstance(row, list) and len(row) == len(model.features) and all(map(is_number, row)) for row in rows)
+        fits = all(
+            isinstance(row, list) and len(row) == len(model.features) and all(map(is_number, row)) for row in rows
+        )
         return [linear_margins(model, row) for row in rows] if fits else []
     margins = []
     for block in body.get("inputs", []):
         if not (isinstance(block, dict) and all(isinstance(cells, list) for cells in block.values())):
             return []
-        if len(set(map(len, block.values()))) > 1 or not all(x is None or is_number(x) for x in sum(block.values(), [])):
+        if len(set(map(len, block.values()))) > 1 or not all(
+            x is None or is_number(x) for x in sum(block.values(), [])
+        ):
             return []
-        margins += [walk_trees(model, list(map(dict(zip(block, row)).get, model.features)))[0] for row in zip(*block.values())]
+        margins += [
+            walk_trees(model, list(map(dict(zip(block, row)).get, model.features)))[0] for row in zip(*block.values())
+        ]
     return margins
 
 
 def response_to(request: Record, data: Tables) -> tuple:
-    model, body = by_key(data.rows("model_store"), "name").get(request.model), strict_json(request.body)
+    model = by_key(data.rows("model_store"), "name").get(request.model)
+    body = strict_json(request.body)
     if model is None or model.kind == "vocabulary":
         return request.request_id, request.model, 404, None, None
     if not isinstance(body, dict) or not all(isinstance(body.get(key, []), list) for key in ("instances", "inputs")):
@@ -94,7 +105,9 @@ def aligned(data: Tables, left: str, right: str) -> dict[tuple[str, str], list[t
     """The line pairs of each (split, corpus) whose two sides are equally long."""
     lines = sorted(data.rows("parallel_lines"), key=lambda row: (row.split, row.corpus, row.line_id))
     corpora = grouped(lines, lambda row: (row.split, row.corpus))
-    sides = {key: [[row.line for row in own if row.side == side] for side in (left, right)] for key, own in corpora.items()}
+    sides = {
+        key: [[row.line for row in own if row.side == side] for side in (left, right)] for key, own in corpora.items()
+    }
     return {key: list(zip(a, b)) for key, (a, b) in sides.items() if len(a) == len(b) > 0}
 
 
@@ -102,17 +115,24 @@ class Pieces:
     """Word pieces, one character at a time."""
 
     def __init__(self, entries: list[str]):
-        self.entries, self.index = entries, {entry: at for at, entry in enumerate(entries)}
+        self.entries = entries
+        self.index = {entry: at for at, entry in enumerate(entries)}
         self._cut, self._split = cache(self._cut_token), cache(self._split_word)
 
     @staticmethod
     def _split_word(word: str) -> list[str]:
         bare = (c for c in unicodedata.normalize("NFD", word.lower()) if unicodedata.category(c) != "Mn")
-        return "".join(f" {c} " if c in string.punctuation or unicodedata.category(c)[0] == "P" else c for c in bare).split()
+        return "".join(
+            f" {c} " if c in string.punctuation or unicodedata.category(c)[0] == "P" else c for c in bare
+        ).split()
 
     def tokens(self, text: str | None) -> list[str]:
         text = regex.sub(r"(?![\t\n\r])[\p{Cc}\p{Cf}\N{REPLACEMENT CHARACTER}]", "", text or "")
-        return [token for word in regex.sub(r"\p{Unified_Ideograph}", r" \g<0> ", text).split() for token in self._split(word)]
+        return [
+            token
+            for word in regex.sub(r"\p{Unified_Ideograph}", r" \g<0> ", text).split()
+            for token in self._split(word)
+        ]
 
     def _cut_token(self, token: str) -> list[int]:
         ids, rest = [], token

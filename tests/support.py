@@ -88,7 +88,9 @@ def _close(actual, expected, tolerance: float) -> bool:
 def _sorted_tuples(rows) -> list[tuple]:
     rows = records(rows) if isinstance(rows, (DataFrame, pa.Table)) else rows
     tuples = [tuple(row.values()) if isinstance(row, dict) else tuple(row) for row in rows]
-    return sorted(tuples, key=lambda row: [str(value) for value in row if isinstance(value, (str, int)) or hasattr(value, "year")])
+    return sorted(
+        tuples, key=lambda row: [str(value) for value in row if isinstance(value, (str, int)) or hasattr(value, "year")]
+    )
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-8) -> None:

@@ -15,7 +15,10 @@ def run(spark, tmp_path):
     """Writes files and runs a command line, in which `@` stands for their folder."""
 
     def run_with(line: str, files: dict[str, str] | None = None) -> None:
-        for name, text in {"vocabulary": "[PAD]\n[UNK]\n[CLS]\n[SEP]\n[MASK]\n[EOD]\na\nb\n##b\n", **(files or {})}.items():
+        for name, text in {
+            "vocabulary": "[PAD]\n[UNK]\n[CLS]\n[SEP]\n[MASK]\n[EOD]\na\nb\n##b\n",
+            **(files or {}),
+        }.items():
             (tmp_path / name).parent.mkdir(exist_ok=True)
             (tmp_path / name).write_text(text)
         main(shlex.split(line.replace("@", f"{tmp_path}/")))
@@ -36,11 +39,17 @@ def test_query(run, data, capsys):
 def test_ad_features_take_a_delimiter_and_a_threshold(spark, run, tmp_path):
     files = {"train": _ad_lines(3, ";"), "eval": _ad_lines(2, ";")}
     run("ad-features --train @train --held-out @eval --output @out --delimiter ; --min-count 2 --shards 1", files)
-    assert_same_rows(read_records(spark, f"{tmp_path}/out/eval-*", "clicked int, category_ids array<int>"), [(0, [0] * 26), (1, [-1] * 26)])
+    assert_same_rows(
+        read_records(spark, f"{tmp_path}/out/eval-*", "clicked int, category_ids array<int>"),
+        [(0, [0] * 26), (1, [-1] * 26)],
+    )
 
 
 def test_a_saved_click_model_is_evaluated_without_training(run, tmp_path):
-    run("train-clicks --train @train --held-out @eval --output @first", {"train": _ad_lines(40, "\t"), "eval": _ad_lines(4, "\t") + "cut"})
+    run(
+        "train-clicks --train @train --held-out @eval --output @first",
+        {"train": _ad_lines(40, "\t"), "eval": _ad_lines(4, "\t") + "cut"},
+    )
     run("evaluate-clicks --held-out @eval --model @first/model --output @second")
     first, second = (json.loads((tmp_path / name / "evaluation.json").read_text()) for name in ("first", "second"))
     assert first == second
@@ -48,19 +57,37 @@ def test_a_saved_click_model_is_evaluated_without_training(run, tmp_path):
 
 
 def test_rating_examples_from_text_files(spark, run, tmp_path):
-    files = {"ratings": "".join(f"1::{movie % 2}::{movie}::0\n" for movie in range(5)), "movies": "0::A, B::War|Drama\n1::::\n"}
-    run("rating-examples --ratings @ratings --movies @movies --separator :: --eval-percent 0 --history-size 2 --output @out", files)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/train").select("movie_id", "genres"), [(0, []), (1, ["Drama", "War"])])
+    files = {
+        "ratings": "".join(f"1::{movie % 2}::{movie}::0\n" for movie in range(5)),
+        "movies": "0::A, B::War|Drama\n1::::\n",
+    }
+    run(
+        "rating-examples --ratings @ratings --movies @movies --separator :: "
+        "--eval-percent 0 --history-size 2 --output @out",
+        files,
+    )
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/out/train").select("movie_id", "genres"), [(0, []), (1, ["Drama", "War"])]
+    )
 
 
 def test_masked_lm_records_from_corpus_files(spark, run, tmp_path):
-    run("masked-lm-records --corpus @corpus --vocabulary @vocabulary --output @out --length 8 --passes 2", {"corpus": "Ab\n\nb\n"})
-    assert_same_rows(read_records(spark, f"{tmp_path}/out/train-*", "input_mask array<int>"), [([1] * 6 + [0] * 2,)] * 4)
+    run(
+        "masked-lm-records --corpus @corpus --vocabulary @vocabulary --output @out --length 8 --passes 2",
+        {"corpus": "Ab\n\nb\n"},
+    )
+    assert_same_rows(
+        read_records(spark, f"{tmp_path}/out/train-*", "input_mask array<int>"), [([1] * 6 + [0] * 2,)] * 4
+    )
 
 
 def test_classifier_records_with_metadata_and_rejects(spark, run, tmp_path):
     files = {"pairs": "header\na\tb\tneutral\na\tb\tNeutral\n"}
-    run("classifier-records --lines @pairs --task entailment --vocabulary @vocabulary --output @out --length 6 --cls-last", files)
+    run(
+        "classifier-records --lines @pairs --task entailment --vocabulary @vocabulary --output @out "
+        "--length 6 --cls-last",
+        files,
+    )
     assert_same_rows(read_records(spark, f"{tmp_path}/out/examples-*", "input_ids array<int>"), [([0, 6, 3, 7, 3, 2],)])
     assert json.loads((tmp_path / "out/metadata.json").read_text()) == {"examples": 1, "labels": 3, "length": 6}
     assert spark.read.json(f"{tmp_path}/out/rejected").first().error == "bad label"
@@ -70,10 +97,19 @@ def test_answer_windows_from_a_json_file(spark, run, tmp_path):
     question = {"id": "q", "question": "a", "answers": [{"text": "ab", "answer_start": 2}]}
     files = {"articles": json.dumps({"data": [{"paragraphs": [{"context": "b ab", "qas": [question]}]}]}, indent=1)}
     run("answer-windows --articles @articles --file-format json --vocabulary @vocabulary --output @out", files)
-    assert_same_rows(read_records(spark, f"{tmp_path}/out/windows-*", "unique_id int, start_position int, end_position int"), [(0, 4, 5)])
+    assert_same_rows(
+        read_records(spark, f"{tmp_path}/out/windows-*", "unique_id int, start_position int, end_position int"),
+        [(0, 4, 5)],
+    )
 
 
 def test_translation_records_from_a_folder(spark, run, tmp_path):
-    files = {"in/news.v1.train.source": "a\nb\nc\n", "in/news.v1.train.target": "x\n\nz\n", "in/web.train.source": "d\n"}
+    files = {
+        "in/news.v1.train.source": "a\nb\nc\n",
+        "in/news.v1.train.target": "x\n\nz\n",
+        "in/web.train.source": "d\n",
+    }
     run("translation-records --folder @in --output @out --train-shards 2", files)
-    assert sorted(len(row.targets) for row in read_records(spark, f"{tmp_path}/out/train-*", "targets array<int>").collect()) == [1, 3, 3]
+    assert sorted(
+        len(row.targets) for row in read_records(spark, f"{tmp_path}/out/train-*", "targets array<int>").collect()
+    ) == [1, 3, 3]

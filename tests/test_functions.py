@@ -27,14 +27,18 @@ def _box(*corners: float) -> Box:
     return Box(*(F.lit(float(corner)) for corner in corners))
 
 
-@pytest.mark.parametrize("original", ["it's \\ ${env:HOME} `x`\n\x01", -0.1, float("inf"), [["a"], ["b", "c"]], 2**63 - 1])
+@pytest.mark.parametrize(
+    "original", ["it's \\ ${env:HOME} `x`\n\x01", -0.1, float("inf"), [["a"], ["b", "c"]], 2**63 - 1]
+)
 def test_literals_survive_sql_text(value, original):
     assert value(F.expr(literal(original))) == original
 
 
 @pytest.mark.parametrize("edges", [[], [3], [1.5, 3, 7], list(range(0, 400, 2))])
 def test_buckets_are_left_closed(spark, edges):
-    rows = local_table(spark, [(None,), *((x,) for x in range(-1, 9))], "`x.y` int").withColumn("b", bucket_of("x.y", edges))
+    rows = local_table(
+        spark, [(None,), *((x,) for x in range(-1, 9))], "`x.y` int"
+    ).withColumn("b", bucket_of("x.y", edges))
     assert all(bucket == (None if x is None else sum(edge <= x for edge in edges)) for x, bucket in rows.collect())
 
 

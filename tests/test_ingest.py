@@ -27,7 +27,9 @@ from tests.support import assert_same_rows, grouped, records
 
 
 def _lines(spark, *texts: str):
-    return local_table(spark, [(at, "file", text) for at, text in enumerate(texts)], "line_id bigint, path string, line string")
+    return local_table(
+        spark, [(at, "file", text) for at, text in enumerate(texts)], "line_id bigint, path string, line string"
+    )
 
 
 def test_json_records(spark, data):
@@ -37,7 +39,9 @@ def test_json_records(spark, data):
         objects = value if isinstance(value, list) else [value]
         for number, found in enumerate(objects if all(isinstance(entry, dict) for entry in objects) else []):
             widths = {"id": 64, "lotarea": 32, "yearbuilt": 32, "saleprice": 32}
-            key, area, year, price = (found[name] if is_integer(found.get(name), bits) else None for name, bits in widths.items())
+            key, area, year, price = (
+                found[name] if is_integer(found.get(name), bits) else None for name, bits in widths.items()
+            )
             place = found["neighborhood"] if isinstance(found.get("neighborhood"), str) else "None"
             expected.append((row.line_id, number, key, place, area, year, None if price is None else float(price)))
     assert_same_rows(uploads.json_records_prepare(spark, data.path), expected)
@@ -77,7 +81,11 @@ def test_evaluation_results_become_metrics(spark, data):
     for row in data.uploads("evals"):
         found = strict_json(row.line)
         if isinstance(found, dict) and is_integer(step := found.pop("global_step", None)):
-            expected += [(row.line_id, name, row.path, float(x), step) for name, x in found.items() if isinstance(x, (int, float))]
+            expected += [
+                (row.line_id, name, row.path, float(x), step)
+                for name, x in found.items()
+                if isinstance(x, (int, float))
+            ]
     assert_same_rows(metric_log_upload(spark, data.path), expected)
 
 
@@ -85,8 +93,17 @@ def test_metrics_are_appended_and_skips_reported(spark, tmp_path):
     lines = _lines(spark, '{"global_step": 1, "loss": 2, "note": "x"}', "{cut")
     upload_evaluations(lines, f"{tmp_path}/first", f"{tmp_path}/table")
     assert upload_evaluations(lines, f"{tmp_path}/second", f"{tmp_path}/table").count() == 2
-    assert {(row.line_id, row.name) for row in spark.read.json(f"{tmp_path}/first/skipped").collect()} == {(0, "note"), (1, None)}
-    assert spark.read.json(f"{tmp_path}/first/log").columns == ["extras", "global_step", "name", "timestamp", "unit", "value"]
+    assert {
+        (row.line_id, row.name) for row in spark.read.json(f"{tmp_path}/first/skipped").collect()
+    } == {(0, "note"), (1, None)}
+    assert spark.read.json(f"{tmp_path}/first/log").columns == [
+        "extras",
+        "global_step",
+        "name",
+        "timestamp",
+        "unit",
+        "value",
+    ]
 
 
 def test_census_features_and_reuse_of_cleaned_files(spark, data, tmp_path):
@@ -97,13 +114,18 @@ def test_census_features_and_reuse_of_cleaned_files(spark, data, tmp_path):
             rejected += 1
             continue
         age, years, gain, loss, hours = (int(f[at] or 0) for at in (0, 4, 10, 11, 12))
-        split, bucket = "test" if row.path.endswith(".test") else "train", sum(edge <= age for edge in (18, *range(25, 70, 5)))
-        expected.append((row.line_id, split, age, f[1], f[3], years, *f[5:8], gain, loss, hours, f[14] == ">50K", bucket))
+        split = "test" if row.path.endswith(".test") else "train"
+        bucket = sum(edge <= age for edge in (18, *range(25, 70, 5)))
+        expected.append(
+            (row.line_id, split, age, f[1], f[3], years, *f[5:8], gain, loss, hours, f[14] == ">50K", bucket)
+        )
     lines = read_uploads(spark, data.path, "census")
     rows = records(build_census_features(lines, str(tmp_path)))
     assert_same_rows([list(row.values())[:-3] for row in rows], expected)
     assert spark.read.json(f"{tmp_path}/build-00000/rejected").count() == rejected
-    pairs = [{row.pair_bucket for row in own} for own in grouped(rows, lambda row: (row.education, row.occupation)).values()]
+    pairs = [
+        {row.pair_bucket for row in own} for own in grouped(rows, lambda row: (row.education, row.occupation)).values()
+    ]
     assert all(len(buckets) == 1 and 0 <= min(buckets) < 1000 for buckets in pairs)
     assert len(set.union(*pairs)) > 0.8 * len(pairs)
     assert build_census_features(lines.limit(0), str(tmp_path)).count() == len(rows)
@@ -122,7 +144,11 @@ def test_ad_job_leaves_files_for_training_and_serving(spark, data, tmp_path):
 
 
 def test_replies_to_a_hot_comment_are_encoded_at_any_size(spark, tmp_path, either_size):
-    rows = [("hot", "train", "t3_x", "a\nb a"), *((f"r{at}", "train", "t1_hot", None) for at in range(30)), ("p", "predict", "t1_hot", "c")]
+    rows = [
+        ("hot", "train", "t3_x", "a\nb a"),
+        *((f"r{at}", "train", "t1_hot", None) for at in range(30)),
+        ("p", "predict", "t1_hot", "c"),
+    ]
     comments = local_table(spark, rows, "comment_id string, split string, parent_id string, body string").selectExpr(
         "*", "1D AS score", "false AS score_hidden", "0L AS created_utc", "'f' AS forum", "string(NULL) AS author"
     )
@@ -152,7 +178,9 @@ def test_preview_of_an_unknown_csv(spark, tmp_path):
 def test_csv_round_trip_with_lists_and_defaults(spark, tmp_path):
     rows = [(1, ' a::"b",\n\\c ', "1|2"), (None, "x", None)]
     write_csv(local_table(spark, rows, "id int, text string, tags string"), f"{tmp_path}/csv", "::")
-    back = read_csv(spark, f"{tmp_path}/csv", "id int, text string, tags array<int>", "::", True, {"id": -1}, multiline=True)
+    back = read_csv(
+        spark, f"{tmp_path}/csv", "id int, text string, tags array<int>", "::", True, {"id": -1}, multiline=True
+    )
     assert_same_rows(back, [(1, rows[0][1], [1, 2]), (-1, "x", None)])
 
 
@@ -167,7 +195,9 @@ def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path, setting
 def test_blank_lines_and_new_files_start_documents(spark, tmp_path):
     (tmp_path / "a").write_bytes(b"\none\r\n two \n \t\n\nthree")
     (tmp_path / "b").write_text("four\nfive\n")
-    assert [row.text for row in read_corpus(spark, str(tmp_path)).orderBy("doc_id").collect()] == ["one\ntwo", "three", "four\nfive"]
+    assert [
+        row.text for row in read_corpus(spark, str(tmp_path)).orderBy("doc_id").collect()
+    ] == ["one\ntwo", "three", "four\nfive"]
 
 
 @pytest.mark.parametrize(
@@ -190,4 +220,6 @@ def test_folders_name_the_labels(spark, tmp_path):
     for label in ("neg", "pos"):
         (tmp_path / label).mkdir()
         (tmp_path / label / "1.txt").write_text(f"so<br />{label}")
-    assert_same_rows(read_labelled_folders(spark, str(tmp_path)).select("text_a", "label_id"), [("so neg", 0), ("so pos", 1)])
+    assert_same_rows(
+        read_labelled_folders(spark, str(tmp_path)).select("text_a", "label_id"), [("so neg", 0), ("so pos", 1)]
+    )

@@ -19,7 +19,10 @@ from prepmill.workspace import materialize, shared_folder
 from tests.support import assert_same_rows, grouped, plan_of
 
 _RANDOM = random.Random(1)
-ROWS = [(key, "hot" if key % 3 == 0 else _RANDOM.choice([None, *"abcdefg"]), _RANDOM.randrange(-5, 50)) for key in range(900)]
+ROWS = [
+    (key, "hot" if key % 3 == 0 else _RANDOM.choice([None, *"abcdefg"]), _RANDOM.randrange(-5, 50))
+    for key in range(900)
+]
 GROUPS = grouped(ROWS, lambda row: row[1])
 
 
@@ -69,7 +72,9 @@ def test_top_k_per_group(skewed, k):
 def test_lookup_join_keeps_hot_and_null_keys(spark, skewed, either_size, how):
     codes = {"hot": 1, "a": 2, "unused": 3}
     result = join_lookup(skewed, local_table(spark, codes.items(), "grp string, code int"), ["grp"], how)
-    assert_same_rows(result.select("key", "code"), [(key, codes.get(g)) for key, g, _ in ROWS if how == "left" or g in codes])
+    assert_same_rows(
+        result.select("key", "code"), [(key, codes.get(g)) for key, g, _ in ROWS if how == "left" or g in codes]
+    )
 
 
 def test_list_lookup_keeps_order_repeats_and_copies(spark, either_size):
@@ -80,7 +85,9 @@ def test_list_lookup_keeps_order_repeats_and_copies(spark, either_size):
 
 
 def test_vocabularies_rank_by_count_and_survive_saving(spark, tmp_path):
-    occurrences = local_table(spark, [*(("x", v) for v in "aaabbccd"), ("y", "a"), ("y", "a")], "field string, value string")
+    occurrences = local_table(
+        spark, [*(("x", v) for v in "aaabbccd"), ("y", "a"), ("y", "a")], "field string, value string"
+    )
     Vocabularies.learn(occurrences, 2, str(tmp_path / "saved"))
     row = local_table(spark, [(list("abcd"),)], "words array<string>")
     loaded = Vocabularies.load(spark, str(tmp_path / "saved"))

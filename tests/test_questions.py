@@ -28,7 +28,11 @@ def asked(data):
     for article in data.rows("qa_articles"):
         for paragraph in article.paragraphs:
             words = list(regex.finditer(r"[^ \t\r\n\N{NARROW NO-BREAK SPACE}]+", paragraph["context"]))
-            shared = {"context": paragraph["context"], "words": [w[0] for w in words], "starts": [w.start() for w in words]}
+            shared = {
+                "context": paragraph["context"],
+                "words": [w[0] for w in words],
+                "starts": [w.start() for w in words],
+            }
             found += [Record(question, article_id=article.article_id, **shared) for question in paragraph["qas"]]
     return found
 
@@ -41,7 +45,9 @@ def _span(question: Record) -> tuple[str, int, int] | None:
     text, start = question.answers[0].values()
     first, last = (sum(at <= offset for at in question.starts) - 1 for offset in (start, start + len(text) - 1))
     inside = text and first >= 0 and start + len(text) <= len(question.context)
-    return (text, first, last) if inside and " ".join(text.split()) in " ".join(question.words[first : last + 1]) else None
+    return (
+        (text, first, last) if inside and " ".join(text.split()) in " ".join(question.words[first : last + 1]) else None
+    )
 
 
 def test_flattened_examples(spark, data, asked):
@@ -54,16 +60,22 @@ def test_windows(spark, data, asked):
     for question in filter(_span, asked):
         text, first, last = _span(question)
         owned = [(at, piece) for at, word in enumerate(question.words) for piece in pieces.ids(word)]
-        context, query, answer = [piece for _, piece in owned], pieces.ids(question.question)[:64], pieces.ids(text)
+        context = [piece for _, piece in owned]
+        query = pieces.ids(question.question)[:64]
+        answer = pieces.ids(text)
         covered = [place for place, (word, _) in enumerate(owned) if first <= word <= last]
         stretches = (covered[at : at + len(answer)] for at in range(len(covered)))
         covered = next((own for own in stretches if answer and [context[at] for at in own] == answer), covered)
         windows = [range(min(381 - len(query), len(context)))]
         while windows[-1].stop < len(context):
             windows.append(range(windows[-1].start + 128, min(windows[-1].stop + 128, len(context))))
-        merits = [[100 * min(at - w.start, w.stop - 1 - at) + len(w) if at in w else -1 for w in windows] for at in range(len(context))]
+        merits = [
+            [100 * min(at - w.start, w.stop - 1 - at) + len(w) if at in w else -1 for w in windows]
+            for at in range(len(context))
+        ]
         for number, window in enumerate(windows):
-            head, tail = [CLS, *query, SEP], [*context[window.start : window.stop], SEP]
+            head = [CLS, *query, SEP]
+            tail = [*context[window.start : window.stop], SEP]
             inside = covered and covered[0] in window and covered[-1] in window
             places = [covered[end] - window.start + len(head) if inside else 0 for end in (0, -1)]
             layout = padded(head + tail, 384), padded([0] * len(head) + [1] * len(tail), 384)
@@ -76,11 +88,21 @@ def test_best_answers(spark, data, asked):
     for q in (q for q in asked if len(q.start_logits or ()) == len(q.end_logits or ()) == len(q.words) + 1):
         starts, ends = (np.argsort(-np.array(logits), kind="stable")[:20] for logits in (q.start_logits, q.end_logits))
         scores = {}
-        for cost, first, last in sorted((-q.start_logits[s] - q.end_logits[e], s, e) for s in starts for e in ends if 0 < s <= e < s + 30):
+        for cost, first, last in sorted(
+            (-q.start_logits[s] - q.end_logits[e], s, e) for s in starts for e in ends if 0 < s <= e < s + 30
+        ):
             scores.setdefault(" ".join(q.words[first - 1 : last]), -cost)
         texts, nothing = list(scores)[:20], q.start_logits[0] + q.end_logits[0]
         margin = nothing - scores[texts[0]] if texts else None
-        expected.append((q.id, texts[0] if texts and margin <= 0 else "", texts, softmax([*map(scores.get, texts), nothing]), margin))
+        expected.append(
+            (
+                q.id,
+                texts[0] if texts and margin <= 0 else "",
+                texts,
+                softmax([*map(scores.get, texts), nothing]),
+                margin,
+            )
+        )
     assert_same_rows(questions.qa_best_answers(spark, data.path), expected)
 
 
@@ -93,7 +115,9 @@ def test_answers_from_windows_start_where_the_context_is_widest(spark):
     # After three leading pieces the windows are "a b ##s c" and "##s c d e"; "c" belongs to the second.
     logits = [(0, [1, 9, 0, 0, 2, 0, 8], [1, 9, 0, 0, 0, 3, 4]), (1, [0, 0, 0, 0, 5, 0, 0], [1, 0, 0, 0, 0, 2, 0])]
     windows = answer_windows(question, pieces, WindowOptions(length=8, stride=2, max_question=1))
-    scored = windows.join(local_table(spark, logits, "window_no int, start_logits array<float>, end_logits array<float>"), "window_no")
+    scored = windows.join(
+        local_table(spark, logits, "window_no int, start_logits array<float>, end_logits array<float>"), "window_no"
+    )
     result = answers_from_windows(question, scored, AnswerOptions(n_best=3))
     assert_same_rows(result, [("q", "c d", ["c d", "bs c", "bs"], softmax([7, 6, 5, 1]), -6.0)])
 
@@ -106,7 +130,8 @@ def _normalized(text: str) -> list[str]:
 def _grades(question: Record, version: str) -> tuple[float, float]:
     if question.submitted is None:
         return 0.0, 0.0
-    given, golds = _normalized(question.submitted), [_normalized(answer["text"]) for answer in question.answers]
+    given = _normalized(question.submitted)
+    golds = [_normalized(answer["text"]) for answer in question.answers]
     if version == "v2":
         golds = list(filter(None, golds)) or [[]]
 
@@ -124,7 +149,8 @@ def test_scores(spark, data, asked):
 
 
 def test_best_thresholds(spark, data, asked):
-    ordered, expected = sorted((q for q in asked if q.submitted is not None), key=lambda q: (q.no_answer_prob, q.id)), []
+    ordered = sorted((q for q in asked if q.submitted is not None), key=lambda q: (q.no_answer_prob, q.id))
+    expected = []
     for at, name in enumerate(("exact_match", "f1")):
         gains = (_grades(q, "v2")[at] if q.answers else -(q.submitted != "") for q in ordered)
         totals = np.array(list(accumulate(gains, initial=sum(not q.answers for q in ordered))))
@@ -134,17 +160,29 @@ def test_best_thresholds(spark, data, asked):
 
 
 def test_supplied_model_splits_commas_off_numbers_and_aligns_answers(spark, tmp_path):
-    sentencepiece, model = pytest.importorskip("sentencepiece"), io.BytesIO()
-    options = {"split_by_number": False, "split_by_unicode_script": False, "byte_fallback": True, "hard_vocab_limit": False}
+    sentencepiece = pytest.importorskip("sentencepiece")
+    model = io.BytesIO()
+    options = {
+        "split_by_number": False,
+        "split_by_unicode_script": False,
+        "byte_fallback": True,
+        "hard_vocab_limit": False,
+    }
     lines = iter(["in 19, the town had 19 mills", "by 19, all the mills ran"] * 50)
-    sentencepiece.SentencePieceTrainer.train(sentence_iterator=lines, model_writer=model, model_type="bpe", vocab_size=330, **options)
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=lines, model_writer=model, model_type="bpe", vocab_size=330, **options
+    )
     (tmp_path / "pieces.model").write_bytes(model.getvalue())
-    processor, supplied = sentencepiece.SentencePieceProcessor(model_proto=model.getvalue()), PieceModel(spark, f"{tmp_path}/pieces.model")
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model.getvalue())
+    supplied = PieceModel(spark, f"{tmp_path}/pieces.model")
     assert processor.encode_as_pieces("19,") == ["▁19,"]
     assert spark.range(1).select(supplied.encode(F.lit("In  19,"))["pieces"]).first()[0] == ["▁in", "▁19", ","]
 
-    context, answers = " Thé 🙂 ﬁne\ttown,  in 19, had Mills.", {"19": "19", "🙂 ﬁne": "🙂 fine", "had Mills": "had mills", "": ""}
+    context = " Thé 🙂 ﬁne\ttown,  in 19, had Mills."
+    answers = {"19": "19", "🙂 ﬁne": "🙂 fine", "had Mills": "had mills", "": ""}
     rows = [(context, answer, context.index(answer)) for answer in answers]
-    for row in records(supplied.align_answers(local_table(spark, rows, "context string, answer string, answer_start int"))):
+    for row in records(
+        supplied.align_answers(local_table(spark, rows, "context string, answer string, answer_start int"))
+    ):
         assert processor.decode(row.piece_ids) == "the 🙂 fine town, in 19, had mills."
         assert processor.decode_ids(row.piece_ids[row.start_piece : row.end_piece + 1]) == answers[row.answer]

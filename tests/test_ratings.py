@@ -29,9 +29,13 @@ def genres(data):
 def histories(data, genres):
     """The split and the history of each kept user."""
     kept = {}
-    for user, rows in grouped((row for row in data.rows("ratings") if row.movie_id in genres), lambda row: row.user_id).items():
+    for user, rows in grouped(
+        (row for row in data.rows("ratings") if row.movie_id in genres), lambda row: row.user_id
+    ).items():
         is_eval = int(hashlib.md5(str(user).encode()).hexdigest(), 16) % 100 < 20
-        ranked = sorted((Record(row, rating=row.rating or 0.0) for row in rows), key=lambda r: (-r.rating, -r.movie_id, r.line_id))
+        ranked = sorted(
+            (Record(row, rating=row.rating or 0.0) for row in rows), key=lambda r: (-r.rating, -r.movie_id, r.line_id)
+        )
         if len(rows) >= 5 and not (is_eval and len(rows) > 1000):
             kept[user] = ("eval", ranked) if is_eval else ("train", ranked[:200])
     return kept
@@ -44,8 +48,14 @@ def plain_examples(histories, genres):
         entries = [(row.line_id, row.movie_id, row.rating) for row in history]
         for line, movie, label in entries:
             others = [entry for entry in entries if entry[0] != line]
-            scores = dict(sorted(grouped(((g, r) for _, m, r in others for g in genres[m]), lambda pair: pair[0]).items()))
-            profile = list(scores), list(map(len, scores.values())), [sum(r for _, r in own) / len(others) for own in scores.values()]
+            scores = dict(
+                sorted(grouped(((g, r) for _, m, r in others for g in genres[m]), lambda pair: pair[0]).items())
+            )
+            profile = (
+                list(scores),
+                list(map(len, scores.values())),
+                [sum(r for _, r in own) / len(others) for own in scores.values()],
+            )
             built.append((line, split, user, movie, label, [o[1] for o in others], [o[2] for o in others], *profile))
     return built
 
@@ -62,15 +72,24 @@ def embedded(data):
 @pytest.fixture
 def tiny(spark):
     """Twelve movies; user 0 has seen them all, many times over."""
-    movies = spark.range(12).selectExpr("3 * id AS movie_id", "'War' AS genres", "array(float(id % 5), float(1 - id % 3)) AS embedding")
+    movies = spark.range(12).selectExpr(
+        "3 * id AS movie_id", "'War' AS genres", "array(float(id % 5), float(1 - id % 3)) AS embedding"
+    )
     ratings = spark.range(90).selectExpr(
-        "id AS line_id", "if(id < 60, 0, id % 5 + 1) AS user_id", "id % 12 * 3 AS movie_id", "5D AS rating", "id % 7 AS rated_at"
+        "id AS line_id",
+        "if(id < 60, 0, id % 5 + 1) AS user_id",
+        "id % 12 * 3 AS movie_id",
+        "5D AS rating",
+        "id % 7 AS rated_at",
     )
     return ratings, movies
 
 
 def _held_out_and_rest(users: dict[int, list[Record]]) -> dict[int, tuple[Record, list[Record]]]:
-    ordered = {user: sorted(rows, key=lambda r: (r.rated_at is not None, r.rated_at, r.movie_id, r.line_id)) for user, rows in users.items()}
+    ordered = {
+        user: sorted(rows, key=lambda r: (r.rated_at is not None, r.rated_at, r.movie_id, r.line_id))
+        for user, rows in users.items()
+    }
     return {user: (rows[-1], rows[:-1]) for user, rows in ordered.items() if len(rows) >= 20}
 
 
@@ -92,16 +111,26 @@ def test_leave_one_out_examples(spark, data, plain_examples):
 
 def test_encoded_examples(spark, data, genres, plain_examples):
     train = [row for row in plain_examples if row[1] == "train"]
-    low, high = min(min(row[6]) for row in train), max(max(row[6]) for row in train)
+    low = min(min(row[6]) for row in train)
+    high = max(max(row[6]) for row in train)
 
     def encoder(counts: Counter):
-        ids = {value: at for at, value in enumerate(sorted(counts, key=lambda value: (counts[value], value), reverse=True))}
+        ids = {
+            value: at for at, value in enumerate(sorted(counts, key=lambda value: (counts[value], value), reverse=True))
+        }
         return lambda values: [ids.get(value, len(ids)) for value in values]
 
     movie_ids = encoder(Counter(movie for row in train for movie in (row[3], *row[5])))
     genre_ids = encoder(Counter(genre for row in train for genre in genres[row[3]] + row[7]))
     expected = [
-        (*r[:2], *movie_ids([r[3]]), genre_ids(genres[r[3]]), movie_ids(r[5]), genre_ids(r[7]), [(s - low) / (high - low) for s in r[6]])
+        (
+            *r[:2],
+            *movie_ids([r[3]]),
+            genre_ids(genres[r[3]]),
+            movie_ids(r[5]),
+            genre_ids(r[7]),
+            [(s - low) / (high - low) for s in r[6]],
+        )
         for r in plain_examples
     ]
     assert_same_rows(examples.rating_examples_encode(spark, data.path), expected)
@@ -122,7 +151,9 @@ def test_distinct_negatives(spark, data, genres, histories, tmp_path):
     sizes = {user: (split, len(history) if split == "train" else 1000) for user, (split, history) in histories.items()}
     assert {row.user_id: (row.split, row.n_negatives) for row in rows} == sizes
     assert all(len(set(row.negatives)) == row.n_negatives for row in rows)
-    _assert_uniform_outside(set(genres), [(row.negatives, {r.movie_id for r in histories[row.user_id][1]}) for row in rows])
+    _assert_uniform_outside(
+        set(genres), [(row.negatives, {r.movie_id for r in histories[row.user_id][1]}) for row in rows]
+    )
     written = spark.read.parquet(f"{tmp_path}/train").groupBy("user_id", "label", F.size("history_movies")).count()
     assert_same_rows(written, [(user, 0.0, size, size) for user, (split, size) in sizes.items() if split == "train"])
 
@@ -142,12 +173,19 @@ def test_genre_records(spark, data, genres):
 def test_train_negatives(spark, data):
     users = _held_out_and_rest(grouped(data.rows("ratings"), lambda row: row.user_id))
     rows = records(implicit.implicit_train_negatives(spark, data.path))
-    expected = [(epoch, r.line_id, r.user_id, r.movie_id, 4) for _, rest in users.values() for r in rest for epoch in (0, 1)]
+    expected = [
+        (epoch, r.line_id, r.user_id, r.movie_id, 4) for _, rest in users.values() for r in rest for epoch in (0, 1)
+    ]
     assert_same_rows([(*list(row.values())[:-1], len(row.negatives)) for row in rows], expected)
     assert len({tuple(row.negatives) for row in rows}) > 0.999 * len(rows)
-    draws = {user: [movie for row in own for movie in row.negatives] for user, own in grouped(rows, lambda row: row.user_id).items()}
+    draws = {
+        user: [movie for row in own for movie in row.negatives]
+        for user, own in grouped(rows, lambda row: row.user_id).items()
+    }
     catalog = {row.movie_id for row in data.rows("ratings") if row.user_id in users}
-    _assert_uniform_outside(catalog, [(drawn, {row.movie_id for row in users[user][1]}) for user, drawn in draws.items()])
+    _assert_uniform_outside(
+        catalog, [(drawn, {row.movie_id for row in users[user][1]}) for user, drawn in draws.items()]
+    )
 
 
 def test_eval_candidates(spark, data):
@@ -159,13 +197,17 @@ def test_eval_candidates(spark, data):
         assert row.candidates[999:] == [row.held_out]
         assert row.is_repeat == [first[movie] != at for at, movie in enumerate(row.candidates)]
     catalog = {row.movie_id for row in data.rows("ratings") if row.user_id in users}
-    _assert_uniform_outside(catalog, [(row.candidates[:-1], {r.movie_id for r in users[row.user_id][1]}) for row in rows])
+    _assert_uniform_outside(
+        catalog, [(row.candidates[:-1], {r.movie_id for r in users[row.user_id][1]}) for row in rows]
+    )
 
 
 def test_a_user_who_has_seen_everything_gets_no_negatives(spark, tiny, tmp_path):
     rows = implicit.write_training_epochs(tiny[0], str(tmp_path), epochs=1, min_rows=2, shards=2).collect()
     assert {(row.user_id == 0, len(row.negatives)) for row in rows} == {(True, 0), (False, 4)}
-    assert_same_rows(read_records(spark, f"{tmp_path}/epoch_0-*", "label int").groupBy("label").count(), [(1, 84), (0, 100)])
+    assert_same_rows(
+        read_records(spark, f"{tmp_path}/epoch_0-*", "label int").groupBy("label").count(), [(1, 84), (0, 100)]
+    )
 
 
 def test_a_catalog_in_blocks_gives_the_same_results(tiny, setting):
@@ -192,7 +234,9 @@ def test_implicit_store_is_reused_until_it_is_damaged(spark, tmp_path):
     source.write_text("user::movie::rating::time\n7::30::4.5::2\n8::10::1::1\n7::20::::\n")
 
     def run():
-        return implicit.prepare_implicit_feedback(spark, str(source), str(store), "::", True, min_rows=2).drop("line_id")
+        return implicit.prepare_implicit_feedback(
+            spark, str(source), str(store), "::", True, min_rows=2
+        ).drop("line_id")
 
     assert_same_rows(run(), [(7, 30, 0, 0, "eval"), (7, 20, 0, 1, "train")])
     source.write_text("header\n" + "9::1::1::1\n" * 3)
@@ -218,7 +262,10 @@ def test_ranking_metrics(spark, data, embedded):
         for row in (row for row in rated if row.rating >= 4.5 and 5 <= len(rated) <= 1000):
             ranks.append(np.argsort(vectors @ (vectors[row.at] - total), kind="stable").tolist().index(row.at) + 1)
     r = np.array(ranks)
-    expected = [(k, len(r), np.mean(r <= k), np.mean(r <= k) / k, np.mean((r <= k) / r)) for k in (1, 2, 3, 4, 5, 10, 20, 35, 50, 75, 100)]
+    expected = [
+        (k, len(r), np.mean(r <= k), np.mean(r <= k) / k, np.mean((r <= k) / r))
+        for k in (1, 2, 3, 4, 5, 10, 20, 35, 50, 75, 100)
+    ]
     assert_same_rows(recommending.ranking_metrics(spark, data.path), expected)
 
 
@@ -227,7 +274,8 @@ def test_ranks_among_rivals(spark, data, embedded):
     rows = records(recommending.hit_rate_ndcg(spark, data.path))
     assert {row.user_id: row.held_out for row in rows} == {user: held.movie_id for user, (held, _) in users.items()}
     for row in rows:
-        held, history = users[row.user_id][0], [r.at for r in users[row.user_id][1]]
+        held = users[row.user_id][0]
+        history = [r.at for r in users[row.user_id][1]]
         scores = vectors @ vectors[history].sum(axis=0)
         share = np.mean(np.delete(scores, history) >= scores[held.at])
         assert_plausible(row.rank, 999 * share, 999 * share * (1 - share))

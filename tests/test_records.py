@@ -39,15 +39,19 @@ def _example_class():
     pytest.importorskip("google.protobuf")
     from google.protobuf import descriptor_pb2, message_factory
 
-    kinds, file = descriptor_pb2.FieldDescriptorProto, descriptor_pb2.FileDescriptorProto(name="e.proto", syntax="proto3")
+    kinds = descriptor_pb2.FieldDescriptorProto
+    file = descriptor_pb2.FileDescriptorProto(name="e.proto", syntax="proto3")
     for name, kind in (("Bytes", kinds.TYPE_BYTES), ("Floats", kinds.TYPE_FLOAT), ("Ints", kinds.TYPE_INT64)):
         file.message_type.add(name=name).field.add(name="value", number=1, type=kind, label=kinds.LABEL_REPEATED)
-    feature, entry = file.message_type.add(name="Feature"), file.message_type.add(name="Entry")
+    feature = file.message_type.add(name="Feature")
+    entry = file.message_type.add(name="Entry")
     for number, name in enumerate(("Bytes", "Floats", "Ints"), 1):
         feature.field.add(name=name.lower(), number=number, type_name=name)
     entry.field.add(name="key", number=1, type=kinds.TYPE_STRING)
     entry.field.add(name="value", number=2, type_name="Feature")
-    file.message_type.add(name="Features").field.add(name="feature", number=1, type_name="Entry", label=kinds.LABEL_REPEATED)
+    file.message_type.add(name="Features").field.add(
+        name="feature", number=1, type_name="Entry", label=kinds.LABEL_REPEATED
+    )
     file.message_type.add(name="Example").field.add(name="features", number=1, type_name="Features")
     return message_factory.GetMessages([file])["Example"]
 
@@ -61,7 +65,11 @@ def test_checksums_of_any_length():
 @settings(deadline=None, database=None)
 @given(
     st.lists(
-        st.tuples(st.lists(st.integers(-(2**63), 2**63 - 1)), st.lists(st.floats(width=32, allow_nan=False)), st.lists(st.text())),
+        st.tuples(
+            st.lists(st.integers(-(2**63), 2**63 - 1)),
+            st.lists(st.floats(width=32, allow_nan=False)),
+            st.lists(st.text()),
+        ),
         min_size=1,
     )
 )
@@ -78,7 +86,9 @@ def test_unpacked_numbers_are_read_too():
 
 
 def test_shards_follow_the_published_format(spark, tmp_path):
-    table = spark.range(21).selectExpr("int(id) - 1 AS id", "array(0.5F) AS f", "if(id = 0, NULL, repeat('é', 99)) AS s")
+    table = spark.range(21).selectExpr(
+        "int(id) - 1 AS id", "array(0.5F) AS f", "if(id = 0, NULL, repeat('é', 99)) AS s"
+    )
     assert write_balanced(table.repartition(5), str(tmp_path / "t"), table.columns, 4) == 21
     example, sizes, seen = _example_class(), [], {}
     assert sorted(path.name for path in tmp_path.iterdir()) == [f"t-0000{n}-of-00004.tfrecord.gz" for n in range(4)]
@@ -106,7 +116,11 @@ def test_a_corrupt_record_fails_the_read(spark, tmp_path, damage):
 
 @pytest.mark.parametrize(
     ("schema", "options", "message"),
-    [("other bigint", {}, "exactly one value"), ("id float", {}, "declared type"), ("id array<int>", {"lengths": {"id": 2}}, "2 values")],
+    [
+        ("other bigint", {}, "exactly one value"),
+        ("id float", {}, "declared type"),
+        ("id array<int>", {"lengths": {"id": 2}}, "2 values"),
+    ],
 )
 def test_records_must_fit_their_declaration(spark, tmp_path, schema, options, message):
     write_records(spark.range(3), str(tmp_path / "t"), ["id"], 1, F.lit(0))

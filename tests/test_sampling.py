@@ -42,27 +42,35 @@ def test_budget_is_capped_and_spares_small_tables(spark):
 
 
 def test_systematic_sample(spark, data, ratings):
-    rows, step = records(samples.sample_systematic(spark, data.path)), len(ratings) // 1000
+    rows = records(samples.sample_systematic(spark, data.path))
+    step = len(ratings) // 1000
     start = min(row.position for row in rows)
     assert 0 <= start < step
     places = enumerate(range(start, start + 1000 * step, step))
-    assert_same_rows(rows, [(no, at, ratings[at].line_id, ratings[at].user_id, ratings[at].movie_id) for no, at in places])
+    assert_same_rows(
+        rows, [(no, at, ratings[at].line_id, ratings[at].user_id, ratings[at].movie_id) for no, at in places]
+    )
     with pytest.raises(ValueError, match="cannot take 4 of 3"):
         sampling.sample_evenly(spark.range(3), ["id"], 4)
 
 
 def test_every_stratum_gets_the_same_fraction(spark, data, ratings):
-    taken = _copies(records(samples.sample_stratified_ratio(spark, data.path)), lambda row: (row.replacement, row.rating))
+    taken = _copies(
+        records(samples.sample_stratified_ratio(spark, data.path)), lambda row: (row.replacement, row.rating)
+    )
     for rating, size in Counter(row.rating for row in ratings).items():
         assert_plausible(taken[False, rating], size / 10)
         assert_plausible(taken[True, rating], size / 10)
 
 
 def test_exact_stratum_sizes(spark, data, ratings):
-    rows, users = records(samples.sample_stratified_exact(spark, data.path)), grouped(ratings, lambda row: row.user_id)
+    rows = records(samples.sample_stratified_exact(spark, data.path))
+    users = grouped(ratings, lambda row: row.user_id)
     early = {row.line_id for own in users.values() for row in own[: len(own) // 2]}
     for mode, own in grouped(rows, lambda row: row.mode).items():
-        quotas = {user: math.ceil(len(all_) / 4) if mode == "share" else min(5, len(all_)) for user, all_ in users.items()}
+        quotas = {
+            user: math.ceil(len(all_) / 4) if mode == "share" else min(5, len(all_)) for user, all_ in users.items()
+        }
         assert _copies(own, lambda row: row.user_id) == quotas
         assert (max(row.copies for row in own) > 1) == (mode == "replace")
         expected = sum(quotas[user] * (len(all_) // 2) / len(all_) for user, all_ in users.items())
@@ -81,7 +89,12 @@ def test_rebalancing(spark, data, ratings):
     taken = _copies(records(samples.rebalance_classes(spark, data.path)), lambda row: (row.method, row.rating))
     assert_plausible(taken["up", 1.0], sizes[3.0])
     assert_plausible(taken["down", 3.0], sizes[1.0])
-    assert (taken["up", 3.0], taken["down", 1.0], taken["up", 5.0], taken["up", None]) == (sizes[3.0], sizes[1.0], sizes[5.0], 0)
+    assert (taken["up", 3.0], taken["down", 1.0], taken["up", 5.0], taken["up", None]) == (
+        sizes[3.0],
+        sizes[1.0],
+        sizes[5.0],
+        0,
+    )
 
 
 @pytest.mark.parametrize(
@@ -98,7 +111,9 @@ def test_draws_do_not_depend_on_how_rows_are_stored(spark, sample):
     assert_same_rows(sample(table.coalesce(1)), sample(table.orderBy(F.desc("id")).repartition(7)))
 
 
-@pytest.mark.parametrize(("rows", "round_down", "train"), [(0, False, 0), (1, False, 1), (1, True, 0), (50_002, False, 40_002)])
+@pytest.mark.parametrize(
+    ("rows", "round_down", "train"), [(0, False, 0), (1, False, 1), (1, True, 0), (50_002, False, 40_002)]
+)
 def test_exact_split(spark, rows, round_down, train):
     table = spark.range(rows)
     assert table.where(splitting.split_exactly(table, ["id"], round_down=round_down) == "train").count() == train

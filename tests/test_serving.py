@@ -45,7 +45,9 @@ def _image(pixels: bytes) -> np.ndarray:
 
 
 def test_responses(spark, data, requests, either_size):
-    assert_same_rows(predicting.request_batch_predict(spark, data.path), [response_to(request, data) for request in requests])
+    assert_same_rows(
+        predicting.request_batch_predict(spark, data.path), [response_to(request, data) for request in requests]
+    )
 
 
 def test_caller_supplied_loader_and_steps(spark, data, tmp_path):
@@ -54,16 +56,24 @@ def test_caller_supplied_loader_and_steps(spark, data, tmp_path):
         model.weights, model.bias = -model.weights, -model.bias
         return model
 
-    table = local_table(spark, [(1, "AIR_LINEAR", '{"instances": [[2010, 9, 9, 3000]]}'), (2, "x", "{}")], "request_id bigint, model string, body string")
+    table = local_table(
+        spark,
+        [(1, "AIR_LINEAR", '{"instances": [[2010, 9, 9, 3000]]}'), (2, "x", "{}")],
+        "request_id bigint, model string, body string",
+    )
     before = [lambda df: df.withColumn("model", F.lower("model"))]
     after = [lambda df: df.select("request_id", F.get("predictions", 0).alias("answer"), "reason")]
-    result = predicting.answer_request_log(model_repository(spark, data.path), table, f"{tmp_path}/out", contrary, before, after)
+    result = predicting.answer_request_log(
+        model_repository(spark, data.path), table, f"{tmp_path}/out", contrary, before, after
+    )
     assert_same_rows(result, [(1, "N", None), (2, None, "no such model")])
 
 
 def _cells(body: dict) -> list[tuple]:
     labels, types, rows = (body.get(key) for key in ("labels", "types", "instances"))
-    if not all(isinstance(part, list) and part for part in (labels, types, rows)) or {type(x) for x in labels + types} != {str}:
+    if not all(
+        isinstance(part, list) and part for part in (labels, types, rows)
+    ) or {type(x) for x in labels + types} != {str}:
         return []
     if not all(isinstance(row, list) and len(row) == len(labels) == len(types) for row in rows):
         return []
@@ -71,16 +81,30 @@ def _cells(body: dict) -> list[tuple]:
     for (row_no, row), (column_no, kind) in product(enumerate(rows), enumerate(types)):
         value = row[column_no]
         is_text = kind in ("text", "datetime64", "datatime64") and (value is None or isinstance(value, str))
-        if not (is_text or (kind == "int64" and type(value) is int) or (kind == "float64" and (value is None or is_number(value)))):
+        if not (
+            is_text
+            or (kind == "int64" and type(value) is int)
+            or (kind == "float64" and (value is None or is_number(value)))
+        ):
             return []
-        cells.append((row_no, column_no, True, labels[column_no], *((None, value) if is_text else (value and float(value), None))))
+        cells.append(
+            (
+                row_no,
+                column_no,
+                True,
+                labels[column_no],
+                *((None, value) if is_text else (value and float(value), None)),
+            )
+        )
     return cells
 
 
 def test_typed_cells(spark, data, requests):
     bodies = {request.request_id: strict_json(request.body) for request in requests}
     declared = {key: body for key, body in bodies.items() if isinstance(body, dict) and "labels" in body}
-    expected = [(key, *cell) for key, body in declared.items() for cell in _cells(body) or [(-1, -1, False, None, None, None)]]
+    expected = [
+        (key, *cell) for key, body in declared.items() for cell in _cells(body) or [(-1, -1, False, None, None, None)]
+    ]
     assert_same_rows(request_typed_cells(spark, data.path), expected)
 
 
@@ -106,7 +130,9 @@ def test_onnx_model_from_the_repository(spark):
     schema = "name string, version string, kind string, features array<string>, classes array<string>, graph binary"
     repository = ModelRepository(local_table(spark, [entry], schema))
     table = spark.range(3).selectExpr("1 AS b", "id AS a")
-    assert_same_rows(table.select("a", predicted_class(repository.model("smallest"))), [(0, "first"), (1, "first"), (2, "second")])
+    assert_same_rows(
+        table.select("a", predicted_class(repository.model("smallest"))), [(0, "first"), (1, "first"), (2, "second")]
+    )
     with pytest.raises(KeyError, match="has no other"):
         repository.model("other")
 
@@ -116,7 +142,9 @@ def test_top_classes_and_their_metrics(spark, data):
     for photo in readable_photos(data):
         chances = softmax(linear_margins(model, photo.pixels))
         best = sorted(range(10), key=lambda number: -chances[number])[:5]
-        expected += [(photo.image_id, rank, c, model.classes[c], chances[c], model.version) for rank, c in enumerate(best, 1)]
+        expected += [
+            (photo.image_id, rank, c, model.classes[c], chances[c], model.version) for rank, c in enumerate(best, 1)
+        ]
         if (truth := photo.class_id) is not None:
             weight = 1 if photo.sample_weight is None else photo.sample_weight
             judged.append((weight, truth == best[0], truth in best, -math.log(chances[truth])))
@@ -135,16 +163,30 @@ def test_metrics_are_null_where_undefined(spark):
 
 def test_rules(spark, data):
     model = data.model("air_trees")
-    houses = {row.id: values for row in data.rows("dwellings") if None not in (values := [row[name] for name in model.features])}
+    houses = {
+        row.id: values
+        for row in data.rows("dwellings")
+        if None not in (values := [row[name] for name in model.features])
+    }
     values = np.array(list(houses.values()))
     predicted = np.array([np.argmax(walk_trees(model, row)[0]) for row in houses.values()])
-    bins, expected = (np.quantile(values, [0.25, 0.5, 0.75], axis=0) < values[:, None]).sum(axis=1), []
+    bins = (np.quantile(values, [0.25, 0.5, 0.75], axis=0) < values[:, None]).sum(axis=1)
+    expected = []
     for key, own, class_no in zip(houses, bins, predicted):
         rules = []
         for subset in (list(subset) for size in range(5) for subset in combinations(range(4), size)):
             covered = (bins[:, subset] == own[subset]).all(axis=1)
-            rules.append(([model.features[at] for at in subset], own[subset].tolist(), np.mean(predicted[covered] == class_no), covered.mean()))
-        rule = min((rule for rule in rules if rule[2] >= 0.95), key=lambda rule: (len(rule[0]), -rule[3]), default=rules[-1])
+            rules.append(
+                (
+                    [model.features[at] for at in subset],
+                    own[subset].tolist(),
+                    np.mean(predicted[covered] == class_no),
+                    covered.mean(),
+                )
+            )
+        rule = min(
+            (rule for rule in rules if rule[2] >= 0.95), key=lambda rule: (len(rule[0]), -rule[3]), default=rules[-1]
+        )
         expected.append((key, model.classes[class_no], *rule, bool(rule[2] >= 0.95)))
     assert_same_rows(explaining.explain_rules(spark, data.path), expected)
 
@@ -160,14 +202,20 @@ def _chance_of_lead(lead: float, shifts: list[float], wins_ties: bool) -> float:
 
 
 def test_word_anchors_are_precise_and_small(spark, data):
-    model, comments, good = data.model("comment_tone"), by_key(data.rows("forum_comments"), "comment_id"), 0
+    model = data.model("comment_tone")
+    comments = by_key(data.rows("forum_comments"), "comment_id")
+    good = 0
     rows = records(explaining.explain_text(spark, data.path))
     assert len(rows) == len(comments)
     for row in rows:
         words = set(letter_words(comments[row.comment_id].body))
         own = int(np.argmax(linear_margins(model, (word in words for word in model.features))))
         assert (row.prediction, row.anchor) == (model.classes[own], sorted(words.intersection(row.anchor)))
-        pulls = {word: model.weights[own][at] - model.weights[1 - own][at] for at, word in enumerate(model.features) if word in words}
+        pulls = {
+            word: model.weights[own][at] - model.weights[1 - own][at]
+            for at, word in enumerate(model.features)
+            if word in words
+        }
         fewer = sorted((word for word in pulls if pulls[word] > 0), key=pulls.get, reverse=True)[: len(row.anchor) - 1]
         precision, with_fewer = (
             _chance_of_lead(
@@ -194,21 +242,27 @@ def _margins_of_all_masks(image: np.ndarray, classify) -> tuple[np.ndarray, np.n
 
 
 def test_segment_weights_are_close_to_the_exact_ones(spark, data, classify):
-    found, errors = grouped(records(explaining.explain_segments(spark, data.path)), lambda row: row.image_id), []
+    found = grouped(records(explaining.explain_segments(spark, data.path)), lambda row: row.image_id)
+    errors = []
     assert len(found) == len(readable_photos(data))
     for photo in readable_photos(data)[-30:]:
-        rows, (masks, margins) = found[photo.image_id], _margins_of_all_masks(_image(photo.pixels), classify)
+        rows = found[photo.image_id]
+        masks, margins = _margins_of_all_masks(_image(photo.pixels), classify)
         chances = np.exp(margins[:, margins[-1].argmax()]) / np.exp(margins).sum(axis=1)
         errors += [row.weight - 2 * np.mean(chances * (2 * masks[:, row.segment_no] - 1)) for row in rows]
         assert {row.class_no for row in rows} == {margins[-1].argmax()}
-        assert all(row.selected == (at < 10 and row.weight >= 0.01) for at, row in enumerate(sorted(rows, key=lambda r: -r.weight)))
+        assert all(
+            row.selected == (at < 10 and row.weight >= 0.01)
+            for at, row in enumerate(sorted(rows, key=lambda r: -r.weight))
+        )
     assert np.mean(np.abs(errors) < 0.05) > 0.99
 
 
 def test_segment_anchors_hold_the_prediction(spark, data, classify):
     found = by_key(records(explaining.explain_segment_anchors(spark, data.path)), "image_id")
     for photo in readable_photos(data)[-30:]:
-        row, (masks, margins) = found[photo.image_id], _margins_of_all_masks(_image(photo.pixels), classify)
+        row = found[photo.image_id]
+        masks, margins = _margins_of_all_masks(_image(photo.pixels), classify)
         assert row.class_no == margins[-1].argmax()
         assert np.mean(margins[masks[:, row.anchor].all(axis=1)].argmax(axis=1) == row.class_no) > 0.9
 
@@ -221,7 +275,10 @@ def test_attack_flips_whatever_one_square_can(spark, data, classify):
     for photo in readable_photos(data):
         row, original = found[photo.image_id], _image(photo.pixels)
         change = _image(row.adversarial) - original
-        assert [row.prediction, row.adversarial_prediction] == classify([original, original + change]).argmax(axis=1).tolist()
+        assert [
+            row.prediction,
+            row.adversarial_prediction,
+        ] == classify([original, original + change]).argmax(axis=1).tolist()
         assert row.flipped == (row.prediction != row.adversarial_prediction) == change.any()
         assert (np.abs(change).max() <= 32, row.l2_error) == (True, pytest.approx(np.linalg.norm(change)))
         assert row.flipped or (classify(np.clip(original + shifts, 0, 255)).argmax(axis=1) == row.prediction).all()

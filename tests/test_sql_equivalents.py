@@ -9,7 +9,9 @@ import prepmill.plans
 from prepmill.plans.equivalents import equivalent_sql
 from tests.support import assert_same_rows
 
-_MODULES = [importlib.import_module(found.name) for found in pkgutil.walk_packages(prepmill.plans.__path__, "prepmill.plans.")]
+_MODULES = [
+    importlib.import_module(found.name) for found in pkgutil.walk_packages(prepmill.plans.__path__, "prepmill.plans.")
+]
 _QUERIES = [
     value
     for module in _MODULES
@@ -21,6 +23,7 @@ _QUERIES = [
 @pytest.mark.parametrize("query", _QUERIES, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, data, setting, query):
     setting("spark.sql.session.timeZone", "Europe/Berlin")
-    result, expected = query(spark, data.path), data.sql(equivalent_sql(query))
+    result = query(spark, data.path)
+    expected = data.sql(equivalent_sql(query))
     assert result.columns == expected.column_names
     assert_same_rows(result, expected, tolerance=1e-6)

@@ -23,7 +23,8 @@ def interrupted(spark, data, tmp_path):
     """Feeds a table to a job in two shuffled halves. The first half is written but its commit is lost."""
 
     def run(name: str, start):
-        table, inbox = pq.read_table(data.folder / f"{name}.parquet"), tmp_path / f"{name}.parquet"
+        table = pq.read_table(data.folder / f"{name}.parquet")
+        inbox = tmp_path / f"{name}.parquet"
         order = random.Random(0).sample(range(len(table)), len(table))
         inbox.mkdir()
         for half in (0, 1):
@@ -46,7 +47,8 @@ def test_requests_are_answered_exactly_once(spark, data, interrupted):
 
 
 def test_ad_lines_are_encoded_exactly_once(spark, data, interrupted, tmp_path):
-    lines, saved = read_table(spark, data.path, "ad_lines"), str(tmp_path / "vocabularies")
+    lines = read_table(spark, data.path, "ad_lines")
+    saved = str(tmp_path / "vocabularies")
     vocabularies = learn_ad_vocabularies(parse_ad_lines(lines), path=saved)
     resumed = interrupted("ad_lines", lambda stream, output: jobs.encode_ad_lines(stream, saved, output))
     assert_same_rows(resumed, encode_unlabelled_lines(lines, vocabularies))
@@ -58,9 +60,15 @@ def test_late_entries_do_not_overwrite_a_status(spark, data, interrupted):
 
 def test_a_batch_that_fails_leaves_no_rows_and_is_retried(spark, tmp_path):
     spark.range(8).write.parquet(f"{tmp_path}/numbers.parquet")
-    stream, table = stream_table(spark, str(tmp_path), "numbers", "id bigint"), AppendTable(spark, f"{tmp_path}/table", "id bigint")
+    stream = stream_table(spark, str(tmp_path), "numbers", "id bigint")
+    table = AppendTable(spark, f"{tmp_path}/table", "id bigint")
     with pytest.raises(Exception, match="made to fail"):
-        feed(stream, lambda batch: batch.selectExpr("if(id = 7, raise_error('made to fail'), id) AS id"), table, f"{tmp_path}/state").awaitTermination()
+        feed(
+            stream,
+            lambda batch: batch.selectExpr("if(id = 7, raise_error('made to fail'), id) AS id"),
+            table,
+            f"{tmp_path}/state",
+        ).awaitTermination()
     assert table.read().count() == 0
     feed(stream, lambda batch: batch, table, f"{tmp_path}/state").awaitTermination()
     assert_same_rows(table.read(), spark.range(8))

@@ -32,18 +32,26 @@ def test_sparse_models_minimize_the_penalized_loss(spark, tmp_path, logistic):
     table = local_table(spark, rows, "id int, y double, keys array<bigint>")
     SparseLinearModel.fit(table, "y", 3.0, logistic, str(tmp_path), tolerance=1e-9)
 
-    matrix, penalty, weights = np.column_stack([present, np.ones(200)]), np.diag([3.0] * 12 + [0]), np.zeros(13)
+    matrix = np.column_stack([present, np.ones(200)])
+    penalty = np.diag([3.0] * 12 + [0])
+    weights = np.zeros(13)
     for _ in range(20):
         fitted = 1 / (1 + np.exp(-matrix @ weights)) if logistic else matrix @ weights
         curvature = (matrix.T * (fitted * (1 - fitted) if logistic else 1)) @ matrix + penalty
         weights -= np.linalg.solve(curvature, matrix.T @ (fitted - labels) + penalty @ weights)
     unseen = table.withColumn("keys", F.array_append("keys", 77))
-    assert_same_rows(SparseLinearModel.load(spark, str(tmp_path)).predict(unseen, "p").drop("y"), enumerate(fitted), 1e-3)
+    assert_same_rows(
+        SparseLinearModel.load(spark, str(tmp_path)).predict(unseen, "p").drop("y"), enumerate(fitted), 1e-3
+    )
 
 
 @pytest.mark.parametrize(
     ("query", "label", "least"),
-    [(linear.train_ad_linear, "clicked", 0.75), (linear.train_census_linear, "label", 0.78), (dense.train_boosted_trees, "label", 0.82)],
+    [
+        (linear.train_ad_linear, "clicked", 0.75),
+        (linear.train_census_linear, "label", 0.78),
+        (dense.train_boosted_trees, "label", 0.82),
+    ],
 )
 def test_binary_classifiers_rank_held_out_rows_well(spark, large, query, label, least):
     result = query(spark, large.path)
@@ -63,7 +71,9 @@ def test_rating_factors_beat_the_mean(spark, data):
 
 def test_saved_factors_take_long_ids_and_give_newcomers_the_mean(spark, tmp_path):
     rows = [(2**62 + user, -(2**40) + movie, 1.0 + 4 * ((user + movie) % 2)) for user in range(6) for movie in range(6)]
-    RatingFactors.fit(local_table(spark, rows * 2, "user_id bigint, movie_id bigint, rating double"), str(tmp_path), 2, l2=0.5)
+    RatingFactors.fit(
+        local_table(spark, rows * 2, "user_id bigint, movie_id bigint, rating double"), str(tmp_path), 2, l2=0.5
+    )
     pairs = local_table(spark, [row[:2] for row in rows] + [(1, rows[0][1])], "user_id bigint, movie_id bigint")
     # The optimum shrinks each deviation of 2 from the mean by the penalty.
     expected = [(user, movie, 3 + (rating - 3) * 0.75) for user, movie, rating in rows] + [(1, rows[0][1], 3.0)]
@@ -85,7 +95,9 @@ def test_the_reloaded_pipeline_predicts_like_the_fitted_one(spark, tmp_path):
 
 def test_photos_are_classified_well(spark, large):
     rows = records(dense.train_photo_dense(spark, large.path))
-    assert all(sum(row.probabilities) == pytest.approx(1) and np.argmax(row.probabilities) == row.prediction for row in rows)
+    assert all(
+        sum(row.probabilities) == pytest.approx(1) and np.argmax(row.probabilities) == row.prediction for row in rows
+    )
     assert np.mean([row.prediction == row.class_id for row in rows]) >= 0.8
 
 

@@ -73,12 +73,16 @@ def test_learnt_vocabulary(spark, data, tokens):
 def test_size_search(spark, data, tokens):
     trials = _search(tokens, 32_768, 327, 1000)
     best = min(trials, key=lambda trial: abs(trial[1] - 32_768))
-    assert_same_rows(translation.subword_size_search(spark, data.path), [(no, *t, t == best) for no, t in enumerate(trials)])
+    assert_same_rows(
+        translation.subword_size_search(spark, data.path), [(no, *t, t == best) for no, t in enumerate(trials)]
+    )
 
 
 def test_size_search_recovers_from_wrong_guesses(spark):
     counts = Counter({f"{number * 7919:x}": 200 // number for number in range(1, 150)})
-    vocabulary, trials = SubwordLearner(local_table(spark, counts.items(), "token string, n bigint")).search(90, 1, high=40)
+    vocabulary, trials = SubwordLearner(
+        local_table(spark, counts.items(), "token string, n bigint")
+    ).search(90, 1, high=40)
     assert trials == _search(counts, 90, 1, 40)
     assert abs(vocabulary.pieces.count() - 90) == min(abs(size - 90) for _, size in trials)
 
@@ -89,11 +93,15 @@ def test_subwords_decode_to_the_text_at_any_vocabulary_size(spark, either_size):
     assert_same_rows(vocabulary.pieces, enumerate(_learn(counts, 2)))
     texts = [*ODD_TEXTS, "☃ never \\ seen_ж"]
     encoded = vocabulary.encode(local_table(spark, zip(texts), "text string"), F.col("text"), "ids")
-    assert_same_rows(vocabulary.decode(encoded, F.col("ids"), "back").drop("ids"), [(text, text.strip()) for text in texts])
+    assert_same_rows(
+        vocabulary.decode(encoded, F.col("ids"), "back").drop("ids"), [(text, text.strip()) for text in texts]
+    )
 
 
 def test_translation_records_and_a_rerun(spark, data, tokens, tmp_path):
-    ids, numbers, expected = {piece: at for at, piece in enumerate(_learn(tokens, 6))}, Counter(), []
+    ids = {piece: at for at, piece in enumerate(_learn(tokens, 6))}
+    numbers = Counter()
+    expected = []
     for (split, _), pairs in aligned(data, "source", "target").items():
         for pair in pairs:
             sides = ([ids[piece] for token in _tokens(line) for piece in _cut(token, ids)] + [1] for line in pair)
@@ -171,7 +179,8 @@ def test_rouge(spark, data):
 
 
 def test_sequence_metrics_ignore_padding(spark):
-    ideal, wrong = np.log([0.05, 0.9, 0.05]).tolist(), np.log([0.05, 0.05, 0.9]).tolist()
+    ideal = np.log([0.05, 0.9, 0.05]).tolist()
+    wrong = np.log([0.05, 0.05, 0.9]).tolist()
     rows = [([1, 0], [ideal, wrong]), ([1, 1], [ideal, wrong]), ([], [])]
     summary = sequence_summary(local_table(spark, rows, "y array<int>, z array<array<double>>"), "y", "z", k=2)
     expected = (3, 2 / 3, 2 / 3, 2 / 3, math.log(0.9 * 0.9 * 0.05) / 3, 0.85 * math.log(18) / 3)
