@@ -11,6 +11,7 @@ from prepmill.functions.draws import uniform
 
 Number = Column | float
 
+CORNERS = ("ymin", "xmin", "ymax", "xmax")
 # A decoded box may be at most this many times (as a logarithm) as large as its anchor, where a cap is wanted.
 MAX_LOG_GROWTH = math.log(1000 / 16)
 
@@ -26,14 +27,17 @@ class Box(NamedTuple):
     @classmethod
     def of(cls, struct: Column | None = None) -> "Box":
         """The corners of a struct, or else of the row's own columns."""
-        return cls(*(F.col(name) if struct is None else struct[name] for name in cls._fields))
+        return cls(*(F.col(name) if struct is None else struct[name] for name in CORNERS))
 
     @classmethod
     def around(cls, y: Column, x: Column, height: Column, width: Column) -> "Box":
         return cls(y - height / 2, x - width / 2, y + height / 2, x + width / 2)
 
+    def by_name(self) -> dict[str, Column]:
+        return dict(zip(CORNERS, self))
+
     def columns(self) -> list[Column]:
-        return [corner.alias(name) for name, corner in zip(self._fields, self)]
+        return [corner.alias(name) for name, corner in self.by_name().items()]
 
     @property
     def height(self) -> Column:
@@ -140,4 +144,4 @@ class Box(NamedTuple):
             radius = F.sqrt(-2 * F.log1p(-uniform(seed, f"{name} radius", *key)))
             return noise * radius * F.cos(math.tau * uniform(seed, f"{name} angle", *key))
 
-        return self.moved_by([normal(name) for name in self._fields])
+        return self.moved_by([normal(name) for name in CORNERS])

@@ -28,6 +28,11 @@ def random_below(bound: Column | int, seed: int, purpose: str, *key: Column | st
     return F.pmod(random_bits(seed, purpose, *key), F.lit(bound))
 
 
+def random_other(own: Column, count: int, seed: int, purpose: str, *key: Column | str) -> Column:
+    """An integer in [0, count) other than `own`, unless that is the only one."""
+    return (own + 1 + random_below(max(count - 1, 1), seed, purpose, *key)) % max(count, 1)
+
+
 def poisson(draw: str, mean: float) -> Column:
     """Turn the uniform column named `draw` into a Poisson count, by inverting the distribution function."""
     if mean <= 0:

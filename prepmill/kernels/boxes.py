@@ -24,6 +24,9 @@ class FlatBoxes(NamedTuple):
     def field(self, name: str) -> np.ndarray:
         return numbers(self.entries.field(name))
 
+    def take(self, positions: np.ndarray) -> "FlatBoxes":
+        return FlatBoxes(self.photo[positions], self.entries.take(positions), self.corners[positions])
+
 
 def areas(corners: np.ndarray) -> np.ndarray:
     return (corners[:, 2] - corners[:, 0]) * (corners[:, 3] - corners[:, 1])

@@ -21,7 +21,7 @@ def grade_answers(questions: DataFrame, submitted: Column, golds: Column) -> Dat
     """
     given, wanted = F.col("_given"), F.col("_wanted")
     rows = questions.withColumn("_given", once(answer_tokens(submitted)))
-    rows = rows.withColumn("_wanted", once(F.transform(golds, lambda gold: answer_tokens(gold))))
+    rows = rows.withColumn("_wanted", once(F.transform(golds, answer_tokens)))
 
     def f1(gold: Column) -> Column:
         return F.try_divide(2 * shared_count(given, gold), F.size(given) + F.size(gold))

@@ -5,9 +5,9 @@ names to equally long lists. Parsing and validation run in the JVM; only the num
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -83,19 +83,31 @@ def _input_rows(inputs: Column, features: Column) -> Column:
     return F.flatten(F.transform(inputs, block))
 
 
+def _responses(requests: pa.RecordBatch, **changed: pa.Array) -> pa.RecordBatch:
+    """The requests without their `rows`, and without predictions unless these are among the changed columns."""
+    kept = {name: requests[name] for name in requests.schema.names if name != "rows"}
+    return pa.record_batch(kept | {"predictions": pa.nulls(len(requests), pa.list_(pa.string()))} | changed)
+
+
+def _predict(requests: pa.RecordBatch, model: Model) -> list[pa.RecordBatch]:
+    """Score all requests at once. If the model fails, halve them until the requests that it fails on stand alone."""
+    try:
+        best = model.margins(to_matrix(requests["rows"].flatten(), len(model.features))).argmax(axis=1)
+    except (ArithmeticError, LookupError, ValueError) as error:
+        if half := len(requests) // 2:
+            return _predict(requests[:half], model) + _predict(requests[half:], model)
+        failure = {"status": pa.array([500], pa.int32()), "reason": pa.array([f"the model failed: {error}"])}
+        return [_responses(requests, model_version=pa.nulls(1, pa.string()), **failure)]
+    names = pa.array(model.classes, pa.string()).take(best)
+    return [_responses(requests, predictions=to_lists(names, lengths_of(requests["rows"])))]
+
+
 def _answer(batch: pa.RecordBatch, model_named: Callable[[str], Model]) -> Iterator[pa.RecordBatch]:
-    """Replace `rows` by `predictions`, scoring all valid requests to the same model at once."""
-    valid = batch["rows"].is_valid()
-    failed = batch.filter(pc.invert(valid))
-    yield failed.drop_columns("rows").append_column("predictions", pa.nulls(len(failed), pa.list_(pa.string())))
-    for name in batch["model"].filter(valid).unique().to_pylist():
-        own = batch.filter(pc.and_(valid, pc.equal(batch["model"], name)))
-        model = model_named(name)
-        best = model.margins(to_matrix(own["rows"].flatten(), len(model.features))).argmax(axis=1)
-        predictions = to_lists(
-            pa.array(model.classes, pa.string()).take(best.astype(np.int64)), lengths_of(own["rows"])
-        )
-        yield own.drop_columns("rows").append_column("predictions", predictions)
+    """The responses to validated requests for any number of models."""
+    yield _responses(batch.filter(batch["rows"].is_null()))
+    valid = batch.filter(batch["rows"].is_valid())
+    for name in valid["model"].unique().to_pylist():
+        yield from _predict(valid.filter(pc.equal(valid["model"], name)), model_named(name))
 
 
 class RequestRouter:
@@ -146,14 +158,17 @@ class RequestRouter:
             (F.isnull("rows"), 500, "the body has no rows in the model's layout"),
             (F.size("rows") == 0, 500, "the body has no rows"),
         )
-        outcomes = (F.when(failed, F.struct(F.lit(status), F.lit(reason))) for failed, status, reason in failures)
+        outcomes = (
+            F.when(failed, F.struct(F.lit(status).alias("status"), F.lit(reason).alias("reason")))
+            for failed, status, reason in failures
+        )
         checked = _with_body(routed).withColumn("rows", once(rows)).withColumn("failure", F.coalesce(*outcomes))
         return checked.selectExpr(
             "request_id",
             "model",
-            "nvl(failure.col1, 200) AS status",
+            "nvl(failure.status, 200) AS status",
             "if(failure IS NULL, version, NULL) AS model_version",
-            "failure.col2 AS reason",
+            "failure.reason",
             "if(failure IS NULL, rows, NULL) AS rows",
         )
 
@@ -162,12 +177,9 @@ class RequestRouter:
         shared, loader = self._shared, self._loader
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            entries, loaded = shared.value, {}
-
+            @cache
             def model_named(name: str) -> Model:
-                if name not in loaded:
-                    loaded[name] = loader(entries.filter(pc.equal(entries["name"], name)).to_pylist()[0])
-                return loaded[name]
+                return loader(shared.value.filter(pc.equal(shared.value["name"], name)).to_pylist()[0])
 
             for batch in batches:
                 yield from _answer(batch, model_named)
@@ -179,20 +191,16 @@ class RequestRouter:
         validated, loader = materialize(validated), self._loader
         valid = validated.where("status = 200")
         parts = materialize(valid.groupBy("model").agg(F.ceil(F.count("*") / _REQUESTS_PER_TASK).alias("_parts")))
-        requests = join_lookup(valid, parts, ["model"]).withColumn(
-            "_part", F.expr("pmod(xxhash64(request_id), _parts)")
-        )
-        copies = parts.selectExpr(
-            "model AS name", "explode(sequence(0, _parts - 1)) AS _part"
-        ).join(self._models, "name")
+        part_no = F.expr("pmod(xxhash64(request_id), _parts)")
+        requests = join_lookup(valid, parts, ["model"]).withColumn("_part", part_no)
+        needed = parts.selectExpr("model AS name", "explode(sequence(0, _parts - 1)) AS _part")
+        copies = needed.join(self._models, "name")
 
         def score(part: pa.Table, entries: pa.Table) -> pa.Table:
             model = loader(entries.to_pylist()[0])
             own = part.drop_columns(["_parts", "_part"])
-            batches = own.to_batches() or [pa.RecordBatch.from_pylist([], own.schema)]
-            return pa.Table.from_batches(
-                [answered for batch in batches for answered in _answer(batch, lambda _: model)]
-            )
+            batch = pa.record_batch({name: own[name].combine_chunks() for name in own.column_names})
+            return pa.Table.from_batches(_answer(batch, lambda _: model))
 
         grouped = requests.groupBy("model", "_part").cogroup(copies.groupBy("name", "_part"))
         failed = validated.where("status != 200").drop("rows")

@@ -69,9 +69,8 @@ def suggest_join_keys(left: DataFrame, right: DataFrame, count: int = 10) -> Dat
     """The `count` best contained pairs among all columns of the same type, over all rows."""
     pairs = [(a.name, b.name) for a in left.schema for b in right.schema if a.dataType == b.dataType]
     scored = _containment(left, right, pairs)
-    return top_k(
-        scored, [], [F.desc("similarity"), "left_column", "right_column"], count
-    ).select("rank", *scored.columns)
+    best = top_k(scored, [], [F.desc("similarity"), "left_column", "right_column"], count)
+    return best.select("rank", *scored.columns)
 
 
 def concatenate(tables: Sequence[DataFrame], order_by: Order) -> DataFrame:

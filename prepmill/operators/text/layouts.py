@@ -54,6 +54,5 @@ def classifier_inputs(examples: DataFrame, pieces: WordPieces, length: int = 128
         "_b": f"if(size(_ids[1]) = 0, NULL, slice(_ids[1], 1, {room} - {keep_a}))",
     }
     rows = rows.withColumns({name: F.expr(sql) for name, sql in cut.items()})
-    return rows.withColumns(
-        lay_out(F.col("_a"), F.col("_b"), pieces, length, cls_last)
-    ).drop("text_a", "text_b", "_ids", *cut)
+    layout = lay_out(F.col("_a"), F.col("_b"), pieces, length, cls_last)
+    return rows.withColumns(layout).drop("text_a", "text_b", "_ids", *cut)

@@ -66,9 +66,8 @@ def batch_by_length(pairs: DataFrame, token_budget: int = 2048, max_length: int
         raise ValueError("the token budget must exceed the maximum length")
     boundaries = length_boundaries(max_length)
     batch_sizes = literal([token_budget // limit for limit in (*boundaries, max_length + 1)])
-    kept = pairs.selectExpr(
-        "line_id", "source", "target", "greatest(source, target) AS length"
-    ).where(f"length <= {max_length}")
+    kept = pairs.select("line_id", "source", "target", F.greatest("source", "target").alias("length"))
+    kept = materialize(kept.where(F.col("length") <= max_length))
     ranked = rank_within(kept.withColumn("bucket", bucket_of("length", boundaries)), ["bucket"], ["line_id"])
     batches = ranked.withColumn("batch_no", F.expr(f"position div {batch_sizes}[bucket]"))
     padded = (

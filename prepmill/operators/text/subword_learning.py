@@ -12,6 +12,7 @@ Several minimum counts are learnt in the same jobs, told apart by the column `mi
 import os.path
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import batched, chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -49,29 +50,38 @@ def _batches(rows: Iterable[_Counted]) -> Iterator[pa.RecordBatch]:
     return (pa.record_batch(list(zip(*chunk)), ["min_count", "piece", "n"]) for chunk in batched(rows, 50_000))
 
 
+@dataclass
+class _Node:
+    """A node of the trie on the path to the current suffix, with the count that has reached it so far."""
+
+    length: int
+    count: int
+
+
 def settle(suffixes: Iterable[_Counted], min_count: int, depth: int) -> Iterator[_Counted]:
     """From sorted suffixes: the pieces of at least `depth` characters, and the shorter prefixes with what is left."""
-    path, previous, left = [[0, 0]], "", Counter()
+    path, previous, left = [_Node(0, 0)], "", Counter()
     for _, suffix, count in chain(suffixes, [(0, "", 0)]):
+        # Nodes below the branching point are complete: each becomes a piece or hands its count to its parent.
         shared = len(os.path.commonprefix((previous, suffix)))
-        while path[-1][0] > shared:
-            length, held = path.pop()
-            if path[-1][0] < shared:
-                path.append([shared, 0])
-            if length >= depth and held >= min_count:
-                yield min_count, previous[:length], held
-            elif path[-1][0] >= depth:
-                path[-1][1] += held
-            elif held:
-                left[previous[: depth - 1]] += held
+        while path[-1].length > shared:
+            node = path.pop()
+            if path[-1].length < shared:
+                path.append(_Node(shared, 0))
+            if node.length >= depth and node.count >= min_count:
+                yield min_count, previous[: node.length], node.count
+            elif path[-1].length >= depth:
+                path[-1].count += node.count
+            elif node.count:
+                left[previous[: depth - 1]] += node.count
         if 0 < len(suffix) < depth:
             left[suffix] += count
-        elif len(suffix) > path[-1][0]:
-            path.append([len(suffix), count])
+        elif len(suffix) > path[-1].length:
+            path.append(_Node(len(suffix), count))
         else:
-            path[-1][1] += count
+            path[-1].count += count
         previous = suffix
-    yield from ((min_count, prefix, held) for prefix, held in left.items())
+    yield from ((min_count, prefix, count) for prefix, count in left.items())
 
 
 def _settled(suffixes: DataFrame, subtree: str, depth: int, tasks: int) -> DataFrame:
@@ -79,9 +89,8 @@ def _settled(suffixes: DataFrame, subtree: str, depth: int, tasks: int) -> DataF
         for min_count, own in groupby(chain.from_iterable(map(_rows, batches)), itemgetter(0)):
             yield from _batches(settle(own, min_count, depth))
 
-    return suffixes.repartition(
-        tasks, "min_count", F.expr(subtree)
-    ).sortWithinPartitions("min_count", "piece").mapInArrow(run, _SCHEMA)
+    subtrees = suffixes.repartition(tasks, "min_count", F.expr(subtree))
+    return subtrees.sortWithinPartitions("min_count", "piece").mapInArrow(run, _SCHEMA)
 
 
 def _suffixes(tokens: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -160,15 +169,22 @@ class SubwordLearner:
         estimate, sizes, learnt = self._size_estimate(high), {}, {}
 
         def size_of(min_count: int) -> float:
+            if min_count in sizes:
+                return sizes[min_count]
             nearest = min(sizes, key=lambda known: abs(known - min_count), default=None)
-            return sizes.get(min_count) or estimate(min_count) * (sizes[nearest] / estimate(nearest) if nearest else 1)
+            return estimate(min_count) * (sizes[nearest] / estimate(nearest) if nearest else 1)
 
-        while untried := sorted(set(path := _bisection(size_of, target, tolerance, low, high)) - set(sizes)):
+        while True:
+            path = list(_bisection(size_of, target, tolerance, low, high))
+            untried = sorted(set(path) - set(sizes))
+            if not untried:
+                break
             pieces = self._learn(untried)
             sizes |= {count: size + len(RESERVED) for count, size in pieces.groupBy("min_count").count().collect()}
             learnt |= dict.fromkeys(untried, pieces)
-        best = closest_trial(trials := [Trial(count, sizes[count]) for count in path], target)
-        return self._numbered(learnt[trials[best].min_count], trials[best].min_count), trials
+        trials = [Trial(count, sizes[count]) for count in path]
+        best = trials[closest_trial(trials, target)].min_count
+        return self._numbered(learnt[best], best), trials
 
 
 def closest_trial(trials: Sequence[Trial], target: int) -> int:
@@ -176,9 +192,12 @@ def closest_trial(trials: Sequence[Trial], target: int) -> int:
     return min(range(len(trials)), key=lambda at: abs(trials[at].size - target))
 
 
-def _bisection(size_of: Callable[[int], float], target: int, tolerance: int, low: int, high: int) -> list[int]:
-    path = [(low + high) // 2]
-    while low < high and path[-1] > 1 and abs((size := size_of(path[-1])) - target) >= tolerance:
-        low, high = (path[-1] + 1, high) if size > target else (low, path[-1] - 1)
-        path.append((low + high) // 2)
-    return path
+def _bisection(size_of: Callable[[int], float], target: int, tolerance: int, low: int, high: int) -> Iterator[int]:
+    """The minimum counts to try. A higher one gives a smaller vocabulary."""
+    while True:
+        middle = (low + high) // 2
+        yield middle
+        surplus = size_of(middle) - target
+        if abs(surplus) < tolerance or low >= high or middle < 2:
+            return
+        low, high = (middle + 1, high) if surplus > 0 else (low, middle - 1)

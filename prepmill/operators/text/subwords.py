@@ -7,8 +7,10 @@ character outside the alphabet becomes a backslash, its code point and a semicol
 import re
 from collections.abc import Iterator, Sequence
 from functools import cached_property, lru_cache
+from itertools import pairwise
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,9 +45,8 @@ def _restore(spelt: str) -> str:
         return {"u": "_", "\\": "\\"}.get(found[1]) or chr(min(int(found[1][:-1]), 0x10FFFF))
 
     tokens = [_ESCAPE.sub(original, token) for token in spelt.split("_") if token]
-    return "".join(
-        " " * (last[:1].isalnum() and token[0].isalnum()) + token for last, token in zip(["", *tokens], tokens)
-    )
+    spaced = (" " + b if a[:1].isalnum() and b[0].isalnum() else b for a, b in pairwise(["", *tokens]))
+    return "".join(spaced)
 
 
 def cut_by_join(tokens: DataFrame, pieces: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -56,9 +57,8 @@ def cut_by_join(tokens: DataFrame, pieces: DataFrame, by: Sequence[str] = ()) ->
     longest = pieces.agg(F.max(F.length("piece"))).collect()[0][0]
     spans = tokens.selectExpr("*", "explode(sequence(1, length(token))) AS start")
     spans = spans.selectExpr("*", f"explode(sequence(1, least({longest}, length(token) - start + 1))) AS size")
-    known = join_lookup(
-        spans.withColumn("piece", F.expr("substring(token, start, size)")), pieces, [*by, "piece"], "left_semi", False
-    )
+    spans = spans.withColumn("piece", F.expr("substring(token, start, size)"))
+    known = join_lookup(spans, pieces, [*by, "piece"], "left_semi", small=False)
     steps = known.groupBy(*tokens.columns, "start").agg(F.max("size").alias("size")).groupBy(tokens.columns)
     steps = steps.agg(F.expr("sort_array(collect_list((start, size))) AS steps"))
     walk = """aggregate(steps, (1 AS next, CAST(array() AS array<string>) AS cut), (walked, step) -> if(
@@ -80,24 +80,20 @@ class Subwords:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Subwords":
-        return cls(
-            read_lines(spark, path).selectExpr(
-                "int(line_id) AS piece_id", "substring(line, 2, length(line) - 2) AS piece"
-            )
-        )
+        unquoted = "substring(line, 2, length(line) - 2)"
+        return cls(read_lines(spark, path).selectExpr("int(line_id) AS piece_id", f"{unquoted} AS piece"))
 
     @cached_property
-    def _shared(self):
+    def _shared(self) -> Broadcast | None:
+        """The id of each piece, unless there are too many to broadcast."""
         if not fits_broadcast(self.pieces):
             return None
-        table = self.pieces.toArrow()
-        return self.pieces.sparkSession.sparkContext.broadcast(
-            dict(zip(table["piece"].to_pylist(), table["piece_id"].to_pylist()))
-        )
+        table = self.pieces.toArrow().to_pydict()
+        return self.pieces.sparkSession.sparkContext.broadcast(dict(zip(table["piece"], table["piece_id"])))
 
     def encode(self, df: DataFrame, text: Column, output: str, add_end: bool = True) -> DataFrame:
         """Add the piece ids of the stripped text."""
-        tokens = F.transform(alternating_tokens(text), lambda token: escape(token))
+        tokens = F.transform(alternating_tokens(text), escape)
         shared = self._shared
 
         @F.arrow_udf("array<int>")
@@ -125,9 +121,8 @@ class Subwords:
         distinct = df.select(F.explode(tokens).alias("written")).distinct().withColumn("token", spell_out("written"))
         cuts = cut_by_join(distinct, self.pieces)
         ids = ListLookup(self.pieces.select("piece", "piece_id")).apply(cuts, F.col("cut"), "ids")
-        return ListLookup(
-            materialize(ids.select("written", "ids"))
-        ).apply(df, tokens, output).withColumn(output, F.flatten(output))
+        token_ids = ListLookup(materialize(ids.select("written", "ids")))
+        return token_ids.apply(df, tokens, output).withColumn(output, F.flatten(output))
 
     def decode(self, df: DataFrame, ids: Column, output: str) -> DataFrame:
         """Add the text that the ids stand for. Reserved and unknown ids stand for nothing."""

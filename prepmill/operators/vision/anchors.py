@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,41 @@ _DIGITS = 9
 _PHOTOS_PER_STEP = 256
 
 
+def _shared_length(low: np.ndarray, high: np.ndarray, centres: np.ndarray, side: float) -> np.ndarray:
+    """Along one axis, how much of each box lies within the anchor around each centre."""
+    return np.maximum(np.minimum(high[:, None], centres + side / 2) - np.maximum(low[:, None], centres - side / 2), 0)
+
+
+class _Overlaps(NamedTuple):
+    """How far boxes overlap the rows (`down`) and columns (`across`) of the anchors of one level and shape.
+
+    An intersection is the product of the two, so the anchors that can be close to a box form a small rectangle. Only
+    these are visited, not the whole grid.
+    """
+
+    first_anchor: int
+    both_areas: np.ndarray
+    down: np.ndarray
+    across: np.ndarray
+
+    def best_iou(self) -> np.ndarray:
+        shared = self.down.max(axis=1) * self.across.max(axis=1)
+        return shared / (self.both_areas - shared)
+
+    def reaching(self, iou: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The (box, cell, iou) within each box's rectangle of the cells that can reach its `iou`."""
+        needed = (iou * self.both_areas / (1 + iou))[:, None]
+        rows = self.down * self.across.max(axis=1, keepdims=True) >= needed
+        columns = self.across * self.down.max(axis=1, keepdims=True) >= needed
+        counts = rows.sum(axis=1) * columns.sum(axis=1)
+        box = np.repeat(np.arange(len(counts)), counts)
+        row, column = np.divmod(counting(counts), columns.sum(axis=1)[box])
+        row += rows.argmax(axis=1)[box]
+        column += columns.argmax(axis=1)[box]
+        shared = self.down[box, row] * self.across[box, column]
+        return box, row * columns.shape[1] + column, shared / (self.both_areas[box] - shared)
+
+
 @dataclass(frozen=True)
 class AnchorGrid:
     """Anchors over a square image, numbered by level, row, column, scale and aspect ratio, the last fastest.
@@ -70,42 +106,25 @@ class AnchorGrid:
         )
         return box.scaled(height, width).clipped((0, 0, self.image_size - 1, self.image_size - 1))
 
-    def _axis_overlaps(self, corners: np.ndarray) -> Iterator[tuple[int, float, np.ndarray, np.ndarray]]:
-        """Per level and shape: its first anchor, its area, and how far each box overlaps each row and each column."""
+    def _overlaps(self, corners: np.ndarray) -> Iterator[_Overlaps]:
         for level, rows, start in zip(self.levels, self._rows, self._starts):
-            centres = (np.arange(rows) + 0.5) * 2**level
-            for number, shape in enumerate(self._shapes):
-                spans = (
-                    np.minimum(corners[:, axis + 2, None], centres + half)
-                    - np.maximum(corners[:, axis, None], centres - half)
-                    for axis, half in enumerate(side * 2**level / 2 for side in shape)
-                )
-                yield start + number, shape[0] * shape[1] * 4**level, *(np.maximum(span, 0) for span in spans)
+            stride = 2**level
+            centres = (np.arange(rows) + 0.5) * stride
+            for number, (height, width) in enumerate(self._shapes):
+                down = _shared_length(corners[:, 0], corners[:, 2], centres, height * stride)
+                across = _shared_length(corners[:, 1], corners[:, 3], centres, width * stride)
+                yield _Overlaps(start + number, areas(corners) + height * width * stride**2, down, across)
 
     def close_pairs(self, corners: np.ndarray, min_iou: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The (box, anchor, iou) that include all pairs reaching `min_iou` and each box's best anchors.
-
-        An intersection is a row overlap times a column overlap, so the anchors that can qualify form a small rectangle
-        per shape. Only these are visited, not the whole grid.
-        """
-        size = areas(corners)
-        overlaps = list(self._axis_overlaps(corners))
-        found = []
-        peaks = [(area, down.max(axis=1), across.max(axis=1)) for _, area, down, across in overlaps]
-        best = np.max([tall * wide / (size + area - tall * wide) for area, tall, wide in peaks], axis=0)
+        """The (box, anchor, iou) that include all pairs reaching `min_iou` and each box's best anchors."""
+        overlaps = list(self._overlaps(corners))
+        best = np.max([shape.best_iou() for shape in overlaps], axis=0)
+        # The slack lets in whatever rounds to the same overlap.
         wanted = np.minimum(best, min_iou) - 2 * 10.0**-_DIGITS
-        for (first, area, down, across), (_, tall, wide) in zip(overlaps, peaks):
-            needed = (wanted * (size + area) / (1 + wanted))[:, None]
-            rows = down * wide[:, None] >= needed
-            columns = across * tall[:, None] >= needed
-            counts = rows.sum(axis=1) * columns.sum(axis=1)
-            box = np.repeat(np.arange(len(corners)), counts)
-            row, column = np.divmod(counting(counts), columns.sum(axis=1)[box])
-            row = row + rows.argmax(axis=1)[box]
-            column = column + columns.argmax(axis=1)[box]
-            shared = down[box, row] * across[box, column]
-            anchor = first + (row * down.shape[1] + column) * len(self._shapes)
-            found.append((box, anchor, np.round(shared / (size[box] + area - shared), _DIGITS)))
+        found = []
+        for shape in overlaps:
+            box, cell, iou = shape.reaching(wanted)
+            found.append((box, shape.first_anchor + cell * len(self._shapes), np.round(iou, _DIGITS)))
         return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -123,12 +142,12 @@ def match_anchors(
         flat = FlatBoxes.of(lists)
         box, anchor, iou = grid.close_pairs(flat.corners, background_iou)
         by_box = np.lexsort((anchor, -iou, box))
-        claims = np.zeros(len(box), bool)
-        claims[by_box[run_starts(box[by_box])]] = True
-        strength = np.where(claims, 2.0, iou)
-        slot = flat.photo[box] * grid.size + anchor
-        by_anchor = np.lexsort((box, -strength, slot))
-        won = by_anchor[run_starts(slot[by_anchor]) & (strength[by_anchor] >= background_iou)]
+        strength = iou.copy()
+        # A box's claim on its best anchor beats any mere overlap.
+        strength[by_box[run_starts(box[by_box])]] = np.inf
+        photo_anchor = flat.photo[box] * grid.size + anchor
+        by_anchor = np.lexsort((box, -strength, photo_anchor))
+        won = by_anchor[run_starts(photo_anchor[by_anchor]) & (strength[by_anchor] >= background_iou)]
         photo = flat.photo[box[won]]
         columns = {
             "anchor_no": anchor[won].astype(np.int32),
@@ -149,10 +168,8 @@ def match_anchors(
 
 def anchor_targets(matches: DataFrame, grid: AnchorGrid = AnchorGrid()) -> DataFrame:
     """One row per matched anchor, with its object, the label and the offsets `ty`, `tx`, `th`, `tw` to learn."""
-    rows = matches.select(
-        "image_id", "boxes", F.inline("anchors")
-    ).where("matched").withColumn("box", F.expr("boxes[at]"))
-    rows = rows.withColumns(grid.box()._asdict())
+    matched = matches.select("image_id", "boxes", F.inline("anchors")).where("matched")
+    rows = matched.withColumns({"box": F.expr("boxes[at]"), **grid.box().by_name()})
     offsets = Box.of(F.col("box")).offsets_from(Box.of())
     return rows.select("image_id", "anchor_no", F.col("box.no").alias("object_no"), "box.label", *offsets)
 
@@ -160,7 +177,7 @@ def anchor_targets(matches: DataFrame, grid: AnchorGrid = AnchorGrid()) -> DataF
 def boxes_from_offsets(targets: DataFrame, grid: AnchorGrid = AnchorGrid()) -> DataFrame:
     """Add the corners of the box that `anchor_no` and the offsets stand for: the inverse of `anchor_targets`."""
     offsets = [F.col(name) for name in ("ty", "tx", "th", "tw")]
-    return targets.withColumns(grid.box()._asdict()).withColumns(Box.of().moved_by(offsets)._asdict())
+    return targets.withColumns(grid.box().by_name()).withColumns(Box.of().moved_by(offsets).by_name())
 
 
 def matched_counts(matches: DataFrame) -> DataFrame:

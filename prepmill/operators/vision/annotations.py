@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepmill.functions.boxes import Box
+from prepmill.functions.boxes import CORNERS, Box
 from prepmill.functions.columns import once
 from prepmill.functions.draws import random_bits
 from prepmill.operators.ordering import running_totals
@@ -21,9 +21,9 @@ def _complete(name: str, fields: Sequence[str]) -> Column:
     """The entries without a null field, each with its original position `no` and its corners as doubles."""
     values = [
         *(f"b.{field} AS {field}" for field in fields),
-        *(f"double(b.{corner}) AS {corner}" for corner in Box._fields),
+        *(f"double(b.{corner}) AS {corner}" for corner in CORNERS),
     ]
-    present = " AND ".join(f"b.{field} IS NOT NULL" for field in (*fields, *Box._fields))
+    present = " AND ".join(f"b.{field} IS NOT NULL" for field in (*fields, *CORNERS))
     return F.expr(f"filter(transform({name}, (b, no) -> (no AS no, {', '.join(values)})), b -> {present})")
 
 
@@ -61,7 +61,7 @@ def both_lists(photos: DataFrame, crowds: bool = True) -> DataFrame:
 def enclosing_boxes(photos: DataFrame, default: Sequence[float] = (0.0, 0.0, 1.0, 1.0)) -> DataFrame:
     """Per photo, `n_boxes` and the smallest box around all its objects, or `default` if it has none."""
     boxes = photos.select("image_id", _complete("objects", _OBJECT_FIELDS).alias("boxes"))
-    extremes = zip(Box._fields, ("min", "min", "max", "max"), default)
+    extremes = zip(CORNERS, ("min", "min", "max", "max"), default)
     corners = (f"nvl(array_{extreme}(boxes.{name}), {value}) AS {name}" for name, extreme, value in extremes)
     return boxes.selectExpr("image_id", "size(boxes) AS n_boxes", *corners)
 
@@ -75,7 +75,7 @@ def crop_objects(photos: DataFrame, window: Sequence[float], mirror: bool = Fals
         return cropped.mirrored(F.col("width") * (right - left)) if mirror else cropped
 
     rows = photos.select("image_id", F.inline(true_boxes(into_crop, crowds=False, proper=False)))
-    return rows.where(Box.of().larger_than(min_side)).selectExpr("image_id", "no AS object_no", "label", *Box._fields)
+    return rows.where(Box.of().larger_than(min_side)).selectExpr("image_id", "no AS object_no", "label", *CORNERS)
 
 
 def overlapping_pairs(photos: DataFrame) -> DataFrame:

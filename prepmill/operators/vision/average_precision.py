@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from prepmill.functions.columns import literal
 from prepmill.kernels.boxes import FlatBoxes, areas, intersections
-from prepmill.kernels.lists import counting, in_slices, rank_in_run, run_starts, split_lists, to_lists
+from prepmill.kernels.lists import counting, in_slices, numbers, rank_in_run, run_starts, to_lists
 from prepmill.operators.lookups import join_lookup
 from prepmill.operators.ordering import number_rows, running_totals
 from prepmill.operators.vision.annotations import both_lists, true_boxes
@@ -32,6 +32,7 @@ AREA_RANGES = {
 MAX_DETECTIONS = (1, 10, 100)
 
 _SETTINGS = len(AREA_RANGES) * len(THRESHOLDS)
+_EACH_SETTING = f"explode(sequence(0L, {_SETTINGS - 1})) AS setting"
 _CHUNK_ROWS = 8192
 
 
@@ -41,79 +42,133 @@ def _in_range(sizes: np.ndarray) -> np.ndarray:
     return (sizes[:, None] >= low) & (sizes[:, None] <= high)
 
 
-def _match_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Let detections, best first, take their best free object; the n-th of all photos and labels go together."""
-    truths = FlatBoxes.of(batch["truths"])
-    found = FlatBoxes.of(batch["detections"])
-    truth_group, group = ((boxes.photo << 32) + boxes.field("label") for boxes in (truths, found))
-    ranked = np.lexsort((-found.field("score"), group))
-    rank = rank_in_run(run_starts(group[ranked]))
-    ranked = ranked[rank < MAX_DETECTIONS[-1]]
-    rank = rank[rank < MAX_DETECTIONS[-1]]
-
-    by_group = np.argsort(truth_group, kind="stable")
-    first, end = (np.searchsorted(truth_group[by_group], group[ranked], side) for side in ("left", "right"))
-    own = np.repeat(np.arange(len(ranked)), end - first)
-    other = by_group[first[own] + counting(end - first)]
+def _photo_and_label(boxes: FlatBoxes) -> np.ndarray:
+    return (boxes.photo << 32) + boxes.field("label")
+
+
+def _best_detections(found: FlatBoxes) -> tuple[FlatBoxes, np.ndarray]:
+    """The best detections of each photo and label, in that order, and their ranks from 0."""
+    group = _photo_and_label(found)
+    order = np.lexsort((-found.field("score"), group))
+    rank = rank_in_run(run_starts(group[order]))
+    kept = rank < MAX_DETECTIONS[-1]
+    return found.take(order[kept]), rank[kept]
+
+
+def _close_pairs(found: FlatBoxes, truths: FlatBoxes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The (detection, object, overlap) of one photo and label that reach the lowest threshold.
+
+    The overlap is the intersection over the union, or with a crowd over the detection's own area.
+    """
+    by_group = np.argsort(_photo_and_label(truths), kind="stable")
+    groups = _photo_and_label(truths)[by_group]
+    first = np.searchsorted(groups, _photo_and_label(found))
+    counts = np.searchsorted(groups, _photo_and_label(found), "right") - first
+    detection = np.repeat(np.arange(len(counts)), counts)
+    truth = by_group[first[detection] + counting(counts)]
+
+    own, other = found.corners[detection], truths.corners[truth]
+    shared = intersections(own, other)
+    overlap = shared / np.where(truths.field("is_crowd")[truth], areas(own), areas(own) + areas(other) - shared)
+    close = overlap >= THRESHOLDS[0]
+    return detection[close], truth[close], overlap[close]
+
+
+def _match(found: FlatBoxes, rank: np.ndarray, truths: FlatBoxes) -> tuple[np.ndarray, np.ndarray]:
+    """Per detection and setting: whether it hits a counted object, and whether it is counted itself.
+
+    Detections take their best free object in order of rank. Those of equal rank belong to different photos or labels
+    and cannot compete, so each step handles one rank of the whole batch.
+    """
     crowd = truths.field("is_crowd")
-    size = areas(found.corners[ranked])
-    shared = intersections(found.corners[ranked[own]], truths.corners[other])
-    iou = shared / np.where(crowd[other], size[own], size[own] + areas(truths.corners)[other] - shared)
-    pairs = np.lexsort((other, iou, own, rank[own]))
-    pairs = pairs[iou[pairs] >= THRESHOLDS[0]]
-
-    wanted = _in_range(truths.field("area")) & ~crowd[:, None]
-    free = np.ones_like(wanted)
-    counted = _in_range(size)
-    hits = np.zeros((len(ranked), _SETTINGS), bool)
-    for step in np.split(pairs, np.flatnonzero(run_starts(rank[own[pairs]])))[1:]:
-        objects, starts = other[step], np.flatnonzero(run_starts(own[step]))
-        possible = free[objects] & (iou[step, None] >= np.tile(THRESHOLDS, len(AREA_RANGES)))
-        merit = np.where(possible, wanted[objects] * len(step) + np.arange(len(step))[:, None], -1)
-        best = np.maximum.reduceat(merit, starts)
+    object_counts = _in_range(truths.field("area")) & ~crowd[:, None]
+    free = np.ones_like(object_counts)
+    counted = _in_range(areas(found.corners))
+    hits = np.zeros_like(counted)
+
+    detection, truth, overlap = _close_pairs(found, truths)
+    pairs = np.lexsort((truth, overlap, detection, rank[detection]))
+    for step in np.split(pairs, np.flatnonzero(run_starts(rank[detection[pairs]])))[1:]:
+        possible = free[truth[step]] & (overlap[step, None] >= np.tile(THRESHOLDS, len(AREA_RANGES)))
+        # A detection's pairs are in rising order of overlap, and any counted object beats any other.
+        preference = object_counts[truth[step]] * len(step) + np.arange(len(step))[:, None]
+        best = np.maximum.reduceat(np.where(possible, preference, -1), np.flatnonzero(run_starts(detection[step])))
         row, setting = np.nonzero(best >= 0)
-        detection = own[step[starts[row]]]
-        taken = objects[best[row, setting] % len(step)]
-        hits[detection, setting] = counted[detection, setting] = wanted[taken, setting]
-        free[taken, setting] = crowd[taken]
+        chosen = step[best[row, setting] % len(step)]
+        hits[detection[chosen], setting] = counted[detection[chosen], setting] = object_counts[truth[chosen], setting]
+        free[truth[chosen], setting] = crowd[truth[chosen]]
+    return hits, counted
+
+
+def _outcomes(photos: DataFrame) -> DataFrame:
+    """One row per detection, with its `rank` in the photo and one bit per setting in `hits` and `counted`."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = 1 << np.arange(_SETTINGS)
+        for batch in in_slices(batches, 2048):
+            found, rank = _best_detections(FlatBoxes.of(batch["detections"]))
+            hits, counted = _match(found, rank, FlatBoxes.of(batch["truths"]))
+            identity = {name: found.field(name) for name in ("label", "score", "no")}
+            outcome = {"rank": rank, "hits": hits @ bits, "counted": counted @ bits}
+            yield pa.record_batch({"image_id": batch["image_id"].take(found.photo), **identity, **outcome})
 
-    bits = 1 << np.arange(_SETTINGS)
-    fields = {name: found.field(name)[ranked] for name in ("label", "score", "no")}
-    outcome = {"rank": rank, "hits": hits @ bits, "counted": counted @ bits}
-    return pa.record_batch({"image_id": batch["image_id"].take(found.photo[ranked]), **fields, **outcome})
+    schema = "image_id bigint, label int, score float, no int, rank bigint, hits bigint, counted bigint"
+    return both_lists(photos).mapInArrow(judge, schema)
 
 
-def _hit_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk and setting: the number of counted detections, and the places of the hits among them from 1."""
+def _object_counts(photos: DataFrame) -> DataFrame:
+    """The number of counted objects per label and setting, where there are any."""
+    bounds = f"{literal(list(AREA_RANGES.values()))}[int(setting div {len(THRESHOLDS)})]"
+    objects = photos.select(F.inline(true_boxes(crowds=False))).selectExpr("label", "area", _EACH_SETTING)
+    counted = objects.where(f"area BETWEEN {bounds}[0] AND {bounds}[1]")
+    return counted.groupBy("label", "setting").agg(F.count("*").alias("n_objects"))
+
+
+def _hit_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per chunk and setting: the number `n` of counted detections, and the `places` of the hits among them from 1."""
     settings = np.arange(_SETTINGS)
-    for batch in in_slices(batches, 1):
-        hits, counted = (split_lists(batch[name])[0] >> settings[:, None] & 1 for name in ("hits", "counted"))
+    for chunk in in_slices(batches, 1):
+        hits, counted = (numbers(chunk[name].flatten()) >> settings[:, None] & 1 for name in ("hits", "counted"))
         places = to_lists(np.cumsum(counted, axis=1)[hits == 1], hits.sum(axis=1))
-        chunk = batch.select(["label", "chunk"]).take(np.zeros(_SETTINGS, int))
-        yield pa.record_batch(
-            [*chunk.columns, settings, counted.sum(axis=1), places], [*chunk.schema.names, "setting", "n", "places"]
-        )
+        identity = {name: pa.repeat(chunk[name][0], _SETTINGS) for name in ("label", "chunk")}
+        yield pa.record_batch({**identity, "setting": settings, "n": counted.sum(axis=1), "places": places})
 
 
-def _precisions(outcomes: DataFrame, objects: DataFrame) -> DataFrame:
+def _average_precisions(outcomes: DataFrame, objects: DataFrame) -> DataFrame:
     """Per label and setting, the mean over 101 recall levels of the best precision at that recall or beyond."""
     ranking = number_rows(outcomes, ["label", F.desc("score"), "image_id", "no"]).rows
-    chunks = ranking.groupBy("label", F.expr(f"position div {_CHUNK_ROWS} AS chunk"))
-    chunks = chunks.agg(F.expr("sort_array(collect_list((position, hits, counted))) AS rows"))
-    chunks = chunks.select("label", "chunk", "rows.hits", "rows.counted")
-    curves = chunks.mapInArrow(_hit_ranks, "label int, chunk bigint, setting bigint, n bigint, places array<bigint>")
+    chunks = (
+        ranking.groupBy("label", F.expr(f"position div {_CHUNK_ROWS} AS chunk"))
+        .agg(F.expr("sort_array(collect_list((position, hits, counted))) AS rows"))
+        .select("label", "chunk", "rows.hits", "rows.counted")
+        .mapInArrow(_hit_places, "label int, chunk bigint, setting bigint, n bigint, places array<bigint>")
+    )
     weights = {"n": F.col("n"), "hits": F.size("places")}
-    curves = running_totals(curves, ["chunk"], weights, ["label", "setting"], band=F.expr("chunk div 1024"))
-    points = join_lookup(curves, objects, ["label", "setting"], "inner").selectExpr(
-        "*", "posexplode(places) AS (at, place)"
+    placed = running_totals(materialize(chunks), ["chunk"], weights, ["label", "setting"], F.expr("chunk div 1024"))
+    curves = (
+        join_lookup(placed, objects, ["label", "setting"], "inner")
+        .selectExpr("*", "posexplode(places) AS (at, place)")
+        .groupBy("label", "setting", F.expr("100 * (hits_before + at + 1) div n_objects AS level"))
+        .agg(F.expr("max((hits_before + at + 1) / (n_before + place)) AS precision"))
+        .groupBy("label", "setting")
+        .agg(F.expr("collect_list((level, precision)) AS steps"))
     )
-    levels = points.groupBy("label", "setting", F.expr("100 * (hits_before + at + 1) div n_objects AS level"))
-    levels = levels.agg(F.expr("max((hits_before + at + 1) / (n_before + place)) AS precision"))
-    steps = levels.groupBy("label", "setting").agg(F.expr("collect_list((level, precision)) AS steps"))
     beyond = "nvl(array_max(filter(steps, step -> step.level >= recall).precision), 0)"
-    return steps.selectExpr(
-        "label", "setting", f"aggregate(sequence(0, 100), 0D, (sum, recall) -> sum + {beyond}) / 101 AS ap"
-    )
+    average = f"aggregate(sequence(0, 100), 0D, (sum, recall) -> sum + {beyond}) / 101"
+    return curves.selectExpr("label", "setting", f"{average} AS ap")
+
+
+def _hit_counts(outcomes: DataFrame) -> DataFrame:
+    """Per label and setting, the hits among each photo's best 1, 10 and 100 detections."""
+    hits = outcomes.where("hits != 0").selectExpr("*", _EACH_SETTING).where("bit_get(hits, int(setting)) = 1")
+    return hits.groupBy("label", "setting").agg(*(F.expr(f"count_if(rank < {k}) AS top{k}") for k in MAX_DETECTIONS))
+
+
+def _mean(value: str, area: str = "all", threshold: float | None = None) -> str:
+    """An aggregate over the settings of one area range, and of one threshold if given."""
+    first = list(AREA_RANGES).index(area) * len(THRESHOLDS)
+    chosen = [first + at for at, own in enumerate(THRESHOLDS) if threshold in (None, own)]
+    return f"nvl(avg(if(array_contains({literal(chosen)}, setting), nvl({value}, 0), NULL)), -1)"
 
 
 def detection_summary(photos: DataFrame) -> DataFrame:
@@ -121,32 +176,15 @@ def detection_summary(photos: DataFrame) -> DataFrame:
 
     Crowds and objects outside the area range are not counted, and neither are the detections that match them.
     """
-    outcomes = both_lists(photos).mapInArrow(
-        lambda batches: map(_match_batch, in_slices(batches, 2048)),
-        "image_id bigint, label int, score float, no int, rank bigint, hits bigint, counted bigint",
-    )
-    outcomes = materialize(outcomes)
-    each_setting = f"explode(sequence(0L, {_SETTINGS - 1})) AS setting"
-    bounds = f"{literal(list(AREA_RANGES.values()))}[int(setting div {len(THRESHOLDS)})]"
-    objects = photos.select(F.inline(true_boxes(crowds=False))).selectExpr("label", "area", each_setting)
-    objects = objects.where(f"area BETWEEN {bounds}[0] AND {bounds}[1]").groupBy("label", "setting")
-    objects = materialize(objects.agg(F.count("*").alias("n_objects")))
-    hits = outcomes.where("hits != 0").selectExpr("*", each_setting).where("bit_get(hits, int(setting)) = 1")
-    recalled = hits.groupBy("label", "setting").agg(
-        *(F.expr(f"count_if(rank < {k}) AS top{k}") for k in MAX_DETECTIONS)
-    )
-    scores = objects.join(recalled, ["label", "setting"], "left")
-    scores = scores.join(_precisions(outcomes, objects), ["label", "setting"], "left")
-
-    def mean(value: str, area: str = "all", threshold: float | None = None) -> str:
-        first = list(AREA_RANGES).index(area) * len(THRESHOLDS)
-        chosen = [first + at for at, own in enumerate(THRESHOLDS) if threshold in (None, own)]
-        return f"nvl(avg(if(array_contains({literal(chosen)}, setting), nvl({value}, 0), NULL)), -1)"
+    outcomes = materialize(_outcomes(photos))
+    objects = materialize(_object_counts(photos))
+    scores = objects.join(_hit_counts(outcomes), ["label", "setting"], "left")
+    scores = scores.join(_average_precisions(outcomes, objects), ["label", "setting"], "left")
 
     sized = list(AREA_RANGES)[1:]
-    figures = {"ap": mean("ap"), "ap50": mean("ap", threshold=0.5), "ap75": mean("ap", threshold=0.75)}
-    figures |= {f"ap_{area}": mean("ap", area) for area in sized}
-    figures |= {f"ar{k}": mean(f"top{k} / n_objects") for k in MAX_DETECTIONS}
-    figures |= {f"ar_{area}": mean(f"top{MAX_DETECTIONS[-1]} / n_objects", area) for area in sized}
+    figures = {"ap": _mean("ap"), "ap50": _mean("ap", threshold=0.5), "ap75": _mean("ap", threshold=0.75)}
+    figures |= {f"ap_{area}": _mean("ap", area) for area in sized}
+    figures |= {f"ar{k}": _mean(f"top{k} / n_objects") for k in MAX_DETECTIONS}
+    figures |= {f"ar_{area}": _mean(f"top{MAX_DETECTIONS[-1]} / n_objects", area) for area in sized}
     entries = ", ".join(f"'{name}', {value}" for name, value in figures.items())
     return scores.selectExpr(f"map({entries}) AS figures").selectExpr("explode(figures) AS (metric, value)")

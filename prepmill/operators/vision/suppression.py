@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepmill.functions.boxes import Box
+from prepmill.functions.boxes import CORNERS, Box
 from prepmill.functions.columns import once
 from prepmill.kernels.boxes import FlatBoxes, areas, intersections, per_photo
 from prepmill.kernels.lists import rank_in_run, run_starts
@@ -65,7 +65,7 @@ def _with_final_boxes(photos: DataFrame, suppression: Suppression) -> DataFrame:
 
 def final_detections(photos: DataFrame, suppression: Suppression = Suppression()) -> DataFrame:
     """One row per surviving candidate, with its `rank` in the photo from 1."""
-    corners = (f"box.{name}" for name in Box._fields)
+    corners = (f"box.{name}" for name in CORNERS)
     return _with_final_boxes(photos, suppression).selectExpr(
         "image_id", "rank", "box.no AS candidate_no", "box.label", "double(box.score) AS score", *corners
     )
@@ -87,5 +87,5 @@ def voted_detections(photos: DataFrame, suppression: Suppression = Suppression()
         "box.label",
         "size(voters) AS n_voters",
         f"{summed('v.score')} / size(voters) AS score",
-        *(f"{summed(f'v.score * v.{name}')} / {summed('v.score')} AS {name}" for name in Box._fields),
+        *(f"{summed(f'v.score * v.{name}')} / {summed('v.score')} AS {name}" for name in CORNERS),
     )

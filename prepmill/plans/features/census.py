@@ -15,6 +15,18 @@ def split_and_clean(lines: DataFrame) -> DataFrame:
     )
 
 
+def _read_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    train, test = (
+        spark.read.text(f"{folder}/{split}").selectExpr(
+            "bigint(substring_index(value, ',', 1)) AS line_id",
+            f"'{split}' AS split",
+            "substring(value, instr(value, ',') + 1) AS line",
+        )
+        for split in ("train", "test")
+    )
+    return parse_census_lines(train.union(test))
+
+
 def build_census_features(lines: DataFrame, output: str) -> DataFrame:
     """The features of census lines (`line_id`, `path`, `line`), parsed from cleaned files in `output`.
 
@@ -23,23 +35,15 @@ def build_census_features(lines: DataFrame, output: str) -> DataFrame:
     """
     spark = lines.sparkSession
 
-    def parsed(folder: str) -> DataFrame:
-        stored = spark.read.schema("value string, split string").text(f"{folder}/cleaned")
-        columns = (
-            "bigint(substring_index(value, ',', 1)) AS line_id",
-            "split",
-            "substring(value, instr(value, ',') + 1) AS line",
-        )
-        return parse_census_lines(stored.selectExpr(*columns))
-
     def write_cleaned(folder: str) -> None:
-        numbered = split_and_clean(lines).selectExpr("concat(line_id, ',', line)", "split")
-        numbered.write.partitionBy("split").text(f"{folder}/cleaned")
-        parsed(folder).where("error IS NOT NULL").select(
-            "line_id", "split", "line", "error"
-        ).write.json(f"{folder}/rejected")
-
-    return census_features(parsed(reuse_or_build(spark, output, write_cleaned)))
+        cleaned = split_and_clean(lines)
+        for split in ("train", "test"):
+            own = cleaned.where(cleaned["split"] == split)
+            own.selectExpr("concat(line_id, ',', line)").write.text(f"{folder}/{split}")
+        rejected = _read_cleaned(spark, folder).where("error IS NOT NULL")
+        rejected.select("line_id", "split", "line", "error").write.json(f"{folder}/rejected")
+
+    return census_features(_read_cleaned(spark, reuse_or_build(spark, output, write_cleaned)))
 
 
 def census_features_build(spark: SparkSession, data_dir: str) -> DataFrame:

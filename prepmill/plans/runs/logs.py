@@ -35,9 +35,8 @@ def metric_log_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status table once the whole run log has streamed into it."""
-    return track_runs(
-        stream_table(spark, data_dir, "run_log", RUN_LOG_SCHEMA), scratch_path(spark, "run-status")
-    ).finish()
+    arriving = stream_table(spark, data_dir, "run_log", RUN_LOG_SCHEMA)
+    return track_runs(arriving, scratch_path(spark, "run-status")).finish()
 
 
 def run_throughput(spark: SparkSession, data_dir: str) -> DataFrame:

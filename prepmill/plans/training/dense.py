@@ -119,16 +119,14 @@ def _air_houses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 def train_pca_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted kitchen quality of every test house."""
     train, test = _houses(spark, data_dir, "kitchenqual", _KITCHEN_FEATURES)
-    return train_text_label_classifier(
-        train, test, _KITCHEN_FEATURES, scratch_path(spark, "kitchens")
-    ).drop(*_KITCHEN_FEATURES)
+    scored = train_text_label_classifier(train, test, _KITCHEN_FEATURES, scratch_path(spark, "kitchens"))
+    return scored.drop(*_KITCHEN_FEATURES)
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each test house has central air, from a hundred boosted trees."""
-    return train_tree_classifier(
-        *_air_houses(spark, data_dir), _AIR_FEATURES, scratch_path(spark, "air")
-    ).drop(*_AIR_FEATURES)
+    train, test = _air_houses(spark, data_dir)
+    return train_tree_classifier(train, test, _AIR_FEATURES, scratch_path(spark, "air")).drop(*_AIR_FEATURES)
 
 
 def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:

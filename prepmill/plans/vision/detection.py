@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepmill.functions.boxes import Box
+from prepmill.functions.boxes import CORNERS, Box
 from prepmill.functions.columns import once
 from prepmill.operators.sizing import spread
 from prepmill.operators.vision import anchors, annotations
@@ -58,7 +58,7 @@ def detection_average_precision(spark: SparkSession, data_dir: str) -> DataFrame
 
 def detections_suppress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each photo's final detections after non-maximum suppression per label."""
-    return final_detections(_photos(spark, data_dir)).drop(*Box._fields)
+    return final_detections(_photos(spark, data_dir)).drop(*CORNERS)
 
 
 def region_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def box_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
     photos = read_table(spark, data_dir, "photos")
     boxes = photos.select("image_id", "height", "width", F.inline(annotations.true_boxes(crowds=False)))
     copies = boxes.selectExpr("*", "explode(sequence(0, 2)) AS copy_no")
-    noisy = copies.withColumns(Box.of().jittered(0.025, 0, "image_id", "no", "copy_no")._asdict())
+    noisy = copies.withColumns(Box.of().jittered(0.025, 0, "image_id", "no", "copy_no").by_name())
     inside = Box.of().clipped((0, 0, F.col("height") - 1, F.col("width") - 1))
     return noisy.select("image_id", F.col("no").alias("object_no"), "copy_no", "label", *inside.columns())
 

@@ -31,10 +31,9 @@ def write_embedding_records(
 
     `dictionary` has the label names as (`position`, `entry`). Unknown tags are skipped, but their photo stays.
     """
-    labels = dictionary.groupBy(
-        strip(F.col("entry")).alias("name")
-    ).agg(F.max("position").cast("int")).where("name != ''")
-    rows = ListLookup(labels).apply(photos, F.transform("tags", lambda tag: strip(tag)), "label_ids").withColumns(
+    names = dictionary.withColumn("name", strip(F.col("entry"))).where("name != ''")
+    labels = ListLookup(names.groupBy("name").agg(F.max("position").cast("int")))
+    rows = labels.apply(photos, F.transform("tags", strip), "label_ids").withColumns(
         {
             "label_ids": F.sort_array(F.array_compact("label_ids")),
             "located": F.coalesce(F.col("uri").startswith(uri_prefix), F.lit(False)),
@@ -73,6 +72,5 @@ def photo_resize_crop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def photo_augment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A randomly shifted and mirrored copy of every thumbnail for each of two epochs."""
-    return augment(
-        whole_thumbnails(spark, data_dir).select("image_id", "pixels"), "image_id", THUMBNAIL, epochs=2
-    ).drop("scale")
+    images = whole_thumbnails(spark, data_dir).select("image_id", "pixels")
+    return augment(images, "image_id", THUMBNAIL, epochs=2).drop("scale")

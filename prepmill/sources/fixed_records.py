@@ -5,7 +5,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from prepmill.kernels.lists import matrix_to_binary
 from prepmill.sources import files
@@ -14,6 +13,7 @@ from prepmill.sources.tables import local_table
 # The magic numbers and header sizes of IDX files that hold images and labels.
 _IDX_IMAGES, _IDX_IMAGE_HEADER = 2051, 16
 _IDX_LABELS, _IDX_LABEL_HEADER = 2049, 8
+_FIRST_BYTE_AS_LABEL = "int(conv(hex(substring(record, 1, 1)), 16, 10)) AS label"
 
 
 def _record_counts(spark: SparkSession, pattern: str, record_bytes: int, header_bytes: int) -> dict[str, int]:
@@ -62,9 +62,8 @@ def read_labelled_images(
     spark: SparkSession, pattern: str, pixel_bytes: int, header_bytes: int = 0, magic: bytes = b""
 ) -> DataFrame:
     """Records of one label byte followed by the pixels, as (`record_no`, `label`, `pixels`)."""
-    return read_fixed_records(spark, pattern, 1 + pixel_bytes, header_bytes, magic).selectExpr(
-        "record_no", "int(conv(hex(substring(record, 1, 1)), 16, 10)) AS label", "substring(record, 2) AS pixels"
-    )
+    records = read_fixed_records(spark, pattern, 1 + pixel_bytes, header_bytes, magic)
+    return records.selectExpr("record_no", _FIRST_BYTE_AS_LABEL, "substring(record, 2) AS pixels")
 
 
 def read_idx_images(spark: SparkSession, images: str, labels: str, height: int = 28, width: int = 28) -> DataFrame:
@@ -75,6 +74,4 @@ def read_idx_images(spark: SparkSession, images: str, labels: str, height: int =
         raise ValueError("the numbers of images and labels differ")
     pixels = read_fixed_records(spark, *image_layout, _IDX_IMAGES.to_bytes(4)).toDF("record_no", "pixels")
     classes = read_fixed_records(spark, *label_layout, _IDX_LABELS.to_bytes(4))
-    return classes.select(
-        "record_no", F.conv(F.hex("record"), 16, 10).cast("int").alias("label")
-    ).join(pixels, "record_no")
+    return classes.selectExpr("record_no", _FIRST_BYTE_AS_LABEL).join(pixels, "record_no")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from prepmill.operators.metrics.supervised import classification_summary, curve_areas
 from prepmill.operators.models.explaining import anchor_words, whole_text_predictor
+from prepmill.operators.models.requests import RequestRouter
 from prepmill.operators.models.scoring import predicted_class
 from prepmill.operators.models.stored import ModelRepository, load_entry
 from prepmill.plans.ingest.uploads import request_typed_cells
@@ -69,6 +70,19 @@ def test_caller_supplied_loader_and_steps(spark, data, tmp_path):
     assert_same_rows(result, [(1, "N", None), (2, None, "no such model")])
 
 
+def test_a_request_that_the_model_fails_on_fails_alone(spark, data):
+    def fussy(entry):
+        model = load_entry(entry)
+        model.margins = lambda rows: np.array([[0, math.sqrt(row[0])] for row in rows])
+        return model
+
+    rows = [(key, "air_linear", f'{{"instances": [[{-1 if key == 3 else 1}, 0, 0, 0]]}}') for key in range(7)]
+    table = local_table(spark, rows, "request_id bigint, model string, body string").coalesce(1)
+    result = RequestRouter(model_repository(spark, data.path), fussy).answer(table)
+    expected = [(key, 500, None) if key == 3 else (key, 200, ["Y"]) for key in range(7)]
+    assert_same_rows(result.select("request_id", "status", "predictions"), expected)
+
+
 def _cells(body: dict) -> list[tuple]:
     labels, types, rows = (body.get(key) for key in ("labels", "types", "instances"))
     if not all(
