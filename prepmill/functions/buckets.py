@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from prepmill.functions.columns import literal, quote
 
-# A longer search tree makes a generated method that is too large for the JVM to compile to machine code.
-_MAX_TREE_EDGES = 128
+# The code generated for a larger search tree is too long for the JVM to optimize; inside a lambda none is generated.
+_MAX_INLINE_EDGES = 32
 
 
 def _search_tree(value: str, edges: Sequence[float], passed: int) -> str:
@@ -21,14 +21,21 @@ def _search_tree(value: str, edges: Sequence[float], passed: int) -> str:
     return f"CASE WHEN {value} < {literal(edges[middle])} THEN {below} ELSE {above} END"
 
 
+def _search_each(values: str, edges: Sequence[float]) -> Column:
+    return F.expr(f"transform({values}, _x -> CASE WHEN _x IS NOT NULL THEN {_search_tree('_x', edges, 0)} END)")
+
+
 def bucket_of(name: str, edges: Sequence[float]) -> Column:
     """How many of the ascending `edges` lie at or below the named column, so buckets are left-closed."""
     value = quote(name)
-    if len(edges) <= _MAX_TREE_EDGES:
-        bucket = _search_tree(value, edges, 0)
-    else:
-        bucket = f"size(filter({literal(edges)}, _edge -> _edge <= {value}))"
-    return F.expr(f"CASE WHEN {value} IS NOT NULL THEN {bucket} END")
+    if len(edges) > _MAX_INLINE_EDGES:
+        return _search_each(f"array({value})", edges)[0]
+    return F.expr(f"CASE WHEN {value} IS NOT NULL THEN {_search_tree(value, edges, 0)} END")
+
+
+def buckets_of(name: str, edges: Sequence[float]) -> Column:
+    """`bucket_of` for every entry of the named list."""
+    return _search_each(quote(name), edges)
 
 
 def hash_bucket(buckets: int, *values: Column | str) -> Column:

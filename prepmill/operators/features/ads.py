@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepmill.functions.buckets import bucket_of
+from prepmill.functions.buckets import buckets_of
 from prepmill.operators.models.sparse_linear import indicator_keys
 from prepmill.operators.vocabulary import Vocabularies
 from prepmill.sources.delimited import Field, integer_field, parse_lines
@@ -58,9 +58,9 @@ def encode_unlabelled_lines(lines: DataFrame, vocabularies: Vocabularies, delimi
 
 def with_click_features(encoded: DataFrame) -> DataFrame:
     """Add `keys`: the indicators of the bucketed integers, the category ids and their hashed crosses."""
-    integers = {name: F.col("ints")[at] for at, name in enumerate(INTEGERS)}
-    bucketed = encoded.withColumns(integers).withColumns({name: bucket_of(name, BUCKET_EDGES) for name in INTEGERS})
-    fields = [*INTEGERS, *(f"category_ids[{at}]" for at in range(len(CATEGORIES)))]
+    fields = [f"get(_buckets, {at})" for at in range(len(INTEGERS))]
+    fields += [f"get(category_ids, {at})" for at in range(len(CATEGORIES))]
     crossed = (", ".join(fields[int(number) - 1] for number in cross.split("+")) for cross in CROSSES)
     values = [*fields, *(f"pmod(xxhash64({members}), {CROSS_BUCKETS})" for members in crossed)]
-    return bucketed.withColumn("keys", indicator_keys(values)).drop(*INTEGERS)
+    bucketed = encoded.withColumn("_buckets", buckets_of("ints", BUCKET_EDGES))
+    return bucketed.withColumn("keys", indicator_keys(values)).drop("_buckets")

@@ -20,7 +20,7 @@ def spark():
         # Small tables should still span several partitions, as large ones do.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256b",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

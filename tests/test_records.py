@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from prepmill.kernels.checksums import Crc32c
@@ -148,6 +149,18 @@ def test_a_failed_write_names_no_shard(spark, tmp_path):
     assert not list(tmp_path.glob("t-*"))
 
 
+def test_a_task_that_dies_while_writing_leaves_no_doubled_records(spark, tmp_path, setting):
+    @F.arrow_udf("bigint")
+    def dying_once(ids: pa.Array) -> pa.Array:
+        if TaskContext.get().attemptNumber() == 0 and ids[0].as_py() > 15_000:
+            raise OSError("made to fail")
+        return ids
+
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    write_records(spark.range(20_000), str(tmp_path / "t"), [dying_once("id").alias("id")], 2, F.col("id") % 2, ["id"])
+    assert_same_rows(read_records(spark, f"{tmp_path}/*", "id bigint"), spark.range(20_000))
+
+
 def test_fixed_records_are_numbered_across_files_and_splits(spark, tmp_path):
     for name, body in {"a": b"001122", "b": b"", "c": b"3344"}.items():
         (tmp_path / name).write_bytes(b"OK!" + body)
