@@ -66,7 +66,7 @@ def find_anchor(
 ) -> tuple[int, list[int], float]:
     """The prediction, a small set of parts that holds it while each other part is dropped half the time, and how often.
 
-    The set grows by the part whose presence goes best with the prediction surviving. Fresh samples judge each set,
+    The set grows by the part whose presence goes best with the prediction surviving. Fresh samples assess each set,
     so the reported precision is not flattered by the search.
     """
     random, anchor = generator(stream), []

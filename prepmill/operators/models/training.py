@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from prepmill.functions.columns import named
 from prepmill.operators.sizing import task_count
 from prepmill.operators.tables.encoding import PercentileBuckets
-from prepmill.workspace import materialize
+from prepmill.sources.tables import local_table
+from prepmill.workspace import materialize, snapshot
 
 _CELLS_PER_TASK = 6000
 
@@ -54,6 +55,20 @@ def fit_pca_logistic(
     return Pipeline(stages=stages).fit(indexer.transform(train))
 
 
+def as_repository_row(spark: SparkSession, pipeline: PipelineModel, name: str, version: str) -> DataFrame:
+    """A model of `fit_pca_logistic` as one linear entry of a model repository, ready to answer requests."""
+    assembler, pca, classifier, decoder = pipeline.stages
+    weights = (classifier.coefficientMatrix.toArray() @ pca.pc.toArray().T).tolist()
+    bias = classifier.interceptVector.toArray().tolist()
+    if len(bias) == 1:
+        # With two classes Spark fits only the second one's margin over the first.
+        weights, bias = [[0.0] * len(weights[0]), *weights], [0.0, *bias]
+    entry = (name, version, "linear", assembler.getInputCols(), decoder.getLabels(), bias, weights)
+    schema = """name string, version string, kind string, features array<string>, classes array<string>,
+        bias array<double>, weights array<array<double>>"""
+    return local_table(spark, [entry], schema)
+
+
 def fit_dense_network(
     train: DataFrame, features: str, label: str, layers: Sequence[int], iterations: int = 60, seed: int = 0
 ) -> MultilayerPerceptronClassificationModel:
@@ -105,7 +120,7 @@ class BucketedRows:
         cells = materialize(train.groupBy(bucketed, named(label).cast("double").alias("label")).count())
         size, self.count = cells.selectExpr("count(*)", "nvl(sum(count), 0)").collect()[0]
         cells = cells.repartition(min(1 + size // _CELLS_PER_TASK, task_count(cells)))
-        self._cells = cells.select("label", "count", array_to_vector("buckets").alias("features")).checkpoint()
+        self._cells = snapshot(cells.select("label", "count", array_to_vector("buckets").alias("features")))
 
     def fit(self, n_trees: int = 100, max_depth: int = 6, learning_rate: float = 0.1, seed: int = 0) -> BoostedTrees:
         booster = GBTClassifier(

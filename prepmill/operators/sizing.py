@@ -42,7 +42,11 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    return measure_bytes(df) <= broadcast_limit(df.sparkSession)
+    """Whether the rows are within the limit. A large table is ruled out by its row count, without reading a value."""
+    limit = broadcast_limit(df.sparkSession)
+    if len(df.inputFiles()) >= _MAX_FILES_TO_SIZE and 8 * len(df.columns) * df.count() > limit:
+        return False
+    return measure_bytes(df) <= limit
 
 
 def shuffle_width(spark: SparkSession) -> int:

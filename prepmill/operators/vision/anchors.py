@@ -119,7 +119,7 @@ class AnchorGrid:
         """The (box, anchor, iou) that include all pairs reaching `min_iou` and each box's best anchors."""
         overlaps = list(self._overlaps(corners))
         best = np.max([shape.best_iou() for shape in overlaps], axis=0)
-        # The slack lets in whatever rounds to the same overlap.
+        # The slack lets in whatever is equal at nine decimals.
         wanted = np.minimum(best, min_iou) - 2 * 10.0**-_DIGITS
         found = []
         for shape in overlaps:

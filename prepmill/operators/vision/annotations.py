@@ -113,7 +113,7 @@ def sample_proposals(
     """
 
     def proposals(origin: str, boxes: str) -> Column:
-        def judge(box: Column) -> Column:
+        def assess(box: Column) -> Column:
             def match(truth: Column) -> Column:
                 overlap = Box.of(box).iou(Box.of(truth))
                 return F.struct(overlap.alias("iou"), (-truth["no"]).alias("earlier"), truth["label"].alias("label"))
@@ -125,7 +125,7 @@ def sample_proposals(
                 F.array_max(F.transform("truths", match)).alias("best"),
             )
 
-        return F.transform(boxes, judge)
+        return F.transform(boxes, assess)
 
     shuffled = F.sort_array(F.concat(proposals("candidate", "detections"), proposals("object", "truths")))
     rows = both_lists(photos, crowds=False).select("image_id", once(shuffled).alias("proposals"))

@@ -103,7 +103,7 @@ def _match(found: FlatBoxes, rank: np.ndarray, truths: FlatBoxes) -> tuple[np.nd
 def _outcomes(photos: DataFrame) -> DataFrame:
     """One row per detection, with its `rank` in the photo and one bit per setting in `hits` and `counted`."""
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def assess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = 1 << np.arange(_SETTINGS)
         for batch in in_slices(batches, 2048):
             found, rank = _best_detections(FlatBoxes.of(batch["detections"]))
@@ -113,7 +113,7 @@ def _outcomes(photos: DataFrame) -> DataFrame:
             yield pa.record_batch({"image_id": batch["image_id"].take(found.photo), **identity, **outcome})
 
     schema = "image_id bigint, label int, score float, no int, rank bigint, hits bigint, counted bigint"
-    return both_lists(photos).mapInArrow(judge, schema)
+    return both_lists(photos).mapInArrow(assess, schema)
 
 
 def _object_counts(photos: DataFrame) -> DataFrame:

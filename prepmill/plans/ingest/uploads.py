@@ -22,7 +22,7 @@ SERVER_LOG_PATTERN = (
 
 
 def detect_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The field delimiter of every uploaded file, judged on all its lines."""
+    """The field delimiter of every uploaded file, decided on all its lines."""
     return detect_delimiters(read_table(spark, data_dir, "upload_lines"))
 
 

@@ -26,7 +26,7 @@ def training_token_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def judged_translations(lines: DataFrame) -> Alignment:
+def dev_translations(lines: DataFrame) -> Alignment:
     """The system's dev `output` lines beside their `target` lines."""
     return Alignment(lines.where("split = 'dev'"), "output", "target")
 
@@ -114,12 +114,12 @@ def sort_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bleu_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cased and uncased BLEU of each dev corpus. Those with unequal line counts are reported instead."""
-    alignment = judged_translations(read_table(spark, data_dir, "parallel_lines"))
+    alignment = dev_translations(read_table(spark, data_dir, "parallel_lines"))
     alignment.mismatched().write.json(scratch_path(spark, "mismatched-corpora"))
     return corpus_bleu(spread(alignment.pairs()), "output", "target", ["corpus"])
 
 
 def rouge_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ROUGE-2 and ROUGE-L of each dev corpus."""
-    pairs = judged_translations(read_table(spark, data_dir, "parallel_lines")).pairs()
+    pairs = dev_translations(read_table(spark, data_dir, "parallel_lines")).pairs()
     return rouge(spread(pairs), "output", "target", ["corpus"])

@@ -7,7 +7,8 @@ so a failed, repeated or speculative task never leaves a partial shard behind.
 import gzip
 import io
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
 from typing import Any, BinaryIO
 
@@ -32,6 +33,7 @@ from prepmill.sources import files
 _MASK_OFFSET = np.uint32(0xA282EAD8)
 _CHUNK_BYTES = 16 << 20
 _BATCH_ROWS = 10_000
+_COMMIT_THREADS = 16
 
 
 def _masked(checksums: np.ndarray) -> pa.Array:
@@ -48,7 +50,9 @@ def shard_paths(prefix: str, shards: int, compress: bool = True) -> list[str]:
     return [f"{prefix}-{shard:05d}-of-{shards:05d}.tfrecord{'.gz' if compress else ''}" for shard in range(shards)]
 
 
-def _shard_writer(folder: str, compress: bool):
+def _shard_writer(folder: str, compress: bool) -> Callable:
+    """The task that writes rows, sorted by shard, to hidden files and reports their names."""
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, int]]:
         crc = Crc32c()
         for batch in in_slices(batches, _BATCH_ROWS):
@@ -107,10 +111,17 @@ def write_records(
     rows = rows.select("_shard", *(named(feature) if isinstance(feature, str) else feature for feature in features))
     files.create_folder(spark, folder)
     written = rows.mapInArrow(_shard_writer(folder, compress), "shard bigint, name string, records bigint").collect()
-    for number, staged, _ in written:
-        files.publish(spark, f"{folder}/{staged}", f"{folder}/{names[number]}")
-    for number in set(missing) - {row.shard for row in written}:
-        files.write_bytes(spark, f"{folder}/{names[number]}", gzip.compress(b"", mtime=0) if compress else b"")
+    staged = {row.shard: row.name for row in written}
+
+    def commit(number: int) -> None:
+        if number in staged:
+            files.publish(spark, f"{folder}/{staged[number]}", f"{folder}/{names[number]}")
+        else:
+            files.write_bytes(spark, f"{folder}/{names[number]}", gzip.compress(b"", mtime=0) if compress else b"")
+
+    # On an object store every rename is a copy, so many run at once.
+    with ThreadPoolExecutor(_COMMIT_THREADS) as pool:
+        list(pool.map(commit, missing))
     return sum(row.records for row in written)
 
 

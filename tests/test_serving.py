@@ -152,7 +152,7 @@ def test_onnx_model_from_the_repository(spark):
 
 
 def test_top_classes_and_their_metrics(spark, data):
-    model, expected, judged = data.model("photo_classifier"), [], []
+    model, expected, assessed = data.model("photo_classifier"), [], []
     for photo in readable_photos(data):
         chances = softmax(linear_margins(model, photo.pixels))
         best = sorted(range(10), key=lambda number: -chances[number])[:5]
@@ -161,10 +161,10 @@ def test_top_classes_and_their_metrics(spark, data):
         ]
         if (truth := photo.class_id) is not None:
             weight = 1 if photo.sample_weight is None else photo.sample_weight
-            judged.append((weight, truth == best[0], truth in best, -math.log(chances[truth])))
+            assessed.append((weight, truth == best[0], truth in best, -math.log(chances[truth])))
     assert_same_rows(predicting.photo_top_classes(spark, data.path), expected)
-    weights, *values = np.transpose(judged)
-    summary = (len(judged), weights.sum(), *np.average(values, axis=1, weights=weights))
+    weights, *values = np.transpose(assessed)
+    summary = (len(assessed), weights.sum(), *np.average(values, axis=1, weights=weights))
     assert_same_rows(predicting.classification_metrics(spark, data.path), [summary])
 
 

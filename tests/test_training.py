@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from prepmill.operators.metrics.supervised import curve_areas
+from prepmill.operators.models.requests import RequestRouter
 from prepmill.operators.models.sparse_linear import SparseLinearModel
-from prepmill.operators.models.training import BoostedTrees, Range, fit_pca_logistic, search_settings
+from prepmill.operators.models.stored import ModelRepository
+from prepmill.operators.models.training import BoostedTrees, Range, as_repository_row, fit_pca_logistic, search_settings
 from prepmill.operators.ratings.factorization import RatingFactors
 from prepmill.plans.training import dense, linear
 from prepmill.sources.metric_log import read_metric_log
@@ -93,6 +95,15 @@ def test_the_reloaded_pipeline_predicts_like_the_fitted_one(spark, tmp_path):
     assert_same_rows(reloaded, expected)
 
 
+@pytest.mark.parametrize("classes", [2, 3])
+def test_a_trained_pipeline_can_answer_requests(spark, classes):
+    table = spark.range(0, 30, 1, 1).selectExpr("id % 7 AS noise", "id", f"string(id * {classes} div 30) AS label")
+    entry = as_repository_row(spark, fit_pca_logistic(table, ["noise", "id"], "label"), "thirds", "1")
+    request = (1, "thirds", '{"instances": [[3, 2], [3, 17], [3, 28]]}')
+    requests = local_table(spark, [request], "request_id bigint, model string, body string")
+    assert RequestRouter(ModelRepository(entry)).answer(requests).first().predictions == ["0", "1", str(classes - 1)]
+
+
 def test_photos_are_classified_well(spark, large):
     rows = records(dense.train_photo_dense(spark, large.path))
     assert all(
