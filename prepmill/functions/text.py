@@ -6,8 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The Unicode White_Space characters, as the inside of a regular expression class.
-WHITE_SPACE = r"\t-\r \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+WHITE_SPACE = r"\p{IsWhite_Space}"
+# Python also counts the four ASCII separator controls as white space; Unicode does not.
+_WHITE_SPACE_CHARACTERS = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -16,8 +17,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def strip(text: Column) -> Column:
-    # The look-behind keeps a long inner run of white space from being scanned once per character.
-    return F.regexp_replace(text, rf"\A[{WHITE_SPACE}]++|(?<![{WHITE_SPACE}])[{WHITE_SPACE}]++\z", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE_CHARACTERS))
 
 
 def collapse_space(text: Column) -> Column:
@@ -37,7 +37,7 @@ def letter_words(text: Column) -> Column:
 
 def alternating_tokens(text: Column) -> Column:
     """Runs of letters and numbers and the runs between them, without lone spaces, which decoding can put back."""
-    return F.array_remove(matches(strip(text), r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"), " ")
+    return matches(strip(text), r"[\p{L}\p{N}]+| ?+[^\p{L}\p{N}]+")
 
 
 def translation_tokens(text: Column) -> Column:

@@ -1,15 +1,15 @@
 """Row numbers, running totals and top-k that never put a whole table or a hot group in one task.
 
-Rows are cut into *bands*, consecutive ranges of the sort order. Work inside a band is local, and only one summary
-row per band (and group) is passed along to the later bands. Range boundaries come from a sample, so the banded rows
-are written out once: every later step, and every retry, then sees the same bands.
+Rows are cut into *bands*, consecutive ranges of the sort order, and a group's part of a band is a *slice*. Work inside
+a slice is local, and only one summary row per slice is passed along to the others. Range boundaries come from a sample,
+so the banded rows are written out once, a file per band: every later step, and every retry, then sees the same bands.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from prepmill.functions.columns import literal, named, quote
@@ -61,41 +61,46 @@ def _task_per_band(banded: DataFrame) -> DataFrame:
     return banded.repartitionById(max(len(banded.inputFiles()), 1), "_band")
 
 
-def running_totals(
-    df: DataFrame, order_by: Order, weights: Mapping[str, Column], by: Sequence[str] = (), band: Column | None = None
-) -> DataFrame:
-    """For each weight add `<name>_before`, its sum over the group's earlier rows, and `<name>_total`.
+def _in_slice(by: Sequence[str], order_by: Order) -> WindowSpec:
+    return Window.partitionBy(*map(named, by), "_band").orderBy(*order_by)
 
-    `order_by` must tell the rows of a group apart. A caller who knows an expression that never decreases along that
-    order and takes each value on few rows passes it as `band`, which saves a shuffle and the written table.
-    """
-    rows = _banded(df, by, order_by) if band is None else df.withColumns({"_group": group_key(by), "_band": band})
-    slices = rows.groupBy(_SLICE).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
-    elsewhere = slices.selectExpr(
+
+def _other_slices(banded: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
+    """For the slices of groups that span several bands: the group's weight in the earlier and in all other slices."""
+    slices = banded.groupBy(_SLICE).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
+    others = slices.selectExpr(
         *_SLICE,
         "count(*) OVER (PARTITION BY _group) AS _slices",
         *(f"sum({name}) OVER (PARTITION BY _group ORDER BY _band) - {name} AS _{name}_before" for name in weights),
         *(f"sum({name}) OVER (PARTITION BY _group) - {name} AS _{name}_total" for name in weights),
-    ).where("_slices > 1")
-    if band is None:
-        # Only the first and the last group of a band can reach into another, so there are at most two rows per band.
-        elsewhere = F.broadcast(elsewhere)
-        rows = _task_per_band(rows)
-
-    in_slice = Window.partitionBy(*map(named, by), "_band").orderBy(*order_by)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    return others.where("_slices > 1")
+
+
+def running_totals(df: DataFrame, order_by: Order, weights: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
+    """For each weight add `<name>_before`, its sum over the group's earlier rows, and `<name>_total`.
+
+    `order_by` must tell the rows of a group apart.
+    """
+    banded = _banded(df, by, order_by)
+    so_far = _in_slice(by, order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = {}
     for name, weight in weights.items():
         local |= {f"{name}_before": F.sum(weight).over(so_far) - weight, f"{name}_total": F.sum(weight).over(whole)}
-    joined = rows.withColumns(local).join(elsewhere, _SLICE, "left")
-    summed = joined.withColumns({name: F.expr(f"{name} + nvl(_{name}, 0)") for name in local})
-    return summed.drop(*elsewhere.columns)
+    rows = _task_per_band(banded).withColumns(local)
+    if len(banded.inputFiles()) <= 1:
+        return rows.drop(*_SLICE)
+
+    # Only the first and the last group of a band can reach into another, so there are at most two rows per band.
+    others = F.broadcast(_other_slices(banded, weights))
+    totals = {name: F.expr(f"{name} + nvl(_{name}, 0)") for name in local}
+    return rows.join(others, _SLICE, "left").withColumns(totals).drop(*others.columns)
 
 
-def rank_within(df: DataFrame, by: Sequence[str], order_by: Order, band: Column | None = None) -> DataFrame:
+def rank_within(df: DataFrame, by: Sequence[str], order_by: Order) -> DataFrame:
     """Add `position`, from 0 within the group, and `group_size`."""
-    ranked = running_totals(df, order_by, {"_rows": F.lit(1)}, by, band)
+    ranked = running_totals(df, order_by, {"_rows": F.lit(1)}, by)
     return ranked.withColumnsRenamed({"_rows_before": "position", "_rows_total": "group_size"})
 
 
@@ -109,7 +114,7 @@ def with_predecessors(df: DataFrame, by: Sequence[str], order_by: Sequence[str])
     )
     # Only the first group of a band can have begun earlier, so there is at most one row per band.
     carried = F.broadcast(carried.where("previous IS NOT NULL"))
-    in_slice = Window.partitionBy(*map(named, by), "_band").orderBy(*order_by)
+    in_slice = _in_slice(by, order_by)
     neighbours = {
         "previous": F.coalesce(F.lag(key).over(in_slice), "previous"),
         "first": F.coalesce("first", F.first(key).over(in_slice)),

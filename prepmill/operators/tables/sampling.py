@@ -71,7 +71,7 @@ class Strata:
     def __init__(self, df: DataFrame, by: Sequence[str], key: Sequence[str], seed: int = 0):
         self._by, self._key, self._seed = by, key, seed
         drawn = df.withColumn("_draw", random_bits(seed, "strata", *key))
-        self._ranked = rank_within(drawn, by, ["_draw", *key]).drop("_draw")
+        self._ranked = materialize(rank_within(drawn, by, ["_draw", *key]).drop("_draw"))
 
     def sample(self, size: int | float, replacement: bool = False) -> DataFrame:
         """An integer `size` takes that many rows of each stratum, or all; a float takes that share, rounded up."""

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from prepmill.functions.buckets import md5_percent
 from prepmill.functions.draws import random_bits
-from prepmill.operators.ordering import Order, number_rows, rank_within
-from prepmill.operators.sizing import shuffle_width
+from prepmill.operators.ordering import Order, number_rows
 
 _HISTOGRAM_BITS = 12
+_DRAW_BITS = 50
 
 
 def split_by_multiple(key: str, every: int = 5) -> Column:
@@ -76,12 +76,12 @@ def shuffle_epochs(
 ) -> DataFrame:
     """Every row once per `epoch`, with its `position` in a fresh random order, its `batch_no` and its `shard`."""
     repeated = df.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-    drawn = repeated.withColumn("_draw", random_bits(seed, "epochs", "epoch", *key))
-    # Leading bits of a uniform draw make even bands, several per task, without sampling any boundaries.
-    band = F.shiftright("_draw", 61 - shuffle_width(df.sparkSession).bit_length())
-    ranked = rank_within(drawn, ["epoch"], ["_draw", *key], band).drop("_draw")
+    # One sort key with the epoch in its leading bits lets Spark order nearly all rows without comparing them.
+    draw = F.shiftrightunsigned(random_bits(seed, "epochs", "epoch", *key), 64 - _DRAW_BITS)
+    keyed = repeated.withColumn("_order", F.shiftleft(F.col("epoch").cast("bigint"), _DRAW_BITS) + draw)
+    numbered, total = number_rows(keyed, ["_order", *key])
+    size = total // epochs
+    rows = numbered.drop("_order").withColumn("position", F.col("position") % max(size, 1))
     if drop_remainder:
-        ranked = ranked.where(f"position < group_size - group_size % {batch_size}")
-    return ranked.selectExpr(
-        "* EXCEPT (group_size)", f"position div {batch_size} AS batch_no", f"int(position % {shards}) AS shard"
-    )
+        rows = rows.where(F.col("position") < size - size % batch_size)
+    return rows.selectExpr("*", f"position div {batch_size} AS batch_no", f"int(position % {shards}) AS shard")

@@ -26,7 +26,7 @@ from prepmill.functions.text import alternating_tokens
 from prepmill.kernels.words import longest_matches
 from prepmill.operators.ordering import number_rows
 from prepmill.operators.sizing import fits_broadcast, task_count
-from prepmill.operators.text.subwords import ESCAPE_CHARACTERS, RESERVED, Subwords, cut_by_join, escape
+from prepmill.operators.text.subwords import ESCAPE_CHARACTERS, RESERVED, Subwords, cut_by_join, escaped
 from prepmill.sources.tables import local_table
 from prepmill.workspace import materialize
 
@@ -128,7 +128,7 @@ class SubwordLearner:
 
     def __init__(self, counts: DataFrame, iterations: int = 4):
         self._spark, self._iterations = counts.sparkSession, iterations
-        self._tokens = materialize(counts.select(escape(F.col("token")).alias("token"), "n"))
+        self._tokens = materialize(counts.select(escaped(F.col("token")).alias("token"), "n"))
         always = local_table(self._spark, [("".join(RESERVED) + ESCAPE_CHARACTERS,)], "token string")
         characters = self._tokens.select("token").union(always).select(F.explode(F.split("token", "")).alias("piece"))
         self._alphabet = materialize(characters.distinct())

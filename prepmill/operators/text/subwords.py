@@ -28,14 +28,21 @@ ESCAPE_CHARACTERS = "\\_u;0123456789"
 _ESCAPE = re.compile(r"\\(u|\\|[0-9]+;)")
 
 
-def escape(token: Column) -> Column:
-    """The escaped form of a token whose characters are all in the alphabet."""
-    doubled = F.replace(token, F.lit("\\"), F.lit("\\\\"))
-    return F.concat(F.replace(doubled, F.lit("_"), F.lit("\\u")), F.lit("_"))
+def _escape(token: str, alphabet: frozenset[str] | None) -> str:
+    marked = token.replace("\\", "\\\\").replace("_", "\\u") + "_"
+    if alphabet is None or alphabet.issuperset(marked):
+        return marked
+    return "".join(c if c in alphabet else f"\\{ord(c)};" for c in marked)
 
 
-def _spell_out(token: str, alphabet: frozenset[str]) -> str:
-    return token if alphabet.issuperset(token) else "".join(c if c in alphabet else f"\\{ord(c)};" for c in token)
+def escaped(token: Column, alphabet: frozenset[str] | None = None) -> Column:
+    """The escaped form of a token. Without an `alphabet`, every character counts as known."""
+
+    @F.arrow_udf("string")
+    def escape(tokens: pa.Array) -> pa.Array:
+        return pa.array([_escape(token, alphabet) for token in tokens.to_pylist()], pa.string())
+
+    return escape(token)
 
 
 def _restore(spelt: str) -> str:
@@ -93,7 +100,7 @@ class Subwords:
 
     def encode(self, df: DataFrame, text: Column, output: str, add_end: bool = True) -> DataFrame:
         """Add the piece ids of the stripped text."""
-        tokens = F.transform(alternating_tokens(text), escape)
+        tokens = alternating_tokens(text)
         shared = self._shared
 
         @F.arrow_udf("array<int>")
@@ -104,7 +111,7 @@ class Subwords:
 
             @lru_cache(1 << 18)
             def token_ids(token: str) -> list[int]:
-                return [ids[piece] for piece in longest_matches(_spell_out(token, alphabet), ids, ids, longest)]
+                return [ids[piece] for piece in longest_matches(_escape(token, alphabet), ids, ids, longest)]
 
             return (expand_words(lists, token_ids, pa.int32()) for lists in batches)
 
@@ -113,13 +120,8 @@ class Subwords:
 
     def _encode_by_join(self, df: DataFrame, tokens: Column, output: str) -> DataFrame:
         alphabet = frozenset(piece for (piece,) in self.pieces.where("length(piece) = 1").select("piece").collect())
-
-        @F.arrow_udf("string")
-        def spell_out(values: pa.Array) -> pa.Array:
-            return pa.array([_spell_out(token, alphabet) for token in values.to_pylist()], pa.string())
-
-        distinct = df.select(F.explode(tokens).alias("written")).distinct().withColumn("token", spell_out("written"))
-        cuts = cut_by_join(distinct, self.pieces)
+        distinct = df.select(F.explode(tokens).alias("written")).distinct()
+        cuts = cut_by_join(distinct.withColumn("token", escaped(F.col("written"), alphabet)), self.pieces)
         ids = ListLookup(self.pieces.select("piece", "piece_id")).apply(cuts, F.col("cut"), "ids")
         token_ids = ListLookup(materialize(ids.select("written", "ids")))
         return token_ids.apply(df, tokens, output).withColumn(output, F.flatten(output))

@@ -144,7 +144,7 @@ def _average_precisions(outcomes: DataFrame, objects: DataFrame) -> DataFrame:
         .mapInArrow(_hit_places, "label int, chunk bigint, setting bigint, n bigint, places array<bigint>")
     )
     weights = {"n": F.col("n"), "hits": F.size("places")}
-    placed = running_totals(materialize(chunks), ["chunk"], weights, ["label", "setting"], F.expr("chunk div 1024"))
+    placed = running_totals(materialize(chunks), ["chunk"], weights, ["label", "setting"])
     curves = (
         join_lookup(placed, objects, ["label", "setting"], "inner")
         .selectExpr("*", "posexplode(places) AS (at, place)")

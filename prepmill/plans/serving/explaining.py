@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepmill.functions.arrays import best_positions
+from prepmill.functions.columns import once
 from prepmill.functions.text import letter_words
 from prepmill.operators.models import explaining
 from prepmill.operators.models.scoring import class_name, predicted_class
@@ -46,9 +47,8 @@ def explain_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every photo, how much each of 16 squares adds to its top class; the ten that add most are `selected`."""
     images, predict = _images_and_predictor(spark, data_dir)
-    found = images.withColumn(
-        "found", explaining.segment_weights(F.col("pixels"), F.col("image_id"), predict, _SEGMENTS)
-    )
+    weights = explaining.segment_weights(F.col("pixels"), F.col("image_id"), predict, _SEGMENTS)
+    found = images.withColumn("found", once(weights))
     found = found.select("image_id", "found.*", best_positions(F.col("found.weights"), _MAX_SELECTED).alias("best"))
     return found.selectExpr("*", "posexplode(weights) AS (segment_no, weight)").selectExpr(
         "image_id",

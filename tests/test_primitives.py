@@ -43,9 +43,10 @@ def test_rows_are_numbered_without_an_order_and_without_rows(skewed):
     assert number_rows(skewed.where("key < 0"), ["key"]).count == 0
 
 
-@pytest.mark.parametrize("band", [None, "key div 100"])
-def test_running_totals_carry_across_bands(skewed, band):
-    result = running_totals(skewed, ["key"], {"w": F.col("weight")}, ["grp"], band and F.expr(band))
+@pytest.mark.parametrize("band_bytes", ["256b", "1m"])
+def test_running_totals_in_several_bands_and_in_one(skewed, setting, band_bytes):
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", band_bytes)
+    result = running_totals(skewed, ["key"], {"w": F.col("weight")}, ["grp"])
     expected = []
     for rows in GROUPS.values():
         sums = list(accumulate((row[2] for row in rows), initial=0))
