@@ -1,6 +1,6 @@
 """Conversions between Arrow columns and NumPy arrays that touch no Python object per row."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -96,3 +96,9 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def in_steps(step: Callable[..., pa.Array], rows: int, *columns: pa.Array) -> pa.Array:
+    """`step(*columns)`, computed at most `rows` at a time to bound its working memory."""
+    starts = range(0, max(len(columns[0]), 1), rows)
+    return pa.concat_arrays([step(*(column.slice(start, rows) for column in columns)) for start in starts])

@@ -1 +1 @@
-"""Loading, training, serving and explaining models."""
+"""Loading, training and serving models."""

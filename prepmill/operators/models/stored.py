@@ -40,10 +40,17 @@ class LinearModel(_Described):
         super().__init__(entry)
         self.bias = np.array(entry["bias"], float)
         self.weights = np.array(entry["weights"], float).reshape(len(self.classes), len(self.features)).T.copy()
+        self._positions = {name: number for number, name in enumerate(self.features)}
 
     def margins(self, rows: np.ndarray) -> np.ndarray:
         return rows @ self.weights + self.bias
 
+    def classify_words(self, words: Sequence[str], present: np.ndarray) -> np.ndarray:
+        """Where the features are words: the class position of each text, a row of `present` with a flag per word."""
+        known = [at for at, word in enumerate(words) if word in self._positions]
+        weights = self.weights[[self._positions[words[at]] for at in known]]
+        return (present[:, known] @ weights + self.bias).argmax(axis=1)
+
 
 class TreeEnsemble(_Described):
     """A class's margin is its bias plus the leaves reached in its trees. A value at most the threshold goes left."""

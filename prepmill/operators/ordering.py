@@ -58,7 +58,8 @@ def _banded(df: DataFrame, by: Sequence[str], order_by: Order) -> DataFrame:
 
 def _task_per_band(banded: DataFrame) -> DataFrame:
     """Hashing would put several bands into one task and none into another."""
-    return banded.repartitionById(max(len(banded.inputFiles()), 1), "_band")
+    bands = len(banded.inputFiles())
+    return banded.repartitionById(bands, "_band") if bands > 1 else banded
 
 
 def _in_slice(by: Sequence[str], order_by: Order) -> WindowSpec:

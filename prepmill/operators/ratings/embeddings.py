@@ -1,5 +1,6 @@
 """Users as sums of the embeddings of their movies, and movies scored by the dot product with such a sum."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -35,6 +36,16 @@ def _tie_bounds(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return own - _TIE * np.abs(own), own + _TIE * np.abs(own)
 
 
+def _best_of_each_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, column and rank from 0 of each row's `k` highest finite scores, the lower column on ties."""
+    cut = max(scores.shape[1] - k, 0)
+    lowest = np.maximum(np.partition(scores, cut)[:, cut], np.finfo(float).min)
+    row, column = np.nonzero(scores >= lowest[:, None])
+    column = column[np.lexsort((-scores[row, column], row))]
+    rank = rank_in_run(run_starts(row))
+    return row[rank < k], column[rank < k], rank[rank < k]
+
+
 class MovieEmbeddings:
     """The movies that have an `embedding`. Ratings of other movies are ignored throughout."""
 
@@ -73,12 +84,7 @@ class MovieEmbeddings:
             scores, histories = _scores(batch, block), split_lists(batch["seen"])
             for row, seen in zip(scores, histories):
                 row[block.positions(seen)] = -np.inf
-            cut = max(len(block.ids) - k, 0)
-            lowest = np.maximum(np.partition(scores, cut)[:, cut], np.finfo(float).min)
-            user, movie = np.nonzero(scores >= lowest[:, None])
-            movie = movie[np.lexsort((-scores[user, movie], user))]
-            rank = rank_in_run(run_starts(user))
-            user, movie, rank = user[rank < k], movie[rank < k], rank[rank < k]
+            user, movie, rank = _best_of_each_row(scores, k)
             scaled = scores[user, movie] / np.sqrt(list(map(len, histories)))[user]
             columns = [batch["user_id"].take(user), (rank + 1).astype(np.int32), block.ids[movie], scaled]
             return pa.record_batch(columns, ["user_id", "rank", "movie_id", "score"])
@@ -99,7 +105,7 @@ class MovieEmbeddings:
         queries = join_lookup(self._attach(spread(rated)), users, ["user_id"], "inner").withColumn("query", query)
         return queries.withColumn("own_score", _own_score()).drop("total", "embedding")
 
-    def _count_ahead(self, queries: DataFrame, key: list[str], ahead) -> DataFrame:
+    def _count_ahead(self, queries: DataFrame, key: list[str], ahead: Callable) -> DataFrame:
         """Sum over the catalog's blocks what `ahead` counts for each query."""
 
         def count(batch: pa.RecordBatch, block: Block) -> pa.RecordBatch:
@@ -124,9 +130,8 @@ class MovieEmbeddings:
 
         def ahead(batch: pa.RecordBatch, block: Block) -> list[int]:
             counts = []
-            rows = zip(
-                *map(split_lists, (batch["seen"], batch["query"])), numbers(batch["stream"]), _tie_bounds(batch)[0]
-            )
+            lowest, _ = _tie_bounds(batch)
+            rows = zip(split_lists(batch["seen"]), split_lists(batch["query"]), numbers(batch["stream"]), lowest)
             for seen, query, stream, own in rows:
                 drawn = block.unseen(seen, draw_ranks(stream, block.total - len(seen), rivals))
                 counts.append(np.count_nonzero(block.vectors[drawn[drawn >= 0]] @ query >= own))

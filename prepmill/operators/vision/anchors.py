@@ -16,7 +16,7 @@ from prepmill.functions.buckets import bucket_of
 from prepmill.functions.columns import literal, once
 from prepmill.functions.draws import random_bits
 from prepmill.kernels.boxes import FlatBoxes, areas, per_photo
-from prepmill.kernels.lists import counting, run_starts, skip_over, split_lists
+from prepmill.kernels.lists import counting, in_steps, run_starts, skip_over, split_lists
 from prepmill.kernels.streams import draw_ranks
 from prepmill.operators.vision.annotations import true_boxes
 
@@ -158,9 +158,7 @@ def match_anchors(
 
     @F.arrow_udf("array<struct<anchor_no int, at int, matched boolean>>")
     def match_all(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays(
-            [match(lists[at : at + _PHOTOS_PER_STEP]) for at in range(0, len(lists), _PHOTOS_PER_STEP)]
-        )
+        return in_steps(match, _PHOTOS_PER_STEP, lists)
 
     resized = photos.select("image_id", once(true_boxes(grid.fit_into_image, crowds=False)).alias("boxes"))
     return resized.withColumn("anchors", match_all("boxes"))

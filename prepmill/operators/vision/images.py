@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepmill.functions.draws import random_below, uniform
-from prepmill.kernels.lists import matrix_to_binary, matrix_to_lists, numbers, to_matrix
+from prepmill.kernels.lists import in_steps, matrix_to_binary, matrix_to_lists, numbers, to_matrix
+
+# About how many pixel values are held as doubles at once.
+VALUES_PER_STEP = 1 << 18
 
 
 class ImageShape(NamedTuple):
@@ -22,6 +25,10 @@ class ImageShape(NamedTuple):
     def size(self) -> int:
         return math.prod(self)
 
+    @property
+    def images_per_step(self) -> int:
+        return max(VALUES_PER_STEP // self.size, 1)
+
     def fits(self, pixels: str = "pixels") -> Column:
         """Whether the named column holds exactly one image of this shape; never null."""
         return F.length(pixels).eqNullSafe(self.size)
@@ -71,11 +78,13 @@ def resized_and_cropped(
         resized = side * short_side // min(shape.height, shape.width)
         return (np.arange(crop)[None] + (resized - crop) // 2) * side / resized
 
+    def view(data: pa.Array) -> pa.Array:
+        cropped = _sample(shape.unpack(data), places(shape.height), places(shape.width))
+        return matrix_to_lists((cropped - means) / deviations)
+
     @F.arrow_udf("array<double>")
     def prepare(data: pa.Array) -> pa.Array:
-        return matrix_to_lists(
-            (_sample(shape.unpack(data), places(shape.height), places(shape.width)) - means) / deviations
-        )
+        return in_steps(view, shape.images_per_step, data)
 
     return prepare(pixels)
 
@@ -95,16 +104,16 @@ def augment(
     the time `flipped`. Those columns move its boxes the same way, and the same key and seed move its masks.
     """
 
+    def view(data: pa.Array, choices: pa.Array) -> pa.Array:
+        scale, offset_y, offset_x, flipped = (numbers(choice)[:, None] for choice in choices.flatten())
+        rows = (np.arange(shape.height) + offset_y - padding) / scale
+        columns = (np.arange(shape.width) + offset_x - padding) / scale
+        cropped = _sample(shape.unpack(data), rows, np.where(flipped, columns[:, ::-1], columns))
+        return matrix_to_binary(np.rint(cropped).astype(np.uint8).transpose(0, 3, 1, 2))
+
     @F.arrow_udf("binary")
-    def view(data: pa.Array, scale: pa.Array, offset_y: pa.Array, offset_x: pa.Array, flipped: pa.Array) -> pa.Array:
-        rows, columns = (
-            (np.arange(side) + numbers(offset)[:, None] - padding) / numbers(scale)[:, None]
-            for side, offset in ((shape.height, offset_y), (shape.width, offset_x))
-        )
-        columns = np.where(numbers(flipped)[:, None], columns[:, ::-1], columns)
-        return matrix_to_binary(
-            np.rint(_sample(shape.unpack(data), rows, columns)).astype(np.uint8).transpose(0, 3, 1, 2)
-        )
+    def prepare(data: pa.Array, choices: pa.Array) -> pa.Array:
+        return in_steps(view, shape.images_per_step, data, choices)
 
     def offset(axis: str, side: int) -> Column:
         slack = F.greatest(F.floor(F.col("scale") * side) - side, F.lit(0)) + 2 * padding
@@ -117,4 +126,5 @@ def augment(
         "offset_x": offset("x", shape.width),
         "flipped": uniform(seed, "flip", key, "epoch") < 0.5,
     }
-    return copies.withColumns(choices).withColumn("augmented", view("pixels", "scale", *choices)).drop("pixels")
+    augmented = prepare("pixels", F.struct("scale", *choices))
+    return copies.withColumns(choices).withColumn("augmented", augmented).drop("pixels")

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from prepmill.functions.arrays import best_positions
 from prepmill.functions.columns import once
 from prepmill.functions.text import letter_words
-from prepmill.operators.models import explaining
+from prepmill.operators.explanations import masking
+from prepmill.operators.explanations.robustness import SquareAttack, flip_rates
+from prepmill.operators.explanations.rules import explain_by_rules
 from prepmill.operators.models.scoring import class_name, predicted_class
 from prepmill.operators.models.stored import probabilities
 from prepmill.operators.sizing import spread
@@ -14,11 +16,11 @@ from prepmill.plans.inputs import THUMBNAIL, comment_bodies, model_repository, w
 from prepmill.sources.tables import read_table
 from prepmill.workspace import materialize, scratch_path
 
-_SEGMENTS = explaining.grid_segments(THUMBNAIL, 2)
+_SEGMENTS = masking.grid_segments(THUMBNAIL, 2)
 _MAX_SELECTED, _MIN_WEIGHT = 10, 0.01
 
 
-def _images_and_predictor(spark: SparkSession, data_dir: str) -> tuple[DataFrame, explaining.ImagePredictor]:
+def _images_and_predictor(spark: SparkSession, data_dir: str) -> tuple[DataFrame, masking.ImagePredictor]:
     model = model_repository(spark, data_dir).model("photo_classifier")
     images = spread(whole_thumbnails(spark, data_dir).select("image_id", "pixels"))
     return images, lambda rows: probabilities(model.margins(rows))
@@ -28,17 +30,15 @@ def explain_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every house, the shortest rule under which the central-air trees nearly always predict the same."""
     model = model_repository(spark, data_dir).model("air_trees")
     houses = spread(read_table(spark, data_dir, "dwellings").select("id", *model.features).distinct())
-    explained = explaining.explain_by_rules(
-        houses.withColumn("prediction", predicted_class(model)), model.features, "prediction"
-    )
-    return explained.drop(*model.features)
+    predicted = houses.withColumn("prediction", predicted_class(model))
+    return explain_by_rules(predicted, model.features, "prediction").drop(*model.features)
 
 
 def explain_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every comment, a few words that hold its predicted tone while the others are replaced at random."""
     model = model_repository(spark, data_dir).model("comment_tone")
     words = F.sort_array(F.array_distinct(letter_words(F.col("body"))))
-    found = explaining.anchor_words(words, F.col("comment_id"), explaining.word_presence_predictor(model))
+    found = masking.anchor_words(words, F.col("comment_id"), model.classify_words)
     return comment_bodies(spark, data_dir).withColumn("found", found).select(
         "comment_id", class_name(model, F.col("found.class_no")).alias("prediction"), "found.anchor", "found.precision"
     )
@@ -47,7 +47,7 @@ def explain_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every photo, how much each of 16 squares adds to its top class; the ten that add most are `selected`."""
     images, predict = _images_and_predictor(spark, data_dir)
-    weights = explaining.segment_weights(F.col("pixels"), F.col("image_id"), predict, _SEGMENTS)
+    weights = masking.segment_weights(F.col("pixels"), F.col("image_id"), predict, _SEGMENTS)
     found = images.withColumn("found", once(weights))
     found = found.select("image_id", "found.*", best_positions(F.col("found.weights"), _MAX_SELECTED).alias("best"))
     return found.selectExpr("*", "posexplode(weights) AS (segment_no, weight)").selectExpr(
@@ -62,12 +62,13 @@ def explain_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_segment_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every photo, a few squares that hold its predicted class while the others are blacked out at random."""
     images, predict = _images_and_predictor(spark, data_dir)
-    found = explaining.anchor_segments(F.col("pixels"), F.col("image_id"), predict, _SEGMENTS)
+    found = masking.anchor_segments(F.col("pixels"), F.col("image_id"), predict, _SEGMENTS)
     return images.withColumn("found", found).select("image_id", "found.*")
 
 
 def robustness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether shifted squares can change each photo's predicted class. The flip rate per class is reported."""
-    attacks = materialize(explaining.attack_with_squares(*_images_and_predictor(spark, data_dir), THUMBNAIL))
-    explaining.flip_rates(attacks).write.json(scratch_path(spark, "flip-rates"))
+    images, predict = _images_and_predictor(spark, data_dir)
+    attacks = materialize(SquareAttack(predict, THUMBNAIL).run(images))
+    flip_rates(attacks).write.json(scratch_path(spark, "flip-rates"))
     return attacks

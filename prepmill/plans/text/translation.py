@@ -31,6 +31,18 @@ def dev_translations(lines: DataFrame) -> Alignment:
     return Alignment(lines.where("split = 'dev'"), "output", "target")
 
 
+def _saved_or_learnt(lines: DataFrame, folder: str, min_count: int) -> Subwords:
+    learnt = None
+
+    def learn(path: str) -> None:
+        nonlocal learnt
+        learnt = SubwordLearner(training_token_counts(lines)).learn(min_count)
+        learnt.save(path)
+
+    saved = reuse_or_build(lines.sparkSession, folder, learn)
+    return learnt or Subwords.load(lines.sparkSession, saved)
+
+
 def build_translation_records(
     lines: DataFrame,
     output: str,
@@ -43,16 +55,9 @@ def build_translation_records(
 
     A rerun reuses the vocabulary in `output` and writes only the shards that are missing.
     """
-    spark, learnt = lines.sparkSession, []
-
-    def learn(path: str) -> None:
-        learnt.append(SubwordLearner(training_token_counts(lines)).learn(min_count))
-        learnt[0].save(path)
-
-    saved = reuse_or_build(spark, f"{output}/vocabulary", learn)
-    vocabulary = learnt[0] if learnt else Subwords.load(spark, saved)
+    vocabulary = _saved_or_learnt(lines, f"{output}/vocabulary", min_count)
     alignment = Alignment(lines, "source", "target")
-    reuse_or_build(spark, f"{output}/mismatched", alignment.mismatched().write.json)
+    reuse_or_build(lines.sparkSession, f"{output}/mismatched", alignment.mismatched().write.json)
     pairs = spread(alignment.pairs(numbered=True))
     for side in ("source", "target"):
         pairs = vocabulary.encode(pairs, F.col(side), f"{side}_ids")

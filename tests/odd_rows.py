@@ -57,7 +57,7 @@ def _lines(corpus: str, split: str, side: str, texts: list[str]) -> list[dict]:
 
 _AIR = '"yearbuilt": [1990, null], "overallqual": [7, 2.5e0]'
 _TYPED = '"labels": ["a.b", "c"], "types": '
-_CONTEXT = "  🙂 He lived (1895-1943). \a in\N{NO-BREAK SPACE}the 19, town\N{NARROW NO-BREAK SPACE}town"
+_CONTEXT = "  🙂 He lived (2203-2290). \a in\N{NO-BREAK SPACE}the 19, town\N{NARROW NO-BREAK SPACE}town"
 
 ODD_ROWS = {
     "documents": [{"doc_id": next(_ids), "text": text} for text in [None, "\n\nOne.\r\n\a\nTwo!\n", *ODD_TEXTS]],
@@ -165,7 +165,7 @@ ODD_ROWS = {
                 {
                     "context": _CONTEXT,
                     "qas": [
-                        _question([("1895", _CONTEXT.index("1895"))], "The 1895!", question="why " * 70),
+                        _question([("2203", _CONTEXT.index("2203"))], "The 2203!", question="why " * 70),
                         _question([("19", _CONTEXT.index("19,"))], "19 19"),
                         _question([(" 🙂", 1)], ""),
                         _question([("He ", 4)], "a an"),

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from prepmill.operators.explanations.masking import anchor_words, whole_text_predictor
 from prepmill.operators.metrics.supervised import classification_summary, curve_areas
-from prepmill.operators.models.explaining import anchor_words, whole_text_predictor
 from prepmill.operators.models.requests import RequestRouter
 from prepmill.operators.models.scoring import predicted_class
 from prepmill.operators.models.stored import ModelRepository, load_entry
