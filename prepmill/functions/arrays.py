@@ -59,6 +59,7 @@ def log_sum_exp(logits: Column) -> Column:
 
 
 def softmax(logits: Column) -> Column:
+    """Probabilities from logits, finite however large those are."""
     shifted = let(F.array_max(logits), lambda top: F.transform(logits, lambda x: F.exp(x - top)))
     return let(shifted, lambda odds: let(total(odds), lambda whole: F.transform(odds, lambda x: x / whole)))
 

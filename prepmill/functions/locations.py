@@ -7,6 +7,7 @@ _URL = r"(?s)\A(.*?)://([^/?#]*)([^?#]*)\??([^#]*)#?(.*)"
 
 
 def url_parts(url: Column) -> dict[str, Column]:
+    """The scheme ends at the first `://`; text without one has no parts."""
     names = ("scheme", "host", "path", "query", "fragment")
     return {name: F.regexp_extract(url, _URL, group) for group, name in enumerate(names, 1)}
 

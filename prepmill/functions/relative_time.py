@@ -39,4 +39,5 @@ def format_time(time: Column, pattern: str) -> Column:
 
 
 def relative_time(now: Column, expression: str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """`shift_time`, as text in the given pattern."""
     return format_time(shift_time(now, expression), pattern)

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 
 
 def numbers(column: pa.Array) -> np.ndarray:
+    """The values as a NumPy array; a null among numbers becomes NaN."""
     return column.to_numpy(zero_copy_only=False)
 
 
@@ -45,6 +46,7 @@ def skip_over(taken: np.ndarray, ranks: np.ndarray) -> np.ndarray:
 
 
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """Cut the values into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepmill.kernels.lists import offsets_of
+from prepmill.operators.sizing import row_bytes
+from prepmill.sources import files
 
 
 class Model(Protocol):
@@ -141,10 +143,13 @@ class ModelRepository:
         self.table = table
 
     def _entry(self, name: str) -> dict[str, Any]:
-        rows = self.table.where(F.col("name") == name).take(1)
+        loadable = F.when(row_bytes(self.table) <= files.MAX_MODEL_BYTES, F.struct("*"))
+        rows = self.table.where(F.col("name") == name).select(loadable.alias("entry")).take(1)
         if not rows:
             raise KeyError(f"the model repository has no {name}")
-        return rows[0].asDict(recursive=True)
+        if rows[0].entry is None:
+            raise ValueError(f"{name} is too large to load whole")
+        return rows[0].entry.asDict(recursive=True)
 
     def model(self, name: str) -> Model:
         return load_entry(self._entry(name))

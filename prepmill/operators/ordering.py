@@ -25,6 +25,8 @@ _MAX_FINALISTS = 1_000_000
 
 
 class Numbered(NamedTuple):
+    """Numbered rows and how many they are."""
+
     rows: DataFrame
     count: int
 

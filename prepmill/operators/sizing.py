@@ -31,13 +31,18 @@ def _bytes_sql(value: str, dtype: DataType) -> str:
     return _WORD
 
 
+def row_bytes(df: DataFrame) -> Column:
+    """The uncompressed size of a row of `df`."""
+    return F.expr(" + ".join([_WORD, *(_bytes_sql(quote(field.name), field.dataType) for field in df.schema)]))
+
+
 def measure_bytes(df: DataFrame) -> int:
-    """The uncompressed size of the rows, measured by a scan rather than estimated from the plan."""
-    row = " + ".join(_bytes_sql(quote(field.name), field.dataType) for field in df.schema)
-    return df.selectExpr(f"sum({_WORD} + {row})").collect()[0][0] or 0
+    """The size of all rows, measured by a scan rather than estimated from the plan."""
+    return df.select(F.sum(row_bytes(df))).collect()[0][0] or 0
 
 
 def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may have to be broadcast, by the session's setting."""
     return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 

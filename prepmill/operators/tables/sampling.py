@@ -22,6 +22,7 @@ MAX_CELL_BUDGET = 10_000_000
 
 
 def expand_copies(sample: DataFrame) -> DataFrame:
+    """Repeat each row of a sample as often as its `copies` say."""
     return sample.withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).drop("copies")
 
 

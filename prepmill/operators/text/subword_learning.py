@@ -119,6 +119,8 @@ def _suffixes(tokens: DataFrame, pieces: DataFrame) -> DataFrame:
 
 
 class Trial(NamedTuple):
+    """A minimum count and the size of the vocabulary that it gives."""
+
     min_count: int
     size: int
 

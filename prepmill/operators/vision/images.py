@@ -17,6 +17,8 @@ VALUES_PER_STEP = 1 << 18
 
 
 class ImageShape(NamedTuple):
+    """The layout of the bytes of an image."""
+
     channels: int
     height: int
     width: int

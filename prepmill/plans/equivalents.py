@@ -10,5 +10,6 @@ from pathlib import Path
 
 
 def equivalent_sql(query: Callable) -> str | None:
+    """The SQL for a query function, or None if it has none."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return path.read_text() if path.exists() else None

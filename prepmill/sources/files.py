@@ -12,6 +12,9 @@ from urllib.parse import quote
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
+# A model or supplied vocabulary is loaded whole and sent to every task that applies it.
+MAX_MODEL_BYTES = 1 << 30
+
 
 class FileInfo(NamedTuple):
     path: str
@@ -81,12 +84,14 @@ def publish(spark: SparkSession, staged: str, final: str) -> None:
         raise OSError(f"cannot rename {staged} to {final}")
 
 
-def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
-    """The content of a small file, or the first `limit` bytes of any file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a model, a vocabulary or another file of at most `MAX_MODEL_BYTES`."""
+    if size(spark, path) > MAX_MODEL_BYTES:
+        raise ValueError(f"{path} is too large to load whole")
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 

@@ -47,6 +47,7 @@ def _frame(messages: pa.Array, crc: Crc32c) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shard_paths(prefix: str, shards: int, compress: bool = True) -> list[str]:
+    """The final name of each shard."""
     return [f"{prefix}-{shard:05d}-of-{shards:05d}.tfrecord{'.gz' if compress else ''}" for shard in range(shards)]
 
 

@@ -19,6 +19,8 @@ from prepmill.streaming.tables import AppendTable, UpsertTable, feed
 
 
 class RunningJob(NamedTuple):
+    """A started streaming query and the table that it writes."""
+
     query: StreamingQuery
     table: AppendTable
 

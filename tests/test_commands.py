@@ -36,6 +36,17 @@ def test_query(run, data, capsys):
     assert "n_boxes" in json.loads(capsys.readouterr().out)
 
 
+def test_cleaned_and_reduced_tables_keep_their_other_columns(spark, run, tmp_path):
+    table = spark.range(20).selectExpr("id", "if(id = 9, 999, id) AS x", "nullif(id % 5, 4) AS noise", "-id AS y")
+    table.write.parquet(f"{tmp_path}/raw")
+    run("drop-rows --table @raw --output @dense --column id --low 2")
+    run("drop-outliers --table @raw --columns x,y --output @usual")
+    run("select-features --train @usual --held-out @dense --label y --candidates noise,x --count 1 --output @out")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/usual"), table.where("id != 9"))
+    expected = table.where("id >= 2 AND noise IS NOT NULL").drop("noise")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/held_out"), expected)
+
+
 def test_ad_features_take_a_delimiter_and_a_threshold(spark, run, tmp_path):
     files = {"train": _ad_lines(3, ";"), "eval": _ad_lines(2, ";")}
     run("ad-features --train @train --held-out @eval --output @out --delimiter ; --min-count 2 --shards 1", files)

@@ -16,6 +16,7 @@ from prepmill.operators.models.stored import ModelRepository, load_entry
 from prepmill.plans.ingest.uploads import request_typed_cells
 from prepmill.plans.inputs import model_repository
 from prepmill.plans.serving import explaining, predicting
+from prepmill.sources import files
 from prepmill.sources.tables import local_table
 from tests.plain import (
     is_number,
@@ -151,6 +152,15 @@ def test_onnx_model_from_the_repository(spark):
         repository.model("other")
 
 
+def test_an_oversized_model_is_refused_before_it_is_loaded(spark, data, monkeypatch):
+    monkeypatch.setattr(files, "MAX_MODEL_BYTES", 1000)
+    assert model_repository(spark, data.path).model("air_linear").classes == ["N", "Y"]
+    with pytest.raises(ValueError, match="too large"):
+        model_repository(spark, data.path).model("air_trees")
+    with pytest.raises(ValueError, match="too large"):
+        files.read_bytes(spark, f"{data.path}/model_store.parquet")
+
+
 def test_top_classes_and_their_metrics(spark, data):
     model, expected, assessed = data.model("photo_classifier"), [], []
     for photo in readable_photos(data):
