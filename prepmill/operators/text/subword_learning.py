@@ -33,6 +33,7 @@ from prepmill.workspace import materialize
 _SCHEMA = "min_count bigint, piece string, n bigint"
 # Subtrees below this depth are settled first, which splits the work on a frequent first character.
 _SUBTREE_DEPTH = 3
+_FIRST_REACH = 128
 
 _Counted = tuple[int, str, int]
 
@@ -93,11 +94,11 @@ def _settled(suffixes: DataFrame, subtree: str, depth: int, tasks: int) -> DataF
     return subtrees.sortWithinPartitions("min_count", "piece").mapInArrow(run, _SCHEMA)
 
 
-def _suffixes(tokens: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The partly summed counts of the token suffixes that begin where a piece begins."""
+def _suffixes(tokens: DataFrame, pieces: DataFrame, reach: int) -> DataFrame:
+    """The partly summed counts of the token suffixes that begin where a piece begins, up to `reach` characters."""
     if not fits_broadcast(pieces):
         cuts = cut_by_join(tokens, pieces.drop("n"), ["min_count"])
-        suffix = F.expr("explode(transform(cut, (_, at) -> array_join(slice(cut, at + 1, size(cut)), '')))")
+        suffix = F.expr(f"explode(transform(cut, (_, i) -> left(array_join(slice(cut, i + 1, {reach}), ''), {reach})))")
         return cuts.withColumn("piece", suffix).groupBy("min_count", "piece").agg(F.sum("n").alias("n"))
     table = pieces.toArrow().group_by("min_count").aggregate([("piece", "list")]).to_pydict()
     shared = tokens.sparkSession.sparkContext.broadcast(
@@ -108,11 +109,11 @@ def _suffixes(tokens: DataFrame, pieces: DataFrame) -> DataFrame:
         vocabularies = shared.value
         for batch in batches:
             counts = Counter()
-            for min_count, rest, n in _rows(batch):
-                known, longest = vocabularies[min_count]
-                for piece in longest_matches(rest, known, known, longest):
-                    counts[min_count, rest] += n
-                    rest = rest[len(piece) :]
+            for min_count, token, n in _rows(batch):
+                (known, longest), start = vocabularies[min_count], 0
+                for piece in longest_matches(token, known, known, longest):
+                    counts[min_count, token[start : start + reach]] += n
+                    start += len(piece)
             yield from _batches((*key, n) for key, n in counts.items())
 
     return tokens.mapInArrow(cut, _SCHEMA)
@@ -134,6 +135,7 @@ class SubwordLearner:
         always = local_table(self._spark, [("".join(RESERVED) + ESCAPE_CHARACTERS,)], "token string")
         characters = self._tokens.select("token").union(always).select(F.explode(F.split("token", "")).alias("piece"))
         self._alphabet = materialize(characters.distinct())
+        self._longest_token = self._tokens.agg(F.max(F.length("token"))).collect()[0][0] or 0
 
     def _learn(self, min_counts: Sequence[int]) -> DataFrame:
         """The pieces, with their final counts, for each of the minimum counts."""
@@ -142,11 +144,24 @@ class SubwordLearner:
         tokens = self._tokens.repartition(tasks).selectExpr(each, "token", "n")
         pieces = alphabet = self._alphabet.selectExpr(each, "piece", "0L AS n")
         for _ in range(self._iterations):
-            deep = _settled(_suffixes(tokens, pieces), f"left(piece, {_SUBTREE_DEPTH})", _SUBTREE_DEPTH, tasks)
+            pieces = self._next_pieces(tokens, pieces, alphabet, tasks)
+        return pieces
+
+    def _next_pieces(self, tokens: DataFrame, pieces: DataFrame, alphabet: DataFrame, tasks: int) -> DataFrame:
+        """One iteration. All suffixes of a very long token would be huge, so they are first followed only so far.
+
+        If no substring of that length becomes a piece, no longer one can, and the result is exact. Otherwise the
+        iteration is repeated with a longer reach.
+        """
+        reach = _FIRST_REACH
+        while True:
+            deep = _settled(_suffixes(tokens, pieces, reach), f"left(piece, {_SUBTREE_DEPTH})", _SUBTREE_DEPTH, tasks)
             # A piece that is settled already stays one wherever it lands, and hands nothing to its prefixes.
             top = f"if(length(piece) < {_SUBTREE_DEPTH}, left(piece, 1), piece)"
-            pieces = materialize(_settled(deep.union(alphabet), top, 2, tasks))
-        return pieces
+            found = materialize(_settled(deep.union(alphabet), top, 2, tasks))
+            if reach >= self._longest_token or found.where(F.length("piece") == reach).isEmpty():
+                return found
+            reach *= 8
 
     def _numbered(self, pieces: DataFrame, min_count: int) -> Subwords:
         own = number_rows(pieces.where(F.col("min_count") == min_count), [F.desc("n"), F.desc("piece")]).rows

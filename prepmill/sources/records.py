@@ -51,6 +51,12 @@ def shard_paths(prefix: str, shards: int, compress: bool = True) -> list[str]:
     return [f"{prefix}-{shard:05d}-of-{shards:05d}.tfrecord{'.gz' if compress else ''}" for shard in range(shards)]
 
 
+def _existing_shards(spark: SparkSession, prefix: str) -> dict[str, int]:
+    """The names of the shards that are there, each with the number of shards in its set."""
+    found = files.matching(spark, f"{prefix}-[0-9]*-of-[0-9]*.tfrecord*")
+    return {file.name: int(file.name.rpartition("-of-")[2].partition(".")[0]) for file in found}
+
+
 def _shard_writer(folder: str, compress: bool) -> Callable:
     """The task that writes rows, sorted by shard, to hidden files and reports their names."""
 
@@ -94,7 +100,7 @@ def write_records(
     """
     spark = df.sparkSession
     folder, stem = files.qualified(spark, prefix).rsplit("/", 1)
-    present = {file.name for file in files.matching(spark, f"{folder}/{stem}-[0-9]*-of-[0-9]*.tfrecord*")}
+    present = _existing_shards(spark, prefix).keys()
     names = shard_paths(stem, shards, compress)
     if present - set(names if resume else ()):
         raise FileExistsError(f"{prefix} has shards of an earlier run")
@@ -135,8 +141,11 @@ def write_shuffled(
     seed: int = 0,
     **options: bool,
 ) -> int:
-    """`write_records` in a random order that depends only on the seed and each row's `key`."""
-    shards = shards or task_count(df)
+    """`write_records` in a random order that depends only on the seed and each row's `key`.
+
+    Without a number of `shards`, that of an interrupted earlier run applies, or else one that suits the data.
+    """
+    shards = shards or max(_existing_shards(df.sparkSession, prefix).values(), default=0) or task_count(df)
     shard = random_below(shards, seed, "shard", *key)
     order = random_bits(seed, "record order", *key)
     return write_records(df, prefix, features, shards, shard, [order], **options)

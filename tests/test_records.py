@@ -137,7 +137,7 @@ def test_a_rerun_writes_only_missing_shards(spark, tmp_path):
         write_shuffled(*arguments)
     assert write_shuffled(*arguments, resume=True) == 0
     max(folder.glob("t-*"), key=lambda path: path.stat().st_size).unlink()
-    assert 0 < write_shuffled(*arguments, resume=True) < 6
+    assert 0 < write_shuffled(*arguments[:-1], resume=True) < 6
     assert len(list(folder.glob("t-*"))) == 12
     assert_same_rows(read_records(spark, f"{folder}/t-*", "id bigint"), spark.range(6))
 

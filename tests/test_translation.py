@@ -98,6 +98,13 @@ def test_subwords_decode_to_the_text_at_any_vocabulary_size(spark, either_size):
     )
 
 
+@pytest.mark.parametrize("times", [1, 3])
+def test_a_long_token_is_counted_exactly_whether_or_not_it_becomes_a_piece(spark, times):
+    counts = Counter({"".join(np.random.default_rng(0).choice(list("abcd"), 300)): times, "abba": 2})
+    vocabulary = SubwordLearner(local_table(spark, counts.items(), "token string, n bigint")).learn(3)
+    assert_same_rows(vocabulary.pieces, enumerate(_learn(counts, 3)))
+
+
 def test_translation_records_and_a_rerun(spark, data, tokens, tmp_path):
     ids = {piece: at for at, piece in enumerate(_learn(tokens, 6))}
     numbers = Counter()
