@@ -127,7 +127,8 @@ def test_census_features_and_reuse_of_cleaned_files(spark, data, tmp_path):
         {row.pair_bucket for row in own} for own in grouped(rows, lambda row: (row.education, row.occupation)).values()
     ]
     assert all(len(buckets) == 1 and 0 <= min(buckets) < 1000 for buckets in pairs)
-    assert len(set.union(*pairs)) > 0.8 * len(pairs)
+    # As many buckets are in use as a uniform hash fills with that many inputs.
+    assert len(set.union(*pairs)) == pytest.approx(1000 * (1 - 0.999 ** len(pairs)), rel=0.07)
     assert build_census_features(lines.limit(0), str(tmp_path)).count() == len(rows)
 
 
