@@ -14,25 +14,48 @@ from prepmill.operators.sizing import fits_broadcast, shuffle_width
 from prepmill.workspace import materialize
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """`table`, marked for broadcast if its measured size allows. For joins on a key that cannot be hot."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The most frequent keys, as many as there are tasks. No other key can hold more than one task's share of rows."""
+    sizes = facts.where(all_present(on)).groupBy(*map(named, on)).agg(F.count("*").alias("_rows"))
+    largest = sizes.orderBy(F.desc("_rows"), *map(named, on)).limit(shuffle_width(facts.sparkSession))
+    return largest.drop("_rows")
+
+
 def join_lookup(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", small: bool | None = None
 ) -> DataFrame:
     """Join `facts` to a table that is unique in `on`. Pass `small` if its size has been checked already.
 
-    With a large table, the keys that hold more than one task's share of the facts are joined to a broadcast of just
-    their rows; there are fewer such keys than tasks. Only the evenly spread rest is shuffled.
+    `how` is `left`, `inner`, `left_semi` or `left_anti`. With a large table, a pass over the keys alone finds the hot
+    ones. Their facts get their match from a broadcast of just those rows and then cross the shuffle under a salt, so
+    that only evenly spread keys meet the table. The facts are never written out.
     """
     on = list(on)
     if fits_broadcast(table) if small is None else small:
         return facts.join(F.broadcast(table), on, how)
-    facts = materialize(facts)
-    fair_share = facts.count() // shuffle_width(facts.sparkSession)
-    sizes = facts.groupBy(*map(named, on)).agg(F.count("*").alias("_hot_rows"))
-    hot_keys = F.broadcast(materialize(sizes.where(F.col("_hot_rows") > fair_share)))
-    marked = facts.join(hot_keys, on, "left")
-    is_cold = F.col("_hot_rows").isNull() & all_present(on)
-    hot = marked.where(~is_cold).join(F.broadcast(table.join(hot_keys, on, "left_semi")), on, how)
-    return hot.unionByName(marked.where(is_cold).join(table, on, how)).drop("_hot_rows")
+    keys, values = [named(name) for name in on], [name for name in table.columns if name not in on]
+    entries = table.select(*keys, F.struct(F.lit(True).alias("_found"), *map(named, values)).alias("_entry"))
+    hot = F.broadcast(materialize(hot_keys(facts, on)))
+    hot_entries = materialize(hot.join(entries.join(hot, on, "left_semi"), on, "left"))
+    hot_entries = broadcast_if_small(hot_entries.select(*keys, F.struct("_entry").alias("_hot")))
+
+    def salted(salt: Column) -> Column:
+        return F.struct(*keys, salt.alias("_salt")).alias("_salted")
+
+    is_cold = F.col("_hot").isNull() & all_present(on)
+    marked = facts.join(hot_entries, on, "left")
+    marked = marked.select("*", salted(F.when(is_cold, 0).otherwise(F.spark_partition_id() + 1)))
+    joined = marked.join(entries.select(salted(F.lit(0)), "_entry"), "_salted", "left")
+    entry = F.coalesce("_hot._entry", "_entry")
+    if how != "left":
+        joined = joined.where(entry.isNull() if how == "left_anti" else entry.isNotNull())
+    found = [entry[name].alias(name) for name in values] if how in ("left", "inner") else []
+    return joined.select(*keys, *(named(name) for name in facts.columns if name not in on), *found)
 
 
 class ListLookup:

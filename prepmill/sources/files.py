@@ -1,11 +1,13 @@
 """File operations on any file system Spark can reach.
 
 The application goes through Hadoop, like Spark's own readers. Python tasks have no JVM and go through Arrow.
-Nothing here replaces or removes an existing file.
+Nothing here replaces an existing file, and only the temporary folders made here are ever removed.
 """
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 from urllib.parse import quote
 
@@ -66,15 +68,31 @@ def create_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create the folder {path}")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in `parent` that goes away when the application ends."""
+def _create_unique_folder(spark: SparkSession, parent: str) -> str:
     path = f"{parent.rstrip('/')}/prepmill-{uuid.uuid4().hex}"
     create_folder(spark, path)
+    return path
+
+
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, uniquely named folder in `parent` that goes away when the application ends."""
+    path = _create_unique_folder(spark, parent)
     system, location = _locate(spark, path)
     system.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, uniquely named folder in `parent` that goes away when the block ends."""
+    path = _create_unique_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+
+
 def publish(spark: SparkSession, staged: str, final: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
     system, target = _locate(spark, final)

@@ -3,23 +3,24 @@
 Nothing is held on an executor's own disk or memory, so losing one only reruns its tasks.
 """
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from prepmill.sources import files
 
+_SCOPE_PROPERTY = "prepmill.scratchScope"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without the setting."""
+    """The folder that all executors can reach. Where the session names none, it lies in the session's warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="prepmill-")
+        folder = files.create_temporary_folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -31,8 +32,22 @@ def _application_folder(spark: SparkSession, parent: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the shared folder. It lasts until the enclosing `scratch_scope` or the application ends."""
+    folder = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or _application_folder(spark, shared_folder(spark))
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables that this thread makes inside the block when it ends, as a lasting stream must."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
 def store(df: DataFrame, path: str) -> DataFrame:

@@ -14,8 +14,9 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         # Small tables should still span several partitions, as large ones do.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256b",
