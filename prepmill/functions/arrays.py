@@ -1,5 +1,6 @@
 """Expressions on lists: padding, indicator vectors, softmax and n-grams."""
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -49,6 +50,20 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """Each entry combined with all before it. Doubling the reach at each step keeps long lists at n log n work."""
+
+    def widen(so_far: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(so_far, lambda x, at: F.when(at >= reach, combine(so_far[at - reach], x)).otherwise(x))
+
+    def scan(bound: Column) -> Column:
+        last_step = F.log2(F.greatest(F.size(bound), F.lit(1)) + 0.5).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), last_step), bound, widen)
+
+    return let(values, scan)
+
+
 def dot(left: Column, right: Column) -> Column:
     return total(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
 

@@ -1,6 +1,6 @@
 """Conversions between Arrow columns and NumPy arrays that touch no Python object per row."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -100,6 +100,18 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
             yield batch.slice(start, rows)
 
 
+def in_whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The same rows, which are sorted by the numeric `keys`, in non-empty batches that never cut a group apart."""
+    carried = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*carried, batch])
+        last = np.flatnonzero(run_starts(*(numbers(batch[key]) for key in keys)))[-1]
+        carried = [batch.slice(last)]
+        if last:
+            yield batch.slice(0, last)
+    yield from carried
+
+
 def in_steps(step: Callable[..., pa.Array], rows: int, *columns: pa.Array) -> pa.Array:
     """`step(*columns)`, computed at most `rows` at a time to bound its working memory."""
     starts = range(0, max(len(columns[0]), 1), rows)
