@@ -87,6 +87,12 @@ def to_binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
 
 
+def join_binary(parts: pa.Array, counts: np.ndarray) -> pa.Array:
+    """Concatenate consecutive binary values, `counts` of them at a time."""
+    data, lengths = to_bytes(parts)
+    return to_binary(data, np.diff(offsets_of(lengths)[offsets_of(counts)]))
+
+
 def matrix_to_binary(matrix: np.ndarray) -> pa.Array:
     """The raw bytes of each entry of the first axis."""
     width = matrix.itemsize * np.prod(matrix.shape[1:], dtype=np.int64)

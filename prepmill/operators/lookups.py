@@ -1,6 +1,6 @@
 """Joins against a table with one row per key: broadcast while it is small, safe from hot keys when it is not."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from prepmill.functions.columns import all_present, named
-from prepmill.kernels.lists import lengths_of, numbers, to_lists
+from prepmill.kernels.lists import in_slices, lengths_of, numbers, to_lists
 from prepmill.operators.sizing import fits_broadcast, shuffle_width
 from prepmill.workspace import materialize
 
+CodeStep = Callable[[pa.RecordBatch, pa.Array], pa.RecordBatch]
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """`table`, marked for broadcast if its measured size allows. For joins on a key that cannot be hot."""
@@ -27,20 +29,26 @@ def hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def join_lookup(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", small: bool | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    small: bool | None = None,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts` to a table that is unique in `on`. Pass `small` if its size has been checked already.
 
     `how` is `left`, `inner`, `left_semi` or `left_anti`. With a large table, a pass over the keys alone finds the hot
     ones. Their facts get their match from a broadcast of just those rows and then cross the shuffle under a salt, so
-    that only evenly spread keys meet the table. The facts are never written out.
+    that only evenly spread keys meet the table. The facts are never written out. Where they are costly to compute,
+    name a cheaper `key_source` with the same keys for that pass.
     """
     on = list(on)
     if fits_broadcast(table) if small is None else small:
         return facts.join(F.broadcast(table), on, how)
     keys, values = [named(name) for name in on], [name for name in table.columns if name not in on]
     entries = table.select(*keys, F.struct(F.lit(True).alias("_found"), *map(named, values)).alias("_entry"))
-    hot = F.broadcast(materialize(hot_keys(facts, on)))
+    hot = F.broadcast(materialize(hot_keys(facts if key_source is None else key_source, on)))
     hot_entries = materialize(hot.join(entries.join(hot, on, "left_semi"), on, "left"))
     hot_entries = broadcast_if_small(hot_entries.select(*keys, F.struct("_entry").alias("_hot")))
 
@@ -58,17 +66,35 @@ def join_lookup(
     return joined.select(*keys, *(named(name) for name in facts.columns if name not in on), *found)
 
 
+def replicate(df: DataFrame, copies: Column, name: str) -> DataFrame:
+    """`copies` of each row, at least one, numbered from 0 in `name`.
+
+    They are made in two steps with a shuffle between, so no task makes more than their square root from one row.
+    """
+    counted = df.withColumn("_copies", copies).withColumn("_step", F.ceil(F.sqrt("_copies")))
+    firsts = counted.withColumn(name, F.expr("explode(sequence(0L, _copies - 1, _step))"))
+    numbers = F.sequence(named(name), F.least(named(name) + F.col("_step"), F.col("_copies")) - 1)
+    spread = firsts.repartition(shuffle_width(df.sparkSession))
+    return spread.withColumn(name, F.explode(numbers)).drop("_copies", "_step")
+
+
+def _codes_of(lists: pa.Array, index: pd.Index, codes: pa.Array) -> pa.Array:
+    entries = lists.flatten().dictionary_encode()
+    rows = index.get_indexer(numbers(entries.dictionary))
+    return codes.take(pa.array(rows, mask=rows < 0)).take(entries.indices)
+
+
 class ListLookup:
     """Replaces every entry of a list by its code in a table of distinct, non-null values and their codes.
 
     A small table is broadcast and the rows stay where they are. With a large one the lists are taken apart, joined
-    and put together again.
+    and put together again. Pass `small` if the size has been checked already.
     """
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, small: bool | None = None):
         self.table = table.toDF("_value", "_code")
         self._shared = None
-        if fits_broadcast(self.table):
+        if fits_broadcast(self.table) if small is None else small:
             values, codes = (column.combine_chunks() for column in self.table.toArrow().columns)
             self._shared = table.sparkSession.sparkContext.broadcast((pd.Index(numbers(values)), codes))
 
@@ -80,14 +106,21 @@ class ListLookup:
 
         @F.arrow_udf(ArrayType(self.table.schema["_code"].dataType))
         def look_up(lists: pa.Array) -> pa.Array:
-            index, codes = shared.value
-            entries = lists.flatten().dictionary_encode()
-            rows = index.get_indexer(numbers(entries.dictionary))
-            found = codes.take(pa.array(rows, mask=rows < 0)).take(entries.indices)
+            found = _codes_of(lists, *shared.value)
             return to_lists(found if default is None else found.fill_null(default), lengths_of(lists))
 
         return df.withColumn(output, look_up(values))
 
+    def map_batches(self, df: DataFrame, column: str, step: CodeStep, schema: str, rows: int = 10_000) -> DataFrame:
+        """The results of `step` for at most `rows` rows at a time and the codes of their lists `column`, end to end."""
+        shared = self._shared
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_slices(batches, rows):
+                yield step(batch, _codes_of(batch[column], *shared.value) if shared else batch["_found"].flatten())
+
+        return (df if shared else self._join(df, named(column), "_found", None)).mapInArrow(run, schema)
+
     def _join(self, df: DataFrame, values: Column, output: str, default: object) -> DataFrame:
         rows = materialize(df.withColumns({"_row": F.monotonically_increasing_id(), "_values": values}))
         entries = rows.select("_row", F.posexplode("_values").alias("_at", "_value"))

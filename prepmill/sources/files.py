@@ -1,21 +1,18 @@
 """File operations on any file system Spark can reach.
 
 The application goes through Hadoop, like Spark's own readers. Python tasks have no JVM and go through Arrow.
-Nothing here replaces an existing file, and only the temporary folders made here are ever removed.
+Nothing here replaces an existing file, and only folders made here are ever removed.
 """
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any, NamedTuple
 from urllib.parse import quote
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
-# A model or supplied vocabulary is loaded whole and sent to every task that applies it.
-MAX_MODEL_BYTES = 1 << 30
+_READ_BYTES = 64 << 20
 
 
 class FileInfo(NamedTuple):
@@ -68,29 +65,27 @@ def create_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create the folder {path}")
 
 
-def _create_unique_folder(spark: SparkSession, parent: str) -> str:
-    path = f"{parent.rstrip('/')}/prepmill-{uuid.uuid4().hex}"
-    create_folder(spark, path)
-    return path
+class OwnFolder:
+    """A new, uniquely named folder in `parent`. Having made it, its holder may also remove it."""
 
+    def __init__(self, spark: SparkSession, parent: str, label: str = "prepmill"):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+        create_folder(spark, self.path)
+        self._system, self._location = _locate(spark, self.path)
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in `parent` that goes away when the application ends."""
-    path = _create_unique_folder(spark, parent)
-    system, location = _locate(spark, path)
-    system.deleteOnExit(location)
-    return path
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
 
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._location)
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new, uniquely named folder in `parent` that goes away when the block ends."""
-    path = _create_unique_folder(spark, parent)
-    try:
-        yield path
-    finally:
-        system, location = _locate(spark, path)
-        system.delete(location, True)
+
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, uniquely named folder in `parent` that goes away when the application ends."""
+    folder = OwnFolder(spark, parent)
+    folder.remove_at_exit()
+    return folder.path
 
 
 def publish(spark: SparkSession, staged: str, final: str) -> None:
@@ -103,13 +98,11 @@ def publish(spark: SparkSession, staged: str, final: str) -> None:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The content of a model, a vocabulary or another file of at most `MAX_MODEL_BYTES`."""
-    if size(spark, path) > MAX_MODEL_BYTES:
-        raise ValueError(f"{path} is too large to load whole")
+    """The whole content of a file, such as a model that tasks need in one piece."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return b"".join(iter(lambda: bytes(stream.readNBytes(_READ_BYTES)), b""))
     finally:
         stream.close()
 

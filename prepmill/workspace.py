@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from prepmill.sources import files
 
@@ -41,13 +41,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables that this thread makes inside the block when it ends, as a lasting stream must."""
     context = spark.sparkContext
-    outer = context.getLocalProperty(_SCOPE_PROPERTY)
-    with files.temporary_folder(spark, shared_folder(spark)) as folder:
-        context.setLocalProperty(_SCOPE_PROPERTY, folder)
-        try:
-            yield
-        finally:
-            context.setLocalProperty(_SCOPE_PROPERTY, outer)
+    outer, folder = context.getLocalProperty(_SCOPE_PROPERTY), files.OwnFolder(spark, shared_folder(spark))
+    context.setLocalProperty(_SCOPE_PROPERTY, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        folder.remove()
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
@@ -61,6 +61,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return store(df, scratch_path(df.sparkSession, "table"))
 
 
+def materialize_measured(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, tuple]:
+    """Like `materialize`, along with aggregates that are taken over the rows as they are written."""
+    observation, names = Observation(), [f"value{number}" for number in range(len(aggregates))]
+    table = materialize(df.observe(observation, *(value.alias(name) for value, name in zip(aggregates, names))))
+    return table, tuple(map(observation.get.get, names))
+
+
 def snapshot(df: DataFrame) -> DataFrame:
     """Like `materialize`, for rows of long lists that are read whole: a checkpoint copies what Parquet would encode."""
     shared_folder(df.sparkSession)

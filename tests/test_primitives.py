@@ -69,13 +69,12 @@ def test_top_k_per_group(skewed, k):
     assert ("WindowGroupLimit" in plan_of(result)) == (k == 3)
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_join_keeps_hot_and_null_keys(spark, skewed, either_size, how):
-    codes = {"hot": 1, "a": 2, "unused": 3}
-    result = join_lookup(skewed, local_table(spark, codes.items(), "grp string, code int"), ["grp"], how)
-    assert_same_rows(
-        result.select("key", "code"), [(key, codes.get(g)) for key, g, _ in ROWS if how == "left" or g in codes]
-    )
+    codes = local_table(spark, [("hot", 1), ("a", None), ("unused", 3), (None, 4)], "grp string, code int")
+    result, expected = join_lookup(skewed, codes, ["grp"], how), skewed.join(codes, "grp", how)
+    assert result.columns == expected.columns
+    assert_same_rows(result, expected)
 
 
 def test_list_lookup_keeps_order_repeats_and_copies(spark, either_size):
@@ -117,7 +116,9 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark, skewed):
     assert all(files.qualified(spark, path).startswith(folder) for path in materialize(skewed).inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_setting_the_shared_folder_lies_in_the_warehouse(spark, tmp_path):
+    chosen = []
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    conf = {"spark.sql.warehouse.dir": str(tmp_path)}
+    folder = shared_folder(SimpleNamespace(sparkContext=context, conf=conf, _jvm=spark._jvm, _jsc=spark._jsc))
+    assert chosen == [folder] == [str(path) for path in tmp_path.iterdir()]
