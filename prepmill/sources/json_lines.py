@@ -1,26 +1,48 @@
 """JSON text in and out: strict parsing, records with a fixed schema, and prediction requests."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from prepmill.functions.arrays import let
 from prepmill.functions.columns import named, once
 from prepmill.functions.json_values import as_list, as_object, as_type
+from prepmill.kernels.oversized_json import abridge
 
+LONG_STRINGS = "_long_strings"
 
-def with_json(df: DataFrame, column: str, output: str) -> DataFrame:
-    """Add `output`: the text in `column` as a variant, null unless it is exactly one JSON value.
 
-    Where an object repeats a key the last value counts. Spark decides that by a session setting, which this turns on.
-    """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def _parse_whole(text: Column) -> Column:
     # Spark's parser stops after the first value. Inside a list that ends in the text's own hash, anything that
     # follows the value either breaks the list or keeps the parser from reaching that hash in second place.
-    text, seal = named(column), F.xxhash64(named(column))
+    seal = F.xxhash64(text)
     sealed = as_list(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))))
-    parsed = F.col(output)
-    whole = (F.size(parsed) == 2) & (F.get(parsed, 1).try_cast("bigint") == seal)
-    return df.withColumn(output, once(sealed)).withColumn(output, F.when(whole, F.get(parsed, 0)))
+    return let(sealed, lambda pair: F.when((F.size(pair) == 2) & (F.get(pair, 1).try_cast("bigint") == seal), pair[0]))
+
+
+def with_json(df: DataFrame, column: str, output: str) -> DataFrame:
+    """Add `output`: the text in `column` as a variant, null unless it is exactly one JSON value.
+
+    Where an object repeats a key the last value counts. Texts are parsed in the JVM. The few that fail there get a
+    second reading without limits on depth or on the length of strings and numbers, which moves their long strings to
+    the added column `LONG_STRINGS`. So pass every string taken from the variant through `in_full`.
+    """
+    rewritten = pa.struct([("text", pa.string()), ("strings", pa.map_(pa.string(), pa.string()))])
+
+    @F.arrow_udf("text string, strings map<string, string>")
+    def abridged(texts: pa.Array) -> pa.Array:
+        return pa.array(map(abridge, texts.to_numpy(zero_copy_only=False)), rewritten)
+
+    first = df.withColumn(output, once(_parse_whole(named(column))))
+    second = first.withColumn("_abridged", once(abridged(F.when(F.isnull(output), named(column)))))
+    parsed = {output: F.coalesce(output, F.try_parse_json("_abridged.text")), LONG_STRINGS: F.col("_abridged.strings")}
+    return second.withColumns(parsed).drop("_abridged")
+
+
+def in_full(string: Column) -> Column:
+    """A key or string value of a variant that `with_json` added, whatever its length."""
+    return F.coalesce(F.col(LONG_STRINGS)[string], string)
 
 
 def parse_json_records(lines: DataFrame, schema: str, column: str = "line") -> tuple[DataFrame, DataFrame]:
@@ -34,11 +56,13 @@ def parse_json_records(lines: DataFrame, schema: str, column: str = "line") -> t
     parsed = with_json(lines, column, "_value").withColumn("_objects", once(objects))
     accepted = F.forall("_objects", lambda found: found.isNotNull())
     others = [named(name) for name in lines.columns if name != column]
-    records = parsed.where(accepted).select(*others, F.posexplode("_objects").alias("record_no", "_record"))
-    fields = (
-        as_type(F.col("_record")[field.name], field.dataType.simpleString()).alias(field.name)
-        for field in StructType.fromDDL(schema)
-    )
+    records = parsed.where(accepted).select("*", F.posexplode("_objects").alias("record_no", "_record"))
+
+    def typed(field: StructField) -> Column:
+        cell = as_type(F.col("_record")[field.name], field.dataType.simpleString())
+        return (in_full(cell) if isinstance(field.dataType, StringType) else cell).alias(field.name)
+
+    fields = map(typed, StructType.fromDDL(schema))
     reason = F.when(value.isNull(), "not JSON").otherwise("not an object or a list of objects").alias("error")
     return records.select(*others, "record_no", *fields), parsed.where(~accepted).select(*others, column, reason)
 
