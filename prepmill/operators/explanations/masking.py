@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from prepmill.functions.draws import random_bits
 from prepmill.kernels.lists import to_matrix
 from prepmill.kernels.streams import generator
+from prepmill.operators.models.stored import attempt
 from prepmill.operators.vision.images import VALUES_PER_STEP, ImageShape
 
 # From a matrix of images, one per row, to a matrix of class probabilities.
@@ -83,25 +85,35 @@ def _predict_masked(predict: ImagePredictor, image: np.ndarray, segments: np.nda
 
 
 def segment_weights(
-    pixels: Column, key: Column, predict: ImagePredictor, segments: np.ndarray, samples: int = 1000, seed: int = 0
+    pixels: Column,
+    key: Column,
+    predict: ImagePredictor,
+    segments: np.ndarray,
+    top: int = 1,
+    samples: int = 1000,
+    seed: int = 0,
 ) -> Column:
-    """The struct (`class_no`, `weights`): how much showing each segment adds to the top class's probability.
+    """For each of the `top` classes, (`class_no`, `weights`): how much showing each segment adds to its probability.
 
-    The weights are those of a linear fit over images in which each segment is blacked out half the time.
+    The weights are those of a linear fit over images in which each segment is blacked out half the time. The list is
+    null for a null image, and for one on which `predict` fails.
     """
     parts = int(segments.max()) + 1
-    result = pa.struct([("class_no", pa.int32()), ("weights", pa.list_(pa.float64()))])
+    result = pa.list_(pa.struct([("class_no", pa.int32()), ("weights", pa.list_(pa.float64()))]))
 
-    def weigh(image: np.ndarray, stream: int) -> tuple[int, np.ndarray]:
-        class_no = int(predict(image[None].astype(float)).argmax())
+    def weigh(data: pa.Array, stream: int) -> list[tuple[int, np.ndarray]]:
+        images = to_matrix(data, len(segments))
+        classes = np.argsort(-predict(images.astype(float))[0], kind="stable")[:top]
         shown = _coin_tosses(generator(stream), samples, parts)
-        outcome = _predict_masked(predict, image, segments, shown)[:, class_no]
+        outcomes = _predict_masked(predict, images[0], segments, shown)[:, classes]
         centred = shown - shown.mean(axis=0)
-        return class_no, np.linalg.solve(centred.T @ centred + 1e-9 * np.eye(parts), centred.T @ outcome)
+        weights = np.linalg.solve(centred.T @ centred + 1e-9 * np.eye(parts), centred.T @ outcomes)
+        return list(zip(classes.tolist(), weights.T))
 
-    @F.arrow_udf("class_no int, weights array<double>")
+    @F.arrow_udf("array<struct<class_no int, weights array<double>>>")
     def explain(data: pa.Array, streams: pa.Array) -> pa.Array:
-        return pa.array(map(weigh, to_matrix(data, len(segments)), streams.to_pylist()), result)
+        found = (attempt(partial(weigh, data[at : at + 1], stream)) for at, stream in enumerate(streams.to_pylist()))
+        return pa.array([None if isinstance(one, Exception) else one for one in found], result)
 
     return explain(pixels, random_bits(seed, "segment weights", key))
 

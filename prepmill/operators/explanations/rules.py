@@ -1,60 +1,94 @@
-"""Explaining the predictions on a table by short rules on its features."""
+"""Explaining predictions by short rules on the quartile bins of their features.
 
-from collections.abc import Sequence
+A rule is a set of features. It covers the rows that share a row's bins in all of them; its `precision` is the share of
+those with the row's prediction, and its `coverage` their share of all rows. Rules are measured on *cells*, the counts
+of each combination of model, bins and prediction, so the search costs the same for any number of rows.
+"""
+
+from collections.abc import Collection, Iterator, Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepmill.functions.columns import all_present, literal, named, quote
+from prepmill.functions.columns import all_present, literal, named
 from prepmill.operators.lookups import join_lookup
 from prepmill.operators.quantiles import QUARTILES, column_quantiles
+from prepmill.sources.tables import local_table
 from prepmill.workspace import materialize
 
-_CELL = ["_bins", "_class"]
+CELL = ["_model", "_bins", "_class"]
+
+_RULE = ["_model", "subset", "rule_bins"]
+# Rule sizes are tried together until they make up this many rules.
+_RULES_PER_PASS = 256
+
+
+def quartile_bins(values: Column, quartiles: Column) -> Column:
+    """For each of a list of values, how many of its own list of quartiles lie below it."""
+    return F.zip_with(values, quartiles, lambda value, own: F.size(F.filter(own, lambda quartile: quartile < value)))
+
+
+def rule_columns(features: Column) -> list[Column]:
+    """The columns that describe the rule `_rule` on a list of feature names."""
+    names = F.transform("_rule.subset", lambda at: features[at]).alias("rule_features")
+    return [names, *(F.col(f"_rule.{name}") for name in ("rule_bins", "precision", "coverage", "anchored"))]
 
 
-def _quartile_bins(rows: DataFrame, features: Sequence[str]) -> Column:
-    """For each feature, how many of its three quartiles lie below the value."""
-    quartiles = column_quantiles(rows, features, QUARTILES)
-    bins = (" + ".join(f"int({literal(q)} < {quote(name)})" for q in quartiles[name] or [0.0]) for name in features)
-    return F.expr(f"array({', '.join(bins)})")
+def _passes(widths: Collection[int]) -> Iterator[list[tuple[int, Sequence[int]]]]:
+    """All (number of features, subset of them), from the smallest subsets up, in groups of whole sizes."""
+    subsets = []
+    for size in range(max(widths) + 1):
+        subsets += [(width, subset) for width in widths for subset in combinations(range(width), size)]
+        if len(subsets) >= _RULES_PER_PASS or size == max(widths):
+            yield subsets
+            subsets = []
 
 
-def _measure_rules(cells: DataFrame, subsets: Sequence[Sequence[int]]) -> DataFrame:
-    """Each cell with each `subset` of features: the rows that this rule has `covered`, and those `agreeing` with it."""
-    rules = cells.selectExpr("*", f"posexplode({literal(subsets)}) AS (rule_no, subset)")
-    rules = rules.withColumn("rule_bins", F.expr("transform(subset, at -> _bins[at])"))
-    support = rules.groupBy("rule_no", "rule_bins", "_class").agg(F.sum("count").alias("agreeing"))
-    support = support.selectExpr("*", "sum(agreeing) OVER (PARTITION BY rule_no, rule_bins) AS covered")
-    return rules.join(support, ["rule_no", "rule_bins", "_class"])
+def _best_rules(cells: DataFrame, pending: DataFrame, subsets: DataFrame, min_precision: float) -> DataFrame:
+    """Each pending cell with the best `_rule` on one of the subsets, or with null if a longer one is needed."""
 
+    def with_rules(df: DataFrame) -> DataFrame:
+        rules = df.join(F.broadcast(subsets), F.size("_bins") == F.col("width"))
+        return rules.withColumn("rule_bins", F.expr("transform(subset, at -> _bins[at])"))
 
-def explain_by_rules(
-    df: DataFrame, features: Sequence[str], prediction: str, min_precision: float = 0.95, max_features: int = 4
-) -> DataFrame:
-    """Add, to each row with all features, the shortest rule on quartile bins under which its prediction holds.
+    support = with_rules(cells).groupBy(*_RULE, "_class").agg(F.sum("count").alias("agreeing"))
+    support = support.selectExpr("*", f"sum(agreeing) OVER (PARTITION BY {', '.join(_RULE)}) AS covered")
+    measured = with_rules(pending).join(support, [*_RULE, "_class"]).withColumns(
+        {"precision": F.try_divide("agreeing", "covered"), "coverage": F.try_divide("covered", "total")}
+    )
+    measured = measured.withColumn("anchored", F.coalesce(F.col("precision") >= min_precision, F.lit(False)))
+    merit = F.expr("if(anchored OR size(subset) = width, (size(subset), -covered, subset), NULL)")
+    rule = F.struct("subset", "rule_bins", "precision", "coverage", "anchored")
+    return measured.groupBy(*CELL, "total").agg(F.min_by(rule, merit).alias("_rule"))
+
+
+def shortest_rules(cells: DataFrame, widths: Collection[int], min_precision: float) -> DataFrame:
+    """The `_rule` of each of the distinct `cells` that is `asked` for; they also have a `count`, which may be zero.
 
-    A rule covers the rows that share the row's bins in `rule_features`. `precision` is the share of those with the
-    same prediction, and `coverage` their share of the table. If no rule of up to `max_features` features, nor that of
-    all features, is precise enough, the latter is reported as not `anchored`. Rules are measured on *cells*, the
-    counts of each combination of bins and prediction, so the search costs the same for any number of rows.
+    Of the rules that are precise enough, that with the fewest features wins, then the highest coverage, then the
+    earliest features. Without any, the rule of all features is given as not `anchored`. Longer rules are tried only
+    while a cell still has none. `widths` are the numbers of features that the models have.
     """
+    cells = materialize(cells)
+    totals = cells.groupBy("_model").agg(F.sum("count").alias("total"))
+    pending, found = cells.where("asked").select(CELL).join(totals, "_model"), []
+    for subsets in _passes(widths):
+        table = local_table(cells.sparkSession, subsets, "width int, subset array<int>")
+        best = materialize(_best_rules(cells, pending, table, min_precision))
+        found.append(best.where("_rule IS NOT NULL").drop("total"))
+        pending = best.where("_rule IS NULL").drop("_rule")
+        if pending.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, found)
+
+
+def explain_by_rules(df: DataFrame, features: Sequence[str], prediction: str, min_precision: float = 0.95) -> DataFrame:
+    """Add, to each row with all features, the shortest rule under which its prediction holds over the table."""
     complete = materialize(df.where(all_present(features)))
-    rows = complete.withColumns({"_bins": _quartile_bins(complete, features), "_class": named(prediction)})
-    sizes = sorted({*range(min(max_features, len(features)) + 1), len(features)})
-    subsets = [subset for size in sizes for subset in combinations(range(len(features)), size)]
-    rule = f"""struct(
-        transform(subset, at -> {literal(features)}[at]) AS rule_features,
-        rule_bins,
-        agreeing / covered AS precision,
-        covered / {max(complete.count(), 1)} AS coverage,
-        anchored)"""
-    best = (
-        _measure_rules(rows.groupBy(_CELL).count(), subsets)
-        .withColumn("anchored", F.expr("agreeing / covered") >= min_precision)
-        .where(f"anchored OR size(subset) = {len(features)}")
-        .groupBy(_CELL)
-        .agg(F.expr(f"min_by({rule}, (size(subset), -covered, rule_no)) AS _rule"))
-    )
-    return join_lookup(rows, materialize(best), _CELL).select(*map(named, df.columns), "_rule.*")
+    quartiles = [found or [0.0] for found in column_quantiles(complete, features, QUARTILES).values()]
+    bins = quartile_bins(F.array(*(named(name).cast("double") for name in features)), F.expr(literal(quartiles)))
+    rows = complete.withColumns({"_model": F.lit(0), "_bins": bins, "_class": named(prediction)})
+    rules = shortest_rules(rows.groupBy(CELL).count().withColumn("asked", F.lit(True)), [len(features)], min_precision)
+    return join_lookup(rows, rules, CELL).select(*map(named, df.columns), *rule_columns(F.expr(literal(features))))

@@ -5,22 +5,23 @@ names to equally long lists. Parsing and validation run in the JVM; only the num
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import cache
+from functools import cache, partial
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from prepmill.functions.arrays import let
 from prepmill.functions.columns import once
 from prepmill.functions.json_values import as_integer, as_list, as_number, as_object, as_text
 from prepmill.kernels.lists import lengths_of, to_lists, to_matrix
-from prepmill.operators.lookups import join_lookup
-from prepmill.operators.models.stored import Model, ModelRepository, load_entry
+from prepmill.operators.lookups import join_lookup, replicate
+from prepmill.operators.models.stored import Model, ModelRepository, attempt, load_entry
 from prepmill.operators.sizing import fits_broadcast
-from prepmill.sources.json_lines import with_json
+from prepmill.sources.json_lines import LONG_STRINGS, in_full, with_json
 from prepmill.workspace import materialize
 
 Step = Callable[[DataFrame], DataFrame]
@@ -31,7 +32,7 @@ RESPONSE_SCHEMA = (
     "request_id bigint, model string, status int, model_version string, reason string, predictions array<string>"
 )
 # The body key that each kind of model reads its rows from.
-BODY_KEYS = {"linear": "instances", "onnx": "instances", "trees": "inputs"}
+BODY_KEYS = {"linear": "instances", "trees": "inputs"}
 # The type names that a request may declare. Existing clients send the misspelt last one.
 _INTEGER_TYPE = "int64"
 _FLOAT_TYPE = "float64"
@@ -58,8 +59,8 @@ def _instance_rows(instances: Column, features: Column) -> Column:
     return _unless_any_null(F.transform(instances, row))
 
 
-def _input_rows(inputs: Column, features: Column) -> Column:
-    """The rows of `inputs` in feature order; null unless each maps names to equally long numeric lists."""
+def _input_rows(inputs: Column, features: Column, strict: bool) -> Column:
+    """The rows of `inputs`; null unless the features, or if `strict` all keys, hold equally long number lists."""
 
     def rows(columns: Column) -> Column:
         lists = F.map_values(columns)
@@ -78,7 +79,10 @@ def _input_rows(inputs: Column, features: Column) -> Column:
         return F.when(F.forall(lists, is_column), let(F.transform(features, lambda name: columns[name]), transposed))
 
     def block(entry: Column) -> Column:
-        return let(F.transform_values(as_object(entry), lambda _, cells: as_list(cells)), rows)
+        columns = as_object(entry)
+        if not strict:
+            columns = F.map_filter(columns, lambda name, _: F.array_contains(features, name))
+        return let(F.transform_values(columns, lambda _, cells: as_list(cells)), rows)
 
     return F.flatten(F.transform(inputs, block))
 
@@ -89,33 +93,45 @@ def _responses(requests: pa.RecordBatch, **changed: pa.Array) -> pa.RecordBatch:
     return pa.record_batch(kept | {"predictions": pa.nulls(len(requests), pa.list_(pa.string()))} | changed)
 
 
+def _failures(requests: pa.RecordBatch, reason: str) -> pa.RecordBatch:
+    values = {"status": pa.scalar(500, pa.int32()), "reason": reason, "model_version": pa.scalar(None, pa.string())}
+    return _responses(requests, **{name: pa.repeat(value, len(requests)) for name, value in values.items()})
+
+
 def _predict(requests: pa.RecordBatch, model: Model) -> list[pa.RecordBatch]:
     """Score all requests at once. If the model fails, halve them until the requests that it fails on stand alone."""
-    try:
+
+    def classify() -> pa.Array:
         best = model.margins(to_matrix(requests["rows"].flatten(), len(model.features))).argmax(axis=1)
-    except (ArithmeticError, LookupError, ValueError) as error:
-        if half := len(requests) // 2:
-            return _predict(requests[:half], model) + _predict(requests[half:], model)
-        failure = {"status": pa.array([500], pa.int32()), "reason": pa.array([f"the model failed: {error}"])}
-        return [_responses(requests, model_version=pa.nulls(1, pa.string()), **failure)]
-    names = pa.array(model.classes, pa.string()).take(best)
-    return [_responses(requests, predictions=to_lists(names, lengths_of(requests["rows"])))]
+        return to_lists(pa.array(model.classes, pa.string()).take(best), lengths_of(requests["rows"]))
 
+    predictions = attempt(classify)
+    if not isinstance(predictions, Exception):
+        return [_responses(requests, predictions=predictions)]
+    if half := len(requests) // 2:
+        return _predict(requests[:half], model) + _predict(requests[half:], model)
+    return [_failures(requests, f"the model failed: {predictions!r}")]
 
-def _answer(batch: pa.RecordBatch, model_named: Callable[[str], Model]) -> Iterator[pa.RecordBatch]:
+
+def _answer(batch: pa.RecordBatch, load: Callable[[str], Model | Exception]) -> Iterator[pa.RecordBatch]:
     """The responses to validated requests for any number of models."""
     yield _responses(batch.filter(batch["rows"].is_null()))
     valid = batch.filter(batch["rows"].is_valid())
     for name in valid["model"].unique().to_pylist():
-        yield from _predict(valid.filter(pc.equal(valid["model"], name)), model_named(name))
+        own, model = valid.filter(pc.equal(valid["model"], name)), load(name)
+        if isinstance(model, Exception):
+            yield _failures(own, f"the model could not be loaded: {model!r}")
+        else:
+            yield from _predict(own, model)
 
 
 class RequestRouter:
     """Answers requests (`request_id`, `model`, `body`) with the models of a repository, like a model server would.
 
     A response has the `status` 404 for an unknown model, 400 for a malformed body, 500 for rows that do not fit the
-    model, each with a `reason`, or 200 with the `predictions`. `loader` builds a model from its repository row, once
-    per task; `before` may rewrite the requests and `after` the responses.
+    model or for a model or loader that raises an error, each with a `reason`, or 200 with the `predictions`. `loader`
+    builds a model from its repository row, once per task; `before` may rewrite the requests and `after` the responses.
+    Keys that a model does not read are ignored. With `strict_inputs`, those in `inputs` must still be proper columns.
     """
 
     def __init__(
@@ -125,11 +141,12 @@ class RequestRouter:
         before: Sequence[Step] = (),
         after: Sequence[Step] = (),
         body_keys: Mapping[str, str] = BODY_KEYS,
+        strict_inputs: bool = False,
     ):
-        self._loader, self._before, self._after = loader, before, after
+        self._loader, self._before, self._after, self._strict_inputs = loader, before, after, strict_inputs
         self._models = repository.table.where(F.col("kind").isin(list(body_keys)))
         body_key = F.create_map(*(F.lit(text) for pair in body_keys.items() for text in pair))[F.col("kind")]
-        self._signatures = self._models.select(
+        self.signatures = self._models.select(
             F.col("name").alias("model"), "version", "features", body_key.alias("key")
         )
         self._shared = None
@@ -137,19 +154,20 @@ class RequestRouter:
             self._shared = self._models.sparkSession.sparkContext.broadcast(self._models.toArrow())
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        for step in self._before:
-            requests = step(requests)
-        validated = self._validate(requests.select("request_id", "model", "body"))
-        responses = self._score_by_model(validated) if self._shared is None else self._score_in_place(validated)
+        responses = self.score(self.validate(requests))
         for step in self._after:
             responses = step(responses)
         return responses
 
-    def _validate(self, requests: DataFrame) -> DataFrame:
-        routed = join_lookup(requests, self._signatures, ["model"], small=True if self._shared else None)
+    def validate(self, requests: DataFrame) -> DataFrame:
+        """The responses so far, with each valid request's feature `rows` in place of its predictions."""
+        for step in self._before:
+            requests = step(requests)
+        requests = requests.select("request_id", "model", "body")
+        routed = join_lookup(requests, self.signatures, ["model"], small=True if self._shared else None)
         body, features = F.col("body"), F.col("features")
         rows = F.when(F.col("key") == "instances", _instance_rows(as_list(body["instances"]), features))
-        rows = rows.when(F.col("key") == "inputs", _input_rows(as_list(body["inputs"]), features))
+        rows = rows.when(F.col("key") == "inputs", _input_rows(as_list(body["inputs"]), features, self._strict_inputs))
         no_list = [F.map_contains_key(body, key) & as_list(body[key]).isNull() for key in ("instances", "inputs")]
         failures = (
             (F.isnull("key"), 404, "no such model"),
@@ -172,39 +190,46 @@ class RequestRouter:
             "if(failure IS NULL, rows, NULL) AS rows",
         )
 
-    def _score_in_place(self, validated: DataFrame) -> DataFrame:
+    def score(self, df: DataFrame) -> DataFrame:
+        """Replace the `rows`, where there are any, by the `predictions` of their `model`, or fail them with a 500."""
+        fresh = {"status": F.lit(200)} | dict.fromkeys(["model_version", "reason"], F.lit(None).cast("string"))
+        df = df.withColumns({name: value for name, value in fresh.items() if name not in df.columns})
+        schema = df.drop("rows").schema.toNullable().add(StructType.fromDDL(RESPONSE_SCHEMA)["predictions"])
+        return self._score_by_model(df, schema) if self._shared is None else self._score_in_place(df, schema)
+
+    def _score_in_place(self, df: DataFrame, schema: StructType) -> DataFrame:
         """Every task has the whole repository, so requests are not shuffled and a hot model does no harm."""
         shared, loader = self._shared, self._loader
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             @cache
-            def model_named(name: str) -> Model:
-                return loader(shared.value.filter(pc.equal(shared.value["name"], name)).to_pylist()[0])
+            def load(name: str) -> Model | Exception:
+                (entry,) = shared.value.filter(pc.equal(shared.value["name"], name))[:1].to_pylist()
+                return attempt(partial(loader, entry))
 
             for batch in batches:
-                yield from _answer(batch, model_named)
+                yield from _answer(batch, load)
 
-        return validated.mapInArrow(score, RESPONSE_SCHEMA)
+        return df.mapInArrow(score, schema)
 
-    def _score_by_model(self, validated: DataFrame) -> DataFrame:
+    def _score_by_model(self, df: DataFrame, schema: StructType) -> DataFrame:
         """Requests meet their model in parts of bounded size; a hot model is copied to as many parts as it needs."""
-        validated, loader = materialize(validated), self._loader
-        valid = validated.where("status = 200")
+        df, loader = materialize(df), self._loader
+        valid = df.where("rows IS NOT NULL")
         parts = materialize(valid.groupBy("model").agg(F.ceil(F.count("*") / _REQUESTS_PER_TASK).alias("_parts")))
-        part_no = F.expr("pmod(xxhash64(request_id), _parts)")
+        part_no = F.pmod(F.xxhash64(*df.columns), F.col("_parts"))
         requests = join_lookup(valid, parts, ["model"]).withColumn("_part", part_no)
-        needed = parts.selectExpr("model AS name", "explode(sequence(0, _parts - 1)) AS _part")
-        copies = needed.join(self._models, "name")
+        copies = replicate(self._models.join(parts.toDF("name", "_parts"), "name"), F.col("_parts"), "_part")
 
         def score(part: pa.Table, entries: pa.Table) -> pa.Table:
-            model = loader(entries.to_pylist()[0])
+            model = attempt(partial(loader, entries.to_pylist()[0]))
             own = part.drop_columns(["_parts", "_part"])
             batch = pa.record_batch({name: own[name].combine_chunks() for name in own.column_names})
             return pa.Table.from_batches(_answer(batch, lambda _: model))
 
         grouped = requests.groupBy("model", "_part").cogroup(copies.groupBy("name", "_part"))
-        failed = validated.where("status != 200").drop("rows")
-        return grouped.applyInArrow(score, RESPONSE_SCHEMA).unionByName(failed, allowMissingColumns=True)
+        failed = df.where("rows IS NULL").drop("rows")
+        return grouped.applyInArrow(score, schema).unionByName(failed, allowMissingColumns=True)
 
 
 def typed_cells(requests: DataFrame) -> DataFrame:
@@ -229,14 +254,15 @@ def typed_cells(requests: DataFrame) -> DataFrame:
         declared = declared.withColumn(key, once(_unless_any_null(F.transform(as_list(body[key]), as_text))))
     rows = F.transform(as_list(body["instances"]), lambda row: _unless_any_null(F.zip_with(as_list(row), types, cell)))
     fitting = F.when((F.size(labels) > 0) & (F.size(labels) == F.size(types)), _unless_any_null(rows))
-    cells = declared.select("request_id", "labels", F.posexplode_outer(F.flatten(fitting)).alias("at", "grid"))
+    each_cell = F.posexplode_outer(F.flatten(fitting)).alias("at", "grid")
+    cells = declared.select("request_id", "labels", LONG_STRINGS, each_cell)
     valid, width = grid.isNotNull(), F.size(labels)
     return cells.select(
         "request_id",
         F.when(valid, F.floor(F.col("at") / width)).otherwise(-1).cast("int").alias("row_no"),
         F.when(valid, F.col("at") % width).otherwise(-1).alias("column_no"),
         valid.alias("valid"),
-        F.when(valid, labels[F.col("at") % width]).alias("name"),
+        F.when(valid, in_full(labels[F.col("at") % width])).alias("name"),
         grid["number"].alias("number_value"),
-        grid["text"].alias("text_value"),
+        in_full(grid["text"]).alias("text_value"),
     )

@@ -1,6 +1,6 @@
 """Models kept as rows of a repository table, and the interface that any other model needs to be scored here."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, Protocol
 
 import numpy as np
@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepmill.kernels.lists import offsets_of
-from prepmill.operators.sizing import row_bytes
-from prepmill.sources import files
 
 
 class Model(Protocol):
@@ -22,6 +20,16 @@ class Model(Protocol):
     def margins(self, rows: np.ndarray) -> np.ndarray: ...
 
 
+def attempt(call: Callable[[], Any]) -> Any:
+    """The result of running a caller's model code, or the error it raised. Lack of memory still fails the task."""
+    try:
+        return call()
+    except MemoryError:
+        raise
+    except Exception as error:
+        return error
+
+
 def probabilities(margins: np.ndarray) -> np.ndarray:
     """The softmax along the last axis."""
     odds = np.exp(margins - margins.max(axis=-1, keepdims=True))
@@ -103,30 +111,7 @@ class TreeEnsemble(_Described):
         return self.margins_at(self.leaves(rows))
 
 
-class OnnxModel(_Described):
-    """A model of any framework, exported to ONNX with one float input and the margins as its first output.
-
-    The entry holds the file's bytes as `graph`. Needs the `onnxruntime` package on the executors.
-    """
-
-    def __init__(self, entry: Mapping[str, Any]):
-        super().__init__(entry)
-        self._graph, self._session = bytes(entry["graph"]), None
-
-    def __getstate__(self) -> dict:
-        return {**self.__dict__, "_session": None}
-
-    def margins(self, rows: np.ndarray) -> np.ndarray:
-        if self._session is None:
-            import onnxruntime
-
-            options = onnxruntime.SessionOptions()
-            options.intra_op_num_threads = 1
-            self._session = onnxruntime.InferenceSession(self._graph, options)
-        return self._session.run(None, {self._session.get_inputs()[0].name: rows.astype(np.float32)})[0].astype(float)
-
-
-MODEL_KINDS = {"linear": LinearModel, "trees": TreeEnsemble, "onnx": OnnxModel}
+MODEL_KINDS = {"linear": LinearModel, "trees": TreeEnsemble}
 
 
 def load_entry(entry: Mapping[str, Any]) -> Model:
@@ -143,13 +128,10 @@ class ModelRepository:
         self.table = table
 
     def _entry(self, name: str) -> dict[str, Any]:
-        loadable = F.when(row_bytes(self.table) <= files.MAX_MODEL_BYTES, F.struct("*"))
-        rows = self.table.where(F.col("name") == name).select(loadable.alias("entry")).take(1)
+        rows = self.table.where(F.col("name") == name).take(1)
         if not rows:
             raise KeyError(f"the model repository has no {name}")
-        if rows[0].entry is None:
-            raise ValueError(f"{name} is too large to load whole")
-        return rows[0].entry.asDict(recursive=True)
+        return rows[0].asDict(recursive=True)
 
     def model(self, name: str) -> Model:
         return load_entry(self._entry(name))

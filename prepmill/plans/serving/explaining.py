@@ -1,16 +1,19 @@
 """Why the stored models predict what they do, and how easily they are fooled."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepmill.functions.arrays import best_positions
-from prepmill.functions.columns import once
 from prepmill.functions.text import letter_words
 from prepmill.operators.explanations import masking
+from prepmill.operators.explanations.requests import Explainer, explain_requests
 from prepmill.operators.explanations.robustness import SquareAttack, flip_rates
 from prepmill.operators.explanations.rules import explain_by_rules
+from prepmill.operators.models.requests import Loader, RequestRouter
 from prepmill.operators.models.scoring import class_name, predicted_class
-from prepmill.operators.models.stored import probabilities
+from prepmill.operators.models.stored import ModelRepository, load_entry, probabilities
 from prepmill.operators.sizing import spread
 from prepmill.plans.inputs import THUMBNAIL, comment_bodies, model_repository, whole_thumbnails
 from prepmill.sources.tables import read_table
@@ -34,6 +37,27 @@ def explain_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_by_rules(predicted, model.features, "prediction").drop(*model.features)
 
 
+def explain_request_log(
+    repository: ModelRepository,
+    background: DataFrame,
+    requests: DataFrame,
+    output: str,
+    loader: Loader = load_entry,
+    explainers: Mapping[str, Explainer] | None = None,
+) -> DataFrame:
+    """Write one JSON explanation per request to `output`, retries counting once. See `explain_requests`."""
+    responses = explain_requests(RequestRouter(repository, loader), spread(requests.distinct()), background, explainers)
+    responses.write.json(output)
+    return requests.sparkSession.read.json(output, responses.schema)
+
+
+def request_batch_explain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every logged request, its status and the shortest rule under which houses get its first prediction."""
+    houses = read_table(spark, data_dir, "dwellings").dropDuplicates(["id"])
+    requests, output = read_table(spark, data_dir, "predict_requests"), scratch_path(spark, "explanations")
+    return explain_request_log(model_repository(spark, data_dir), houses, requests, output).drop("reason")
+
+
 def explain_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every comment, a few words that hold its predicted tone while the others are replaced at random."""
     model = model_repository(spark, data_dir).model("comment_tone")
@@ -48,7 +72,7 @@ def explain_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every photo, how much each of 16 squares adds to its top class; the ten that add most are `selected`."""
     images, predict = _images_and_predictor(spark, data_dir)
     weights = masking.segment_weights(F.col("pixels"), F.col("image_id"), predict, _SEGMENTS)
-    found = images.withColumn("found", once(weights))
+    found = images.withColumn("found", F.explode_outer(weights))
     found = found.select("image_id", "found.*", best_positions(F.col("found.weights"), _MAX_SELECTED).alias("best"))
     return found.selectExpr("*", "posexplode(weights) AS (segment_no, weight)").selectExpr(
         "image_id",

@@ -40,9 +40,9 @@ def request_batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same responses, appended to a table as the requests arrive."""
+    """Responses, appended to a table as the requests arrive. Every key of an `inputs` object must be a column."""
     arriving = stream_table(spark, data_dir, "predict_requests", REQUEST_SCHEMA)
-    router = RequestRouter(model_repository(spark, data_dir))
+    router = RequestRouter(model_repository(spark, data_dir), strict_inputs=True)
     return answer_requests(arriving, router, scratch_path(spark, "response-stream")).finish().drop("reason")
 
 

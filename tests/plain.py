@@ -65,35 +65,39 @@ def walk_trees(model: Record, values: list) -> tuple[list[float], list[int]]:
     return margins, leaves
 
 
-def _request_margins(model: Record, body: dict) -> list[list[float]]:
+def request_rows(model: Record, body: dict, strict: bool = False) -> list[list]:
     if model.kind == "linear":
         rows = body.get("instances", [])
         fits = all(
             isinstance(row, list) and len(row) == len(model.features) and all(map(is_number, row)) for row in rows
         )
-        return [linear_margins(model, row) for row in rows] if fits else []
-    margins = []
+        return rows if fits else []
+    rows = []
     for block in body.get("inputs", []):
-        if not (isinstance(block, dict) and all(isinstance(cells, list) for cells in block.values())):
+        if not isinstance(block, dict):
             return []
-        if len(set(map(len, block.values()))) > 1 or not all(
-            x is None or is_number(x) for x in sum(block.values(), [])
-        ):
+        block = {name: cells for name, cells in block.items() if strict or name in model.features}
+        if not all(isinstance(cells, list) for cells in block.values()) or len(set(map(len, block.values()))) > 1:
             return []
-        margins += [
-            walk_trees(model, list(map(dict(zip(block, row)).get, model.features)))[0] for row in zip(*block.values())
-        ]
-    return margins
+        if not all(x is None or is_number(x) for x in sum(block.values(), [])):
+            return []
+        rows += [list(map(dict(zip(block, row)).get, model.features)) for row in zip(*block.values())]
+    return rows
+
+
+def prediction_of(model: Record, row: list) -> str:
+    margins = linear_margins(model, row) if model.kind == "linear" else walk_trees(model, row)[0]
+    return model.classes[np.argmax(margins)]
 
 
-def response_to(request: Record, data: Tables) -> tuple:
+def response_to(request: Record, data: Tables, strict: bool = False) -> tuple:
     model = by_key(data.rows("model_store"), "name").get(request.model)
     body = strict_json(request.body)
     if model is None or model.kind == "vocabulary":
         return request.request_id, request.model, 404, None, None
     if not isinstance(body, dict) or not all(isinstance(body.get(key, []), list) for key in ("instances", "inputs")):
         return request.request_id, request.model, 400, None, None
-    predictions = [model.classes[np.argmax(margins)] for margins in _request_margins(model, body)]
+    predictions = [prediction_of(model, row) for row in request_rows(model, body, strict)]
     return request.request_id, request.model, *((200, model.version, predictions) if predictions else (500, None, None))
 
 

@@ -1,28 +1,36 @@
 """Requests, stored models, their evaluation and their explanations against row-by-row versions."""
 
+import json
 import math
 from collections import Counter
+from functools import cache
 from itertools import combinations, product
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from prepmill.operators.explanations import rules
 from prepmill.operators.explanations.masking import anchor_words, whole_text_predictor
+from prepmill.operators.explanations.requests import segment_explainer
 from prepmill.operators.metrics.supervised import classification_summary, curve_areas
 from prepmill.operators.models.requests import RequestRouter
-from prepmill.operators.models.scoring import predicted_class
-from prepmill.operators.models.stored import ModelRepository, load_entry
+from prepmill.operators.models.stored import attempt, load_entry
 from prepmill.plans.ingest.uploads import request_typed_cells
-from prepmill.plans.inputs import model_repository
+from prepmill.plans.inputs import THUMBNAIL, model_repository
 from prepmill.plans.serving import explaining, predicting
 from prepmill.sources import files
-from prepmill.sources.tables import local_table
+from prepmill.sources.tables import local_table, stream_table
+from prepmill.streaming.jobs import answer_requests
+from prepmill.workspace import store
 from tests.plain import (
     is_number,
     letter_words,
     linear_margins,
+    prediction_of,
     readable_photos,
+    request_rows,
     response_to,
     softmax,
     strict_json,
@@ -71,17 +79,37 @@ def test_caller_supplied_loader_and_steps(spark, data, tmp_path):
     assert_same_rows(result, [(1, "N", None), (2, None, "no such model")])
 
 
-def test_a_request_that_the_model_fails_on_fails_alone(spark, data):
-    def fussy(entry):
-        model = load_entry(entry)
-        model.margins = lambda rows: np.array([[0, math.sqrt(row[0])] for row in rows])
-        return model
+def fussy_loader():
+    """A loader that cannot load the kitchen model, and whose other models fail on a negative number."""
+
+    def margins(rows):
+        if rows.min() < 0:
+            raise RuntimeError("made to fail")
+        return np.tile([0, 1], (len(rows), 1))
+
+    def load(entry):
+        if entry["name"] == "kitchen_linear":
+            raise RuntimeError("made to fail")
+        return SimpleNamespace(features=entry["features"], classes=entry["classes"], margins=margins)
+
+    return load
 
+
+def test_a_request_that_a_model_or_loader_fails_on_fails_alone(spark, data, either_size, tmp_path):
     rows = [(key, "air_linear", f'{{"instances": [[{-1 if key == 3 else 1}, 0, 0, 0]]}}') for key in range(7)]
-    table = local_table(spark, rows, "request_id bigint, model string, body string").coalesce(1)
-    result = RequestRouter(model_repository(spark, data.path), fussy).answer(table)
-    expected = [(key, 500, None) if key == 3 else (key, 200, ["Y"]) for key in range(7)]
-    assert_same_rows(result.select("request_id", "status", "predictions"), expected)
+    rows.append((7, "kitchen_linear", '{"instances": [[1, 2, 3, 4, 5, 6]]}'))
+    schema = "request_id bigint, model string, body string"
+    table = store(local_table(spark, rows, schema).coalesce(1), f"{tmp_path}/requests.parquet")
+    router = RequestRouter(model_repository(spark, data.path), fussy_loader())
+    streamed = answer_requests(stream_table(spark, str(tmp_path), "requests", schema), router, f"{tmp_path}/out")
+    expected = [(key, 500, None) if key in (3, 7) else (key, 200, ["Y"]) for key in range(8)]
+    for result in (streamed.finish(), router.answer(table)):
+        assert_same_rows(result.select("request_id", "status", "predictions"), expected)
+
+
+def test_lack_of_memory_is_not_blamed_on_a_request():
+    with pytest.raises(MemoryError):
+        attempt(lambda: bytes(1 << 60))
 
 
 def _cells(body: dict) -> list[tuple]:
@@ -131,34 +159,15 @@ def test_tree_ensemble(spark, data):
     assert_same_rows(predicting.tree_ensemble_predict(spark, data.path), expected)
 
 
-def _field(number: int, *parts: bytes) -> bytes:
-    return bytes([number << 3 | 2, sum(map(len, parts))]) + b"".join(parts)
-
-
-def test_onnx_model_from_the_repository(spark):
-    pytest.importorskip("onnxruntime")
-    # A hand-assembled ONNX file whose only node negates its float input.
-    floats = _field(2, _field(1, b"\x08\x01"))
-    node = _field(1, _field(1, b"x"), _field(2, b"y"), _field(4, b"Neg"))
-    graph = _field(7, node, _field(2, b"g"), _field(11, _field(1, b"x"), floats), _field(12, _field(1, b"y"), floats))
-    entry = ("smallest", "1", "onnx", ["a", "b"], ["first", "second"], b"\x08\x08" + graph + _field(8, b"\x10\x0d"))
-    schema = "name string, version string, kind string, features array<string>, classes array<string>, graph binary"
-    repository = ModelRepository(local_table(spark, [entry], schema))
-    table = spark.range(3).selectExpr("1 AS b", "id AS a")
-    assert_same_rows(
-        table.select("a", predicted_class(repository.model("smallest"))), [(0, "first"), (1, "first"), (2, "second")]
-    )
+def test_an_unknown_model_is_an_error(spark, data):
     with pytest.raises(KeyError, match="has no other"):
-        repository.model("other")
+        model_repository(spark, data.path).model("other")
 
 
-def test_an_oversized_model_is_refused_before_it_is_loaded(spark, data, monkeypatch):
-    monkeypatch.setattr(files, "MAX_MODEL_BYTES", 1000)
-    assert model_repository(spark, data.path).model("air_linear").classes == ["N", "Y"]
-    with pytest.raises(ValueError, match="too large"):
-        model_repository(spark, data.path).model("air_trees")
-    with pytest.raises(ValueError, match="too large"):
-        files.read_bytes(spark, f"{data.path}/model_store.parquet")
+def test_a_file_is_read_whole_in_steps(spark, data, monkeypatch):
+    monkeypatch.setattr(files, "_READ_BYTES", 10_000)
+    path = data.folder / "model_store.parquet"
+    assert files.read_bytes(spark, str(path)) == path.read_bytes()
 
 
 def test_top_classes_and_their_metrics(spark, data):
@@ -185,36 +194,72 @@ def test_metrics_are_null_where_undefined(spark):
     assert_same_rows(classification_summary(table, "label", "logits", F.lit(0.0)), [(4, 0, None, None, None)])
 
 
+class _Background:
+    """The houses that have all features of a model, with its predictions and an exhaustive search for rules."""
+
+    def __init__(self, data, model):
+        rows = {row.id: [row.get(name) for name in model.features] for row in data.rows("dwellings")}
+        self.model, self.houses = model, {key: row for key, row in rows.items() if None not in row}
+        if self.houses:
+            self.predicted = np.array([prediction_of(model, row) for row in self.houses.values()])
+            self.quartiles = np.quantile(list(self.houses.values()), [0.25, 0.5, 0.75], axis=0)
+            self.bins = (self.quartiles < np.array(list(self.houses.values()))[:, None]).sum(axis=1)
+
+    def explain(self, row: list) -> tuple:
+        own, prediction, rules = (self.quartiles < row).sum(axis=0), prediction_of(self.model, row), []
+        same_bin, agrees = self.bins == own, self.predicted == prediction
+        for subset in (list(subset) for size in range(len(row) + 1) for subset in combinations(range(len(row)), size)):
+            covered = same_bin[:, subset].all(axis=1)
+            precision = agrees[covered].mean() if covered.any() else None
+            names = [self.model.features[at] for at in subset]
+            rules.append((names, own[subset].tolist(), precision, covered.mean(), bool((precision or 0) >= 0.95)))
+        precise = (rule for rule in rules if rule[4])
+        return prediction, *min(precise, key=lambda rule: (len(rule[0]), -rule[3]), default=rules[-1])
+
+
 def test_rules(spark, data):
-    model = data.model("air_trees")
-    houses = {
-        row.id: values
-        for row in data.rows("dwellings")
-        if None not in (values := [row[name] for name in model.features])
-    }
-    values = np.array(list(houses.values()))
-    predicted = np.array([np.argmax(walk_trees(model, row)[0]) for row in houses.values()])
-    bins = (np.quantile(values, [0.25, 0.5, 0.75], axis=0) < values[:, None]).sum(axis=1)
-    expected = []
-    for key, own, class_no in zip(houses, bins, predicted):
-        rules = []
-        for subset in (list(subset) for size in range(5) for subset in combinations(range(4), size)):
-            covered = (bins[:, subset] == own[subset]).all(axis=1)
-            rules.append(
-                (
-                    [model.features[at] for at in subset],
-                    own[subset].tolist(),
-                    np.mean(predicted[covered] == class_no),
-                    covered.mean(),
-                )
-            )
-        rule = min(
-            (rule for rule in rules if rule[2] >= 0.95), key=lambda rule: (len(rule[0]), -rule[3]), default=rules[-1]
-        )
-        expected.append((key, model.classes[class_no], *rule, bool(rule[2] >= 0.95)))
+    background = _Background(data, data.model("air_trees"))
+    expected = [(key, *background.explain(row)) for key, row in background.houses.items()]
     assert_same_rows(explaining.explain_rules(spark, data.path), expected)
 
 
+def test_rules_of_any_length_are_found_level_by_level(spark, monkeypatch):
+    monkeypatch.setattr(rules, "_RULES_PER_PASS", 20)
+    bits = (f"getbit(id, {at}) AS f{at}" for at in range(6))
+    table = spark.range(64).selectExpr(*bits, "bit_count(id % 32) % 2 AS y")
+    found = rules.explain_by_rules(table, table.columns[:6], "y").select("rule_features", "precision", "anchored")
+    assert_same_rows(found, [(table.columns[:5], 1.0, True)] * 64)
+
+
+def test_request_explanations(spark, data, requests):
+    background, expected = cache(lambda name: _Background(data, data.model(name))), []
+    for request in requests:
+        status, explanation = response_to(request, data)[2], [None] * 6
+        if status == 200:
+            row = request_rows(data.model(request.model), strict_json(request.body))[0]
+            if None in row or not background(request.model).houses:
+                status = 500
+            else:
+                explanation = background(request.model).explain(row)
+        expected.append((request.request_id, request.model, status, *explanation))
+    assert_same_rows(explaining.request_batch_explain(spark, data.path), expected)
+
+
+def test_an_image_model_can_have_its_own_explainer(spark, data, classify, tmp_path):
+    repository, pixels = model_repository(spark, data.path), list(readable_photos(data)[0].pixels)
+    body = f'{{"instances": [{pixels}]}}'
+    rows = [(1, "photo_classifier", body), (2, "photo_classifier", "{"), (3, "photo_embedder", body)]
+    table = local_table(spark, rows, "request_id bigint, model string, body string")
+    explainers = {"photo_classifier": segment_explainer(repository.model("photo_classifier"), THUMBNAIL)}
+    result = explaining.explain_request_log(repository, spark.range(3), table, f"{tmp_path}/out", explainers=explainers)
+    explained, *failed = sorted(records(result), key=lambda row: row.request_id)
+    assert [(row.status, bool(row.reason)) for row in failed] == [(400, True), (500, True)]
+    classes = json.loads(explained.explanation)
+    assert [found["class_no"] for found in classes] == np.argsort(-classify(pixels)[0]).tolist()
+    # The probabilities of all ten classes sum to 1 whatever is hidden, so each segment's weights cancel.
+    assert np.sum([found["weights"] for found in classes], axis=0) == pytest.approx([0] * 16, abs=1e-9)
+
+
 def _chance_of_lead(lead: float, shifts: list[float], wins_ties: bool) -> float:
     chances = {lead: 1.0}
     for shift in shifts:
