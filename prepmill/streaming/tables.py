@@ -1,17 +1,19 @@
 """Parquet tables that a stream can write exactly once, however often it is stopped and resumed.
 
-Each micro-batch is written to a hidden folder and then renamed to `batch=<id>`. After a stop Spark replays the last
-batch under the same id; if that folder is there already, nothing is written again.
+A micro-batch is written to a folder of its own, and counts only once the empty marker `_commits/<batch>/<folder>` names
+it. Nothing is renamed, so this holds on object stores too. After a stop Spark replays the last batch under the same
+id; if that has its marker, nothing is written again.
 """
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from prepmill.functions.buckets import hash_bucket
+from prepmill.operators.sizing import shuffle_width
 from prepmill.sources import files
+from prepmill.workspace import materialize, scratch_scope
 
 
 class AppendTable:
@@ -19,47 +21,86 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
-        files.create_folder(spark, path)
-
-    def _batches(self) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path)
 
     def read(self) -> DataFrame:
-        return self._batches().drop("batch")
+        return self._read_folders(self._committed("*"))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        final = f"{self.path}/batch={batch_id}"
-        staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
-        if files.exists(self.spark, final):
+        if self._committed(batch_id):
             # A stateful stream commits its state only when the batch is consumed.
             rows.write.format("noop").mode("append").save()
-        else:
-            rows.write.parquet(staged)
-            files.publish(self.spark, staged, final)
+            return
+        folder = files.OwnFolder(self.spark, self.path, f"batch-{batch_id}")
+        self._store(rows, folder, batch_id)
+        files.write_bytes(self.spark, f"{self.path}/_commits/{batch_id}/{folder.name}", b"")
+
+    def _store(self, rows: DataFrame, folder: files.OwnFolder, batch_id: int) -> None:
+        rows.write.parquet(folder.path, mode="append")
+
+    def _committed(self, batch: int | str) -> list[str]:
+        return [marker.name for marker in files.matching(self.spark, f"{self.path}/_commits/{batch}/*")]
+
+    def _read_folders(self, names: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in names))
 
 
 class UpsertTable(AppendTable):
-    """A table with one current row per `key`. A batch stores new versions of just the rows it inserts or updates.
+    """A table with one current row per `key`. `merge` reduces a key's stored row and its new rows to one.
 
-    `merge` reduces a key's stored row and its new rows to one.
+    The rows lie in `buckets` hash buckets, by default the session's shuffle width when the table is made. A batch
+    rewrites just the buckets it touches and lists where all current ones are, so it never reads an outdated row.
+    Folders that this object wrote are removed once they have been outdated for `keep_batches` batches.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        buckets: int | None = None,
+        keep_batches: int = 10,
     ):
         super().__init__(spark, path, schema)
-        self._key, self._merge = list(key), merge
-
-    def _current(self, versions: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in versions.columns if name not in (*self._key, "batch")))
-        return versions.groupBy(self._key).agg(F.max_by(values, "batch").alias("row")).select(*self._key, "row.*")
+        self._key, self._merge, self._keep_batches = list(key), merge, keep_batches
+        self._initial_buckets = buckets or shuffle_width(spark)
+        self._last_needed: dict[files.OwnFolder, int] = {}
 
     def read(self) -> DataFrame:
-        return self._current(self._batches())
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        known = self._current(self._batches().join(rows, self._key, "left_semi"))
-        super().write(self._merge(rows.unionByName(known)), batch_id)
+        return self._read_folders(filter(None, self._buckets()))
+
+    def _buckets(self, batch_id: int | None = None) -> list[str | None]:
+        """Where each bucket's rows are after that batch, or else after the latest one."""
+        folders = [] if batch_id is None else self._committed(batch_id)
+        if not folders:
+            batches = sorted(int(found.name) for found in files.matching(self.spark, f"{self.path}/_commits/*"))
+            folders = next(filter(None, map(self._committed, reversed(batches))), [])
+        if not folders:
+            return [None] * self._initial_buckets
+        return files.read_json(self.spark, f"{self.path}/{folders[0]}/buckets.json")
+
+    def _store(self, rows: DataFrame, folder: files.OwnFolder, batch_id: int) -> None:
+        buckets, rows = self._buckets(batch_id - 1), materialize(rows)
+        self._remove_outdated(buckets, batch_id)
+        bucket = hash_bucket(len(buckets), *self._key)
+        touched = [number for (number,) in rows.select(bucket).distinct().collect()]
+        stored = self._read_folders(filter(None, (buckets[number] for number in touched)))
+        merged = self._merge(rows.unionByName(stored)).withColumn("bucket", bucket)
+        merged.hint("rebalance", "bucket").write.parquet(folder.path, mode="append", partitionBy="bucket")
+        for number in touched:
+            buckets[number] = f"{folder.name}/bucket={number}"
+        files.write_json(self.spark, f"{folder.path}/buckets.json", buckets)
+        self._last_needed[folder] = batch_id
+
+    def _remove_outdated(self, buckets: Sequence[str | None], batch_id: int) -> None:
+        current = {bucket.split("/")[0] for bucket in buckets if bucket}
+        for folder, last_needed in list(self._last_needed.items()):
+            if folder.name in current:
+                self._last_needed[folder] = batch_id
+            elif batch_id - last_needed > self._keep_batches:
+                folder.remove()
+                del self._last_needed[folder]
 
 
 def feed(
@@ -72,7 +113,12 @@ def feed(
     """Start writing `transform(batch)` to the table, resuming from `checkpoint` if it has been used before.
 
     With an `interval` such as "10 seconds" the query keeps running; without, it ends once it has caught up.
+    The scratch tables of a batch are freed when it is done.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: table.write(transform(batch), batch_id))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(table.spark):
+            table.write(transform(batch), batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger).start()

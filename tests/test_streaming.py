@@ -5,15 +5,18 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from prepmill.operators.features.ads import encode_unlabelled_lines, learn_ad_vocabularies, parse_ad_lines
 from prepmill.operators.metrics.runs import run_statuses
 from prepmill.operators.models.requests import RequestRouter
 from prepmill.plans.inputs import model_repository
 from prepmill.plans.serving.predicting import request_stream_predict
+from prepmill.sources import files
 from prepmill.sources.tables import read_table, stream_table
 from prepmill.streaming import jobs
-from prepmill.streaming.tables import AppendTable, feed
+from prepmill.streaming.tables import AppendTable, UpsertTable, feed
+from prepmill.workspace import materialize
 from tests.plain import response_to
 from tests.support import assert_same_rows, by_key
 
@@ -39,9 +42,10 @@ def interrupted(spark, data, tmp_path):
 
 
 def test_requests_are_answered_exactly_once(spark, data, interrupted):
-    expected = [response_to(request, data) for request in by_key(data.rows("predict_requests"), "request_id").values()]
+    requests = by_key(data.rows("predict_requests"), "request_id").values()
+    expected = [response_to(request, data, strict=True) for request in requests]
     assert_same_rows(request_stream_predict(spark, data.path), expected)
-    router = RequestRouter(model_repository(spark, data.path))
+    router = RequestRouter(model_repository(spark, data.path), strict_inputs=True)
     resumed = interrupted("predict_requests", lambda stream, output: jobs.answer_requests(stream, router, output))
     assert_same_rows(resumed.drop("reason"), expected)
 
@@ -72,3 +76,45 @@ def test_a_batch_that_fails_leaves_no_rows_and_is_retried(spark, tmp_path):
     assert table.read().count() == 0
     feed(stream, lambda batch: batch, table, f"{tmp_path}/state").awaitTermination()
     assert_same_rows(table.read(), spark.range(8))
+
+
+def test_a_batch_without_its_marker_does_not_count_and_is_written_again(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    table.write(spark.range(2), 0)
+    spark.range(2, 4).write.parquet(f"{tmp_path}/batch-1-interrupted")
+    (tmp_path / "_commits" / "1").mkdir()
+    assert_same_rows(table.read(), spark.range(2))
+    for _ in range(2):
+        table.write(spark.range(2, 8), 1)
+    assert_same_rows(table.read(), spark.range(8))
+
+
+def test_a_late_batch_reads_no_more_old_rows_than_an_early_one(spark, tmp_path):
+    rows_read = []
+
+    def merge(rows):
+        rows_read.append(rows.count())
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = UpsertTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], merge, buckets=4, keep_batches=1)
+    for batch_id in range(12):
+        table.write(spark.range(0, 1 if batch_id else 40, 1, 1).selectExpr("id", "1L AS n"), batch_id)
+    assert_same_rows(table.read(), [(0, 12), *((key, 1) for key in range(1, 40))])
+    assert rows_read[-1] == rows_read[1] < 20
+    assert len(list(tmp_path.glob("batch-*"))) <= 4
+
+
+def test_a_stream_frees_the_scratch_tables_of_each_batch(spark, tmp_path):
+    made = []
+
+    def through_scratch(batch):
+        stored = materialize(batch)
+        made.extend(stored.inputFiles())
+        return stored
+
+    spark.range(3).write.parquet(f"{tmp_path}/numbers.parquet")
+    stream = stream_table(spark, str(tmp_path), "numbers", "id bigint")
+    table = AppendTable(spark, f"{tmp_path}/table", "id bigint")
+    feed(stream, through_scratch, table, f"{tmp_path}/state").awaitTermination()
+    assert table.read().count() == 3
+    assert made and not any(files.exists(spark, path) for path in made)
