@@ -1,7 +1,9 @@
-"""Folders of NumPy archives as tables."""
+"""Folders of NumPy archives as tables. Arrays are streamed from their files, so they can be of any size."""
 
-import io
+import math
+import zipfile
 from collections.abc import Iterator, Mapping
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from prepmill.kernels.lists import matrix_to_lists
+from prepmill.sources import files
+
+
+def _open_array(stream: BinaryIO, batch_rows: int) -> tuple[int, Iterator[np.ndarray]]:
+    """The length of the array in a `.npy` stream, and its rows a batch at a time."""
+    is_first_version = np.lib.format.read_magic(stream) == (1, 0)
+    read_header = np.lib.format.read_array_header_1_0 if is_first_version else np.lib.format.read_array_header_2_0
+    (length, *rest), is_by_column, dtype = read_header(stream)
+    if dtype.hasobject:
+        raise ValueError("arrays of pickled objects are not read")
+
+    def take(rows: int) -> np.ndarray:
+        values = np.frombuffer(stream.read(rows * math.prod(rest) * dtype.itemsize), dtype)
+        return values.astype(dtype.newbyteorder("="), copy=False).reshape(rows, *rest, order="CF"[is_by_column])
+
+    starts = range(0, length, batch_rows)
+    if is_by_column:
+        # Stored column by column, no row is complete before the end of the stream.
+        whole = take(length)
+        return length, (whole[start : start + batch_rows] for start in starts)
+    return length, (take(min(batch_rows, length - start)) for start in starts)
 
 
 def read_array_archives(
@@ -24,16 +47,21 @@ def read_array_archives(
     fields = to_arrow_schema(declared)
     sources = [(arrays or {}).get(name, name) for name in fields.names]
 
+    def read_file(path: str, file: BinaryIO) -> Iterator[pa.RecordBatch]:
+        archive = zipfile.ZipFile(file) if path.endswith(".npz") else None
+        members = [archive.open(f"{name}.npy") for name in sources] if archive else [file]
+        lengths, readers = zip(*(_open_array(member, batch_rows) for member in members))
+        if len(set(lengths)) > 1:
+            raise ValueError(f"the arrays of {path} differ in length")
+        for parts in zip(*readers):
+            columns = [matrix_to_lists(part) if part.ndim > 1 else pa.array(part) for part in parts]
+            yield pa.record_batch(columns, fields.names).cast(fields)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, content in (file for batch in batches for file in zip(batch["path"], batch["content"])):
-            archive = np.load(io.BytesIO(content.as_buffer()), allow_pickle=False)
-            loaded = [archive] if isinstance(archive, np.ndarray) else [archive[name] for name in sources]
-            if len({len(array) for array in loaded}) > 1:
-                raise ValueError(f"the arrays of {path} differ in length")
-            for start in range(0, len(loaded[0]), batch_rows):
-                parts = (array[start : start + batch_rows] for array in loaded)
-                columns = [matrix_to_lists(part) if part.ndim > 1 else pa.array(part) for part in parts]
-                yield pa.record_batch(columns, fields.names).cast(fields)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            system, location = files.task_file_system(path)
+            with system.open_input_file(location) as file:
+                yield from read_file(path, file)
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.np[yz]").load(folder)
-    return archives.select("path", "content").mapInArrow(read, declared)
+    return archives.select("path").mapInArrow(read, declared)

@@ -1,11 +1,13 @@
 """Sharded TFRecord files of Example messages, the usual input of deep-learning trainers.
 
 Tasks write shards under hidden, unique names. The shards get their final names only after all tasks have succeeded,
-so a failed, repeated or speculative task never leaves a partial shard behind.
+so a failed, repeated or speculative task never leaves a partial shard behind. Where there are far fewer shards than
+tasks, many tasks sort, encode and compress consecutive parts of a shard, and only their bytes are joined by one.
 """
 
 import gzip
 import io
+import shutil
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +17,7 @@ from typing import Any, BinaryIO
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,8 +29,11 @@ from prepmill.kernels.checksums import Crc32c
 from prepmill.kernels.example_messages import decode_examples, encode_examples
 from prepmill.kernels.lists import in_slices, lengths_of, matrix_to_binary, numbers, offsets_of, run_starts, to_bytes
 from prepmill.operators.ordering import Order, number_rows
-from prepmill.operators.sizing import shuffle_width, task_count
+from prepmill.operators.sizing import shuffle_width
 from prepmill.sources import files
+from prepmill.sources.tables import local_table
+
+SHARDS_SETTING = "spark.prepmill.outputShards"
 
 # The record format stores each CRC rotated and offset by this constant.
 _MASK_OFFSET = np.uint32(0xA282EAD8)
@@ -57,6 +63,15 @@ def _existing_shards(spark: SparkSession, prefix: str) -> dict[str, int]:
     return {file.name: int(file.name.rpartition("-of-")[2].partition(".")[0]) for file in found}
 
 
+def default_shards(spark: SparkSession) -> int:
+    """The number of shards where a job is given none. It is a setting, so that it never depends on the machine."""
+    return int(spark.conf.get(SHARDS_SETTING, "8"))
+
+
+def _hidden_name() -> str:
+    return f"_shard-{uuid.uuid4().hex}.incomplete"
+
+
 def _shard_writer(folder: str, compress: bool) -> Callable:
     """The task that writes rows, sorted by shard, to hidden files and reports their names."""
 
@@ -72,17 +87,48 @@ def _shard_writer(folder: str, compress: bool) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = files.task_file_system(folder)
         for shard, content in groupby(pieces(batches), key=lambda piece: piece[0]):
-            name, records = f"_shard-{uuid.uuid4().hex}.incomplete", 0
+            name, part, records = _hidden_name(), TaskContext.get().partitionId(), 0
             with system.open_output_stream(f"{base}/{name}") as raw:
                 with gzip.GzipFile("", "wb", compresslevel=1, fileobj=raw, mtime=0) if compress else raw as stream:
                     for _, data, count in content:
                         stream.write(data.data)
                         records += count
-            yield pa.record_batch({"shard": [shard], "name": [name], "records": [records]})
+            yield pa.record_batch({"shard": [shard], "part": [part], "name": [name], "records": [records]})
 
     return write
 
 
+def _join_parts(spark: SparkSession, folder: str, parts: Mapping[int, list[str]]) -> dict[int, str]:
+    """The one file of each shard. Records, and gzip members too, can simply follow each other."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = files.task_file_system(folder)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            name = _hidden_name()
+            with system.open_output_stream(f"{base}/{name}") as whole:
+                for part in row["parts"]:
+                    with system.open_input_stream(f"{base}/{part}") as stream:
+                        shutil.copyfileobj(stream, whole, _CHUNK_BYTES)
+            yield pa.record_batch({"shard": [row["shard"]], "name": [name]})
+
+    joined = {shard: names[0] for shard, names in parts.items()}
+    if split := [(shard, names) for shard, names in parts.items() if len(names) > 1]:
+        table = local_table(spark, split, "shard int, parts array<string>").repartitionById(max(parts) + 1, "shard")
+        joined |= dict(table.mapInArrow(join, "shard bigint, name string").collect())
+    return joined
+
+
+def _in_shard_order(rows: DataFrame, shards: int, keys: list[str]) -> DataFrame:
+    """Sort by shard and keys: whole shards per task, or ranges of them if that would leave most tasks idle."""
+    width = shuffle_width(rows.sparkSession)
+    if 2 * shards <= width:
+        position = keys or [F.xxhash64(*map(named, rows.columns))]
+        return rows.repartitionByRange(width, "_shard", *position).sortWithinPartitions("_shard", *keys)
+    # A task with one shard sorts by the order alone, which lets Spark use its radix sort.
+    order = keys if keys and shards <= width else ["_shard", *keys]
+    return rows.repartitionById(min(shards, width), "_shard").sortWithinPartitions(order)
+
+
 def write_records(
     df: DataFrame,
     prefix: str,
@@ -107,28 +153,28 @@ def write_records(
     missing = [number for number, name in enumerate(names) if name not in present]
     if not missing:
         return 0
-    tasks = min(shards, shuffle_width(spark))
     keys = [f"_order{number}" for number in range(len(order_by))]
     rows = df.select("*", shard.cast("int"), *order_by).toDF(*df.columns, "_shard", *keys)
-    rows = rows.where(F.col("_shard").isin(missing)) if present else rows
-    # A task with one shard sorts by the order alone, which lets Spark use its radix sort.
-    rows = rows.repartitionById(tasks, "_shard").sortWithinPartitions(
-        keys if keys and tasks == shards else ["_shard", *keys]
-    )
+    rows = _in_shard_order(rows.where(F.col("_shard").isin(missing)) if present else rows, shards, keys)
     rows = rows.select("_shard", *(named(feature) if isinstance(feature, str) else feature for feature in features))
-    files.create_folder(spark, folder)
-    written = rows.mapInArrow(_shard_writer(folder, compress), "shard bigint, name string, records bigint").collect()
-    staged = {row.shard: row.name for row in written}
-
-    def commit(number: int) -> None:
-        if number in staged:
-            files.publish(spark, f"{folder}/{staged[number]}", f"{folder}/{names[number]}")
-        else:
-            files.write_bytes(spark, f"{folder}/{names[number]}", gzip.compress(b"", mtime=0) if compress else b"")
-
-    # On an object store every rename is a copy, so many run at once.
-    with ThreadPoolExecutor(_COMMIT_THREADS) as pool:
-        list(pool.map(commit, missing))
+    staging = files.OwnFolder(spark, folder, "_staging")
+    try:
+        write = _shard_writer(staging.path, compress)
+        written = sorted(rows.mapInArrow(write, "shard bigint, part bigint, name string, records bigint").collect())
+        parts = {number: [row.name for row in own] for number, own in groupby(written, lambda row: row.shard)}
+        staged = _join_parts(spark, staging.path, parts)
+
+        def commit(number: int) -> None:
+            if number in staged:
+                files.publish(spark, f"{staging.path}/{staged[number]}", f"{folder}/{names[number]}")
+            else:
+                files.write_bytes(spark, f"{folder}/{names[number]}", gzip.compress(b"", mtime=0) if compress else b"")
+
+        # On an object store every rename is a copy, so many run at once.
+        with ThreadPoolExecutor(_COMMIT_THREADS) as pool:
+            list(pool.map(commit, missing))
+    finally:
+        staging.remove()
     return sum(row.records for row in written)
 
 
@@ -143,9 +189,10 @@ def write_shuffled(
 ) -> int:
     """`write_records` in a random order that depends only on the seed and each row's `key`.
 
-    Without a number of `shards`, that of an interrupted earlier run applies, or else one that suits the data.
+    Without a number of `shards`, that of an interrupted earlier run applies, or else `default_shards`.
     """
-    shards = shards or max(_existing_shards(df.sparkSession, prefix).values(), default=0) or task_count(df)
+    spark = df.sparkSession
+    shards = shards or max(_existing_shards(spark, prefix).values(), default=0) or default_shards(spark)
     shard = random_below(shards, seed, "shard", *key)
     order = random_bits(seed, "record order", *key)
     return write_records(df, prefix, features, shards, shard, [order], **options)
