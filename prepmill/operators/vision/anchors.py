@@ -99,11 +99,13 @@ class AnchorGrid:
         shape = F.expr(literal(self._shapes))[F.col(anchor_no) % len(self._shapes)]
         return Box.around(F.floor(cell / rows) + 0.5, cell % rows + 0.5, shape[0], shape[1]).scaled(stride, stride)
 
+    def scaled_side(self, side: str) -> Column:
+        """A photo's `height` or `width` once it is resized so that its longer side fills the grid."""
+        return F.expr(f"rint({side} * {self.image_size}L / greatest(height, width))")
+
     def fit_into_image(self, box: Box) -> Box:
-        """A box in fractions of a photo, in the pixels of that photo resized so that its longer side fills the grid."""
-        height, width = (
-            F.expr(f"rint({side} * {self.image_size}L / greatest(height, width))") for side in ("height", "width")
-        )
+        """A box in fractions of a photo, in the pixels of the resized photo."""
+        height, width = self.scaled_side("height"), self.scaled_side("width")
         return box.scaled(height, width).clipped((0, 0, self.image_size - 1, self.image_size - 1))
 
     def _overlaps(self, corners: np.ndarray) -> Iterator[_Overlaps]:

@@ -118,10 +118,11 @@ def _outcomes(photos: DataFrame) -> DataFrame:
 
 def _object_counts(photos: DataFrame) -> DataFrame:
     """The number of counted objects per label and setting, where there are any."""
-    bounds = f"{literal(list(AREA_RANGES.values()))}[int(setting div {len(THRESHOLDS)})]"
-    objects = photos.select(F.inline(true_boxes(crowds=False))).selectExpr("label", "area", _EACH_SETTING)
-    counted = objects.where(f"area BETWEEN {bounds}[0] AND {bounds}[1]")
-    return counted.groupBy("label", "setting").agg(F.count("*").alias("n_objects"))
+    each_range = f"posexplode({literal(list(AREA_RANGES.values()))}) AS (range_no, bounds)"
+    objects = photos.select(F.inline(true_boxes(crowds=False))).selectExpr("label", "area", each_range)
+    counts = objects.where("area BETWEEN bounds[0] AND bounds[1]").groupBy("label", "range_no").count()
+    settings = f"sequence(range_no * {len(THRESHOLDS)}L, (range_no + 1) * {len(THRESHOLDS)}L - 1)"
+    return counts.selectExpr("label", f"explode({settings}) AS setting", "count AS n_objects")
 
 
 def _hit_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,7 +52,7 @@ def standardized(pixels: Column, shape: ImageShape) -> Column:
     return standardize(pixels)
 
 
-def _sample(images: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def sample_bilinearly(images: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Read each image at its own fractional rows and columns, bilinearly.
 
     The last row and column repeat up to the image's edge, and everything outside the image is 0.
@@ -81,7 +81,7 @@ def resized_and_cropped(
         return (np.arange(crop)[None] + (resized - crop) // 2) * side / resized
 
     def view(data: pa.Array) -> pa.Array:
-        cropped = _sample(shape.unpack(data), places(shape.height), places(shape.width))
+        cropped = sample_bilinearly(shape.unpack(data), places(shape.height), places(shape.width))
         return matrix_to_lists((cropped - means) / deviations)
 
     @F.arrow_udf("array<double>")
@@ -110,7 +110,7 @@ def augment(
         scale, offset_y, offset_x, flipped = (numbers(choice)[:, None] for choice in choices.flatten())
         rows = (np.arange(shape.height) + offset_y - padding) / scale
         columns = (np.arange(shape.width) + offset_x - padding) / scale
-        cropped = _sample(shape.unpack(data), rows, np.where(flipped, columns[:, ::-1], columns))
+        cropped = sample_bilinearly(shape.unpack(data), rows, np.where(flipped, columns[:, ::-1], columns))
         return matrix_to_binary(np.rint(cropped).astype(np.uint8).transpose(0, 3, 1, 2))
 
     @F.arrow_udf("binary")

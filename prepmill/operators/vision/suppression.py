@@ -19,14 +19,16 @@ class Suppression:
     """Among the `max_candidates` best boxes above `min_score`, drop those that overlap a better kept one by `max_iou`.
 
     Boxes compete within the same value of the field `within`, such as a label or a pyramid level, or all together if
-    that is None. A photo keeps its `max_detections` best survivors.
+    that is None. A photo keeps its `max_detections` best survivors. Both counts can be infinite. With `digits`,
+    overlaps are rounded before they are compared. A box without positive sides overlaps nothing.
     """
 
     max_iou: float = 0.3
     min_score: float = 0.05
-    max_candidates: int = 5000
-    max_detections: int = 100
+    max_candidates: float = 5000
+    max_detections: float = 100
     within: str | None = "label"
+    digits: int | None = None
 
     def _survivors(self, boxes: FlatBoxes) -> np.ndarray:
         """All groups of the batch advance together: each step keeps every group's best box and drops its overlaps."""
@@ -40,7 +42,8 @@ class Suppression:
             kept.append(left[leads])
             leader = kept[-1][np.cumsum(leads) - 1]
             shared = intersections(boxes.corners[left], boxes.corners[leader])
-            left = left[~leads & (shared / (size[left] + size[leader] - shared) < self.max_iou)]
+            iou = shared / np.where(shared > 0, size[left] + size[leader] - shared, 1)
+            left = left[~leads & ((iou if self.digits is None else iou.round(self.digits)) < self.max_iou)]
         found = np.concatenate(kept)
         found = found[np.lexsort((found, -score[found], boxes.photo[found]))]
         return found[rank_in_run(run_starts(boxes.photo[found])) < self.max_detections]

@@ -1,5 +1,7 @@
 """Training targets, final detections and evaluation for an object detector."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +64,8 @@ def detections_suppress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each photo's regions worth a closer look: its raw boxes, thinned at IoU 0.7 whatever their labels."""
-    thinning = Suppression(max_iou=0.7, min_score=0.0, max_candidates=2000, max_detections=1000, within=None)
+    """Each photo's regions worth a closer look: all its raw boxes, thinned at IoU 0.7 whatever their labels."""
+    thinning = Suppression(0.7, min_score=-math.inf, max_candidates=math.inf, max_detections=math.inf, within=None)
     return final_detections(_photos(spark, data_dir), thinning).drop("label")
 
 
