@@ -8,13 +8,7 @@ from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    MultilayerPerceptronClassificationModel,
-    MultilayerPerceptronClassifier,
-)
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import PCA, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -69,22 +63,6 @@ def as_repository_row(spark: SparkSession, pipeline: PipelineModel, name: str, v
     return local_table(spark, [entry], schema)
 
 
-def fit_dense_network(
-    train: DataFrame, features: str, label: str, layers: Sequence[int], iterations: int = 60, seed: int = 0
-) -> MultilayerPerceptronClassificationModel:
-    """A fully connected classifier of the list `features`. `layers` gives the input, hidden and output sizes."""
-    rows = train.select(array_to_vector(named(features)).alias("features"), named(label).cast("double").alias("label"))
-    return MultilayerPerceptronClassifier(layers=list(layers), maxIter=iterations, seed=seed).fit(rows)
-
-
-def with_network_probabilities(
-    df: DataFrame, network: MultilayerPerceptronClassificationModel, features: str
-) -> DataFrame:
-    """Replace the list `features` by the list `probabilities`."""
-    scored = network.transform(df.withColumn("features", array_to_vector(named(features))))
-    return scored.select(*map(named, df.drop(features).columns), vector_to_array("probability").alias("probabilities"))
-
-
 @dataclass(frozen=True)
 class BoostedTrees:
     """A binary classifier of gradient-boosted trees that split only between percentile buckets."""

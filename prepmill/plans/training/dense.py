@@ -6,17 +6,13 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from prepmill.functions.arrays import best_position
+from prepmill.functions.arrays import best_position, softmax
+from prepmill.functions.columns import columns_of_type
 from prepmill.operators.metrics.supervised import binary_summary, classification_summary, regression_summary
-from prepmill.operators.models.training import (
-    BucketedRows,
-    Range,
-    fit_dense_network,
-    fit_pca_logistic,
-    search_settings,
-    with_network_probabilities,
-)
+from prepmill.operators.models.networks import DenseNetwork, DenseRegressor
+from prepmill.operators.models.training import BucketedRows, Range, fit_pca_logistic, search_settings
 from prepmill.operators.ratings.factorization import RatingFactors
 from prepmill.operators.sizing import spread
 from prepmill.operators.tables.splitting import split_by_multiple
@@ -85,15 +81,25 @@ def tune_tree_classifier(
 
 
 def train_network_classifier(train: DataFrame, test: DataFrame, layers: Sequence[int], output: str) -> DataFrame:
-    """Fit a dense network from the list `image` to `class_id`, export it and predict the test rows."""
-    network = fit_dense_network(train, "image", "class_id", layers)
-    network.save(f"{output}/model")
-    scored = store(with_network_probabilities(test, network, "image"), f"{output}/predictions")
-    logits = F.expr("transform(probabilities, p -> ln(greatest(p, 1e-300)))")
-    report(
-        classification_summary(scored.withColumn("logits", logits), "class_id", "logits"), f"{output}/evaluation.json"
-    )
-    return scored.withColumn("prediction", best_position(F.col("probabilities")))
+    """Fit a dense network from each `image_id`'s list `image` to `class_id`, export it and predict the test rows."""
+    network = DenseNetwork.fit(train, "image_id", F.col("image"), F.col("class_id"), list(layers))
+    network.save(train.sparkSession, f"{output}/model.json")
+    scored = store(test.withColumn("logits", network.outputs(F.col("image"))).drop("image"), f"{output}/predictions")
+    report(classification_summary(scored, "class_id", "logits"), f"{output}/evaluation.json")
+    logits = F.col("logits")
+    return scored.withColumns({"probabilities": softmax(logits), "prediction": best_position(logits)}).drop("logits")
+
+
+def train_network_regressor(
+    train: DataFrame, test: DataFrame, features: Sequence[str], label: str, output: str, key: str = "id"
+) -> DataFrame:
+    """Fit a dense network on standardized columns, export it with their moments, and predict the test rows."""
+    model = DenseRegressor.fit(train, key, features, label)
+    model.save(train.sparkSession, f"{output}/model.json")
+    scored = store(test.select(key, label, model.prediction().alias("prediction")), f"{output}/predictions")
+    summary = regression_summary(scored, label, "prediction")
+    report(summary.withColumn("mse", F.col("rmse") ** 2), f"{output}/evaluation.json")
+    return scored
 
 
 def train_factor_model(train: DataFrame, test: DataFrame, output: str, rank: int = 64) -> DataFrame:
@@ -142,6 +148,14 @@ def train_photo_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_network_classifier(*_train_and_test(images, "image_id"), layers, scratch_path(spark, "photo-network"))
 
 
+def train_price_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted price of every test house, from a network with two hidden layers on all its integer columns."""
+    sold = read_table(spark, data_dir, "dwellings").where("saleprice IS NOT NULL")
+    features = [name for name in columns_of_type(sold, IntegerType) if name != "saleprice"]
+    train, test = _train_and_test(materialize(sold.select("id", "saleprice", *features).distinct()), "id")
+    return train_network_regressor(train, test, features, "saleprice", scratch_path(spark, "prices"))
+
+
 def train_rating_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted value of every test rating, from 64 factors per user and movie."""
     rated = read_table(spark, data_dir, "ratings").where("rating IS NOT NULL").drop("rated_at")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from prepmill.operators.metrics.ranking import hit_summary, rank_of_last, with_hit_and_ndcg
+from prepmill.operators.metrics.ranking import hit_summary, rank_held_out
 from prepmill.operators.ratings.embeddings import MovieEmbeddings
 from prepmill.operators.ratings.histories import HistoryEncoder, HistoryOptions, leave_one_out, user_histories
 from prepmill.operators.ratings.implicit import eval_candidates, train_negatives
@@ -282,8 +282,15 @@ def test_ranks_among_rivals(spark, data, embedded):
         assert (row.hit, row.ndcg) == (row.rank < 10, pytest.approx((row.rank < 10) / math.log2(row.rank + 2)))
 
 
-@pytest.mark.parametrize(("k", "hits", "gain"), [(1, 1, 1), (2, 2, 1 + 1 / math.log2(3)), (3, 4, 2 + 1 / math.log2(3))])
-def test_hit_rate_and_ndcg_by_hand(spark, k, hits, gain):
-    scored = local_table(spark, [([2, 0, 1],), ([1, 0, 2],), ([2, 1, 0],), ([3, 4, 2],)], "scores array<int>")
-    summary = hit_summary(with_hit_and_ndcg(scored.withColumn("rank", rank_of_last(F.col("scores"))), k=k))
-    assert_same_rows(summary, [(4, hits / 4, gain / 4)])
+def test_hit_rate_and_ndcg_mask_repeated_rivals(spark):
+    rows = [
+        ("tied with one rival", [0.4, 0.1, 0.3, 0.4], [False] * 4),
+        ("beaten thrice by one rival", [0.9, 0.9, 0.9, 0.2, 0.5], [False, True, True, False, False]),
+        ("beaten by two", [0.7, 0.8, 0.6], [False] * 3),
+        ("best", [-1.0, 0.0], [False] * 2),
+        ("only drew itself", [0.5, 0.5], [True, False]),
+    ]
+    ranked = rank_held_out(local_table(spark, rows, "user string, scores array<double>, is_repeat array<boolean>"), k=2)
+    expected = zip((row[0] for row in rows), (1, 1, 2, 0, 0), (1, 1, 1, 1, 0))
+    assert_same_rows(ranked.select("user", "rank", "weight"), expected)
+    assert_same_rows(hit_summary(ranked, "weight"), [(5, 3 / 4, (1 + 2 / math.log2(3)) / 4)])

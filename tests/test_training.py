@@ -1,18 +1,28 @@
 """Trained models: exact solutions on small problems, and accuracy on held-out rows of the largest sample."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from prepmill.operators.metrics.supervised import curve_areas
+from prepmill.operators.models.networks import DenseNetwork, DenseRegressor
 from prepmill.operators.models.requests import RequestRouter
 from prepmill.operators.models.sparse_linear import SparseLinearModel
 from prepmill.operators.models.stored import ModelRepository
 from prepmill.operators.models.training import BoostedTrees, Range, as_repository_row, fit_pca_logistic, search_settings
-from prepmill.operators.ratings.factorization import RatingFactors
+from prepmill.operators.ratings.factorization import ImplicitFactors, RatingFactors
+from prepmill.operators.ratings.least_squares import AlternatingLeastSquares
+from prepmill.operators.sizing import BROADCAST_SETTING
+from prepmill.plans.equivalents import equivalent_sql
+from prepmill.plans.features.ads import ad_features_build
+from prepmill.plans.features.census import census_features_build
+from prepmill.plans.features.comments import comment_features_build
+from prepmill.plans.ratings.implicit import implicit_feedback_split, train_implicit_recommender
 from prepmill.plans.training import dense, linear
 from prepmill.sources.metric_log import read_metric_log
-from prepmill.sources.tables import local_table
+from prepmill.sources.tables import local_table, read_table
 from tests.support import Tables, assert_same_rows, records
 
 
@@ -21,6 +31,33 @@ def large(samples):
     return Tables(samples / "sf0.1")
 
 
+def _by_fifths(table: str, key: str, condition: str) -> str:
+    return f"SELECT DISTINCT {key}, if({key} % 5 = 0, 'test', 'train') AS split FROM {table} WHERE {condition}"
+
+
+_PRESENT = "yearbuilt + overallqual + grlivarea + {} IS NOT NULL AND {}"
+AIR_HOUSES = _by_fifths("dwellings", "id", _PRESENT.format("overallcond", "centralair IN ('Y', 'N')"))
+KITCHENS = _by_fifths("dwellings", "id", _PRESENT.format("yearremodadd + fullbath + garagecars", "kitchenqual NOTNULL"))
+
+
+@pytest.fixture
+def trained(spark, large, monkeypatch):
+    """Runs a training query, and checks that its `fit` sees just the train rows and that it returns just the others."""
+
+    def run(query, fit, rows, tables=large, fit_key=None):
+        seen, real = [], getattr(*fit)
+        monkeypatch.setattr(*fit, lambda train, *rest, **options: seen.append(train) or real(train, *rest, **options))
+        result = query(spark, tables.path)
+        rows = records(tables.sql(rows) if isinstance(rows, str) else rows(spark, tables.path))
+        (train,), key = seen, result.columns[0]
+        for found, name, is_train in ((train, fit_key or key, True), (result, key, False)):
+            expected = sorted(row[name] for row in rows if (row.split == "train") == is_train)
+            assert sorted(found.select(name).toArrow()[0].to_pylist()) == expected
+        return result
+
+    return run
+
+
 def _relative_error(result, label: str) -> float:
     return result.selectExpr(f"sqrt(avg(pow(prediction - {label}, 2))) / stddev_pop({label})").first()[0]
 
@@ -47,28 +84,88 @@ def test_sparse_models_minimize_the_penalized_loss(spark, tmp_path, logistic):
     )
 
 
+def test_an_unfinished_fit_says_so_and_needs_no_broadcast(spark, tmp_path, setting, caplog):
+    table = spark.range(60).selectExpr("id", "double(id % 2 + id % 3) AS y", "array(id % 2, 5 + id % 4) AS keys")
+    in_place = SparseLinearModel.fit(table, "y", 1.0, False, f"{tmp_path}/small", tolerance=0, max_passes=2)
+    setting(BROADCAST_SETTING, "0")
+    joined = SparseLinearModel.fit(table, "y", 1.0, False, f"{tmp_path}/large", tolerance=0, max_passes=2)
+    assert (joined.passes, joined.converged) == (2, False)
+    assert "has not converged" in caplog.text
+    assert_same_rows(joined.weights, in_place.weights)
+
+
 @pytest.mark.parametrize(
-    ("query", "label", "least"),
+    ("query", "fit", "rows", "label", "least"),
     [
-        (linear.train_ad_linear, "clicked", 0.75),
-        (linear.train_census_linear, "label", 0.78),
-        (dense.train_boosted_trees, "label", 0.82),
+        (linear.train_ad_linear, (SparseLinearModel, "fit"), equivalent_sql(ad_features_build), "clicked", 0.75),
+        (linear.train_census_linear, (SparseLinearModel, "fit"), census_features_build, "label", 0.78),
+        (dense.train_boosted_trees, (dense, "BucketedRows"), AIR_HOUSES, "label", 0.82),
     ],
+    ids=["clicks", "incomes", "central air"],
 )
-def test_binary_classifiers_rank_held_out_rows_well(spark, large, query, label, least):
-    result = query(spark, large.path)
+def test_binary_classifiers_rank_held_out_rows_well(trained, query, fit, rows, label, least):
+    result = trained(query, fit, rows)
     assert result.where("(probability BETWEEN 0 AND 1) IS NOT true").count() == 0
     assert curve_areas(result, F.col(label).cast("boolean"), F.col("probability")).first().auc_roc >= least
 
 
-def test_comment_scores_beat_the_mean(spark, large):
-    assert _relative_error(linear.train_comment_regressor(spark, large.path), "score") <= 0.95
+def test_comment_scores_beat_the_mean(trained):
+    rows = f"SELECT * FROM ({equivalent_sql(comment_features_build)}) WHERE score IS NOT NULL"
+    assert _relative_error(trained(linear.train_comment_regressor, (SparseLinearModel, "fit"), rows), "score") <= 0.95
+
+
+def test_rating_factors_beat_the_mean(trained, data):
+    rows = _by_fifths("ratings", "line_id", "rating IS NOT NULL")
+    assert _relative_error(trained(dense.train_rating_factors, (RatingFactors, "fit"), rows, data), "rating") <= 0.9
+
+
+def test_factors_are_the_weighted_optimum_also_where_a_movie_is_split(spark, either_size):
+    random = np.random.default_rng(1)
+    weights = (random.random((30, 6)) < [1, 0.5, 0.2, 0.2, 0.2, 0.2]).astype(float)
+    weights[0], targets = [100, 1, 1, 1, 1, 1], random.normal(size=(30, 6))
+    rows = [(*pair, weights[*pair], targets[*pair]) for pair in np.argwhere(weights).tolist()]
+    pairs = local_table(spark, rows, "user_id bigint, movie_id bigint, weight double, target double")
+    solver = AlternatingLeastSquares(3, 1, l2=0.5, l2_per_weight=0.1, all_pairs_weight=0.2, chunk_rows=8)
+    users, movies = (np.array([factors for _, factors in sorted(side.collect())]) for side in solver.fit(pairs))
+    for movie, own, target in zip(movies, weights.T, targets.T, strict=True):
+        system = (users.T * (own + 0.2)) @ users + (0.5 + 0.1 * own.sum()) * np.eye(3)
+        assert movie == pytest.approx(np.linalg.solve(system, users.T @ (own * target)), abs=1e-5)
+
+
+def test_a_repeated_rating_counts_as_often_as_it_occurs(spark, tmp_path):
+    rows = [(1, 1, 5.0)] * 100 + [(1, 2, 1.0), (2, 1, 1.0), (2, 2, 1.0), (3, 1, 1.0), (1, 3, 1.0), (3, 3, 5.0)]
+    train = local_table(spark, rows, "user_id bigint, movie_id bigint, rating double")
+    model = RatingFactors.fit(train, str(tmp_path), rank=1, l2=0.1, bias_l2=1e12, iterations=1)
+    users = {row.user_id: row.user_factors[0] for row in model.users.collect()}
+    raters = [(users[user], rating - model.mean) for user, movie, rating in rows if movie == 1]
+    optimum = sum(factor * target for factor, target in raters) / sum(factor**2 + 0.1 for factor, _ in raters)
+    assert model.movies.where("movie_id = 1").first().movie_factors == [pytest.approx(optimum, rel=1e-5)]
+
+
+def test_the_recommender_beats_popularity(trained, large):
+    split = equivalent_sql(implicit_feedback_split)
+    rows = records(trained(train_implicit_recommender, (ImplicitFactors, "fit"), split, fit_key="line_id"))
+    counts = Counter(row.movie_id for row in records(large.sql(split)) if row.split == "train")
+    popular_hits = 0
+    for row in rows:
+        rivals = ~np.array(row.is_repeat[:-1], bool)
+        assert (row.rank, row.weight) == ((np.array(row.scores[:-1])[rivals] >= row.scores[-1]).sum(), rivals.any())
+        assert (row.hit, row.ndcg) == (row.rank < 10, pytest.approx((row.rank < 10) / np.log2(row.rank + 2)))
+        popular_hits += sum(counts[movie] >= counts[row.held_out] for movie in set(row.candidates)) <= 10
+    assert sum(row.hit * row.weight for row in rows) >= 1.05 * popular_hits
+
+
+def test_prices_beat_the_mean(trained):
+    rows = _by_fifths("dwellings", "id", "saleprice IS NOT NULL")
+    _, prices, predicted = np.transpose(trained(dense.train_price_regressor, (DenseRegressor, "fit"), rows).collect())
+    assert np.abs(predicted - prices).mean() <= 0.65 * np.abs(prices - prices.mean()).mean()
 
 
-def test_rating_factors_beat_the_mean(spark, data):
-    result = dense.train_rating_factors(spark, data.path)
-    assert _relative_error(result, "rating") <= 0.9
-    assert result.count() == sum(row.line_id % 5 == 0 and row.rating is not None for row in data.rows("ratings"))
+def test_a_network_ignores_test_labels_and_partitioning(spark, data, tmp_path):
+    wrong = F.expr("if(image_id % 5 = 0, 9 - class_id, class_id)")
+    photos = read_table(spark, data.path, "photos").withColumn("class_id", wrong)
+    photos.repartition(11).write.parquet(f"{tmp_path}/photos.parquet")
+    assert_same_rows(*(dense.train_photo_dense(spark, path).drop("class_id") for path in (data.path, str(tmp_path))))
 
 
 def test_saved_factors_take_long_ids_and_give_newcomers_the_mean(spark, tmp_path):
@@ -82,8 +179,8 @@ def test_saved_factors_take_long_ids_and_give_newcomers_the_mean(spark, tmp_path
     assert_same_rows(RatingFactors.load(spark, str(tmp_path)).predict(pairs), expected, 0.01)
 
 
-def test_kitchens_are_classified_well(spark, large):
-    rows = records(dense.train_pca_logistic(spark, large.path))
+def test_kitchens_are_classified_well(trained):
+    rows = records(trained(dense.train_pca_logistic, (dense, "fit_pca_logistic"), KITCHENS))
     assert np.mean([row.prediction == row.label for row in rows]) >= 0.68
 
 
@@ -104,8 +201,9 @@ def test_a_trained_pipeline_can_answer_requests(spark, classes):
     assert RequestRouter(ModelRepository(entry)).answer(requests).first().predictions == ["0", "1", str(classes - 1)]
 
 
-def test_photos_are_classified_well(spark, large):
-    rows = records(dense.train_photo_dense(spark, large.path))
+def test_photos_are_classified_well(trained):
+    photos = _by_fifths("photos", "image_id", "class_id IS NOT NULL AND octet_length(pixels) = 192")
+    rows = records(trained(dense.train_photo_dense, (DenseNetwork, "fit"), photos))
     assert all(
         sum(row.probabilities) == pytest.approx(1) and np.argmax(row.probabilities) == row.prediction for row in rows
     )
