@@ -1,6 +1,7 @@
 """Columns from text by a regular expression with named parts, written `%{PIECE:column}` or `(?<column>...)`."""
 
 import re
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -52,5 +53,8 @@ def compile_pattern(pattern: str, pieces: Mapping[str, str] | None = None) -> tu
 def extract_parts(text: Column, pattern: str, pieces: Mapping[str, str] | None = None) -> list[Column]:
     """One string column per named part of the leftmost match; all are '' where nothing matches."""
     expression, groups = compile_pattern(pattern, pieces)
-    present = F.coalesce(text, F.lit(""))
-    return [F.regexp_extract(present, expression, group).alias(name) for name, group in groups.items()]
+    # The text is matched once: the match is replaced by its parts between fences that no text holds, and cut there.
+    fence = f"<{uuid.uuid4().hex}>"
+    fenced = F.regexp_replace(text, expression, "".join(f"{fence}${group}" for group in groups.values()) + fence)
+    parts = F.split(fenced, fence, len(groups) + 2)
+    return [F.coalesce(F.get(parts, at), F.lit("")).alias(name) for at, name in enumerate(groups, 1)]

@@ -25,6 +25,11 @@ def collapse_space(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
 
 
+def lower_case(text: Column) -> Column:
+    """Unicode lower case, whatever the locale of the machine."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")
+
+
 def words(text: Column) -> Column:
     """The runs between white space."""
     return matches(text, f"[^{WHITE_SPACE}]+")

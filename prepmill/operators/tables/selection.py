@@ -14,6 +14,7 @@ from prepmill.operators.frequencies import column_name, value_frequencies
 from prepmill.operators.lookups import join_lookup
 from prepmill.operators.ordering import rank_within
 from prepmill.operators.tables.correlation import pearson_sql
+from prepmill.operators.vocabulary import Vocabularies
 from prepmill.sources.tables import local_table
 
 # Smaller p-values are too close to zero to tell apart; the statistic decides between them.
@@ -94,6 +95,16 @@ def select_by_correlation(df: DataFrame, candidates: Sequence[str], label: str,
     return _choose(df, scores, "correlation double", n, lambda c: (found[c] is None, -round(abs(found[c] or 0), 12)))
 
 
+def _with_category_bins(rows: DataFrame, texts: Sequence[str], bins: int) -> DataFrame:
+    """Add `_bins`, one per text column: the rank of its value by frequency, wrapping around in the upper half."""
+    apart_from_null = (F.coalesce(F.concat(F.lit("="), named(name)), F.lit("")) for name in texts)
+    values = F.array(*apart_from_null).cast("array<string>")
+    categories = Vocabularies.learn(rows.select(F.posexplode(values).alias("field", "value")))
+    own = bins // 2
+    wrapped = F.expr(f"transform(_bins, rank -> if(rank < {own}, rank, {own} + (rank - {own}) % {bins - own}))")
+    return categories.encode_by_position(rows, values, "_bins").withColumn("_bins", wrapped)
+
+
 def select_by_forest(
     df: DataFrame,
     candidates: Sequence[str],
@@ -104,26 +115,24 @@ def select_by_forest(
     max_bins: int = 32,
     seed: int = 0,
 ) -> Selection:
-    """Keep the `n` most important features of a random forest. Text columns are categories, null being one more."""
+    """Keep the `n` most important features of a random forest. Text columns are categories, null being one more.
+
+    A forest tells at most `max_bins` values of a feature apart. Where a column has more categories, the rarer ones
+    share bins, as neighbouring numbers do; the categories themselves stay in a table.
+    """
     texts = [name for name in string_columns(df) if name in candidates]
     others = [name for name in candidates if name not in texts]
-    rows = df.where(all_present([label, *others])).select(
+    rows = _with_category_bins(df.where(all_present([label, *others])), texts, max_bins).select(
         named(label).cast("string").alias("label"),
-        *(named(name).alias(f"text{number}") for number, name in enumerate(texts)),
+        *(F.col("_bins")[number].alias(f"text{number}") for number in range(len(texts))),
         *(named(name).cast("double").alias(f"number{number}") for number, name in enumerate(others)),
     )
     raw = rows.columns[: 1 + len(texts)]
     numeric = rows.columns[1 + len(texts) :]
     indexed = [f"{name}_index" for name in raw]
-    indexer = StringIndexer(inputCols=raw, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc")
-    indexer = indexer.fit(rows)
-    forest = RandomForestClassifier(
-        labelCol=indexed[0],
-        numTrees=trees,
-        maxDepth=max_depth,
-        maxBins=max([max_bins, *(len(values) + 1 for values in indexer.labelsArray[1:])]),
-        seed=seed,
-    )
+    indexer = StringIndexer(inputCols=raw, outputCols=indexed, stringOrderType="alphabetAsc")
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, maxBins=max_bins, seed=seed)
+    forest.setLabelCol(indexed[0])
     assembler = VectorAssembler(inputCols=indexed[1:] + numeric, outputCol="features")
     importances = Pipeline(stages=[indexer, assembler, forest]).fit(rows).stages[-1].featureImportances.toArray()
     # A forest that found no split tells no candidate from another.

@@ -1,6 +1,7 @@
 """Ad impression lines as training examples, and the same encoding on a stream for serving."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from prepmill.operators.features.ads import CATEGORIES, INTEGERS, encode_ads, learn_ad_vocabularies, parse_ad_lines
 from prepmill.operators.sizing import spread
@@ -8,7 +9,7 @@ from prepmill.plans.outputs import write_prediction_inputs, write_train_and_eval
 from prepmill.sources.results import save_schema
 from prepmill.sources.tables import read_table, stream_table
 from prepmill.streaming.jobs import encode_ad_lines
-from prepmill.workspace import scratch_path, store
+from prepmill.workspace import materialize, scratch_path, store
 
 LINE_SCHEMA = "line_id bigint, split string, line string"
 
@@ -23,19 +24,18 @@ def build_ad_features(
     """
     labelled = parse_ad_lines(spread(lines.where("split IN ('train', 'eval')")), True, delimiter)
     unlabelled = parse_ad_lines(lines.where("split = 'predict'"), False, delimiter)
-    checked = labelled.unionByName(unlabelled, allowMissingColumns=True)
-    checked.where("error IS NOT NULL").select(*lines.columns, "error").write.json(f"{output}/rejected")
+    parsed = labelled.unionByName(unlabelled, allowMissingColumns=True)
+    parsed = materialize(parsed.withColumn("line", F.when(F.isnotnull("error"), F.col("line"))))
+    parsed.where("error IS NOT NULL").select(*lines.columns, "error").write.json(f"{output}/rejected")
 
-    vocabularies = learn_ad_vocabularies(labelled.where("split = 'train'"), min_count, f"{output}/vocabularies")
-    features = ["clicked", "ints", "category_ids"]
-    examples = encode_ads(labelled.where("error IS NULL"), vocabularies).select("line_id", "split", *features)
+    valid, features = parsed.where("error IS NULL"), ["clicked", "ints", "category_ids"]
+    vocabularies = learn_ad_vocabularies(valid.where("split = 'train'"), min_count, f"{output}/vocabularies")
+    examples = encode_ads(valid.where("split != 'predict'"), vocabularies).select("line_id", "split", *features)
     examples = store(examples, f"{output}/examples")
     save_schema(labelled.select("clicked", *INTEGERS, *CATEGORIES), f"{output}/raw_schema.json")
     save_schema(examples.select(features), f"{output}/encoded_schema.json")
     write_train_and_eval(examples, output, features, "line_id", shards=shards)
-    write_prediction_inputs(
-        unlabelled.where("error IS NULL"), output, [*INTEGERS, *CATEGORIES], "line_id", shards=shards
-    )
+    write_prediction_inputs(valid.where("split = 'predict'"), output, INTEGERS + CATEGORIES, "line_id", shards=shards)
     return examples
 
 
