@@ -1,16 +1,17 @@
 """From a reader's start and end logits back to ranked answer texts.
 
-Both readers give, per question, the best `texts`, their `probabilities` followed by that of no answer, the
+All readers give, per question, the best `texts`, their `probabilities` followed by that of no answer, the
 `null_margin` by which no answer beats the best text, and the `answer`: that text, or '' if the margin is too large.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepmill.functions.arrays import best_positions, softmax
 from prepmill.functions.columns import once
+from prepmill.operators.text.wordpieces import WordPieces
 
 
 @dataclass(frozen=True)
@@ -32,11 +33,8 @@ def _with_spans(scored: DataFrame, options: AnswerOptions) -> DataFrame:
     return scored.selectExpr("*", "double(start_logits[0]) + end_logits[0] AS null_score", f"{spans} AS spans")
 
 
-def _ranked_texts(questions: DataFrame, options: AnswerOptions) -> DataFrame:
-    """The answers from `spans` over the `words`, which count from 1."""
-    rows = questions.select("question_id", "words", "null_score", once(F.sort_array("spans")).alias("spans"))
-    worded = "transform(spans, span -> array_join(slice(words, span.first, span.last - span.first + 1), ' '))"
-    rows = rows.withColumn("worded", once(F.expr(worded)))
+def _ranked_texts(rows: DataFrame, options: AnswerOptions) -> DataFrame:
+    """The answers from the sorted `spans` and their texts, `worded`."""
     rows = rows.withColumn("texts", F.slice(F.array_distinct("worded"), 1, options.n_best))
     scores = F.expr("transform(texts, text -> -spans[int(array_position(worded, text)) - 1].cost)")
     margin = F.expr("null_score + get(spans, 0).cost")
@@ -52,23 +50,65 @@ def _ranked_texts(questions: DataFrame, options: AnswerOptions) -> DataFrame:
 def answers_from_words(questions: DataFrame, options: AnswerOptions = AnswerOptions()) -> DataFrame:
     """For the questions whose `start_logits` and `end_logits` have one entry for no answer and then one per word."""
     usable = questions.where("size(start_logits) = size(words) + 1 AND size(end_logits) = size(words) + 1")
-    return _ranked_texts(_with_spans(usable, options), options)
+    spans = once(F.sort_array("spans")).alias("spans")
+    rows = _with_spans(usable, options).select("question_id", "words", "null_score", spans)
+    worded = "transform(spans, span -> array_join(slice(words, span.first, span.last - span.first + 1), ' '))"
+    return _ranked_texts(rows.withColumn("worded", once(F.expr(worded))), options)
 
 
-def answers_from_windows(
-    questions: DataFrame, windows: DataFrame, options: AnswerOptions = AnswerOptions()
-) -> DataFrame:
-    """For rows of `answer_windows` to which a model has added `start_logits` and `end_logits`, one per input piece.
+def with_source_text(windows: DataFrame, pieces: WordPieces, first: Column, last: Column) -> DataFrame:
+    """Map the input positions `first` to `last`, labelled or predicted, of windows with `words` back to the context.
 
-    A span must lie in its window and start where that window has the most context; its text is the words it touches.
-    The spans of all of a question's windows compete, and no answer scores as in the window that believes it least.
+    `piece_text` is what the pieces spell, `words` becomes the words they touch, and `text` is just the stretch of
+    those that the pieces cover, with its case and accents. Where the two cannot be lined up, it is all of `words`.
     """
+    first_word, last_word = (F.col("word_nos")[at - F.col("window_offset")] for at in (first, last))
+    touched = F.array_join(F.slice("words", first_word + 1, last_word - first_word + 1), " ")
+    rows = windows.withColumns({"_span": F.slice("input_ids", first + 1, last - first + 1), "words": touched})
+    tokenized = F.array_join(pieces.tokens(F.col("words")), " ")
+    rows = rows.withColumns({"piece_text": pieces.spelt(F.col("_span")), "_tokenized": tokenized})
+
+    def ink(text: str) -> str:
+        return f"length(replace({text}, ' '))"
+
+    rows = rows.selectExpr(
+        "*",
+        "array_compact(transform(split(words, ''), (character, at) -> if(character = ' ', NULL, at + 1))) AS _places",
+        f"{ink('left(_tokenized, instr(_tokenized, piece_text) - 1)')} AS _before",
+    )
+    start, end = "get(_places, _before)", f"get(_places, _before + {ink('piece_text')} - 1)"
+    lines_up = f"piece_text != '' AND contains(_tokenized, piece_text) AND {ink('_tokenized')} = size(_places)"
+    text = F.expr(f"if({lines_up}, substring(words, {start}, {end} - {start} + 1), words)")
+    return rows.withColumn("text", text).drop("_span", "_tokenized", "_places", "_before")
+
+
+def _answers_across_windows(windows: DataFrame, pieces: WordPieces, options: AnswerOptions) -> DataFrame:
+    """The answers from each window's `null_score` and `spans`."""
     usable = """filter(spans, span -> get(max_context, span.first - window_offset)
         AND span.last - window_offset < size(word_nos))"""
-    in_words = f"""transform({usable}, span -> (span.cost AS cost,
-        word_nos[span.first - window_offset] + 1 AS first, word_nos[span.last - window_offset] + 1 AS last))"""
-    per_window = _with_spans(windows, options).withColumn("spans", F.expr(in_words))
-    merged = per_window.groupBy("question_id").agg(
-        F.flatten(F.collect_list("spans")).alias("spans"), F.min("null_score").alias("null_score")
+    spans = with_source_text(windows.select("*", F.inline_outer(F.expr(usable))), pieces, F.col("first"), F.col("last"))
+    span = F.when(F.isnotnull("cost"), F.struct("cost", "window_no", "first", "last", "text"))
+    merged = spans.groupBy("question_id").agg(
+        F.sort_array(F.collect_list(span)).alias("spans"), F.min("null_score").alias("null_score")
     )
-    return _ranked_texts(merged.join(questions.select("question_id", "words"), "question_id"), options)
+    return _ranked_texts(merged.withColumn("worded", F.col("spans.text")), options)
+
+
+def answers_from_windows(windows: DataFrame, pieces: WordPieces, options: AnswerOptions = AnswerOptions()) -> DataFrame:
+    """For windows that kept their `words`, and to which a model has added `start_logits` and `end_logits` per piece.
+
+    A span must lie in its window and start where that window has the most context; its text is the source text.
+    The spans of all of a question's windows compete, and no answer scores as in the window that believes it least.
+    """
+    return _answers_across_windows(_with_spans(windows, options), pieces, options)
+
+
+def answers_from_beams(windows: DataFrame, pieces: WordPieces, options: AnswerOptions = AnswerOptions()) -> DataFrame:
+    """The same for a model that proposes ends per start: it adds a `null_score` and the list `beams`.
+
+    A beam is a start's (`position`, `score`, `ends`), and each of its ends has a `position` and a `score` in turn.
+    """
+    spans = f"""flatten(transform(beams, beam -> transform(
+        filter(beam.ends, stop -> stop.position - beam.position BETWEEN 0 AND {options.max_length - 1}),
+        stop -> (-double(beam.score) - stop.score AS cost, beam.position AS first, stop.position AS last))))"""
+    return _answers_across_windows(windows.withColumn("spans", F.expr(spans)), pieces, options)

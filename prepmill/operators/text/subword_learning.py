@@ -5,12 +5,14 @@ where a piece begins. Longest first, a substring that reaches the minimum count
 away from its prefixes.
 
 Only suffixes are shuffled, not all substrings: in the trie of the suffixes, a node's count is what ends there plus what
-its children could not use. One pass over the sorted suffixes settles that with a stack, and subtrees are independent.
+its children could not use. One pass over the sorted suffixes settles that with a stack. Each task takes an even
+range of that order, so a frequent prefix is shared among many; the few prefixes that reach across a border, at most
+one per character of it, are settled afterwards.
 Several minimum counts are learnt in the same jobs, told apart by the column `min_count`.
 """
 
 import os.path
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, chain, groupby
@@ -21,19 +23,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prepmill.functions.buckets import bucket_of
 from prepmill.functions.columns import literal
+from prepmill.functions.draws import random_below, uniform
 from prepmill.functions.text import alternating_tokens
 from prepmill.kernels.words import longest_matches
 from prepmill.operators.ordering import number_rows
-from prepmill.operators.sizing import fits_broadcast, task_count
-from prepmill.operators.text.subwords import ESCAPE_CHARACTERS, RESERVED, Subwords, cut_by_join, escaped
+from prepmill.operators.sizing import broadcast_limit, row_bytes, task_count
+from prepmill.operators.text.lattices import cut_by_join
+from prepmill.operators.text.subwords import ESCAPE_CHARACTERS, RESERVED, Subwords, escaped
 from prepmill.sources.tables import local_table
-from prepmill.workspace import materialize
+from prepmill.workspace import materialize_measured
 
 _SCHEMA = "min_count bigint, piece string, n bigint"
-# Subtrees below this depth are settled first, which splits the work on a frequent first character.
-_SUBTREE_DEPTH = 3
+_COLUMNS = ["min_count", "piece", "n"]
 _FIRST_REACH = 128
+_SAMPLES_PER_BORDER, _BORDER_LENGTH = 32, 16
 
 _Counted = tuple[int, str, int]
 
@@ -43,12 +48,12 @@ def count_tokens(df: DataFrame, text: Column) -> DataFrame:
     return df.select(F.explode(alternating_tokens(text)).alias("token")).groupBy("token").agg(F.count("*").alias("n"))
 
 
-def _rows(batch: pa.RecordBatch) -> Iterator[_Counted]:
+def _rows(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
     return zip(*(column.to_numpy(False).tolist() for column in batch.columns))
 
 
-def _batches(rows: Iterable[_Counted]) -> Iterator[pa.RecordBatch]:
-    return (pa.record_batch(list(zip(*chunk)), ["min_count", "piece", "n"]) for chunk in batched(rows, 50_000))
+def _batches(rows: Iterable[tuple], names: Sequence[str] = _COLUMNS) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch(list(zip(*chunk)), names) for chunk in batched(rows, 50_000))
 
 
 @dataclass
@@ -59,51 +64,67 @@ class _Node:
     count: int
 
 
-def settle(suffixes: Iterable[_Counted], min_count: int, depth: int) -> Iterator[_Counted]:
-    """From sorted suffixes: the pieces of at least `depth` characters, and the shorter prefixes with what is left."""
+def settle(
+    suffixes: Iterable[tuple[str, int]], min_count: int, borders: Sequence[str] = ()
+) -> Iterator[tuple[str, int, bool]]:
+    """From sorted suffixes: the pieces with their counts, then, flagged as open, some prefixes with what is left.
+
+    Single characters are open, and so are the prefixes of the `borders`, beyond which other suffixes may lie.
+    """
     path, previous, left = [_Node(0, 0)], "", Counter()
-    for _, suffix, count in chain(suffixes, [(0, "", 0)]):
+    border_starts = tuple(border[:2] for border in borders)
+    for suffix, count in chain(suffixes, [("", 0)]):
         # Nodes below the branching point are complete: each becomes a piece or hands its count to its parent.
-        shared = len(os.path.commonprefix((previous, suffix)))
+        shared, open_length = len(os.path.commonprefix((previous, suffix))), 1
+        if previous.startswith(border_starts):
+            open_length = max(len(os.path.commonprefix((previous, border))) for border in borders)
         while path[-1].length > shared:
             node = path.pop()
             if path[-1].length < shared:
                 path.append(_Node(shared, 0))
-            if node.length >= depth and node.count >= min_count:
-                yield min_count, previous[: node.length], node.count
-            elif path[-1].length >= depth:
+            if node.length > open_length and node.count >= min_count:
+                yield previous[: node.length], node.count, False
+            elif path[-1].length > open_length:
                 path[-1].count += node.count
-            elif node.count:
-                left[previous[: depth - 1]] += node.count
-        if 0 < len(suffix) < depth:
-            left[suffix] += count
-        elif len(suffix) > path[-1].length:
+            else:
+                left[previous[: min(node.length, open_length)]] += node.count
+        if len(suffix) > path[-1].length:
             path.append(_Node(len(suffix), count))
         else:
             path[-1].count += count
         previous = suffix
-    yield from ((min_count, prefix, count) for prefix, count in left.items())
+    yield from ((prefix, count, True) for prefix, count in left.items())
+
 
+def _settled_ranges(suffixes: DataFrame, borders: Sequence[str]) -> DataFrame:
+    """The pieces and the prefixes that are still open (`is_open`), from one task per range between the borders."""
 
-def _settled(suffixes: DataFrame, subtree: str, depth: int, tasks: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for min_count, own in groupby(chain.from_iterable(map(_rows, batches)), itemgetter(0)):
-            yield from _batches(settle(own, min_count, depth))
+        for (min_count, band), own in groupby(chain.from_iterable(map(_rows, batches)), itemgetter(0, 3)):
+            found = settle(map(itemgetter(1, 2), own), min_count, borders[max(band - 1, 0) : band + 1])
+            yield from _batches(((min_count, *row) for row in found), [*_COLUMNS, "is_open"])
+
+    ranges = suffixes.withColumn("band", bucket_of("piece", borders)).repartitionById(len(borders) + 1, "band")
+    return ranges.sortWithinPartitions("min_count", "piece").mapInArrow(run, f"{_SCHEMA}, is_open boolean")
 
-    subtrees = suffixes.repartition(tasks, "min_count", F.expr(subtree))
-    return subtrees.sortWithinPartitions("min_count", "piece").mapInArrow(run, _SCHEMA)
 
+class _Pieces(NamedTuple):
+    """The table of the current pieces, and its rows as well if they are few enough to broadcast."""
 
-def _suffixes(tokens: DataFrame, pieces: DataFrame, reach: int) -> DataFrame:
+    table: DataFrame
+    rows: list[_Counted] | None
+
+
+def _suffixes(tokens: DataFrame, pieces: _Pieces, reach: int) -> DataFrame:
     """The partly summed counts of the token suffixes that begin where a piece begins, up to `reach` characters."""
-    if not fits_broadcast(pieces):
-        cuts = cut_by_join(tokens, pieces.drop("n"), ["min_count"])
+    if pieces.rows is None:
+        cuts = cut_by_join(tokens, pieces.table.drop("n"), ["min_count"])
         suffix = F.expr(f"explode(transform(cut, (_, i) -> left(array_join(slice(cut, i + 1, {reach}), ''), {reach})))")
         return cuts.withColumn("piece", suffix).groupBy("min_count", "piece").agg(F.sum("n").alias("n"))
-    table = pieces.toArrow().group_by("min_count").aggregate([("piece", "list")]).to_pydict()
-    shared = tokens.sparkSession.sparkContext.broadcast(
-        {count: (set(own), max(map(len, own))) for count, own in zip(table["min_count"], table["piece_list"])}
-    )
+    sets = defaultdict(set)
+    for min_count, piece, _ in pieces.rows:
+        sets[min_count].add(piece)
+    shared = tokens.sparkSession.sparkContext.broadcast({key: (own, max(map(len, own))) for key, own in sets.items()})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies = shared.value
@@ -131,23 +152,28 @@ class SubwordLearner:
 
     def __init__(self, counts: DataFrame, iterations: int = 4):
         self._spark, self._iterations = counts.sparkSession, iterations
-        self._tokens = materialize(counts.select(escaped(F.col("token")).alias("token"), "n"))
-        always = local_table(self._spark, [("".join(RESERVED) + ESCAPE_CHARACTERS,)], "token string")
-        characters = self._tokens.select("token").union(always).select(F.explode(F.split("token", "")).alias("piece"))
-        self._alphabet = materialize(characters.distinct())
-        self._longest_token = self._tokens.agg(F.max(F.length("token"))).collect()[0][0] or 0
+        tasks = task_count(counts)
+        tokens = counts.select(escaped(F.col("token")).alias("token"), "n").repartition(tasks)
+        self._tokens, (count, longest) = materialize_measured(tokens, F.count("*"), F.max(F.length("token")))
+        self._longest_token = longest or 0
+        characters = self._tokens.select(F.explode(F.array_distinct(F.split("token", "")))).distinct().collect()
+        self._alphabet = {character for (character,) in characters}.union(*RESERVED, ESCAPE_CHARACTERS)
+        drawn = self._tokens.where(uniform(0, "border token", "token") * (count or 0) < tasks * _SAMPLES_PER_BORDER)
+        start = random_below(F.length("token"), 0, "border start", "token").cast("int") + 1
+        sample = sorted(suffix for (suffix,) in drawn.select(F.substring("token", start, _BORDER_LENGTH)).collect())
+        self._borders = sorted({sample[len(sample) * band // tasks] for band in range(1, tasks) if sample})
 
     def _learn(self, min_counts: Sequence[int]) -> DataFrame:
         """The pieces, with their final counts, for each of the minimum counts."""
         each = f"explode(CAST({literal(min_counts)} AS array<bigint>)) AS min_count"
-        tasks = task_count(self._tokens)
-        tokens = self._tokens.repartition(tasks).selectExpr(each, "token", "n")
-        pieces = alphabet = self._alphabet.selectExpr(each, "piece", "0L AS n")
+        tokens = self._tokens.selectExpr(each, "token", "n")
+        alphabet = [(min_count, character, 0) for min_count in min_counts for character in self._alphabet]
+        pieces = _Pieces(local_table(self._spark, alphabet, _SCHEMA), alphabet)
         for _ in range(self._iterations):
-            pieces = self._next_pieces(tokens, pieces, alphabet, tasks)
-        return pieces
+            pieces = self._next_pieces(tokens, pieces, alphabet)
+        return pieces.table
 
-    def _next_pieces(self, tokens: DataFrame, pieces: DataFrame, alphabet: DataFrame, tasks: int) -> DataFrame:
+    def _next_pieces(self, tokens: DataFrame, pieces: _Pieces, alphabet: list[_Counted]) -> _Pieces:
         """One iteration. All suffixes of a very long token would be huge, so they are first followed only so far.
 
         If no substring of that length becomes a piece, no longer one can, and the result is exact. Otherwise the
@@ -155,13 +181,17 @@ class SubwordLearner:
         """
         reach = _FIRST_REACH
         while True:
-            deep = _settled(_suffixes(tokens, pieces, reach), f"left(piece, {_SUBTREE_DEPTH})", _SUBTREE_DEPTH, tasks)
-            # A piece that is settled already stays one wherever it lands, and hands nothing to its prefixes.
-            top = f"if(length(piece) < {_SUBTREE_DEPTH}, left(piece, 1), piece)"
-            found = materialize(_settled(deep.union(alphabet), top, 2, tasks))
-            if reach >= self._longest_token or found.where(F.length("piece") == reach).isEmpty():
-                return found
+            found = _settled_ranges(_suffixes(tokens, pieces, reach), self._borders)
+            found, (size, longest) = materialize_measured(found, F.sum(row_bytes(found)), F.max(F.length("piece")))
+            if reach >= self._longest_token or longest < reach:
+                break
             reach *= 8
+        is_small = (size or 0) <= broadcast_limit(self._spark)
+        fetched = list(_rows((found if is_small else found.where("is_open")).toArrow()))
+        still_open = groupby(sorted(alphabet + [row[:3] for row in fetched if row[3]]), itemgetter(0))
+        late = [(key, *row[:2]) for key, own in still_open for row in settle(map(itemgetter(1, 2), own), key)]
+        table = found.where("NOT is_open").select(_COLUMNS).union(local_table(self._spark, late, _SCHEMA))
+        return _Pieces(table, late + [row[:3] for row in fetched if not row[3]] if is_small else None)
 
     def _numbered(self, pieces: DataFrame, min_count: int) -> Subwords:
         own = number_rows(pieces.where(F.col("min_count") == min_count), [F.desc("n"), F.desc("piece")]).rows

@@ -5,7 +5,7 @@ character outside the alphabet becomes a backslash, its code point and a semicol
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from itertools import pairwise
 
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from prepmill.functions.text import alternating_tokens
 from prepmill.kernels.words import expand_words, longest_matches
-from prepmill.operators.lookups import ListLookup, join_lookup
+from prepmill.operators.lookups import ListLookup
 from prepmill.operators.sizing import fits_broadcast
+from prepmill.operators.text.lattices import cut_by_join
 from prepmill.sources.lines import read_lines
 from prepmill.workspace import materialize
 
@@ -28,21 +29,25 @@ ESCAPE_CHARACTERS = "\\_u;0123456789"
 _ESCAPE = re.compile(r"\\(u|\\|[0-9]+;)")
 
 
-def _escape(token: str, alphabet: frozenset[str] | None) -> str:
+def _escape(token: str, alphabet: frozenset[str]) -> str:
     marked = token.replace("\\", "\\\\").replace("_", "\\u") + "_"
-    if alphabet is None or alphabet.issuperset(marked):
+    if alphabet.issuperset(marked):
         return marked
     return "".join(c if c in alphabet else f"\\{ord(c)};" for c in marked)
 
 
 def escaped(token: Column, alphabet: frozenset[str] | None = None) -> Column:
     """The escaped form of a token. Without an `alphabet`, every character counts as known."""
+    doubled = F.replace(token, F.lit("\\"), F.lit("\\\\"))
+    marked = F.concat(F.replace(doubled, F.lit("_"), F.lit("\\u")), F.lit("_"))
+    if alphabet is None:
+        return marked
 
-    @F.arrow_udf("string")
-    def escape(tokens: pa.Array) -> pa.Array:
-        return pa.array([_escape(token, alphabet) for token in tokens.to_pylist()], pa.string())
+    def spelt(character: Column) -> Column:
+        code_point = F.concat(F.lit("\\"), F.ascii(character).cast("string"), F.lit(";"))
+        return F.when(F.lit("".join(sorted(alphabet))).contains(character), character).otherwise(code_point)
 
-    return escape(token)
+    return F.array_join(F.transform(F.split(marked, ""), spelt), "")
 
 
 def _restore(spelt: str) -> str:
@@ -56,25 +61,6 @@ def _restore(spelt: str) -> str:
     return "".join(spaced)
 
 
-def cut_by_join(tokens: DataFrame, pieces: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add `cut`, each escaped `token` in its longest pieces from the left, for pieces too many to broadcast.
-
-    All substrings that could be a `piece` are looked up by a join, and each token then follows its longest matches.
-    """
-    longest = pieces.agg(F.max(F.length("piece"))).collect()[0][0]
-    spans = tokens.selectExpr("*", "explode(sequence(1, length(token))) AS start")
-    spans = spans.selectExpr("*", f"explode(sequence(1, least({longest}, length(token) - start + 1))) AS size")
-    spans = spans.withColumn("piece", F.expr("substring(token, start, size)"))
-    known = join_lookup(spans, pieces, [*by, "piece"], "left_semi", small=False)
-    steps = known.groupBy(*tokens.columns, "start").agg(F.max("size").alias("size")).groupBy(tokens.columns)
-    steps = steps.agg(F.expr("sort_array(collect_list((start, size))) AS steps"))
-    walk = """aggregate(steps, (1 AS next, CAST(array() AS array<string>) AS cut), (walked, step) -> if(
-        step.start = walked.next,
-        (step.start + step.size AS next, array_append(walked.cut, substring(token, step.start, step.size)) AS cut),
-        walked)).cut"""
-    return steps.withColumn("cut", F.expr(walk)).drop("steps")
-
-
 class Subwords:
     """A vocabulary table (`piece_id`, `piece`). Its single characters are the alphabet."""
 

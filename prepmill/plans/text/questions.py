@@ -5,10 +5,10 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepmill.functions.text import collapse_space
 from prepmill.operators.metrics.answers import answer_summary, best_thresholds, grade_answers
-from prepmill.operators.ordering import number_rows
-from prepmill.operators.sizing import spread, task_count
-from prepmill.operators.text.answers import AnswerOptions, answers_from_words
+from prepmill.operators.sizing import spread
+from prepmill.operators.text.answers import AnswerOptions, answers_from_words, with_source_text
 from prepmill.operators.text.questions import (
     WindowOptions,
     answer_windows,
@@ -32,10 +32,9 @@ def write_answer_windows(
 ) -> DataFrame:
     """Write the model windows of all usable questions, each with a `unique_id`, and their metadata."""
     examples = locate_answers(list_questions(articles)).where("dropped IS NULL")
-    windows, count = number_rows(answer_windows(examples, pieces, options), name="unique_id", keep=snapshot)
-    write_shuffled(
-        windows, f"{output}/windows", windows.columns, ["question_id", "window_no"], shards or task_count(articles)
-    )
+    unique_id = F.concat_ws("/", "question_id", "window_no")
+    windows = snapshot(answer_windows(examples, pieces, options).withColumn("unique_id", unique_id))
+    count = write_shuffled(windows, f"{output}/windows", windows.columns, ["question_id", "window_no"], shards)
     files.write_json(articles.sparkSession, f"{output}/metadata.json", {"windows": count, **asdict(options)})
     return windows
 
@@ -74,6 +73,17 @@ def qa_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.drop("input_mask", "window_offset", "word_nos", "unique_id")
 
 
+def qa_span_source_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled span of pieces as the context's own text, and whether that is still the question's answer."""
+    pieces = stored_pieces(spark, data_dir)
+    examples = locate_answers(list_questions(_articles(spark, data_dir))).where("dropped IS NULL")
+    examples = examples.withColumn("expected", collapse_space(F.col("answer")))
+    first, last = F.col("start_position"), F.col("end_position")
+    labelled = answer_windows(examples, pieces, keep=["words", "expected"]).where(first.between(1, last))
+    found = with_source_text(labelled, pieces, first, last)
+    return found.selectExpr("question_id", "window_no", "piece_text", "words", "text", "text = expected AS recovered")
+
+
 def qa_best_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked answer texts that the stored logits point at."""
     return write_best_answers(_articles(spark, data_dir), scratch_path(spark, "answers"))

@@ -62,7 +62,7 @@ def build_translation_records(
     for side in ("source", "target"):
         pairs = vocabulary.encode(pairs, F.col(side), f"{side}_ids")
     shard = f"int(pair_no % if(split = 'train', {train_shards}, {dev_shards})) AS shard"
-    pairs = pairs.selectExpr("split", "pair_no", shard, "source_ids", "target_ids")
+    pairs = materialize(pairs.selectExpr("split", "pair_no", shard, "source_ids", "target_ids"))
     features = [F.col("source_ids").alias("inputs"), F.col("target_ids").alias("targets")]
     for split, shards, order in (
         ("train", train_shards, random_bits(seed, "pairs", "pair_no")),

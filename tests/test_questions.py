@@ -1,8 +1,8 @@
 """Question answering against per-question loops."""
 
-import io
 import string
 from collections import Counter
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -10,11 +10,12 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from prepmill.operators.text.answers import AnswerOptions, answers_from_windows
+from prepmill.functions.text import fold_text
+from prepmill.operators.text.answers import AnswerOptions, answers_from_beams, answers_from_windows, with_source_text
 from prepmill.operators.text.piece_models import PieceModel
 from prepmill.operators.text.questions import WindowOptions, answer_windows
 from prepmill.operators.text.wordpieces import WordPieces
-from prepmill.plans.text import questions
+from prepmill.plans.text import corpus, questions
 from prepmill.sources.tables import local_table
 from tests.plain import Pieces, padded, softmax
 from tests.support import Record, assert_same_rows, records
@@ -114,12 +115,43 @@ def test_answers_from_windows_start_where_the_context_is_widest(spark):
     question = question.withColumn("words", F.lit(["a", "bs", "c", "d", "e"]))
     # After three leading pieces the windows are "a b ##s c" and "##s c d e"; "c" belongs to the second.
     logits = [(0, [1, 9, 0, 0, 2, 0, 8], [1, 9, 0, 0, 0, 3, 4]), (1, [0, 0, 0, 0, 5, 0, 0], [1, 0, 0, 0, 0, 2, 0])]
-    windows = answer_windows(question, pieces, WindowOptions(length=8, stride=2, max_question=1))
+    windows = answer_windows(question, pieces, WindowOptions(length=8, stride=2, max_question=1), keep=["words"])
     scored = windows.join(
         local_table(spark, logits, "window_no int, start_logits array<float>, end_logits array<float>"), "window_no"
     )
-    result = answers_from_windows(question, scored, AnswerOptions(n_best=3))
+    result = answers_from_windows(scored, pieces, AnswerOptions(n_best=3))
     assert_same_rows(result, [("q", "c d", ["c d", "bs c", "bs"], softmax([7, 6, 5, 1]), -6.0)])
+    ends = "array((3 AS position, 9 AS score), (4 AS position, 2 AS score), (5 AS position, 1 AS score))"
+    beams = f"array((4 AS position, -window_no AS score, {ends} AS ends)) AS beams"
+    result = answers_from_beams(windows.selectExpr("*", "0D AS null_score", beams), pieces)
+    assert_same_rows(result, [("q", "b", ["b", "bs", "c", "c d"], softmax([2, 1, 1, 0, 0]), -2.0)])
+
+
+def test_a_span_is_trimmed_to_its_source_text(spark):
+    pieces = WordPieces(["[PAD]", "[UNK]", "[CLS]", "[SEP]", "(", ")", ",", "cafe", "ro", "##yal"])
+    context = {"words": F.lit(["(Café", "ROYAL),", "zzz!"]), "word_nos": F.lit([0, 0, 1, 1, 1, 1, 2, 2])}
+    context |= {"input_ids": F.lit([2, 4, 7, 8, 9, 5, 6, 1, 1]), "window_offset": F.lit(1)}
+    spans = local_table(spark, [(2, 4), (4, 5), (6, 7)], "first int, last int").withColumns(context)
+    found = with_source_text(spans, pieces, F.col("first"), F.col("last")).select("piece_text", "text")
+    assert_same_rows(found, [("cafe royal", "Café ROYAL"), ("yal )", "YAL)"), (", [UNK]", "ROYAL), zzz!")])
+
+
+def test_source_text_of_the_labelled_spans(spark, data, asked):
+    pieces, by_id, expected = Pieces(data.model("wordpieces").entries), {q.id: q for q in asked}, []
+    for window in records(questions.qa_window_features(spark, data.path).where("start_position > 0")):
+        question, ends = by_id[window.question_id], (window.start_position, window.end_position)
+        owners = [at for at, word in enumerate(question.words) for _ in pieces.ids(word)]
+        first, last = (owners[128 * window.window_no + at - window.segment_ids.index(1)] for at in ends)
+        spelt = " ".join(pieces.entries[piece] for piece in window.input_ids[ends[0] : ends[1] + 1])
+        spelt, words = spelt.replace(" ##", "").replace("##", ""), " ".join(question.words[first : last + 1])
+        tokenized, text = " ".join(pieces.tokens(words)), words
+        left, right = ([at for at, character in enumerate(own) if character != " "] for own in (tokenized, words))
+        if spelt in tokenized and len(left) == len(right):
+            partner, start = dict(zip(left, right)), tokenized.index(spelt)
+            text = words[partner[start] : partner[start + len(spelt) - 1] + 1]
+        answer = " ".join(regex.findall(r"\P{White_Space}+", question.answers[0]["text"]))
+        expected.append((question.id, window.window_no, spelt, words, text, text == answer))
+    assert_same_rows(questions.qa_span_source_text(spark, data.path), expected)
 
 
 def _normalized(text: str) -> list[str]:
@@ -159,30 +191,42 @@ def test_best_thresholds(spark, data, asked):
     assert_same_rows(questions.qa_best_threshold(spark, data.path), expected)
 
 
-def test_supplied_model_splits_commas_off_numbers_and_aligns_answers(spark, tmp_path):
-    sentencepiece = pytest.importorskip("sentencepiece")
-    model = io.BytesIO()
-    options = {
-        "split_by_number": False,
-        "split_by_unicode_script": False,
-        "byte_fallback": True,
-        "hard_vocab_limit": False,
-    }
-    lines = iter(["in 19, the town had 19 mills", "by 19, all the mills ran"] * 50)
-    sentencepiece.SentencePieceTrainer.train(
-        sentence_iterator=lines, model_writer=model, model_type="bpe", vocab_size=330, **options
-    )
-    (tmp_path / "pieces.model").write_bytes(model.getvalue())
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model.getvalue())
-    supplied = PieceModel(spark, f"{tmp_path}/pieces.model")
-    assert processor.encode_as_pieces("19,") == ["▁19,"]
-    assert spark.range(1).select(supplied.encode(F.lit("In  19,"))["pieces"]).first()[0] == ["▁in", "▁19", ","]
-
-    context = " Thé 🙂 ﬁne\ttown,  in 19, had Mills."
-    answers = {"19": "19", "🙂 ﬁne": "🙂 fine", "had Mills": "had mills", "": ""}
-    rows = [(context, answer, context.index(answer)) for answer in answers]
-    for row in records(
-        supplied.align_answers(local_table(spark, rows, "context string, answer string, answer_start int"))
-    ):
-        assert processor.decode(row.piece_ids) == "the 🙂 fine town, in 19, had mills."
-        assert processor.decode_ids(row.piece_ids[row.start_piece : row.end_piece + 1]) == answers[row.answer]
+def test_supplied_model_splits_commas_off_numbers_and_aligns_answers(spark, either_size):
+    scores = {"<unk>": 0, **{f"<{n}>": 0 for n in range(8)}, **dict.fromkeys("▁,19abc<0>", -3), "▁19,": -1, "9,": -1}
+    scores |= {"▁19": -2, "▁ab": -2, "▁a": -1, "bc": -1}
+    stored = (list(scores), list(scores.values()))
+    model = PieceModel(local_table(spark, [stored], "pieces array<string>, scores array<double>"))
+    rows = [(" ÀBC\t19, 🙂a9, <0>", start, length) for start, length in ((5, 2), (2, 8), (4, 1))] + [(None, 0, 0)]
+    encoded = model.encode(local_table(spark, rows, "text string, start int, length int"), F.col("text"))
+    located = model.locate(encoded, F.col("text"), F.col("start"), F.col("length")).drop("text", "length")
+    cut = ["▁a", "bc", "▁19", ",", "▁", "🙂", "a", "9", ",", "▁", "<", "0", ">"]
+    ids = [list(scores).index(piece) if piece in scores else 0 for piece in cut]
+    assert_same_rows(located, [(5, cut, ids, 2, 2), (2, cut, ids, 1, 5), (4, cut, ids, -1, -1), (0, [], [], -1, -1)])
+
+
+def test_supplied_model_finds_the_likeliest_pieces_of_the_corpus(spark, data):
+    (model,) = data.rows("piece_models")
+    scores = dict(zip(model.pieces[9:], model.scores[9:]))
+
+    @cache
+    def best(word: str) -> float:
+        ways = (scores[word[:at]] + best(word[at:]) for at in range(1, len(word) + 1) if word[:at] in scores)
+        return max(ways, default=0)
+
+    def spelling(text: str | None) -> str:
+        return "".join(fold_text(regex.sub("``|''", '"', text or ""), lower=True).split())
+
+    texts = {str(row.doc_id): row.text for row in data.rows("documents")}
+    rows = records(corpus.supplied_piece_model_encode(spark, data.path))
+    assert sorted(row.id for row in rows if row.kind == "document") == sorted(texts)
+    for row in rows:
+        if row.kind == "document":
+            assert "".join(row.pieces).replace("▁", "") == spelling(texts[row.id])
+            assert [model.pieces[at] for at in row.piece_ids] == [p if p in scores else "<unk>" for p in row.pieces]
+            if 0 not in row.piece_ids and not regex.search(r"\d,", texts[row.id] or ""):
+                words = regex.findall("▁[^▁]*", "".join(row.pieces))
+                assert sum(map(scores.get, row.pieces)) == sum(map(best, words))
+        elif row.answer and row.answer.isprintable():
+            span = [piece.replace("▁", "") for piece in row.pieces[row.start_piece : row.end_piece + 1]]
+            assert spelling(row.answer) in "".join(span)
+            assert spelling(row.answer) not in "".join(span[1:-1])

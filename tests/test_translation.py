@@ -156,7 +156,7 @@ def test_bleu(spark, data):
 
 
 def test_bleu_of_texts_that_differ_in_case(spark):
-    pair = local_table(spark, [("Test 1 two 3, more tests!", "test 1 two 3, more tests!")], "a string, b string")
+    pair = local_table(spark, [("we sail to Oslo at 4.30; ok", "We sail to oslo at 4.30; ok")], "a string, b string")
     scores = {row.cased: row.bleu for row in corpus_bleu(pair, "a", "b").collect()}
     assert scores[True] < scores[False] == 100
 
