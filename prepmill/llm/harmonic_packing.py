@@ -6,7 +6,7 @@ its own, in one pass, with one open sequence per class.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, chain, groupby
 from operator import itemgetter
@@ -19,14 +19,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from prepmill.functions.columns import named
-from prepmill.llm.documents import Fields, each_text
-from prepmill.llm.token_ids import ID_BYTES, pack_ids
+from prepmill.llm.documents import Fields, each_text, in_blocks
+from prepmill.llm.token_ids import ID_BYTES, Encoder, pack_ids
 from prepmill.operators.sizing import shuffle_width
 
 MIXED = 0
 
 _PLACEMENT = "doc_tokens long, start long, length long, ids binary, size_class int, sequence_id long, offset long"
 _PIECES_PER_BATCH = 2048
+_BLOCK_BYTES = 6 << 20
 
 
 class _Piece(NamedTuple):
@@ -67,7 +68,7 @@ class HarmonicPacker:
         if min(self.capacity, self.classes, self.documents_per_lane) < 1 or not 0 <= self.slack <= 1:
             raise ValueError("capacity, classes and documents_per_lane must be positive, and slack from 0 to 1")
 
-    def pack(self, docs: DataFrame, encode: Callable[[bytes], bytes], end_id: int) -> DataFrame:
+    def pack(self, docs: DataFrame, encode: Encoder, end_id: int) -> DataFrame:
         """One row per piece: `doc_id`, `doc_tokens`, `start`, `length`, `ids`, `size_class`, `sequence_id`, `offset`.
 
         A document is the packed ids that `encode` gives for its UTF-8 text, then `end_id`; a null or empty text is
@@ -79,8 +80,11 @@ class HarmonicPacker:
         schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_PLACEMENT)])
         arrow_schema, end = to_arrow_schema(schema), pack_ids([end_id])
 
-        def whole(doc_id: object, text: bytes) -> _Piece:
-            ids = encode(text) + end
+        def encoded(batch: pa.RecordBatch) -> Iterator[tuple]:
+            ids = (own + end for block in in_blocks(batch["text"], _BLOCK_BYTES) for own in each_text(encode(block)))
+            return zip(batch["lane"].to_pylist(), batch["doc_id"].to_pylist(), ids)
+
+        def whole(doc_id: object, ids: bytes) -> _Piece:
             return _Piece(doc_id, len(ids) // ID_BYTES, 0, len(ids) // ID_BYTES, memoryview(ids))
 
         def place(documents: Iterable[tuple]) -> Iterator[tuple]:
@@ -92,8 +96,7 @@ class HarmonicPacker:
                         offset += piece.length
 
         def pack_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            documents = (zip(b["lane"].to_pylist(), b["doc_id"].to_pylist(), each_text(b["text"])) for b in batches)
-            for placed in batched(place(chain.from_iterable(documents)), _PIECES_PER_BATCH):
+            for placed in batched(place(chain.from_iterable(map(encoded, batches))), _PIECES_PER_BATCH):
                 yield pa.record_batch(list(zip(*placed)), arrow_schema)
 
         dealt = rows.withColumn("lane", F.pmod(F.xxhash64("doc_id", "text"), F.lit(lanes)).cast("int"))

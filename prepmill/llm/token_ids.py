@@ -1,24 +1,30 @@
 """Token ids as training files hold them, packed into little-endian unsigned 32-bit integers, and tokenizing to them."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from prepmill.kernels.lists import to_bytes, to_lists
+from prepmill.kernels.lists import join_binary, lengths_of, numbers, to_binary, to_bytes, to_lists
 from prepmill.sources import files
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 
-# A worker remembers this many words of at most this length. All others are tokenized each time they come up.
-_REMEMBERED_WORDS = 1 << 20
-_REMEMBERED_WORD_BYTES = 32
+# From a binary column of UTF-8 texts to the packed ids of each.
+Encoder = Callable[[pa.Array], pa.Array]
+
+# A worker stops remembering new words once they and their ids take this much.
+_REMEMBERED_BYTES = 32 << 20
+_WORDS_PER_CALL = 256
+_SEPARATOR = "~"
 _SPACING_PROBE = " It's  a\tprobe ,\n\n12 3 \r\n\x0b\x0c \u0301e . . end "
 
 
@@ -46,8 +52,24 @@ def vocabulary_path(name: str) -> str:
     return f"file://{Path(os.environ['TOKENIZER_DIR'], name).absolute()}"
 
 
-def load_tokenizer(spark: SparkSession, path: str) -> Callable[[bytes], bytes]:
-    """A function for use in tasks, from UTF-8 text to the packed ids of a `tokenizers` file, with no tokens added.
+def _encode_each(tokenizer: Tokenizer, texts: Iterable[bytes]) -> pa.Array:
+    # Spark gives every task one core, so the library must not start threads of its own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    found = (tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False) for text in texts)
+    return pa.array([pack_ids(encoding.ids) for (encoding,) in found], pa.binary())
+
+
+def _encode_words(tokenizer: Tokenizer, words: Sequence[bytes], separator_id: int) -> pa.Array:
+    """Tokenize many words as one text and cut it at the separators, unless a word holds one itself."""
+    ids = to_bytes(_encode_each(tokenizer, [f" {_SEPARATOR} ".encode().join([*words, b""])]))[0].view(ID_TYPE)
+    ends = np.flatnonzero(ids == separator_id)
+    if len(ends) != len(words):
+        return _encode_each(tokenizer, words)
+    return to_binary(np.delete(ids, ends).view(np.uint8), (np.diff(ends, prepend=-1) - 1) * ID_BYTES)
+
+
+def load_tokenizer(spark: SparkSession, path: str) -> Encoder:
+    """An encoder for use in tasks that gives the ids of a `tokenizers` file, with no tokens added.
 
     Where white space only separates words for that tokenizer, a text's ids are those of its words. A worker then
     remembers the words it has seen, which spares it about nine tenths of the tokenizing.
@@ -55,22 +77,26 @@ def load_tokenizer(spark: SparkSession, path: str) -> Callable[[bytes], bytes]:
     tokenizer = Tokenizer.from_buffer(files.read_bytes(spark, path))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole, *words = tokenizer.encode_batch([_SPACING_PROBE, *_SPACING_PROBE.split()], add_special_tokens=False)
-    ignores_spacing = whole.ids == [number for word in words for number in word.ids]
-    shared = spark.sparkContext.broadcast((tokenizer, {}))
-
-    def encode(text: bytes) -> bytes:
-        return pack_ids(shared.value[0].encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
-    def encode_by_word(text: bytes) -> bytes:
-        remembered = shared.value[1]
-
-        def learn(word: bytes) -> bytes:
-            ids = encode(word)
-            if len(remembered) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_WORD_BYTES:
-                remembered[word] = ids
-            return ids
-
-        return b"".join([remembered.get(word) or learn(word) for word in text.split()])
-
-    return encode_by_word if ignores_spacing else encode
+    probes = (_SEPARATOR, _SPACING_PROBE, *_SPACING_PROBE.split())
+    separator, whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in probes)
+    shared = spark.sparkContext.broadcast((tokenizer, [pa.array([], pa.binary())] * 2))
+
+    def encode_whole(texts: pa.Array) -> pa.Array:
+        return _encode_each(shared.value[0], texts.to_pylist())
+
+    def encode_by_word(texts: pa.Array) -> pa.Array:
+        tokenizer, remembered = shared.value
+        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        words, (known, known_ids) = split.flatten().view(pa.binary()).dictionary_encode(), remembered
+        # Looking the known words up among the block's, not the other way round, keeps the hash table small.
+        found, places = pc.index_in(known, words.dictionary), np.full(len(words.dictionary), -1, np.int32)
+        places[numbers(found.drop_null())] = np.flatnonzero(numbers(found.is_valid()))
+        fresh = words.dictionary.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(fresh))
+        calls = batched(fresh.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        ids = pa.concat_arrays([known_ids, *(_encode_words(tokenizer, some, *separator) for some in calls)])
+        if known.nbytes + known_ids.nbytes < _REMEMBERED_BYTES:
+            remembered[:] = pa.concat_arrays([known, fresh]), ids
+        return join_binary(ids.take(places).take(words.indices), lengths_of(split))
+
+    return encode_by_word if len(separator) == 1 and whole == sum(parts, []) else encode_whole

@@ -2,6 +2,7 @@ import os
 import zlib
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -42,7 +43,7 @@ def assert_packed(pieces, texts: dict) -> float:
 
 @pytest.fixture
 def byte_ids():
-    return lambda text: pack_ids(list(text))
+    return lambda texts: pa.array([pack_ids(list(text)) for text in texts.to_pylist()])
 
 
 def test_query_packs_every_id_once_with_little_padding(spark, data, tmp_path):
@@ -53,15 +54,17 @@ def test_query_packs_every_id_once_with_little_padding(spark, data, tmp_path):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_never_changes_ids(spark, name):
-    encode, texts = load_tokenizer(spark, vocabulary_path(name)), ODD_TEXTS[1:] * 2
-    assert [encode(text.encode()) for text in texts] == list(map(pack_ids, library_ids(name, texts)))
+    encode = load_tokenizer(spark, vocabulary_path(name))
+    for texts in ([""], ODD_TEXTS[1:], [*ODD_TEXTS[1:], "a ~ b~c", prose(0, 900)]):
+        assert encode(pa.array(texts, pa.binary())).to_pylist() == list(map(pack_ids, library_ids(name, texts)))
 
 
 def test_without_cuts_each_class_holds_its_count(spark, byte_ids):
     packer = HarmonicPacker(capacity=12, classes=3, slack=1)
     docs = texts_table(spark, ["aaaa", "bbbbbbb", "ccc", "ddddd", "eee", "f", "ggg", "hhhh"])
     pieces = packer.pack(docs, byte_ids, ord("."))
-    rows = packer.sequences(pieces, ord("_")).orderBy("sequence_id").select(unpack_ids(F.col("ids")), "starts").collect()
+    sequences = packer.sequences(pieces, ord("_")).orderBy("sequence_id")
+    rows = sequences.select(unpack_ids(F.col("ids")), "starts").collect()
     assert [(bytes(ids), starts) for ids, starts in rows] == [
         (b"bbbbbbb.____", [0]),
         (b"aaaa.ddddd._", [0, 5]),
