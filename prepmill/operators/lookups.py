@@ -15,10 +15,13 @@ from prepmill.workspace import materialize
 
 CodeStep = Callable[[pa.RecordBatch, pa.Array], pa.RecordBatch]
 
+# The hash table of a broadcast join takes about this many times the bytes of its rows.
+_JOIN_GROWTH = 4
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """`table`, marked for broadcast if its measured size allows. For joins on a key that cannot be hot."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    return F.broadcast(table) if fits_broadcast(table, _JOIN_GROWTH) else table
 
 
 def hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -44,7 +47,7 @@ def join_lookup(
     name a cheaper `key_source` with the same keys for that pass.
     """
     on = list(on)
-    if fits_broadcast(table) if small is None else small:
+    if fits_broadcast(table, _JOIN_GROWTH) if small is None else small:
         return facts.join(F.broadcast(table), on, how)
     keys, values = [named(name) for name in on], [name for name in table.columns if name not in on]
     entries = table.select(*keys, F.struct(F.lit(True).alias("_found"), *map(named, values)).alias("_entry"))

@@ -47,9 +47,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the rows are within the limit. A large table is ruled out by its row count, without reading a value."""
-    limit = broadcast_limit(df.sparkSession)
+def fits_broadcast(df: DataFrame, growth: int = 1) -> bool:
+    """Whether the rows are within the limit if they take `growth` times their size in memory.
+
+    A large table is ruled out by its row count, without reading a value.
+    """
+    limit = broadcast_limit(df.sparkSession) // growth
     if len(df.inputFiles()) >= _MAX_FILES_TO_SIZE and 8 * len(df.columns) * df.count() > limit:
         return False
     return measure_bytes(df) <= limit

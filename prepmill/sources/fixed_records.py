@@ -1,6 +1,7 @@
 """Binary files of fixed-length records, split by byte range so that one large file keeps many tasks busy."""
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +39,8 @@ def read_fixed_records(
 
     A file with a partial record is refused at once, and one whose header does not start with `magic` when it is read.
     """
-    splits, first, step = [], 0, max(split_bytes // record_bytes, 1)
-    for path, count in _record_counts(spark, pattern, record_bytes, header_bytes).items():
-        splits += [(path, start, min(step, count - start), first + start) for start in range(0, max(count, 1), step)]
-        first += count
+    counts, step = _record_counts(spark, pattern, record_bytes, header_bytes), max(split_bytes // record_bytes, 1)
+    *firsts, total = accumulate(counts.values(), initial=0)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, start, count, record_no in (split.values() for batch in batches for split in batch.to_pylist()):
@@ -53,8 +52,10 @@ def read_fixed_records(
             records = matrix_to_binary(np.frombuffer(data, np.uint8).reshape(count, record_bytes))
             yield pa.record_batch({"record_no": np.arange(record_no, record_no + count), "record": records})
 
-    plan = local_table(spark, splits, "path string, start bigint, count bigint, record_no bigint")
-    tasks = max(first // step, min(len(splits), spark.sparkContext.defaultParallelism))
+    listed = local_table(spark, zip(counts, counts.values(), firsts), "path string, records bigint, first bigint")
+    starts = listed.selectExpr("*", f"explode(sequence(0L, greatest(records - 1, 0), {step})) AS start")
+    plan = starts.selectExpr("path", "start", f"least({step}, records - start) AS count", "first + start AS record_no")
+    tasks = max(total // step, min(len(counts), spark.sparkContext.defaultParallelism))
     return plan.repartition(tasks).mapInArrow(read, "record_no bigint, record binary")
 
 

@@ -109,8 +109,8 @@ def test_answer_windows_from_a_json_file(spark, run, tmp_path):
     files = {"articles": json.dumps({"data": [{"paragraphs": [{"context": "b ab", "qas": [question]}]}]}, indent=1)}
     run("answer-windows --articles @articles --file-format json --vocabulary @vocabulary --output @out", files)
     assert_same_rows(
-        read_records(spark, f"{tmp_path}/out/windows-*", "unique_id int, start_position int, end_position int"),
-        [(0, 4, 5)],
+        read_records(spark, f"{tmp_path}/out/windows-*", "unique_id string, start_position int, end_position int"),
+        [("q/0", 4, 5)],
     )
 
 
