@@ -12,10 +12,11 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepmill.llm.documents import Fields, each_text, labelled_sample
+from prepmill.sources import files
 from prepmill.workspace import materialize
 
 # A dictionary helps only until a text's own history takes over, so texts are compressed in windows of this size.
@@ -25,7 +26,7 @@ WINDOWS_PER_EXAMPLE = 4
 _LEVEL = 3
 _SEGMENT_BYTES, _MATCH_BYTES = 200, 8
 # A few bytes tell little, so every text counts as if this many bytes of an average one came with it.
-_PRIOR_BYTES = 64
+_PRIOR_BYTES = WINDOW_BYTES // 4
 _NEWTON_STEPS = 50
 
 
@@ -101,6 +102,18 @@ class CompressionClassifier:
         savings = (saved + usual * _PRIOR_BYTES) / (sizes + _PRIOR_BYTES)
         return cls(model.bad, model.good, usual, *_fit_sigmoid(savings, label == 1, weights / weights.mean()))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write both dictionaries and the calibration to a new folder."""
+        files.write_bytes(spark, f"{path}/bad.dict", self.bad)
+        files.write_bytes(spark, f"{path}/good.dict", self.good)
+        calibration = {"usual_saving": self.usual_saving, "slope": self.slope, "intercept": self.intercept}
+        files.write_json(spark, f"{path}/calibration.json", calibration)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        dictionaries = (files.read_bytes(spark, f"{path}/{side}.dict") for side in ("bad", "good"))
+        return cls(*dictionaries, **files.read_json(spark, f"{path}/calibration.json"))
+
     def bytes_saved(self, text: Column) -> Column:
         """By how many bytes the whole text is smaller with the good dictionary than with the bad one."""
         dictionaries = (self.bad, self.good)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from prepmill.functions.columns import named
 from prepmill.kernels.lists import to_matrix
 from prepmill.llm.documents import Fields, each_text, labelled_sample
+from prepmill.operators.models.stored import probabilities
+from prepmill.sources import files
 
 UNDETERMINED = "und"
 # A training example is this many subwords, drawn from all over its text.
@@ -64,11 +66,6 @@ def _average(embeddings: np.ndarray, subwords: np.ndarray) -> np.ndarray:
     return total / max(len(subwords), 1)
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    odds = np.exp(logits - logits.max(-1, keepdims=True))
-    return odds / odds.sum(-1, keepdims=True)
-
-
 def _descend(
     examples: np.ndarray, labels: np.ndarray, weights: np.ndarray, steps: int, rate: float, random: np.random.Generator
 ) -> np.ndarray:
@@ -80,7 +77,7 @@ def _descend(
         start = random.integers(DRAWS_PER_EXAMPLE - length + 1)
         subwords = examples[rows, start : start + length]
         averages = embeddings[subwords].mean(1)
-        errors = _softmax(averages @ weights)
+        errors = probabilities(averages @ weights)
         errors[np.arange(_BATCH_ROWS), labels[rows]] -= 1
         errors *= rate * (1 - step / steps)
         np.subtract.at(embeddings, subwords, (errors @ weights.T / length)[:, None])
@@ -93,8 +90,8 @@ def _calibrate(logits: np.ndarray, labels: np.ndarray, false_rejections: float)
     languages = logits.shape[-1]
     # Smoothed targets keep the factor finite when no held-out example is wrong.
     targets = (np.eye(languages)[labels] * logits[..., 0].size + 1) / (logits[..., 0].size + languages)
-    factor = max(np.geomspace(0.1, 10, 25), key=lambda f: (targets * np.log(_softmax(f * logits) + 1e-12)).sum())
-    scores = _softmax(factor * logits[-1]).max(-1)
+    factor = max(np.geomspace(0.1, 10, 25), key=lambda f: (targets * np.log(probabilities(f * logits) + 1e-12)).sum())
+    scores = probabilities(factor * logits[-1]).max(-1)
     return float(factor), float(np.clip(np.quantile(scores, false_rejections, method="lower"), *_THRESHOLD_RANGE))
 
 
@@ -147,6 +144,19 @@ class LanguageIdentifier:
             factor, threshold = _calibrate(averages @ weights, labels[held_out], false_rejections)
         return cls(languages.tolist(), embeddings, weights * factor, threshold)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that other corpora can be filtered alike."""
+        files.write_bytes(spark, f"{path}/embeddings.f32", self.embeddings.astype("<f4").tobytes())
+        softmax = {"languages": self.languages, "weights": self.weights.tolist(), "threshold": self.threshold}
+        files.write_json(spark, f"{path}/softmax.json", softmax)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        softmax = files.read_json(spark, f"{path}/softmax.json")
+        values = np.frombuffer(files.read_bytes(spark, f"{path}/embeddings.f32"), "<f4")
+        embeddings = values.reshape(1 << _BUCKET_BITS, -1)
+        return cls(softmax["languages"], embeddings, np.array(softmax["weights"]), softmax["threshold"])
+
     def identify(self, text: Column) -> Column:
         """The struct (`language`, `score`, `rejected`): the likeliest language of a whole text and its probability.
 
@@ -161,7 +171,7 @@ class LanguageIdentifier:
             logits, has_letters = np.zeros((len(texts), len(languages))), np.zeros(len(texts), bool)
             for row, subwords in enumerate(map(_subwords, each_text(texts))):
                 logits[row], has_letters[row] = _average(shared.value, subwords) @ weights, len(subwords) > 0
-            scores = _softmax(logits).max(-1) * has_letters
+            scores = probabilities(logits).max(-1) * has_letters
             names = pa.array(np.where(has_letters, languages[logits.argmax(-1)], UNDETERMINED), pa.string())
             rejected = ~has_letters | (scores < threshold)
             return pa.StructArray.from_arrays([names, scores, rejected], ["language", "score", "rejected"])

@@ -51,11 +51,12 @@ def test_quality_is_accurate_calibrated_and_blind_to_held_out_labels(spark, data
     assert_same_rows(queries.quality_scores(spark, relabelled), rows.values())
 
 
-def test_quality_reads_whole_texts_and_takes_odd_rows(spark):
+def test_quality_reads_whole_texts_and_takes_odd_rows(spark, tmp_path):
     good, bad = ALPHABETS.values()
     docs = texts_table(spark, [*(prose(n, 200, good if n % 2 else bad) for n in range(600)), *ODD_TEXTS])
     labels = [*((n, n % 2) for n in range(602)), (1, 1), (None, 1), (603, None), (604, 7), (9999, 0)]
-    model = CompressionClassifier.fit(docs, local_table(spark, labels, "id long, label int"))
+    CompressionClassifier.fit(docs, local_table(spark, labels, "id long, label int")).save(spark, str(tmp_path))
+    model = CompressionClassifier.load(spark, str(tmp_path))
     texts = [None, "", prose("a", 50, good), prose("b", 50, bad), f"{prose('c', 900, good)} {prose('d', 90_000, bad)}"]
     scores = values_by_id(texts_table(spark, [*texts, *ODD_TEXTS]), model.score(F.col("text")))
     assert scores[:2] == [0, 0]
@@ -83,10 +84,11 @@ def test_languages_are_accurate_and_blind_to_held_out_labels(spark, data, relabe
     assert_same_rows(queries.document_languages(spark, relabelled), rows)
 
 
-def test_unknown_and_letterless_texts_are_rejected(spark):
+def test_unknown_and_letterless_texts_are_rejected(spark, tmp_path):
     rows = [(n, prose(n, 40, letters), name) for n, (name, letters) in enumerate([*ALPHABETS.items()] * 100)]
     rows += [*rows[:5], (None, "abc", "lost"), (900, None, "lost"), (901, "123", "lost"), (902, "abc", None)]
-    model = LanguageIdentifier.fit(documents_table(spark, rows))
+    LanguageIdentifier.fit(documents_table(spark, rows)).save(spark, str(tmp_path))
+    model = LanguageIdentifier.load(spark, str(tmp_path))
     assert model.languages == ["back", "front"]
     assert np.isfinite(model.embeddings).all()
     front, back = ALPHABETS.values()
