@@ -22,7 +22,7 @@ from prepmill.functions.arrays import dot
 from prepmill.functions.buckets import bucket_of
 from prepmill.kernels.lists import lengths_of, numbers, rank_in_run, run_starts
 from prepmill.operators.ordering import number_rows, top_k
-from prepmill.workspace import materialize
+from prepmill.workspace import materialize, materialize_measured
 
 _NO_SCORE = np.iinfo(np.int64).min
 # Below this length every product fits 64 bits, and below this product a double holds it exactly.
@@ -191,25 +191,34 @@ class NormBucketSearch:
         queries = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
         ordered, count = number_rows(materialize(_usable(vectors)), [F.desc("length"), "id"])
         head_rows = max(self.bucket_rows, self.k + 1)
-        place = F.col("position") - head_rows
-        ordered = ordered.withColumn("shard", F.greatest(F.floor(place / self.shard_rows), F.lit(-1)))
+        head = ordered.where(F.col("position") < head_rows).withColumn("shard", F.lit(0))
+        tail = ordered.withColumn("position", F.col("position") - head_rows).where("position >= 0")
+
+        unbarred = queries.selectExpr("*", "0 AS shard", "bigint(NULL) AS bar", "bigint(NULL) AS bar_id")
+        first = materialize(self._meet(unbarred, head, blocks))
+        barred = self._with_reach(queries.join(self._bars(first), "id", "left"), tail, count - head_rows)
+        barred, (farthest,) = materialize_measured(barred, F.max("reach"))
+        sent = barred.where("reach > 0").withColumn("shard", F.expr("explode(sequence(0, reach - 1))")).drop("reach")
+        shards = tail.withColumn("shard", F.expr(f"position DIV {self.shard_rows}"))
+        rest = self._meet(sent, shards.where(F.col("shard") < (farthest or 0)), blocks)
+        best = top_k(first.unionByName(rest), ["query_id"], [F.desc("score"), "id"], self.k)
+        return best.select("query_id", "rank", "id", "score")
 
-        unbarred = queries.selectExpr("*", "-1L AS shard", "bigint(NULL) AS bar", "bigint(NULL) AS bar_id")
-        first = materialize(self._meet(unbarred, ordered.where(place < 0), blocks))
+    def _bars(self, found: DataFrame) -> DataFrame:
+        """For each query `id` that has `k` results, the score `bar` and the `bar_id` of the last."""
         last = F.max(F.struct((-F.col("score")).alias("minus_score"), "id")).alias("last")
-        bars = first.groupBy("query_id").agg(last, F.count("*").alias("found")).where(F.col("found") == self.k)
-        bars = bars.selectExpr("query_id AS id", "-last.minus_score AS bar", "last.id AS bar_id")
+        full = found.groupBy("query_id").agg(last, F.count("*").alias("results")).where(F.col("results") == self.k)
+        return full.selectExpr("query_id AS id", "-last.minus_score AS bar", "last.id AS bar_id")
 
-        shards = max(0, -(-(count - head_rows) // self.shard_rows))
+    def _with_reach(self, queries: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
+        """Add `reach`: beyond so many shards, no vector is long enough to meet a query's bar."""
+        shards = max(0, -(-count // self.shard_rows))
         stride = max(1, -(-shards // _MAX_SHARD_MARKS))
-        marks = ordered.where((place >= 0) & (place % (stride * self.shard_rows) == 0)).select("length").collect()
+        marks = vectors.where(F.col("position") % (stride * self.shard_rows) == 0).select("length").collect()
         needed = F.coalesce(F.try_divide("bar", "length") * (1 - _MARGIN), F.lit(0.0))
-        barred = queries.join(bars, "id", "left").withColumn("minus_needed", -needed)
-        reach = F.least(bucket_of("minus_needed", sorted(-mark.length for mark in marks)) * stride, F.lit(shards))
-        sent = barred.withColumn("shard", F.explode(F.when(reach > 0, F.sequence(F.lit(0), reach - 1))))
-        rest = self._meet(sent.drop("minus_needed"), ordered.where(place >= 0), blocks)
-        best = top_k(first.unionByName(rest), ["query_id"], [F.desc("score"), "id"], self.k)
-        return best.select("query_id", "rank", "id", "score")
+        passed = bucket_of("minus_needed", sorted(-mark.length for mark in marks))
+        reach = F.least(passed * stride, F.lit(shards))
+        return queries.withColumn("minus_needed", -needed).withColumn("reach", reach).drop("minus_needed")
 
     def _meet(self, queries: DataFrame, vectors: DataFrame, blocks: int) -> DataFrame:
         """Search every shard for the queries that were sent to it, one block of them at a time."""
