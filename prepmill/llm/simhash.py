@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from prepmill.functions.columns import named
 from prepmill.llm.components import connected_components
 from prepmill.llm.covering import BITS, near_links
-from prepmill.llm.documents import Fields, each_text, unused_name
+from prepmill.llm.documents import Fields, annotate, each_text, unused_name
 from prepmill.operators.lookups import join_lookup
 from prepmill.workspace import materialize
 
+_SHINGLES_AT_ONCE = 1 << 15
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -40,7 +42,10 @@ class SimHash:
             words = text.lower().split()
             shingles = map(b" ".join, zip(*(islice(words, at, None) for at in range(min(size, len(words))))))
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(seed)), "<u8")
-            votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(0, dtype=np.int32)
+            votes = np.zeros(BITS, np.int64)
+            for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
+                bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
+                votes += bits.reshape(-1, BITS).sum(0, dtype=np.uint16)
             return np.packbits(votes > len(hashes) // 2).tobytes()
 
         @F.arrow_udf("bigint")
@@ -58,14 +63,20 @@ class SimHash:
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each group, with all its columns: that of the lowest id, or one of them if it repeats."""
-        firsts = self._members(docs).where(F.col("key.id").eqNullSafe(F.col("component_id")))
-        key = unused_name(docs, "key")
-        kept = firsts.groupBy("root").agg(F.min("key").alias(key)).select(key)
-        rows = docs.withColumn(key, self.fields.key()).dropDuplicates([key])
-        return rows.join(kept, key, "left_semi").select(*map(named, docs.columns))
+        members = self._members(docs).where("has_company").groupBy("root", "key", "component_id").count()
+        members = materialize(members)
+        firsts = members.where("key.id <=> component_id").groupBy("root").agg(F.min("key").alias("first"))
+        fates = join_lookup(members, materialize(firsts), ["root"]).withColumn("stays", F.expr("key = first"))
+        fates = fates.where("count > 1 OR NOT stays").select("key", "stays")
+        stays = unused_name(docs, "stays")
+        marked = annotate(docs, self.fields, fates, lambda fate: {stays: fate})
+        kept = marked.where(F.isnull(stays))
+        if not fates.where("stays").isEmpty():
+            kept = kept.union(marked.where(F.col(stays)).dropDuplicates(list(self.fields)))
+        return kept.drop(stays)
 
     def _members(self, docs: DataFrame) -> DataFrame:
-        """(`key`, `fingerprint`, `root`, `component_id`) of every row; `root` is its group's lowest fingerprint."""
+        """Every row's `key`, `fingerprint`, `has_company`, `component_id` and `root`, its group's lowest print."""
         rows = docs.select(self.fields.key(), self.fingerprint(named(self.fields.text)))
         rows = materialize(rows.toDF("key", "fingerprint"))
         prints = materialize(rows.groupBy("fingerprint").agg(F.min("key.id").alias("id"), F.count("*").alias("rows")))
@@ -76,5 +87,6 @@ class SimHash:
             return join_lookup(df, roots, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint"))
 
         groups = rooted(prints).groupBy("root").agg(F.min("id").alias("first"), F.sum("rows").alias("rows"))
-        members = join_lookup(rooted(rows), materialize(groups.where("rows > 1").drop("rows")), ["root"])
-        return members.select("key", "fingerprint", "root", F.coalesce("first", "key.id").alias("component_id"))
+        members = join_lookup(rooted(rows), materialize(groups.where("rows > 1")), ["root"])
+        described = ("rows IS NOT NULL AS has_company", "nvl(first, key.id) AS component_id")
+        return members.selectExpr("key", "fingerprint", *described, "root")
