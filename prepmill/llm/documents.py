@@ -6,12 +6,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepmill.functions.columns import named
 from prepmill.functions.draws import uniform
-from prepmill.kernels.lists import offsets_of, run_starts, to_bytes
+from prepmill.kernels.lists import numbers, offsets_of, run_starts
 from prepmill.operators.lookups import broadcast_if_small
 from prepmill.workspace import materialize
 
@@ -50,10 +51,12 @@ def annotate(
 
 def in_blocks(values: pa.Array, block_bytes: int) -> Iterator[pa.Array]:
     """A text or binary column as binary slices of about `block_bytes`. Values stay whole, and nulls become empty."""
-    values = values.cast(pa.large_binary()).fill_null(b"")
-    starts = np.flatnonzero(run_starts(offsets_of(to_bytes(values)[1])[:-1] // block_bytes)).tolist()
+    lengths = numbers(pc.binary_length(values).fill_null(0))
+    starts = np.flatnonzero(run_starts(offsets_of(lengths)[:-1] // block_bytes)).tolist()
     for start, end in zip(starts, [*starts[1:], len(values)]):
-        yield values[start:end]
+        yield values[start:end].cast(pa.large_binary()).fill_null(b"")
+        # Arrow would keep what a block needed for as long as the worker lives, also through other stages.
+        pa.default_memory_pool().release_unused()
 
 
 def each_text(texts: pa.Array) -> Iterator[bytes]:

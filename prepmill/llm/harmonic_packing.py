@@ -26,8 +26,8 @@ from prepmill.operators.sizing import shuffle_width
 MIXED = 0
 
 _PLACEMENT = "doc_tokens long, start long, length long, ids binary, size_class int, sequence_id long, offset long"
-_PIECES_PER_BATCH = 2048
-_BLOCK_BYTES = 6 << 20
+_PIECES_PER_BATCH = 256
+_BLOCK_BYTES = 4 << 20
 
 
 class _Piece(NamedTuple):

@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Callable, Iterable, Sequence
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from prepmill.kernels.lists import join_binary, lengths_of, numbers, to_binary, to_bytes, to_lists
+from prepmill.kernels.lists import in_steps, lengths_of, numbers, to_binary, to_bytes, to_lists
 from prepmill.sources import files
 
 ID_TYPE = np.dtype("<u4")
@@ -23,6 +22,7 @@ Encoder = Callable[[pa.Array], pa.Array]
 
 # A worker stops remembering new words once they and their ids take this much.
 _REMEMBERED_BYTES = 32 << 20
+_MEMORY = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _WORDS_PER_CALL = 256
 _SEPARATOR = "~"
 _SPACING_PROBE = " It's  a\tprobe ,\n\n12 3 \r\n\x0b\x0c \u0301e . . end "
@@ -79,7 +79,7 @@ def load_tokenizer(spark: SparkSession, path: str) -> Encoder:
     tokenizer.no_padding()
     probes = (_SEPARATOR, _SPACING_PROBE, *_SPACING_PROBE.split())
     separator, whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in probes)
-    shared = spark.sparkContext.broadcast((tokenizer, [pa.array([], pa.binary())] * 2))
+    shared = spark.sparkContext.broadcast((tokenizer, []))
 
     def encode_whole(texts: pa.Array) -> pa.Array:
         return _encode_each(shared.value[0], texts.to_pylist())
@@ -87,16 +87,17 @@ def load_tokenizer(spark: SparkSession, path: str) -> Encoder:
     def encode_by_word(texts: pa.Array) -> pa.Array:
         tokenizer, remembered = shared.value
         split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
-        words, (known, known_ids) = split.flatten().view(pa.binary()).dictionary_encode(), remembered
+        words = split.flatten().view(pa.binary()).dictionary_encode()
         # Looking the known words up among the block's, not the other way round, keeps the hash table small.
-        found, places = pc.index_in(known, words.dictionary), np.full(len(words.dictionary), -1, np.int32)
-        places[numbers(found.drop_null())] = np.flatnonzero(numbers(found.is_valid()))
-        fresh = words.dictionary.filter(places < 0)
-        places[places < 0] = len(known) + np.arange(len(fresh))
-        calls = batched(fresh.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        ids = pa.concat_arrays([known_ids, *(_encode_words(tokenizer, some, *separator) for some in calls)])
-        if known.nbytes + known_ids.nbytes < _REMEMBERED_BYTES:
-            remembered[:] = pa.concat_arrays([known, fresh]), ids
-        return join_binary(ids.take(places).take(words.indices), lengths_of(split))
+        known = pa.Table.from_batches(remembered, _MEMORY)
+        places = pc.index_in(known["word"], words.dictionary)
+        known_ids, places = known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(words.dictionary)), places)
+        fresh = words.dictionary.take(new_places)
+        fresh_ids = in_steps(lambda some: _encode_words(tokenizer, numbers(some), *separator), _WORDS_PER_CALL, fresh)
+        if known.nbytes < _REMEMBERED_BYTES:
+            remembered.append(pa.record_batch([fresh, fresh_ids], _MEMORY))
+        ids = pa.concat_arrays([*known_ids.chunks, fresh_ids]).take(np.argsort(np.append(places, new_places)))
+        return pc.binary_join(to_lists(ids.take(words.indices), lengths_of(split)), b"")
 
     return encode_by_word if len(separator) == 1 and whole == sum(parts, []) else encode_whole
