@@ -2,6 +2,9 @@
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
 the columns they were given, with `n_chars` recounted where they change a text. An empty table stays empty.
+
+Unless the session has chosen a size, the pipeline sends texts to Python in batches of 4 MiB. Spark's own default makes
+both sides keep buffers that, over five stages, take several hundred megabytes of an executor outside its heap.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +19,13 @@ from prepmill.operators.sizing import spread
 from prepmill.sources.tables import read_table
 from prepmill.workspace import materialize
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
 
 def _recount(docs: DataFrame, changed: Column) -> DataFrame:
     return docs.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
@@ -23,6 +33,7 @@ def _recount(docs: DataFrame, changed: Column) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the language model rejects, among them null texts and those without a letter."""
+    _use_small_batches(spark)
     return spread(docs).where(~fit_language_identifier(docs).identify(F.col("text"))["rejected"])
 
 
@@ -36,6 +47,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group of near duplicates. Texts without words are one group."""
+    _use_small_batches(spark)
     return SimHash(shingle_words=3, max_distance=3).drop_near_duplicates(docs)
 
 
@@ -49,6 +61,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize all documents and return their pieces, each with its ids and its place in a sequence."""
+    _use_small_batches(spark)
     return pack_documents(docs)
 
 
