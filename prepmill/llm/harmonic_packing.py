@@ -92,7 +92,8 @@ class HarmonicPacker:
                 for number, (size_class, pieces) in enumerate(self._fill(whole(*row[1:]) for row in members)):
                     offset = 0
                     for piece in pieces:
-                        yield *piece, size_class, number * lanes + lane, offset
+                        # Arrow never lets go of a memory view that it has converted, so it gets plain bytes.
+                        yield *piece._replace(ids=bytes(piece.ids)), size_class, number * lanes + lane, offset
                         offset += piece.length
 
         def pack_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
