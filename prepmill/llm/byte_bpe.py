@@ -7,18 +7,19 @@ once, and only the two pairs beside a merged position are indexed anew. Document
 
 import base64
 import heapq
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepmill.kernels.lists import lengths_of, offsets_of, rank_in_run, run_starts, to_binary, to_bytes
-from prepmill.llm.documents import in_blocks
+from prepmill.functions.columns import named
+from prepmill.kernels.lists import join_binary, lengths_of, offsets_of, rank_in_run, run_starts, to_binary, to_bytes
+from prepmill.llm.documents import Fields, in_blocks
 from prepmill.llm.token_ids import ID_BYTES, ID_TYPE
 from prepmill.sources import files
 
@@ -28,6 +29,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 # The first UTF-8 bytes of all white space characters.
 _MAY_START_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 _NONE = -1
+_BLOCK_BYTES = 8 << 20
 
 
 class _Merges(NamedTuple):
@@ -111,12 +113,6 @@ class _Replay:
         self._index(np.concatenate([before[before != _NONE], lefts]))
 
 
-def _join(parts: pa.Array, counts: np.ndarray) -> pa.Array:
-    """Concatenate consecutive binary values, `counts` of them at a time."""
-    data, lengths = to_bytes(parts)
-    return to_binary(data, np.diff(offsets_of(lengths)[offsets_of(counts)]))
-
-
 def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut before each space that leads a word, where the pattern always cuts. Gives the parts and their counts."""
     data, lengths = to_bytes(texts)
@@ -137,13 +133,13 @@ def _encode(merges: _Merges, texts: pa.Array) -> pa.Array:
     words_by_part = pa.array(words_by_part, pa.list_(pa.string()), size=len(parts.dictionary))
     words = words_by_part.flatten().dictionary_encode()
     word_ids = _Replay(merges, words.dictionary).run()
-    part_ids = _join(word_ids.take(words.indices), lengths_of(words_by_part))
-    return _join(part_ids.take(parts.indices), parts_per_text)
+    part_ids = join_binary(word_ids.take(words.indices), lengths_of(words_by_part))
+    return join_binary(part_ids.take(parts.indices), parts_per_text)
 
 
 def _decode(merges: _Merges, packed: pa.Array) -> pa.Array:
     data, lengths = to_bytes(packed)
-    return _join(merges.tokens.take(data.view(ID_TYPE)), lengths // ID_BYTES)
+    return join_binary(merges.tokens.take(data.view(ID_TYPE)), lengths // ID_BYTES)
 
 
 class BytePairCodec:
@@ -163,7 +159,7 @@ class BytePairCodec:
         by_rank = {int(rank): base64.b64decode(token) for token, rank in lines}
         return cls(spark, [by_rank[rank] for rank in range(len(by_rank))])
 
-    def encode(self, text: Column, block_bytes: int = 8 << 20) -> Column:
+    def encode(self, text: Column, block_bytes: int = _BLOCK_BYTES) -> Column:
         """The packed ids of a whole text; none for a null or empty one.
 
         The merges are replayed over `block_bytes` of text at a time, which bounds memory and does not affect the ids.
@@ -174,6 +170,24 @@ class BytePairCodec:
         """The bytes that packed ids stand for; none for a null. An id outside the vocabulary is an error."""
         return self._by_block(_decode, packed, 1 << 20)
 
+    def round_trip(self, docs: DataFrame, fields: Fields = Fields()) -> DataFrame:
+        """Every row's `doc_id`, its packed `ids` and the bytes `decoded` from them. Other columns are ignored.
+
+        Both directions share one Python worker, which hands on each block as soon as it is done.
+        """
+        shared, rows = self._shared, docs.select(named(fields.id).alias("doc_id"), named(fields.text).alias("text"))
+
+        def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            merges = _Merges(*shared.value)
+            for batch in batches:
+                doc_ids = batch["doc_id"]
+                for block in in_blocks(batch["text"], _BLOCK_BYTES):
+                    ids = _encode(merges, block)
+                    yield pa.record_batch({"doc_id": doc_ids[: len(ids)], "ids": ids, "decoded": _decode(merges, ids)})
+                    doc_ids = doc_ids[len(ids) :]
+
+        return rows.mapInArrow(both_ways, f"{rows.drop('text').schema.toDDL()}, ids binary, decoded binary")
+
     def _by_block(self, step: Callable[[_Merges, pa.Array], pa.Array], column: Column, block_bytes: int) -> Column:
         shared = self._shared
 

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepmill.functions.columns import once
 from prepmill.llm.byte_bpe import BytePairCodec
 from prepmill.llm.compression_quality import CompressionClassifier
 from prepmill.llm.harmonic_packing import HarmonicPacker
@@ -75,12 +74,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the number and the digest of its token ids, and the digest of what they decode to."""
     codec = BytePairCodec.load(spark, vocabulary_path(BYTE_RANKS_FILE))
-    encoded = _documents(spark, data_dir).select("doc_id", once(codec.encode(F.col("text"))).alias("ids"))
-    return encoded.select(
+    return codec.round_trip(_documents(spark, data_dir)).select(
         "doc_id",
         count_ids(F.col("ids")).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

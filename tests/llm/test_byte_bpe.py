@@ -8,7 +8,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from prepmill.llm import queries
+from prepmill.llm import byte_bpe, queries
 from prepmill.llm.byte_bpe import WORD_PATTERN, BytePairCodec
 from prepmill.llm.token_ids import pack_ids, unpack_ids, vocabulary_path
 from tests.llm.corpora import ODD_TEXTS, prose, texts_table, values_by_id
@@ -42,7 +42,8 @@ def test_merges_apply_in_rank_order_and_from_the_left(spark):
     assert values_by_id(texts_table(spark, []), codec.encode(F.col("text"))) == []
 
 
-def test_query_digests(spark, data):
+def test_query_digests(spark, data, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_BLOCK_BYTES", 100_000)
     encode, expected = library_encoder(queries.BYTE_RANKS_FILE), []
     for row in data.rows("documents"):
         ids = encode(row.text or "")
