@@ -8,7 +8,7 @@ The vectors are ordered by length and cut into shards, and the queries are dealt
 every query a first threshold. With it, each block meets only the shards that its queries can still gain from.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from prepmill.functions.arrays import dot
 from prepmill.functions.buckets import bucket_of
+from prepmill.functions.columns import is_finite
 from prepmill.kernels.lists import lengths_of, numbers, rank_in_run, run_starts
+from prepmill.operators.lookups import replicate
 from prepmill.operators.ordering import number_rows, top_k
 from prepmill.workspace import materialize, materialize_measured
 
-_NO_SCORE = np.iinfo(np.int64).min
-# Below this length every product fits 64 bits, and below this product a double holds it exactly.
-_MAX_LENGTH, _MAX_EXACT_DOUBLE = 2.0**31, 2.0**52
+_NO_SCORE, _MAX_SCORE = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+# Below these bounds a double, and a long, holds a product and all its partial sums exactly.
+_MAX_EXACT_DOUBLE, _MAX_EXACT_LONG = 2.0**52, 2.0**62
 # Bounds are loosened by this much, so that rounding can never prune a true result.
 _MARGIN = 1e-6
 # A bucket ends where lengths fall below this share of its first, unless it would have fewer than this many vectors.
@@ -36,13 +38,8 @@ _PAIRS_AT_ONCE = 1 << 14
 
 
 def quantize(vector: Column, scale: float) -> Column:
-    """floor(scale * x) of each component x. One that is null, not finite or too large for a long becomes null."""
-
-    def whole(x: Column) -> Column:
-        scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
-
-    return F.transform(vector, whole)
+    """floor(scale * x) of each component x, or the nearest long. One that is null or not finite becomes null."""
+    return F.transform(vector, lambda x: F.when(is_finite(x), F.floor(x.cast("double") * scale)))
 
 
 class _Vectors(NamedTuple):
@@ -67,11 +64,22 @@ class _Vectors(NamedTuple):
 _Products = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+def _multiply(product: Callable, left: np.ndarray, right: np.ndarray, bound: float) -> np.ndarray:
+    """Integer products of at most `bound`, in the fastest arithmetic that is exact for them."""
+    if bound >= _MAX_EXACT_LONG:
+        return product(left.astype(object), right.astype(object)).clip(-_MAX_SCORE, _MAX_SCORE).astype(np.int64)
+    exact = np.float64 if bound < _MAX_EXACT_DOUBLE else np.int64
+    return product(left.astype(exact), right.astype(exact)).astype(np.int64)
+
+
 def _prune_by_length(queries: _Vectors, bucket: _Vectors, cosines: np.ndarray, bars: np.ndarray) -> _Products:
     """(query row, bucket row, product) where it reaches the bar, trying only the vectors that are long enough."""
     long_enough = bucket.values[bucket.lengths >= cosines.min() * bucket.lengths[0]]
-    exact = np.float64 if queries.lengths.max() * bucket.lengths[0] < _MAX_EXACT_DOUBLE else np.int64
-    products = (queries.values.astype(exact) @ long_enough.astype(exact).T).astype(np.int64)
+    bounds = queries.lengths * bucket.lengths[0]
+    products = np.empty((len(bounds), len(long_enough)), np.int64)
+    # One very long query must not slow down the others of its block.
+    for part in (bounds < _MAX_EXACT_DOUBLE, bounds >= _MAX_EXACT_DOUBLE):
+        products[part] = _multiply(np.matmul, queries.values[part], long_enough.T, bounds[part].max(initial=0))
     rows, columns = np.nonzero(products >= bars[:, None])
     return rows, columns, products[rows, columns]
 
@@ -84,10 +92,11 @@ def _prune_by_coordinates(queries: _Vectors, bucket: _Vectors, cosines: np.ndarr
     for axes in np.argsort(-np.abs(queries.values))[:, :focus].T:
         feasible &= np.abs(theirs[axes] - np.take_along_axis(own, axes[:, None], 1)) <= leeway
     rows, columns = np.nonzero(feasible)
-    products = np.empty(len(rows), np.int64)
+    products, bounds = np.empty(len(rows), np.int64), queries.lengths[rows] * bucket.lengths[columns]
     for start in range(0, len(rows), _PAIRS_AT_ONCE):
         part = slice(start, start + _PAIRS_AT_ONCE)
-        products[part] = np.vecdot(queries.values[rows[part]], bucket.values[columns[part]])
+        left, right = queries.values[rows[part]], bucket.values[columns[part]]
+        products[part] = _multiply(np.vecdot, left, right, bounds[part].max())
     return rows, columns, products
 
 
@@ -159,7 +168,7 @@ class _ShardScan(NamedTuple):
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.toDF("id", "vector").select(F.col("id").cast("long"), F.col("vector").cast("array<long>"))
     length = F.sqrt(dot(F.col("vector"), F.col("vector")))
-    rows = rows.where(F.col("id").isNotNull() & (length < _MAX_LENGTH))
+    rows = rows.where(F.col("id").isNotNull() & length.isNotNull())
     return rows.groupBy("id").agg(F.min("vector").alias("vector")).withColumn("length", length)
 
 
@@ -183,8 +192,8 @@ class NormBucketSearch:
 
         Both tables have two columns, an integer id and a list of integers (see `quantize`). A vector is no candidate
         for the query with its own id. Lists of differing sizes are padded with zeros. A row takes no part if its id,
-        its vector or a component is null, or if its length is 2^31 or more, since its products could overflow. An id
-        that repeats counts once, with its lowest vector.
+        its vector or a component is null. An id that repeats counts once, with its lowest vector. Products are exact
+        however long the vectors are; one too large for a long scores 2^63 - 1, with its sign.
         """
         queries = materialize(_usable(queries))
         blocks = max(1, -(-queries.count() // self.block_rows))
@@ -195,12 +204,14 @@ class NormBucketSearch:
         tail = ordered.withColumn("position", F.col("position") - head_rows).where("position >= 0")
 
         unbarred = queries.selectExpr("*", "0 AS shard", "bigint(NULL) AS bar", "bigint(NULL) AS bar_id")
-        first = materialize(self._meet(unbarred, head, blocks))
+        # The head lies in one task, which would otherwise make the copies for all blocks.
+        first = materialize(self._meet(unbarred, replicate(head, F.lit(blocks), "block")))
         barred = self._with_reach(queries.join(self._bars(first), "id", "left"), tail, count - head_rows)
         barred, (farthest,) = materialize_measured(barred, F.max("reach"))
         sent = barred.where("reach > 0").withColumn("shard", F.expr("explode(sequence(0, reach - 1))")).drop("reach")
         shards = tail.withColumn("shard", F.expr(f"position DIV {self.shard_rows}"))
-        rest = self._meet(sent, shards.where(F.col("shard") < (farthest or 0)), blocks)
+        each_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        rest = self._meet(sent, shards.where(F.col("shard") < (farthest or 0)).withColumn("block", each_block))
         best = top_k(first.unionByName(rest), ["query_id"], [F.desc("score"), "id"], self.k)
         return best.select("query_id", "rank", "id", "score")
 
@@ -220,9 +231,8 @@ class NormBucketSearch:
         reach = F.least(passed * stride, F.lit(shards))
         return queries.withColumn("minus_needed", -needed).withColumn("reach", reach).drop("minus_needed")
 
-    def _meet(self, queries: DataFrame, vectors: DataFrame, blocks: int) -> DataFrame:
-        """Search every shard for the queries that were sent to it, one block of them at a time."""
+    def _meet(self, queries: DataFrame, vectors: DataFrame) -> DataFrame:
+        """Search each block's copy of a shard for those queries of the block that were sent to it."""
         scan = _ShardScan(self.k, self.bucket_rows, self.coordinate_cosine, self.focus)
-        copies = vectors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        cells = queries.unionByName(copies, allowMissingColumns=True).groupBy("block", "shard")
+        cells = queries.unionByName(vectors, allowMissingColumns=True).groupBy("block", "shard")
         return cells.applyInArrow(lambda rows: scan.search(rows), "query_id long, id long, score long")

@@ -11,12 +11,14 @@ from prepmill.sources.tables import local_table
 from tests.support import assert_same_rows
 
 SCHEMA = "id long, vector array<long>"
+MAX_LONG = 2**63 - 1
 
 
 def brute_force(asked: dict, vectors: dict, k: int) -> list[tuple]:
     found = []
     for query_id, query in asked.items():
-        scores = [(-sum(a * b for a, b in zip(query, v)), n) for n, v in vectors.items() if n != query_id]
+        products = {n: sum(a * b for a, b in zip(query, v)) for n, v in vectors.items() if n != query_id}
+        scores = [(-max(-MAX_LONG, min(product, MAX_LONG)), n) for n, product in products.items()]
         found += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:k], 1)]
     return found
 
@@ -51,12 +53,22 @@ def test_pruning_spares_products():
 
 def test_odd_vectors(spark):
     big = 2**30 + 1
-    usable = {1: [big, 3], 2: [big, 2], 3: [-big], 4: [], 5: [0, 0, 7], 6: [1, 1]}
-    rows = [*usable.items(), (6, [1, 1]), (6, [2, 0]), (7, None), (8, [1, None]), (None, [1, 1]), (9, [2**40, 0])]
+    usable = {1: [big, 3], 2: [big, 2], 3: [-big], 4: [], 5: [0, 0, 7], 6: [1, 1], 9: [2**40, 0]}
+    rows = [*usable.items(), (6, [1, 1]), (6, [2, 0]), (7, None), (8, [1, None]), (None, [1, 1])]
     table = local_table(spark, rows, SCHEMA)
     assert_same_rows(NormBucketSearch(20).search(table, table), brute_force(usable, usable, 20))
 
 
+@pytest.mark.parametrize("coordinate_cosine", [0.0, 2.0])
+def test_very_long_vectors_take_part(spark, coordinate_cosine):
+    values = np.random.default_rng(5).integers(-50, 50, (200, 3)).tolist()
+    values += [[2**55 + 1, -(2**55), 3], [2**55, 2**55, 1], [2**40, 0, 0], [MAX_LONG] * 3, [-MAX_LONG - 1, 0, 1]]
+    vectors = dict(enumerate(values))
+    table = local_table(spark, vectors.items(), SCHEMA)
+    search = NormBucketSearch(4, block_rows=30, shard_rows=64, bucket_rows=3, coordinate_cosine=coordinate_cosine)
+    assert sorted(map(tuple, search.search(table, table).collect())) == brute_force(vectors, vectors, 4)
+
+
 def test_empty_table(spark):
     empty = local_table(spark, [], SCHEMA)
     assert NormBucketSearch(3).search(empty, empty).collect() == []
@@ -64,4 +76,4 @@ def test_empty_table(spark):
 
 def test_quantize(spark):
     floats = local_table(spark, [([0.999, -0.001, None, math.nan, -math.inf, 1e30],)], "vector array<float>")
-    assert floats.select(quantize(F.col("vector"), 64)).first()[0] == [63, -1, None, None, None, None]
+    assert floats.select(quantize(F.col("vector"), 64)).first()[0] == [63, -1, None, None, None, MAX_LONG]
