@@ -41,11 +41,13 @@ def annotate(
 ) -> DataFrame:
     """Add or replace the columns that `derive` makes of each document's finding, which is null if it has none.
 
-    `findings` has two columns: distinct document keys and a value. The texts move only if it is too large to broadcast.
+    `findings` has two columns: distinct document keys and a value. The texts move only if it is too large to broadcast
+    and they are still needed afterwards.
     """
     key, finding = unused_name(docs, "key"), unused_name(docs, "finding")
     findings = broadcast_if_small(materialize(findings.toDF(key, finding)))
-    joined = docs.join(findings, fields.key() == F.col(key), "left")
+    # As a join condition, the key would take the texts through the shuffle and hash them at each comparison of a sort.
+    joined = docs.withColumn(key, fields.key()).join(findings, key, "left")
     return joined.withColumns(dict(derive(F.col(finding)))).drop(key, finding)
 
 
