@@ -75,8 +75,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is written as Parquet and read again by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the table `documents`. Each result is written as Parquet and read again by the next stage.
+
+    The session's batch size is afterwards what it was before.
+    """
+    docs, chosen_size = read_table(spark, sf_dir, "documents"), spark.conf.get(_BATCH_BYTES_SETTING, None)
+    try:
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
+    finally:
+        if chosen_size is None:
+            spark.conf.unset(_BATCH_BYTES_SETTING)
     return docs
