@@ -53,6 +53,9 @@ def test_what_is_left_is_packed(stages):
     assert_packed(stages[5], {row.doc_id: row.text for row in stages[4]})
 
 
-def test_empty_corpus(spark, tmp_path):
+def test_an_empty_corpus_stays_empty_and_the_session_as_it_was(spark, tmp_path):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    settings = spark.conf.getAll
     texts_table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert spark.conf.getAll == settings
