@@ -19,6 +19,7 @@ from prepmill.kernels.lists import counting, in_slices, numbers, rank_in_run, ru
 from prepmill.operators.lookups import join_lookup
 from prepmill.operators.ordering import number_rows, running_totals
 from prepmill.operators.vision.annotations import both_lists, true_boxes
+from prepmill.session import side_by_side
 from prepmill.workspace import materialize
 
 # The standard overlap thresholds, inclusive area ranges and detections per photo and label.
@@ -177,8 +178,9 @@ def detection_summary(photos: DataFrame) -> DataFrame:
 
     Crowds and objects outside the area range are not counted, and neither are the detections that match them.
     """
-    outcomes = materialize(_outcomes(photos))
-    objects = materialize(_object_counts(photos))
+    outcomes, objects = side_by_side(
+        photos.sparkSession, lambda: materialize(_outcomes(photos)), lambda: materialize(_object_counts(photos))
+    )
     scores = objects.join(_hit_counts(outcomes), ["label", "setting"], "left")
     scores = scores.join(_average_precisions(outcomes, objects), ["label", "setting"], "left")
 

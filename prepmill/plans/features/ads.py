@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from prepmill.operators.features.ads import CATEGORIES, INTEGERS, encode_ads, learn_ad_vocabularies, parse_ad_lines
 from prepmill.operators.sizing import spread
 from prepmill.plans.outputs import write_prediction_inputs, write_train_and_eval
+from prepmill.session import side_by_side
 from prepmill.sources.results import save_schema
 from prepmill.sources.tables import read_table, stream_table
 from prepmill.streaming.jobs import encode_ad_lines
@@ -26,16 +27,24 @@ def build_ad_features(
     unlabelled = parse_ad_lines(lines.where("split = 'predict'"), False, delimiter)
     parsed = labelled.unionByName(unlabelled, allowMissingColumns=True)
     parsed = materialize(parsed.withColumn("line", F.when(F.isnotnull("error"), F.col("line"))))
-    parsed.where("error IS NOT NULL").select(*lines.columns, "error").write.json(f"{output}/rejected")
-
-    valid, features = parsed.where("error IS NULL"), ["clicked", "ints", "category_ids"]
-    vocabularies = learn_ad_vocabularies(valid.where("split = 'train'"), min_count, f"{output}/vocabularies")
-    examples = encode_ads(valid.where("split != 'predict'"), vocabularies).select("line_id", "split", *features)
-    examples = store(examples, f"{output}/examples")
+    valid, rejected = parsed.where("error IS NULL"), parsed.where("error IS NOT NULL").select(*lines.columns, "error")
+    features, to_predict = ["clicked", "ints", "category_ids"], valid.where("split = 'predict'")
+
+    def write_examples() -> DataFrame:
+        vocabularies = learn_ad_vocabularies(valid.where("split = 'train'"), min_count, f"{output}/vocabularies")
+        encoded = encode_ads(valid.where("split != 'predict'"), vocabularies).select("line_id", "split", *features)
+        encoded = store(encoded, f"{output}/examples")
+        write_train_and_eval(encoded, output, features, "line_id", shards=shards)
+        return encoded
+
+    examples, *_ = side_by_side(
+        lines.sparkSession,
+        write_examples,
+        lambda: write_prediction_inputs(to_predict, output, INTEGERS + CATEGORIES, "line_id", shards=shards),
+        lambda: rejected.write.json(f"{output}/rejected"),
+    )
     save_schema(labelled.select("clicked", *INTEGERS, *CATEGORIES), f"{output}/raw_schema.json")
     save_schema(examples.select(features), f"{output}/encoded_schema.json")
-    write_train_and_eval(examples, output, features, "line_id", shards=shards)
-    write_prediction_inputs(valid.where("split = 'predict'"), output, INTEGERS + CATEGORIES, "line_id", shards=shards)
     return examples
 
 

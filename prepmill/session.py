@@ -1,7 +1,9 @@
 """A Spark session with the settings the jobs run best with. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -20,3 +22,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("prepmill").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of independent actions, run at once so that the last tasks of one leave no executor idle.
+
+    They keep the caller's job group and scratch scope. An error is raised only when all of them have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
