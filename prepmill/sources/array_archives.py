@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from prepmill.kernels.lists import matrix_to_lists
 from prepmill.sources import files
 
+_PASS_BYTES = 128 << 20
+
 
 def _open_array(stream: BinaryIO, batch_rows: int) -> tuple[int, Iterator[np.ndarray]]:
     """The length of the array in a `.npy` stream, and its rows a batch at a time."""
@@ -23,16 +25,24 @@ def _open_array(stream: BinaryIO, batch_rows: int) -> tuple[int, Iterator[np.nda
     if dtype.hasobject:
         raise ValueError("arrays of pickled objects are not read")
 
-    def take(rows: int) -> np.ndarray:
-        values = np.frombuffer(stream.read(rows * math.prod(rest) * dtype.itemsize), dtype)
-        return values.astype(dtype.newbyteorder("="), copy=False).reshape(rows, *rest, order="CF"[is_by_column])
+    width, size, first_byte = math.prod(rest), dtype.itemsize, stream.tell()
+
+    def column_part(column: int, start: int, rows: int) -> bytes:
+        stream.seek(first_byte + (column * length + start) * size)
+        return stream.read(rows * size)
+
+    def take(start: int, rows: int) -> np.ndarray:
+        if is_by_column:
+            data = b"".join(column_part(column, start, rows) for column in range(width))
+        else:
+            data = stream.read(rows * width * size)
+        values = np.frombuffer(data, dtype).astype(dtype.newbyteorder("="), copy=False)
+        return values.reshape(rows, *rest, order="CF"[is_by_column])
 
-    starts = range(0, length, batch_rows)
-    if is_by_column:
-        # Stored column by column, no row is complete before the end of the stream.
-        whole = take(length)
-        return length, (whole[start : start + batch_rows] for start in starts)
-    return length, (take(min(batch_rows, length - start)) for start in starts)
+    # Stored column by column, rows cost a pass over the whole stream, so many batches are taken at once.
+    step = batch_rows * (1 + _PASS_BYTES // max(batch_rows * width * size, 1) if is_by_column else 1)
+    blocks = (take(start, min(step, length - start)) for start in range(0, length, step))
+    return length, (block[at : at + batch_rows] for block in blocks for at in range(0, len(block), batch_rows))
 
 
 def read_array_archives(

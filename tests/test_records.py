@@ -181,6 +181,15 @@ def test_idx_images_meet_their_labels(spark, tmp_path):
         read_idx_images(spark, *paths, 1, 1)
 
 
+@pytest.mark.parametrize("save", [np.savez, np.savez_compressed])
+def test_arrays_stored_by_column_are_read_in_passes(spark, tmp_path, monkeypatch, save):
+    monkeypatch.setattr("prepmill.sources.array_archives._PASS_BYTES", 100)
+    values = np.arange(23 * 6, dtype=">i4").reshape(23, 2, 3)
+    save(tmp_path / "a.npz", key=np.arange(23), x=np.asfortranarray(values))
+    found = read_array_archives(spark, str(tmp_path), "key int, x array<int>", batch_rows=4)
+    assert_same_rows(found, list(enumerate(values.reshape(23, 6).tolist())))
+
+
 def test_array_archives(spark, tmp_path):
     np.savez(tmp_path / "a.npz", key=[1, 2], x=np.array([[[np.nan, 1]], [[2, 3]]], np.float32))
     np.savez_compressed(tmp_path / "b.npz", key=[3], x=np.zeros((1, 2), np.float32))
