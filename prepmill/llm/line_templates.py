@@ -122,13 +122,14 @@ class TemplateTree:
         return materialize(join_lookup(lines, materialize(busy), ["leaf"], "left_semi").drop("leaf"))
 
     def _distinct_lines(self, docs: DataFrame, candidates: DataFrame) -> DataFrame:
-        """(`line`, `leaf`, `shape`) of the candidates, whose text is fetched only now that they are few."""
+        """(`line`, `leaf`, `shape`) of the candidates. Their text is fetched only now, from one place per shape."""
 
         def fetch(numbers: Column) -> dict[str, Column]:
             lines = let(_lines_of(F.col("text")), lambda lines: _pick(lines, numbers))
             return {"lines": F.when(numbers.isNotNull(), lines)}
 
-        wanted = annotate(docs, Fields(), candidates.groupBy("key").agg(F.collect_set("line_no")), fetch)
+        places = candidates.groupBy("shape").agg(F.min(F.struct("key", "line_no")).alias("place")).select("place.*")
+        wanted = annotate(docs, Fields(), places.groupBy("key").agg(F.collect_list("line_no")), fetch)
         return materialize(self._parse(wanted.select(F.explode_outer("lines").alias("line")).dropna()).distinct())
 
     def _generalize(self, lines: DataFrame) -> DataFrame:
