@@ -1,5 +1,9 @@
 """JSON text in and out: strict parsing, records with a fixed schema, and prediction requests."""
 
+import io
+from collections.abc import Iterator
+from itertools import batched
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +12,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 from prepmill.functions.arrays import let
 from prepmill.functions.columns import named, once
 from prepmill.functions.json_values import as_list, as_object, as_type
+from prepmill.kernels.listed_json import listed_entries
 from prepmill.kernels.oversized_json import abridge
+from prepmill.operators.sizing import rebalanced
+from prepmill.sources import files
 
 LONG_STRINGS = "_long_strings"
 
+_ENTRIES_PER_BATCH = 64
+
 
 def _parse_whole(text: Column) -> Column:
     # Spark's parser stops after the first value. Inside a list that ends in the text's own hash, anything that
@@ -67,6 +76,23 @@ def parse_json_records(lines: DataFrame, schema: str, column: str = "line") -> t
     return records.select(*others, "record_no", *fields), parsed.where(~accepted).select(*others, column, reason)
 
 
+def read_listed_objects(spark: SparkSession, path: str, key: str, schema: str) -> DataFrame:
+    """One row per object that JSON files list under their top-level `key`. A malformed file is an error.
+
+    A file can be of any size: its entries are cut out as it is streamed, and dealt to all tasks to be typed.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch["path"].to_pylist()):
+            system, location = files.task_file_system(file)
+            with io.TextIOWrapper(system.open_input_stream(location), "utf-8-sig") as stream:
+                for entries in batched(listed_entries(stream, key), _ENTRIES_PER_BATCH):
+                    yield pa.record_batch({"entry": entries})
+
+    entries = rebalanced(spark.read.format("binaryFile").load(path).select("path").mapInArrow(cut, "entry string"))
+    return entries.select(F.inline(F.array(F.from_json("entry", schema, {"mode": "FAILFAST"}))))
+
+
 def write_requests(df: DataFrame, path: str, payload: Column, key: Column | None = None, field: str = "bytes") -> None:
     """One JSON line per row that has a payload: `{"b64": ...}`, or with a key `{"key": ..., field: {"b64": ...}}`."""
     rows = df.select(payload.alias("_payload"), F.lit(key).cast("string").alias("key"))

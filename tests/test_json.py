@@ -1,11 +1,13 @@
 """JSON texts beyond the limits of Spark's parser give the same results as any other."""
 
+import io
 import json
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from prepmill.kernels.listed_json import listed_entries
 from prepmill.kernels.oversized_json import abridge
 from prepmill.operators.models.requests import RequestRouter, typed_cells
 from prepmill.plans.inputs import model_repository
@@ -34,6 +36,27 @@ def test_a_fault_deep_inside_is_found(inner):
     assert abridge("[" * 500 + inner + "]" * 500) is None
 
 
+@pytest.mark.parametrize("chunk_size", [1, 7, 1000])
+@pytest.mark.parametrize("indent", [None, 2])
+def test_listed_entries_come_whole_wherever_a_chunk_ends(chunk_size, indent):
+    entries = [{"a": 'é ] " }', "data": [1]}, -1234.5e-30, [], None, "x" * 50]
+    text = json.dumps({"version": 12.25, "other": {"data": [0]}, "data": entries, "after": []}, indent=indent)
+    assert list(map(json.loads, listed_entries(io.StringIO(text), "data", chunk_size))) == entries
+    assert list(listed_entries(io.StringIO(text), "after", chunk_size)) == []
+
+
+def test_an_entry_comes_before_the_rest_of_its_file_is_read():
+    stream = io.StringIO(json.dumps({"data": [{"n": n} for n in range(1000)]}))
+    assert next(listed_entries(stream, "data", 16)) == '{"n": 0}'
+    assert stream.tell() <= 32
+
+
+@pytest.mark.parametrize("text", ["", "[1]", '{"data": [1, 2', '{"data": [1,]}', '{"data": 3}', '{"data": [{1}]}'])
+def test_a_malformed_list_is_an_error(text):
+    with pytest.raises(ValueError, match="malformed"):
+        list(listed_entries(io.StringIO(text), "data", 4))
+
+
 def test_long_and_deep_requests_are_answered(spark, data):
     extras = ["0", f'"{LONG_TEXT}"', DEEP, "9" * 5000, f'{{"{"k" * 60_000}": 1}}', '1, "note": 2']
     extras += [DEEP[:-1], DEEP + "}"]
