@@ -11,6 +11,7 @@ from prepmill.operators.features.comments import (
 )
 from prepmill.operators.sizing import spread
 from prepmill.plans.outputs import write_prediction_inputs, write_train_and_eval
+from prepmill.session import side_by_side
 from prepmill.sources.results import save_schema
 from prepmill.sources.tables import read_table
 from prepmill.workspace import materialize, scratch_path, store
@@ -24,14 +25,21 @@ def build_comment_features(
     `output` gets the examples as a table and as shards, the vocabularies, both schemas and the joined predict comments.
     """
     joined = materialize(spread(join_parents(comments)))
-    vocabularies = learn_comment_vocabularies(joined.where("split = 'train'"), min_count, f"{output}/vocabularies")
-    examples = store(encode_comments(joined.where("split IN ('train', 'eval')"), vocabularies), f"{output}/examples")
+    train, to_predict = joined.where("split = 'train'"), joined.where("split = 'predict'")
+
+    def write_examples() -> DataFrame:
+        vocabularies = learn_comment_vocabularies(train, min_count, f"{output}/vocabularies")
+        encoded = store(encode_comments(joined.where("split IN ('train', 'eval')"), vocabularies), f"{output}/examples")
+        write_train_and_eval(encoded, output, ["comment_id", "score", *ENCODED_FEATURES], "comment_id", shards=shards)
+        return encoded
+
+    examples, _ = side_by_side(
+        comments.sparkSession,
+        write_examples,
+        lambda: write_prediction_inputs(to_predict, output, ["comment_id", *RAW_FEATURES], "comment_id", shards=shards),
+    )
     save_schema(joined.select("score", *RAW_FEATURES), f"{output}/raw_schema.json")
     save_schema(examples.select("score", *ENCODED_FEATURES), f"{output}/encoded_schema.json")
-    write_train_and_eval(examples, output, ["comment_id", "score", *ENCODED_FEATURES], "comment_id", shards=shards)
-    write_prediction_inputs(
-        joined.where("split = 'predict'"), output, ["comment_id", *RAW_FEATURES], "comment_id", shards=shards
-    )
     return examples
 
 
