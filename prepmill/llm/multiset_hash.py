@@ -1,6 +1,6 @@
 """Document fingerprints that can be added and subtracted: a lattice multiset hash (Bellare and Micciancio, 1997).
 
-Each paragraph is hashed to a wide vector, and a fingerprint is the sum of those vectors modulo 2^16 in every lane.
+Each paragraph is hashed to a wide vector, and a fingerprint is the sum of those vectors modulo a power of two.
 Addition commutes, so the order of paragraphs does not matter, and an edit changes a fingerprint without a look at the
 rest of the text. The vectors' entries are small and centred on zero, which makes the sum a random projection of the
 paragraph counts as well: two fingerprints tell how much their texts share. They are not meant to withstand forgery.
@@ -18,20 +18,27 @@ from pyspark.sql import functions as F
 from prepmill.kernels.lists import in_steps, matrix_to_binary, to_matrix
 from prepmill.llm.documents import each_text
 
-_LANE = np.dtype("<i2")
 _ROWS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
 class MultisetHash:
-    """Fingerprints of `lanes` little-endian 16-bit numbers, as binary values. All steps work row by row.
+    """Fingerprints of `lanes` little-endian numbers of `lane_bits` bits, as binary values. All steps work row by row.
 
     Paragraphs are the non-empty parts between `separator`s, counted with their repeats. A null or empty text has the
     fingerprint of all zeros, and a null fingerprint stands for that one.
+
+    Repeats are told apart while they are fewer than 2 ** (`lane_bits` - 1). 16 bits suit single documents; take 32 for
+    logs, or for the running fingerprint of a whole collection.
     """
 
     lanes: int = 256
     separator: str = "\n"
+    lane_bits: int = 16
+
+    def __post_init__(self):
+        if self.lanes < 1 or not self.separator or self.lane_bits not in (16, 32, 64):
+            raise ValueError("need lanes >= 1, a separator, and lane_bits of 16, 32 or 64")
 
     def of(self, text: Column) -> Column:
         """The fingerprint of a text."""
@@ -54,8 +61,8 @@ class MultisetHash:
     def likeness(self, left: Column, right: Column) -> Column:
         """An estimate, from 0 to 1, of the share of paragraphs that two fingerprinted texts have in common.
 
-        It is the Tanimoto coefficient of the vectors, and 1 only for equal ones. Lanes wrap around beyond some 20,000
-        paragraphs or 250 repeats of one; that lowers the estimate, while equality and edits stay exact.
+        It is the Tanimoto coefficient of the vectors, and 1 only for equal ones. Lanes of 16 bits wrap around beyond
+        some 20,000 paragraphs or 250 repeats of one; that spoils the estimate, while edits stay exact.
         """
 
         def compare(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -70,15 +77,19 @@ class MultisetHash:
 
         return likeness(left, right)
 
+    @property
+    def _lane(self) -> np.dtype:
+        return np.dtype(f"<i{self.lane_bits // 8}")
+
     def _vectors(self, fingerprints: pa.Array) -> np.ndarray:
-        width = self.lanes * _LANE.itemsize
-        return to_matrix(fingerprints.fill_null(bytes(width)), width).view(_LANE)
+        width = self.lanes * self._lane.itemsize
+        return to_matrix(fingerprints.fill_null(bytes(width)), width).view(self._lane)
 
     def _sums(self, texts: pa.Array) -> np.ndarray:
-        sums, separator = np.zeros((len(texts), self.lanes), _LANE), self.separator.encode()
+        sums, separator = np.zeros((len(texts), self.lanes), self._lane), self.separator.encode()
         for total, text in zip(sums, each_text(texts)):
             for paragraphs in batched(filter(None, text.split(separator)), _ROWS_AT_ONCE):
                 digests = b"".join(hashlib.shake_128(paragraph).digest(self.lanes) for paragraph in paragraphs)
                 # The odd numbers from -127 to 127 average zero, which all signed bytes do not.
-                total += (np.frombuffer(digests, np.int8) | 1).reshape(-1, self.lanes).sum(0, dtype=_LANE)
+                total += (np.frombuffer(digests, np.int8) | 1).reshape(-1, self.lanes).sum(0, dtype=self._lane)
         return sums

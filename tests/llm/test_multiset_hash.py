@@ -45,6 +45,26 @@ def test_likeness_estimates_the_shared_paragraphs(spark):
     assert found[0] == 1
 
 
+@pytest.mark.parametrize("lane_bits, distinct", [(16, 1), (32, 2), (64, 2)])
+def test_wide_lanes_tell_endless_repeats_apart(spark, lane_bits, distinct):
+    docs = texts_table(spark, ["a\n" * 2**15, "b\n" * 2**15])
+    prints = values_by_id(docs, MultisetHash(lane_bits=lane_bits).of(F.col("text")))
+    assert len(set(map(bytes, prints))) == distinct
+
+
+def test_wide_lanes_keep_the_likeness_of_an_edited_log(spark):
+    hasher = MultisetHash(lane_bits=32)
+    whole = hasher.of(F.col("text"))
+    likeness = hasher.likeness(whole, hasher.edited(whole, deleted=F.lit("a\n" * 2500)))
+    assert values_by_id(texts_table(spark, ["a\n" * 5000]), likeness) == pytest.approx([2 / 3])
+
+
+@pytest.mark.parametrize("settings", [{"lanes": 0}, {"separator": ""}, {"lane_bits": 8}])
+def test_unusable_settings_are_refused(settings):
+    with pytest.raises(ValueError, match="need lanes"):
+        MultisetHash(**settings)
+
+
 def test_empty_texts_and_tables(spark):
     likeness = HASHER.likeness(HASHER.of(F.col("text")), F.lit(None).cast("binary"))
     assert values_by_id(texts_table(spark, [None, ""]), likeness) == [1, 1]
