@@ -46,16 +46,22 @@ class TemplateTree:
     unless the line has no other tokens. Two lines share a template only if they have equally many tokens, the same
     `depth` leading ones, and agree in at least the share `similarity` of the rest. A template recurs if at least
     `min_documents` documents use it.
+
+    Only short lines coincide by chance. So `min_documents_long` documents suffice for a template of more than
+    `short_chars` characters, a variable field counting as one. They also suffice for a short template that is used by
+    exactly the same documents as such a long one, so that a copied text does not leave its short lines behind.
     """
 
     depth: int = 3
     similarity: float = 0.6
     min_documents: int = 3
     fields: Fields = Fields()
+    min_documents_long: int = 2
+    short_chars: int = 50
 
     def __post_init__(self):
-        if self.depth < 1 or not 0 < self.similarity <= 1 or self.min_documents < 2:
-            raise ValueError("need depth >= 1, similarity in (0, 1] and min_documents >= 2")
+        if self.depth < 1 or not 0 < self.similarity <= 1 or self._fewest_documents < 2:
+            raise ValueError("need depth >= 1, similarity in (0, 1], min_documents >= 2 and min_documents_long >= 2")
 
     def drop_recurring(self, docs: DataFrame, keep_first: bool = True, output: str = "dropped_lines") -> DataFrame:
         """Remove the lines of recurring templates from the texts, and add `output`, their numbers from 0.
@@ -90,14 +96,29 @@ class TemplateTree:
         docs = docs.select(named(self.fields.id).alias("doc_id"), named(self.fields.text).alias("text"))
         candidates = self._lines_in_busy_leaves(docs)
         shapes = materialize(self._generalize(self._distinct_lines(docs, candidates)))
-        uses = join_lookup(candidates, shapes.select("shape", "template_id"), ["shape"], "inner").drop("shape")
-        usage = uses.groupBy("template_id").agg(F.count_distinct("key").alias("documents"), F.min("key").alias("first"))
-        recurring = materialize(usage.where(F.col("documents") >= self.min_documents))
+        uses = join_lookup(candidates, shapes.drop("template"), ["shape"], "inner").drop("shape")
+        recurring = self._recurring(uses)
         return Boilerplate(
             shapes.select("template_id", "template").distinct().join(recurring, "template_id"),
-            join_lookup(uses, recurring.drop("documents"), ["template_id"], "inner"),
+            join_lookup(uses.drop("is_long"), recurring.drop("documents"), ["template_id"], "inner"),
         )
 
+    @property
+    def _fewest_documents(self) -> int:
+        return min(self.min_documents, self.min_documents_long)
+
+    def _recurring(self, uses: DataFrame) -> DataFrame:
+        """(`template_id`, `documents`, `first`) of the templates that enough documents use."""
+        documents = F.col("documents")
+        usage = uses.drop("line_no").distinct().groupBy("template_id", "is_long")
+        users = F.bit_xor(F.xxhash64("key")).alias("users_digest")
+        usage = usage.agg(F.count("*").alias("documents"), F.min("key").alias("first"), users)
+        usage = materialize(usage.where(documents >= self._fewest_documents))
+        copies = usage.where(F.col("is_long") & (documents >= self.min_documents_long))
+        copies = materialize(copies.select("users_digest", F.lit(True).alias("copied")).distinct())
+        found = join_lookup(usage, copies, ["users_digest"]).where(F.col("copied") | (documents >= self.min_documents))
+        return materialize(found.select("template_id", "documents", "first"))
+
     def _parse(self, lines: DataFrame) -> DataFrame:
         """Normalize `line` and add `leaf`, the hash of its path in the tree, and `shape`, that of all its tokens."""
         line = F.col("line")
@@ -118,7 +139,7 @@ class TemplateTree:
         keyed = docs.select(Fields().key().alias("key"), "text")
         lines = keyed.select("key", F.posexplode(_lines_of(F.col("text"))).alias("line_no", "line"))
         lines = materialize(self._parse(lines.where(F.col("line").rlike(r"\S"))).drop("line"))
-        busy = lines.groupBy("leaf").count().where(F.col("count") >= self.min_documents).select("leaf")
+        busy = lines.groupBy("leaf").count().where(F.col("count") >= self._fewest_documents).select("leaf")
         return materialize(join_lookup(lines, materialize(busy), ["leaf"], "left_semi").drop("leaf"))
 
     def _distinct_lines(self, docs: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -132,19 +153,33 @@ class TemplateTree:
         wanted = annotate(docs, Fields(), places.groupBy("key").agg(F.collect_list("line_no")), fetch)
         return materialize(self._parse(wanted.select(F.explode_outer("lines").alias("line")).dropna()).distinct())
 
+    def _shared_in_pairs(self, lines: DataFrame) -> DataFrame:
+        """(`shape`, `shared`) for leaves of two distinct lines, which are compared without shuffling their tokens."""
+
+        def vote(same: Column, at: Column) -> Column:
+            return F.when(same & (at >= self.depth), F.struct(F.lit(2).cast("long").alias("votes"), at.alias("at")))
+
+        pairs = lines.groupBy("leaf").agg(F.collect_list(F.struct("shape", "line")).alias("pair"))
+        same = F.zip_with(*(F.split(F.col("pair.line")[side], " ") for side in (0, 1)), lambda a, b: a == b)
+        pairs = pairs.withColumn("shared", F.array_compact(F.transform(same, vote)))
+        return pairs.select(F.explode("pair.shape").alias("shape"), "shared")
+
     def _generalize(self, lines: DataFrame) -> DataFrame:
-        """(`shape`, `template`, `template_id`) of distinct lines.
+        """(`shape`, `template`, `template_id`, `is_long`) of distinct lines.
 
         A token's votes are the distinct lines of its leaf that have it in the same place. A line keeps the share
         `similarity` of its tokens that have the most votes, and all that tie with those.
         """
         tokens = F.split("line", " ")
-        cells = lines.select("shape", "leaf", F.posexplode(tokens).alias("at", "token"))
+        leaves = materialize(lines.groupBy("leaf").agg(F.count("*").alias("voters")).where("voters > 1"))
+        voting = materialize(join_lookup(lines, leaves, ["leaf"], "inner"))
+        cells = voting.where("voters > 2").select("shape", "leaf", F.posexplode(tokens).alias("at", "token"))
         cell = F.xxhash64("leaf", "at", "token").alias("cell")
         cells = cells.where(F.col("at") >= self.depth).select("shape", "at", cell)
         votes = materialize(cells.groupBy("cell").agg(F.count("*").alias("votes")).where("votes > 1"))
         shared = join_lookup(cells, votes, ["cell"], "inner").groupBy("shape")
         shared = shared.agg(F.sort_array(F.collect_list(F.struct("votes", "at")), asc=False).alias("shared"))
+        shared = shared.unionByName(self._shared_in_pairs(voting.where("voters = 2")))
 
         def template(tokens: Column) -> Column:
             needed = F.ceil(F.round((F.size(tokens) - self.depth) * self.similarity, 6)).cast("int")
@@ -160,4 +195,5 @@ class TemplateTree:
 
         general = F.coalesce(F.when(F.col("shared").isNotNull(), let(tokens, template)), "line")
         templates = lines.join(shared, "shape", "left").select("shape", general.alias("template"))
-        return templates.withColumn("template_id", F.xxhash64("template"))
+        is_long = F.length(F.replace("template", F.lit(WILDCARD), F.lit("*"))) > self.short_chars
+        return templates.withColumns({"template_id": F.xxhash64("template"), "is_long": is_long})

@@ -9,6 +9,7 @@ from tests.support import records
 
 LETTERS = {"front": "aeibdlmn", "back": "aouktlrs"}
 FOOTER = "lime bead label dial"
+PASSAGE = prose("passage", 74, LETTERS["front"])
 # Made up for the test.
 SECRET = "c0ffee42" * 4
 
@@ -26,6 +27,9 @@ def stages(spark, clean) -> list:
     rows += [(110 + n, f"{prose(110 + n, 30, LETTERS['front'])}\n{FOOTER}") for n in range(3)] + [(113, FOOTER)]
     rows += [(120, clean[0][0]), (121, clean[1][0] + " talk"), rows[5]]
     rows += [(130, f"{prose(130, 50, LETTERS['back'])} token={SECRET}"), (None, prose(131, 50, LETTERS["back"]))]
+    rows += [(n, f"{prose(n, 200, LETTERS['front'])}\n{PASSAGE}") for n in (140, 141)]
+    rows += [(n, f"mild lane\n{prose(150, 60, LETTERS['front'])}") for n in (150, 151)]
+    rows += [(n, "\n".join(prose(("verse", at), 4, LETTERS["back"]) for at in range(15))) for n in (160, 161)]
     results = [documents_table(spark, rows).withColumns({"secrets": F.lit(1), "dropped_lines": F.lit(2)})]
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1], "")))
@@ -36,13 +40,14 @@ def stages(spark, clean) -> list:
 def test_each_stage_removes_what_it_is_for(stages):
     ids = [{row.doc_id for row in rows} for rows in stages]
     removed = [before - after for before, after in zip(ids, ids[1:])]
-    assert removed == [{100, 101, 102, 103}, {113}, {120, 121}, set(), set()]
+    assert removed == [{100, 101, 102, 103}, {113, 120, 151}, {121, 161}, set(), set()]
     assert len(stages[3]) == len(ids[3])
 
 
 def test_texts_are_rewritten_and_clean_ones_left_alone(stages, clean):
     texts = {row.doc_id: row.text for row in stages[4]}
     assert [FOOTER in texts[n] for n in (110, 111, 112)] == [True, False, False]
+    assert [PASSAGE in texts[n] for n in (140, 141)] == [True, False]
     assert texts[130].endswith(" token=<SECRET>")
     assert all(texts[n] == text for n, (text, _) in clean.items())
     assert all(row.n_chars == len(row.text) and (row.secrets, row.dropped_lines) == (1, 2) for row in stages[4])

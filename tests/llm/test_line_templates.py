@@ -28,9 +28,11 @@ def plain_dropped_lines(texts: dict[int, str | None]) -> dict[int, list[int]]:
             least = ranked[math.ceil(len(ranked) * 3 / 5) - 1] if ranked else 0
             templates[tokens] = tuple(token if votes[at, token] >= least else "<*>" for at, token in enumerate(tokens))
     users = {template: {line[0] for line in own} for template, own in grouped(lines, lambda x: templates[x[2]]).items()}
+    copies = {frozenset(own) for template, own in users.items() if len(" ".join(template).replace("<*>", "*")) > 50}
     dropped = {doc: [] for doc in texts}
     for doc, at, tokens in lines:
-        if len(users[templates[tokens]]) >= 3 and doc != min(users[templates[tokens]]):
+        own = users[templates[tokens]]
+        if (len(own) >= 3 or own in copies) and doc != min(own):
             dropped[doc].append(at)
     return dropped
 
@@ -58,6 +60,23 @@ def test_variable_fields_are_generalized_and_prose_is_left_alone(spark, either_s
     assert cleaned == [texts[0], *(f"{body}\n" for body in bodies[1:]), twice, twice, within_one]
 
 
+def test_long_lines_recur_from_two_documents_on(spark, either_size):
+    passages = [prose("passage", 74), " ".join("a" * 51), prose("sentence", 14), "世界" * 30]
+    texts = [f"{prose((n, copy), 60)}\n{passage}" for n, passage in enumerate(passages) for copy in range(2)]
+    within_one = "\n".join([prose("refrain", 60)] * 2)
+    docs = texts_table(spark, [*texts, within_one])
+    templates = {row.template: row.documents for row in records(TemplateTree().mine(docs).templates)}
+    assert templates == dict.fromkeys(passages, 2)
+    assert values_by_id(TemplateTree().drop_recurring(docs), "dropped_lines") == [[], [1]] * 4 + [[]]
+
+
+def test_short_lines_of_two_documents_go_only_along_with_a_long_one(spark):
+    copied = f"A heading\n{prose('body', 60)}\nThe end"
+    docs = texts_table(spark, [copied, f"{copied}\nThank you", f"{prose('other', 60)}\nThank you"])
+    assert values_by_id(TemplateTree().drop_recurring(docs), "dropped_lines") == [[], [0, 1, 2], []]
+    assert values_by_id(TemplateTree(min_documents_long=3).drop_recurring(docs), "dropped_lines") == [[], [], []]
+
+
 def test_odd_rows_keep_their_columns(spark):
     long_text = "\n".join(line for n in range(5000) for line in ("buy now", prose(n, 8)))
     rows = [*enumerate(ODD_TEXTS), *[(20, "thrice in one row")] * 3]
@@ -78,3 +97,5 @@ def test_empty_table(spark):
 def test_settings_are_checked():
     with pytest.raises(ValueError):
         TemplateTree(min_documents=1)
+    with pytest.raises(ValueError):
+        TemplateTree(min_documents_long=1)
