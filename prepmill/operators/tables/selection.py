@@ -6,19 +6,22 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepmill.functions.columns import all_present, named, quote, string_columns
+from prepmill.functions.draws import random_below
 from prepmill.operators.frequencies import column_name, value_frequencies
 from prepmill.operators.lookups import join_lookup
 from prepmill.operators.ordering import rank_within
 from prepmill.operators.tables.correlation import pearson_sql
 from prepmill.operators.vocabulary import Vocabularies
 from prepmill.sources.tables import local_table
+from prepmill.workspace import materialize
 
 # Smaller p-values are too close to zero to tell apart; the statistic decides between them.
 _SMALLEST_P_VALUE = 1e-12
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -95,14 +98,38 @@ def select_by_correlation(df: DataFrame, candidates: Sequence[str], label: str,
     return _choose(df, scores, "correlation double", n, lambda c: (found[c] is None, -round(abs(found[c] or 0), 12)))
 
 
-def _with_category_bins(rows: DataFrame, texts: Sequence[str], bins: int) -> DataFrame:
-    """Add `_bins`, one per text column: the rank of its value by frequency, wrapping around in the upper half."""
+def _with_category_ids(rows: DataFrame, texts: Sequence[str]) -> tuple[DataFrame, list[int]]:
+    """Add `_ids`, one per text column: the rank of its value by frequency. Also count each column's categories."""
     apart_from_null = (F.coalesce(F.concat(F.lit("="), named(name)), F.lit("")) for name in texts)
     values = F.array(*apart_from_null).cast("array<string>")
     categories = Vocabularies.learn(rows.select(F.posexplode(values).alias("field", "value")))
-    own = bins // 2
-    wrapped = F.expr(f"transform(_bins, rank -> if(rank < {own}, rank, {own} + (rank - {own}) % {bins - own}))")
-    return categories.encode_by_position(rows, values, "_bins").withColumn("_bins", wrapped)
+    sizes = dict(categories.entries.groupBy("field").count().collect())
+    return categories.encode_by_position(rows, values, "_ids"), [sizes.get(str(at), 0) for at in range(len(texts))]
+
+
+def _place_by_label(rows: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
+    """Replace the categories in `columns` by numbers that are close where their rows have similar `label`s.
+
+    A category's place is the number of the label that most exceeds its overall share there, plus that excess. A row
+    takes it from the other folds, or -1 if they lack the category; its own label would make any serial number look
+    like a perfect predictor.
+    """
+    fold = random_below(_FOLDS, seed, "category fold", F.monotonically_increasing_id())
+    rows = materialize(rows.withColumn("fold", fold.cast("int")))
+    labels = Vocabularies.learn(rows.selectExpr("'label' AS field", "label AS value")).entries
+    labels = labels.selectExpr("value AS label", "id AS label_no", f"n / {rows.count()} AS overall")
+    other_folds = F.expr(f"explode(array_remove(sequence(0, {_FOLDS - 1}), fold))")
+    placed = rows
+    for column in columns:
+        keys = [column, "fold"]
+        counts = rows.groupBy(*keys, "label").count().withColumn("fold", other_folds)
+        counts = counts.groupBy(*keys, "label").agg(F.sum("count").alias("n"))
+        share = F.col("n") / F.sum("n").over(Window.partitionBy(*keys))
+        cells = join_lookup(counts, labels, ["label"]).withColumn("excess", share - F.col("overall"))
+        places = cells.groupBy(*keys).agg(F.expr("max_by(label_no + excess, struct(excess, label_no)) AS place"))
+        placed = join_lookup(placed, materialize(places), keys, key_source=rows)
+        placed = placed.withColumn(column, F.coalesce("place", F.lit(-1.0))).drop("place")
+    return materialize(placed.drop("fold"))
 
 
 def select_by_forest(
@@ -117,23 +144,25 @@ def select_by_forest(
 ) -> Selection:
     """Keep the `n` most important features of a random forest. Text columns are categories, null being one more.
 
-    A forest tells at most `max_bins` values of a feature apart. Where a column has more categories, the rarer ones
-    share bins, as neighbouring numbers do; the categories themselves stay in a table.
+    A forest tells at most `max_bins` values of a feature apart. Where a column has more categories, all of them are
+    ordered by their labels and binned like numbers, so that those in one bin say much the same about the label.
     """
     texts = [name for name in string_columns(df) if name in candidates]
     others = [name for name in candidates if name not in texts]
-    rows = _with_category_bins(df.where(all_present([label, *others])), texts, max_bins).select(
+    rows, sizes = _with_category_ids(df.where(all_present([label, *others])), texts)
+    rows = rows.select(
         named(label).cast("string").alias("label"),
-        *(F.col("_bins")[number].alias(f"text{number}") for number in range(len(texts))),
+        *(F.col("_ids")[number].alias(f"text{number}") for number in range(len(texts))),
         *(named(name).cast("double").alias(f"number{number}") for number, name in enumerate(others)),
     )
-    raw = rows.columns[: 1 + len(texts)]
-    numeric = rows.columns[1 + len(texts) :]
-    indexed = [f"{name}_index" for name in raw]
-    indexer = StringIndexer(inputCols=raw, outputCols=indexed, stringOrderType="alphabetAsc")
+    features = rows.columns[1:]
+    if many_valued := [name for name, size in zip(features, sizes) if size > max_bins]:
+        rows = _place_by_label(rows, many_valued, seed)
+    indexed = {name: f"{name}_index" for name in ["label", *features[: len(texts)]] if name not in many_valued}
+    indexer = StringIndexer(inputCols=list(indexed), outputCols=list(indexed.values()), stringOrderType="alphabetAsc")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, maxBins=max_bins, seed=seed)
-    forest.setLabelCol(indexed[0])
-    assembler = VectorAssembler(inputCols=indexed[1:] + numeric, outputCol="features")
+    forest.setLabelCol(indexed["label"])
+    assembler = VectorAssembler(inputCols=[indexed.get(name, name) for name in features], outputCol="features")
     importances = Pipeline(stages=[indexer, assembler, forest]).fit(rows).stages[-1].featureImportances.toArray()
     # A forest that found no split tells no candidate from another.
     found = dict(zip(texts + others, importances if importances.any() else importances + 1 / len(candidates)))

@@ -75,6 +75,15 @@ def test_a_forest_takes_a_column_with_a_category_per_row(spark):
     assert select_by_forest(rows, ["serial", "telling"], "y", 1).transform(rows).columns == ["telling", "y"]
 
 
+@pytest.mark.parametrize("classes", [2, 3])
+def test_a_forest_finds_a_telling_column_of_many_categories(spark, classes):
+    rows = spark.range(9600).selectExpr("id", "lpad(id % 480, 3, '0') AS shop", f"id % 480 DIV 16 % {classes} AS y")
+    rows = rows.selectExpr("string(id) AS serial", "shop", "if(pmod(hash(id), 3) = 0, y, -1) AS hint", "y")
+    report = select_by_forest(rows, ["serial", "hint", "shop"], "y", 1).report
+    importances = dict(report.select("column_name", "importance").collect())
+    assert importances["shop"] > 0.6 > 0.01 > importances["serial"]
+
+
 def test_one_shard_is_encoded_by_many_tasks_and_keeps_its_order(spark, tmp_path):
     write_records(spark.range(5000), f"{tmp_path}/one", ["id"], 1, F.lit(0), [-F.col("id")])
     (shard,) = tmp_path.iterdir()
