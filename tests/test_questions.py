@@ -1,5 +1,6 @@
 """Question answering against per-question loops."""
 
+import json
 import string
 from collections import Counter
 from functools import cache
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from prepmill.functions.text import fold_text
 from prepmill.operators.text.answers import AnswerOptions, answers_from_beams, answers_from_windows, with_source_text
 from prepmill.operators.text.piece_models import PieceModel
-from prepmill.operators.text.questions import WindowOptions, answer_windows
+from prepmill.operators.text.questions import WindowOptions, answer_windows, read_articles
 from prepmill.operators.text.wordpieces import WordPieces
 from prepmill.plans.text import corpus, questions
 from prepmill.sources.tables import local_table
@@ -230,3 +231,23 @@ def test_supplied_model_finds_the_likeliest_pieces_of_the_corpus(spark, data):
             span = [piece.replace("▁", "") for piece in row.pieces[row.start_piece : row.end_piece + 1]]
             assert spelling(row.answer) in "".join(span)
             assert spelling(row.answer) not in "".join(span[1:-1])
+
+
+def test_one_file_of_article_lines_is_read_by_many_tasks(spark, setting, tmp_path):
+    # Made up for the test.
+    paragraph = {"context": "b\né ab", "qas": [{"id": "q", "answers": [{"text": "ab", "answer_start": 4}]}]}
+    articles = [{"article_id": n, "paragraphs": [paragraph]} for n in range(200)]
+    (tmp_path / "lines").write_text("\n".join(map(json.dumps, articles)))
+    (tmp_path / "listed").write_text(json.dumps({"data": articles}))
+    setting("spark.sql.files.maxPartitionBytes", "4096")
+    found = read_articles(spark, f"{tmp_path}/lines", "jsonl")
+    assert found.select(F.spark_partition_id()).distinct().count() > 4
+    assert sorted(found.collect()) == sorted(read_articles(spark, f"{tmp_path}/listed", "json").collect())
+
+
+@pytest.mark.parametrize("line, error", [('{"title": ', "FAILED_READ_FILE"), ('{"data": [{}]}', "file format json")])
+def test_a_line_that_is_no_article_is_an_error(spark, tmp_path, line, error):
+    # The faulty lines are made up for the test.
+    (tmp_path / "lines").write_text(f'{{"article_id": 1}}\n{line}\n')
+    with pytest.raises(Exception, match=error):
+        read_articles(spark, f"{tmp_path}/lines", "jsonl").collect()
