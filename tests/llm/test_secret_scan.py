@@ -23,7 +23,7 @@ PLAIN_RULES = [
 
 def plain_spans(text: str | None) -> list[str]:
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -48,6 +48,14 @@ def test_query_matches_plain_patterns(spark, data, tmp_path):
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    text = f'🙂\0\r\u2028e\u0301 Token = "{HEX}" {ACCESS}'
+    texts_table(spark, [text]).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = queries.secret_spans(spark, str(tmp_path)).collect()
+    assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (1, 1, 1, "assign:7:40,hex:16:40,access:42:62")
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+
+
 def test_ownership_separates_examples_from_live_secrets(spark, either_size):
     rows = [(n, f"lesson {n} uses {ACCESS} and {OPAQUE[::-1]}", None, f"school {n}") for n in range(5)]
     rows += [(10 + n, f"file {n} has {OPAQUE}", None, "shop") for n in range(5)]
