@@ -1,6 +1,7 @@
 """Reading tables without Spark and comparing results."""
 
 import math
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache
@@ -9,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Record(dict):
@@ -108,3 +109,22 @@ def assert_plausible(count: float, mean: float, variance: float | None = None) -
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def traffic(spark: SparkSession, action: Callable[[], object]) -> Record:
+    """The bytes that the jobs of `action` have `shuffled` and `written`, and those `collected` from their tasks."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = [core.statusStore().lastStageAttempt(stage) for stage in {id_ for job in jobs for id_ in job.stageIds}]
+    return Record(
+        shuffled=sum(stage.shuffleWriteBytes() for stage in stages),
+        written=sum(stage.outputBytes() for stage in stages),
+        collected=sum(stage.resultSize() for stage in stages),
+    )
