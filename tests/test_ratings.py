@@ -1,5 +1,6 @@
 """Recommender data against per-user loops."""
 
+import base64
 import hashlib
 import math
 from collections import Counter
@@ -15,7 +16,7 @@ from prepmill.operators.ratings.implicit import eval_candidates, train_negatives
 from prepmill.operators.sizing import BROADCAST_SETTING
 from prepmill.plans.ratings import examples, implicit, recommending
 from prepmill.sources.ratings import read_ratings_and_movies
-from prepmill.sources.records import read_records
+from prepmill.sources.records import example_message, read_records
 from prepmill.sources.tables import local_table
 from tests.support import Record, assert_plausible, assert_same_rows, grouped, records
 
@@ -294,3 +295,19 @@ def test_hit_rate_and_ndcg_mask_repeated_rivals(spark):
     expected = zip((row[0] for row in rows), (1, 1, 2, 0, 0), (1, 1, 1, 1, 0))
     assert_same_rows(ranked.select("user", "rank", "weight"), expected)
     assert_same_rows(hit_summary(ranked, "weight"), [(5, 3 / 4, (1 + 2 / math.log2(3)) / 4)])
+
+
+def test_long_histories_are_written_whole_without_filling_the_disk(spark, tmp_path):
+    columns = "id AS line_id", "id div 150 AS user_id", "pmod(xxhash64(id), 4000) AS movie_id", "id % 9 / 2 AS rating"
+    ratings = spark.range(3000).selectExpr(*columns)
+    movies = spark.range(4000).selectExpr("id AS movie_id", "'Drama' AS genres")
+    encoded = examples.encode_rating_examples(ratings, movies, str(tmp_path), shards=2).where("split = 'train'")
+    expected = encoded.selectExpr("movie_index", "history_indexes", "CAST(scaled_scores AS array<float>)")
+    stored = read_records(spark, f"{tmp_path}/train-*", expected.schema.toDDL())
+    assert sorted(stored.collect()) == sorted(expected.collect())
+
+    raw = leave_one_out(user_histories(ratings, movies).where("split = 'eval'")).drop("split", "label")
+    messages = sorted(bytes(message) for (message,) in raw.select(example_message(raw.columns)).collect())
+    requests = spark.read.json(f"{tmp_path}/predict_requests").collect()
+    assert sorted(base64.b64decode(row.b64, validate=True) for row in requests) == messages
+    assert sum(path.stat().st_size for path in tmp_path.glob("predict_requests/part-*")) < sum(map(len, messages)) / 4
