@@ -23,7 +23,7 @@ from prepmill.plans.ratings.implicit import implicit_feedback_split, train_impli
 from prepmill.plans.training import dense, linear
 from prepmill.sources.metric_log import read_metric_log
 from prepmill.sources.tables import local_table, read_table
-from tests.support import Tables, assert_same_rows, records
+from tests.support import Tables, assert_same_rows, records, traffic
 
 
 @pytest.fixture(scope="module")
@@ -229,3 +229,22 @@ def test_search_covers_each_part_of_a_log_range_and_repeats(spark):
     arguments = (spark, {"rate": Range(1e-4, 1.0, log_scale=True)}, lambda rate: int(np.log10(rate)), 4)
     assert sorted(score for _, score in search_settings(*arguments)) == [-3, -2, -1, 0]
     assert search_settings(*arguments) == search_settings(*arguments) != search_settings(*arguments, seed=1)
+
+
+def _wide_rows(spark):
+    """Rows with 300,000 features in all, which is several blocks."""
+    keys = "transform(sequence(0, 499), at -> (id * 251 + at) % 300000 * 7 - 1000) AS keys"
+    return spark.range(1200, numPartitions=2).selectExpr("id", "double(pmod(xxhash64(id), 2)) AS y", keys)
+
+
+def test_a_pass_moves_only_its_own_vectors_and_needs_one_block_at_a_time(spark, tmp_path, setting):
+    def fit(name: str) -> SparseLinearModel:
+        return SparseLinearModel.fit(_wide_rows(spark), "y", 50.0, False, f"{tmp_path}/{name}", 0, max_passes=6)
+
+    moved = traffic(spark, lambda: fit("held"))
+    assert moved.shuffled < 8 * 8 * 300_000
+    setting(BROADCAST_SETTING, "0")
+    models = SparseLinearModel.load(spark, f"{tmp_path}/held"), fit("streamed")
+    held, streamed = (model.weights.toArrow().sort_by("key")["weight"].to_numpy() for model in models)
+    assert len(held) == 300_000
+    np.testing.assert_allclose(streamed, held, atol=1e-10)
