@@ -248,3 +248,14 @@ def test_a_pass_moves_only_its_own_vectors_and_needs_one_block_at_a_time(spark,
     held, streamed = (model.weights.toArrow().sort_by("key")["weight"].to_numpy() for model in models)
     assert len(held) == 300_000
     np.testing.assert_allclose(streamed, held, atol=1e-10)
+
+
+def test_factors_too_many_to_broadcast_travel_once_and_not_per_rating(spark, setting):
+    columns = "id div 50 AS user_id", "id % 50 AS movie_id", "1D AS weight", "pmod(xxhash64(id), 5) / 2 AS target"
+    pairs = spark.range(100_000).selectExpr(*columns).where("movie_id > 0 OR user_id < 9")
+    solver, found = AlternatingLeastSquares(32, 1, l2=1.0), []
+    found.append(solver.fit(pairs)[1])
+    setting(BROADCAST_SETTING, "200000")
+    assert traffic(spark, lambda: found.append(solver.fit(pairs)[1])).shuffled < 100_000 * 32 * 4 / 2
+    broadcast, blocked = (np.array([factors for _, factors in sorted(side.collect())]) for side in found)
+    np.testing.assert_allclose(blocked, broadcast, atol=1e-5)
