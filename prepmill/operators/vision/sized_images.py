@@ -2,13 +2,15 @@
 
 A row has an `image_id`, its own `height` and `width`, `pixels` as unsigned bytes by channel, row and column, and
 `objects` with corners in fractions of the image. Sizes, draws and boxes are columns; only the pixels reach Python.
+Pixels that are stored in another form are decoded there, one image at a time, so no batch of whole images ever exists.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,17 +19,25 @@ from pyspark.sql.types import StructType
 from prepmill.functions.boxes import CORNERS, Box
 from prepmill.functions.columns import once
 from prepmill.functions.draws import random_below, random_bits, uniform
-from prepmill.kernels.lists import in_slices
+from prepmill.kernels.lists import in_portions, in_slices, numbers
 from prepmill.kernels.streams import generator
 from prepmill.operators.vision.annotations import true_boxes
 from prepmill.operators.vision.images import VALUES_PER_STEP, sample_bilinearly
 
+# From the stored bytes of an image, its height and its width, to its pixels.
+Decoder = Callable[[bytes, int, int], bytes]
 
-def _with_views(images: DataFrame, inputs: Sequence[str], view: Callable, added: str, side: int) -> DataFrame:
+_BYTES_PER_STEP = 4 << 20
+
+
+def _with_views(
+    images: DataFrame, inputs: Sequence[str], view: Callable, added: str, side: int, decode: Decoder | None
+) -> DataFrame:
     """Replace `pixels` by the columns `added`, which `view` makes of an image and its `inputs`, a few at a time."""
     fields = to_arrow_schema(StructType.fromDDL(added))
 
     def of_row(pixels: bytes, height: int, width: int, **choices) -> tuple:
+        pixels = decode(pixels, height, width) if decode else pixels
         return view(np.frombuffer(pixels, np.uint8).reshape(1, -1, height, width).transpose(0, 2, 3, 1), **choices)
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -35,8 +45,11 @@ def _with_views(images: DataFrame, inputs: Sequence[str], view: Callable, added:
         made, kept = pa.record_batch(list(zip(*(of_row(**row) for row in rows))), fields), batch.drop_columns("pixels")
         return pa.record_batch(kept.columns + made.columns, kept.column_names + made.column_names)
 
-    schema = f"{images.drop('pixels').schema.toNullable().toDDL()}, {added}"
-    return images.mapInArrow(lambda batches: map(step, in_slices(batches, 1 + VALUES_PER_STEP // side**2)), schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, 1 + VALUES_PER_STEP // side**2):
+            yield from map(step, in_portions(batch, numbers(pc.binary_length(batch["pixels"])), _BYTES_PER_STEP))
+
+    return images.mapInArrow(run, f"{images.drop('pixels').schema.toNullable().toDDL()}, {added}")
 
 
 def _corner_lists(boxes: Column | str) -> Column:
@@ -58,7 +71,7 @@ class DetectorInputs:
     deviations: tuple[float, ...] = (0.229, 0.224, 0.225)
     seed: int = 0
 
-    def build(self, images: DataFrame) -> DataFrame:
+    def build(self, images: DataFrame, decode: Decoder | None = None) -> DataFrame:
         """Replace pixels and objects by `image` (by row, column and channel), `boxes` and `labels`, without crowds.
 
         Half of the images are `flipped`. Beside its original size, each gets its `scaled_height` and `scaled_width`,
@@ -93,7 +106,7 @@ class DetectorInputs:
         rows = rows.withColumn("objects", once(true_boxes(move, crowds=False)))
         rows = rows.withColumns({"boxes": _corner_lists("objects"), "labels": F.col("objects.label")}).drop("objects")
         choices = ["flipped", "scaled_height", "scaled_width", "offset_y", "offset_x"]
-        return _with_views(rows, choices, view, "image array<double>", padded)
+        return _with_views(rows, choices, view, "image array<double>", padded, decode)
 
 
 @dataclass(frozen=True)
@@ -112,7 +125,7 @@ class BoxAwareCrop:
     attempts: int = 100
     seed: int = 0
 
-    def build(self, images: DataFrame) -> DataFrame:
+    def build(self, images: DataFrame, decode: Decoder | None = None) -> DataFrame:
         """Per `image_id`: `offset_y`, `offset_x`, `crop_height`, `crop_width`, `flipped` and the `image`."""
         height, width = F.col("height"), F.col("width")
         choices = {
@@ -122,7 +135,8 @@ class BoxAwareCrop:
         }
         window = ["offset_y", "offset_x", "crop_height", "crop_width"]
         added = f"{' int, '.join(window)} int, image array<double>"
-        views = _with_views(images.withColumns(choices).drop("objects"), list(choices), self._view, added, self.size)
+        rows = images.withColumns(choices).drop("objects")
+        views = _with_views(rows, list(choices), self._view, added, self.size, decode)
         return views.select("image_id", *window, "flipped", "image")
 
     def _view(self, image: np.ndarray, boxes: list, stream: int, flipped: bool) -> tuple:

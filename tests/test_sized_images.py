@@ -1,5 +1,7 @@
 """Images of differing sizes, keypoints and decoded detections on cases small enough to follow by hand."""
 
+import zlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -58,3 +60,11 @@ def test_decoded_anchor_targets_give_back_the_true_boxes(spark):
     outputs = anchor_targets(match_anchors(photos)).withColumn("logits", F.expr("map(0, 9, label, label, 5, -9)"))
     found = decode_detections(outputs, photos, inclusive=False).drop("anchor_no", "score")
     assert_same_rows(found, [(7, 1, 2, 240.0, 640.0, 360.0, 1120.0), (7, 2, 1, 60.0, 320.0, 240.0, 640.0)])
+
+
+@pytest.mark.parametrize("operator", [BoxAwareCrop(4, [0.0]), DetectorInputs(4, means=(0.0,), deviations=(1.0,))])
+def test_stored_images_are_decoded_where_they_are_used(spark, operator):
+    rows = [with_white_box(key, 1200 + key, 1600) for key in range(5)]
+    stored = [(*row[:3], zlib.compress(row[3]), row[4]) for row in rows]
+    decoded = operator.build(local_table(spark, stored, SCHEMA), lambda data, height, width: zlib.decompress(data))
+    assert_same_rows(decoded, operator.build(local_table(spark, rows, SCHEMA).coalesce(1)))
