@@ -259,3 +259,8 @@ def test_factors_too_many_to_broadcast_travel_once_and_not_per_rating(spark, set
     assert traffic(spark, lambda: found.append(solver.fit(pairs)[1])).shuffled < 100_000 * 32 * 4 / 2
     broadcast, blocked = (np.array([factors for _, factors in sorted(side.collect())]) for side in found)
     np.testing.assert_allclose(blocked, broadcast, atol=1e-5)
+
+
+def test_no_weights_are_collected_during_a_fit(spark, tmp_path):
+    moved = traffic(spark, lambda: SparseLinearModel.fit(_wide_rows(spark), "y", 60.0, True, str(tmp_path), 0, 3))
+    assert moved.collected < 8 * 300_000
