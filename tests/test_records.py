@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from prepmill.functions.draws import random_below, random_bits
 from prepmill.kernels.checksums import Crc32c
 from prepmill.kernels.example_messages import decode_examples, encode_examples
 from prepmill.sources.array_archives import read_array_archives
@@ -198,3 +199,20 @@ def test_array_archives(spark, tmp_path):
     np.savez(tmp_path / "c.npz", key=[4, 5], x=np.zeros((1, 2), np.float32))
     with pytest.raises(Exception, match="differ in length"):
         read_array_archives(*arguments).collect()
+
+
+def test_shuffled_shards_in_parts_read_their_rows_once_and_keep_their_order(spark, tmp_path, setting):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    setting("spark.sql.shuffle.partitions", "12")
+    write_shuffled(spark.range(1000).mapInArrow(counted, "id bigint"), f"{tmp_path}/part", ["id"], ["id"], 2)
+    assert seen.value == 1000
+    shards = (read_records(spark, str(path), "id bigint") for path in sorted(tmp_path.glob("part-*")))
+    stored = [row for shard in shards for row in shard.collect()]
+    order = random_below(2, 0, "shard", "id"), random_bits(0, "record order", "id")
+    assert stored == spark.range(1000).orderBy(*order).collect()
