@@ -39,6 +39,8 @@ _SCHEMA = "min_count bigint, piece string, n bigint"
 _COLUMNS = ["min_count", "piece", "n"]
 _FIRST_REACH = 128
 _SAMPLES_PER_BORDER, _BORDER_LENGTH = 32, 16
+# A set of pieces, which every Python worker holds, takes about this many times the bytes of their rows with counts.
+_SET_GROWTH = 2
 
 _Counted = tuple[int, str, int]
 
@@ -186,7 +188,7 @@ class SubwordLearner:
             if reach >= self._longest_token or longest < reach:
                 break
             reach *= 8
-        is_small = (size or 0) <= broadcast_limit(self._spark)
+        is_small = (size or 0) * _SET_GROWTH <= broadcast_limit(self._spark)
         fetched = list(_rows((found if is_small else found.where("is_open")).toArrow()))
         still_open = groupby(sorted(alphabet + [row[:3] for row in fetched if row[3]]), itemgetter(0))
         late = [(key, *row[:2]) for key, own in still_open for row in settle(map(itemgetter(1, 2), own), key)]

@@ -27,6 +27,9 @@ END_ID = 1
 ESCAPE_CHARACTERS = "\\_u;0123456789"
 
 _ESCAPE = re.compile(r"\\(u|\\|[0-9]+;)")
+_REMEMBERED_TOKENS = 1 << 15
+# A dictionary of pieces, which every Python worker holds, takes about this many times the bytes of their rows.
+_DICTIONARY_GROWTH = 4
 
 
 def _escape(token: str, alphabet: frozenset[str]) -> str:
@@ -79,7 +82,7 @@ class Subwords:
     @cached_property
     def _shared(self) -> Broadcast | None:
         """The id of each piece, unless there are too many to broadcast."""
-        if not fits_broadcast(self.pieces):
+        if not fits_broadcast(self.pieces, _DICTIONARY_GROWTH):
             return None
         table = self.pieces.toArrow().to_pydict()
         return self.pieces.sparkSession.sparkContext.broadcast(dict(zip(table["piece"], table["piece_id"])))
@@ -95,7 +98,7 @@ class Subwords:
             alphabet = frozenset(piece for piece in ids if len(piece) == 1)
             longest = max(map(len, ids))
 
-            @lru_cache(1 << 18)
+            @lru_cache(_REMEMBERED_TOKENS)
             def token_ids(token: str) -> list[int]:
                 return [ids[piece] for piece in longest_matches(_escape(token, alphabet), ids, ids, longest)]
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from prepmill.operators.metrics.supervised import sequence_summary
 from prepmill.operators.metrics.translation import corpus_bleu
+from prepmill.operators.sizing import BROADCAST_SETTING, measure_bytes
 from prepmill.operators.text.subword_learning import SubwordLearner
 from prepmill.operators.text.subwords import Subwords
 from prepmill.plans.text import translation
@@ -192,3 +193,13 @@ def test_sequence_metrics_ignore_padding(spark):
     summary = sequence_summary(local_table(spark, rows, "y array<int>, z array<array<double>>"), "y", "z", k=2)
     expected = (3, 2 / 3, 2 / 3, 2 / 3, math.log(0.9 * 0.9 * 0.05) / 3, 0.85 * math.log(18) / 3)
     assert_same_rows(summary, [expected])
+
+
+def test_a_vocabulary_is_broadcast_only_if_its_dictionary_fits(spark, setting):
+    pieces = ["<pad>", "<EOS>", *"\\_u;", *map(str, range(500))]
+    table = local_table(spark, enumerate(pieces), "piece_id int, piece string")
+    setting(BROADCAST_SETTING, str(2 * measure_bytes(table)))
+    vocabulary = Subwords(table)
+    assert vocabulary._shared is None
+    (row,) = vocabulary.encode(local_table(spark, [("4997 12",)], "text string"), F.col("text"), "ids").collect()
+    assert [pieces[number] for number in row.ids] == ["499", "7", "_", "12", "_", "<EOS>"]
