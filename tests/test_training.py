@@ -264,3 +264,25 @@ def test_factors_too_many_to_broadcast_travel_once_and_not_per_rating(spark, set
 def test_no_weights_are_collected_during_a_fit(spark, tmp_path):
     moved = traffic(spark, lambda: SparseLinearModel.fit(_wide_rows(spark), "y", 60.0, True, str(tmp_path), 0, 3))
     assert moved.collected < 8 * 300_000
+
+
+def test_no_weights_are_collected_to_predict(spark, tmp_path):
+    weights = spark.range(300_000).selectExpr("id * 7 - 1000 AS key", "id / 4 AS weight")
+    model = SparseLinearModel(weights, 0.5, False, 1, True)
+    moved = traffic(spark, lambda: model.predict(_wide_rows(spark), "p").write.parquet(f"{tmp_path}/scored"))
+    assert moved.collected < 300_000
+    expected = [(row, 0.5 + sum((row * 251 + at) % 300_000 for at in range(500)) / 4) for row in range(1200)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/scored").drop("y"), expected)
+
+
+def test_a_pass_collects_little_however_long_the_history_is(spark, tmp_path):
+    keys = "array(id % 31, 40 + id % 37, 80 + id % 41) AS keys"
+    table = spark.range(200, numPartitions=1).selectExpr("double(pmod(xxhash64(id), 9)) AS y", keys)
+
+    def collected(passes: int) -> int:
+        path = f"{tmp_path}/{passes}"
+        moved = traffic(spark, lambda: SparseLinearModel.fit(table, "y", 0.1, False, path, 0, passes))
+        assert SparseLinearModel.load(spark, path).passes == passes
+        return moved.collected
+
+    assert collected(10) - collected(6) < 4 * 30_000
