@@ -121,8 +121,11 @@ def traffic(spark: SparkSession, action: Callable[[], object]) -> Record:
         context.removeJobTag(tag)
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    stages = [core.statusStore().lastStageAttempt(stage) for stage in {id_ for job in jobs for id_ in job.stageIds}]
+    tracker, status, jobs = context.statusTracker(), core.statusStore(), list(core.statusTracker().getJobIdsForTag(tag))
+    # A long session forgets skipped stages at once. Every task that ran must still be accounted for.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds})
+    stages = list(map(status.lastStageAttempt, known))
+    assert sum(stage.numCompleteTasks() for stage in stages) >= sum(status.job(job).numCompletedTasks() for job in jobs)
     return Record(
         shuffled=sum(stage.shuffleWriteBytes() for stage in stages),
         written=sum(stage.outputBytes() for stage in stages),
